@@ -8,11 +8,11 @@ from cartatlas.functions import ColumnOrName, as_column
 ADDRESS_BITS = 32
 LONGEST_PREFIX_WITH_HOSTS = 30
 
-# Numbers have one to three ASCII digits and are read as decimal, leading zeros included.
-_OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+# One to three ASCII digits, read as decimal even with leading zeros, that do not spell 256 or more.
+_OCTET = r"\d{1,3}+(?<!25[6-9]|2[6-9]\d|[3-9]\d\d)"
 _DOTTED = r"\.".join([_OCTET] * 4)
 ADDRESS_PATTERN = rf"\A{_DOTTED}\z"
-NETWORK_PATTERN = rf"\A{_DOTTED}/0?(?:3[0-2]|[0-2]?[0-9])\z"
+NETWORK_PATTERN = rf"\A{_DOTTED}/0?(?:3[0-2]|[0-2]?\d)\z"
 
 
 def _dotted_value(dotted: ColumnOrName) -> Column:

@@ -58,8 +58,10 @@ def buyer_segments(purchases: DataFrame, segments: int = 6, seed: int = 1) -> Da
     buyers = _with_point(with_spend(tally(with_buyer, "ip", category_count=F.countDistinct("category"))))
     points, measured = pin_and_measure(buyers.groupBy("point").count(), point_count=F.count("*"))
     centres = [[0.0] * len(_FIGURES)]
-    if measured["point_count"]:
-        k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=seed)
+    segments = min(segments, measured["point_count"])
+    if segments > 1:
+        # Seeding fails with fewer candidates than segments, and among few points a step may add only one.
+        k_means = KMeans(k=segments, initSteps=segments - 1, weightCol="count", maxIter=100, tol=0.005, seed=seed)
         model = k_means.fit(points.withColumn("features", array_to_vector("point")))
         centres = _without_empty_segments(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     return buyers.select("ip", *_FIGURES, _nearest(centres)["segment_id"].alias("segment_id"))

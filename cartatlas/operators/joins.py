@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from cartatlas.workspace import pin_and_measure
 
@@ -20,13 +20,16 @@ _MAX_HOT_KEYS = 10_000
 
 
 def _row_bytes(schema: StructType, parent: str = "") -> str:
-    """SQL for the size of a row of numbers, texts and structs of those."""
+    """SQL for the size of a row of numbers, texts, structs of those, and maps from numbers to structs of numbers."""
     terms = [f"{_FIELD_BYTES * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, StringType):
             terms.append(f"coalesce(octet_length({parent}`{field.name}`), 0)")
         elif isinstance(field.dataType, StructType):
             terms.append(_row_bytes(field.dataType, f"{parent}`{field.name}`."))
+        elif isinstance(field.dataType, MapType):
+            entry_bytes = _FIELD_BYTES * (3 + len(field.dataType.valueType))
+            terms.append(f"greatest(size({parent}`{field.name}`), 0) * {entry_bytes}L")
     return " + ".join(terms)
 
 

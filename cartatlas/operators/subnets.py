@@ -11,33 +11,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4
+from cartatlas.operators.columns import with_computed
 from cartatlas.operators.joins import Lookup
+from cartatlas.workspace import pin
 
-_CHUNK_BITS = 16
+CHUNK_BITS = 16
 
-# Blocks are cut into cells of 4, 256, ... addresses: the largest of these sizes that fits, so into 64 at most.
-_CELL_BITS = (2, 8, 14, 20, 26)
-_SPOTS = ("first", "inner", "last")
+# Sizes, as numbers of host bits, of a bucket and of the 64 cells in it: /12 and /18, then /24 and /30.
+_COARSE = (20, 14)
+_FINE = (8, 2)
+_WHOLE_BUCKET = -1
+
+
+def lengths_by_chunk(blocks: DataFrame) -> DataFrame:
+    """For each /16 network, numbered in `chunk`, the prefix `lengths` of the blocks that overlap it.
+
+    This has 65,536 rows at most, so it can always be broadcast.
+    """
+    last_chunk = F.col("first_chunk") + F.shiftright(ipv4.host_mask("prefix_len"), CHUNK_BITS)
+    return (
+        blocks.select(F.shiftright("first_addr", CHUNK_BITS).alias("first_chunk"), "prefix_len")
+        .distinct()
+        .select(F.explode(F.sequence("first_chunk", last_chunk)).alias("chunk"), "prefix_len")
+        .groupBy("chunk")
+        .agg(F.collect_set("prefix_len").alias("lengths"))
+    )
 
 
 def containing_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair each row with every block (`first_addr`, `prefix_len`) that contains the row's `addr`.
 
-    An address lies in one range of each prefix length, so it is looked up once for each length that occurs in its
-    /16. That list of lengths has 65,536 rows at most and is always broadcast.
+    An address lies in one range of each prefix length, so it is looked up once per length that occurs around it.
     """
     lookup = Lookup(blocks.withColumn("_range_key", F.expr("first_addr * 64 + prefix_len")))
-    chunks_covered = F.sequence("_chunk", F.col("_chunk") + F.shiftright(ipv4.host_mask("prefix_len"), _CHUNK_BITS))
-    lengths = (
-        lookup.rows.select(F.shiftright("first_addr", _CHUNK_BITS).alias("_chunk"), "prefix_len")
-        .distinct()
-        .select(F.explode(chunks_covered).alias("_chunk"), "prefix_len")
-        .groupBy("_chunk")
-        .agg(F.collect_set("prefix_len").alias("_lengths"))
-    )
+    if not lookup.fits_broadcast:
+        rows = pin(rows)
     probes = (
-        rows.join(F.broadcast(lengths), F.shiftright("addr", _CHUNK_BITS) == F.col("_chunk"))
-        .select(*rows.columns, F.explode("_lengths").alias("_length"))
+        rows.join(F.broadcast(lengths_by_chunk(lookup.rows)), F.shiftright("addr", CHUNK_BITS) == F.col("chunk"))
+        .select(*rows.columns, F.explode("lengths").alias("_length"))
         .select(*rows.columns, (ipv4.first_address("addr", "_length") * 64 + F.col("_length")).alias("_range_key"))
     )
     return lookup.join_to(probes, ["_range_key"]).drop("_range_key")
@@ -45,95 +56,111 @@ def containing_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def judged_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair each row with every block that contains its `ip`, and tell in `is_host` and `is_match` how they fit."""
-    # With a null here Spark would infer a filter and push it down, parsing each ip twice and before any grouping.
-    addr = F.coalesce(ipv4.address("ip"), F.lit(-1))
     is_host = ipv4.is_host("addr", "first_addr", "last_addr")
-    pairs = containing_blocks(rows.withColumn("addr", addr), blocks)
-    return pairs.withColumns({"is_host": is_host, "is_match": is_host & ipv4.starts_alike("ip", "network")}).drop("addr")
+    pairs = containing_blocks(with_computed(rows, addr=ipv4.address("ip")), blocks)
+    return pairs.withColumns({"is_host": is_host, "is_match": is_host & ipv4.starts_alike("ip", "network")})
 
 
 def matching_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair each row with every block that matches its `ip`."""
-    return judged_blocks(rows, blocks).where("is_match").drop("is_host", "is_match")
+    return judged_blocks(rows, blocks).where("is_match").drop("addr", "is_host", "is_match")
 
 
-def _cell_key(cell: str, bits: str | int, text: str) -> str:
-    """SQL for one number that names a cell, its size and the digit that an ip or network text starts with."""
-    return f"({cell} * 32 + {bits}) * 16 + ascii({text}) - 48"
+def _bucket_key(addr: str, bucket_bits: str | int, text: str) -> str:
+    """SQL for one number that names a bucket, its size and the digit that an ip or network text starts with."""
+    return f"({addr} >> {bucket_bits} << 9) | ({bucket_bits} << 4) | (ascii({text}) & 15)"
 
 
-def _value_at_spot(value: str, bits: str | int) -> str:
-    """SQL that picks a cell's figure for the place that `_addr` has in it."""
-    mask = f"((1L << {bits}) - 1)"
-    return f"CASE _addr & {mask} WHEN 0 THEN _first_{value} WHEN {mask} THEN _last_{value} ELSE _inner_{value} END"
+def _probe_key(sizes: tuple[int, int]) -> Column:
+    """The `_bucket` of an ip. Texts that are no address get negative keys, which match nothing and spread evenly."""
+    return F.expr(f"coalesce({_bucket_key('_addr', sizes[0], 'ip')}, hash(ip) - {2**31}) AS _bucket")
+
+
+def _cut_into_pieces(blocks: DataFrame) -> DataFrame:
+    """Each block as whole buckets or as cells, whichever is the largest of the four sizes that fits into it."""
+    largest_fit = " ".join(f"WHEN prefix_len <= {ipv4.ADDRESS_BITS - bits} THEN {bits}" for bits in _COARSE + _FINE)
+    bucket_bits = f"if(_bits IN {_COARSE}, {_COARSE[0]}, {_FINE[0]})"
+    return (
+        blocks.where(f"prefix_len <= {ipv4.LONGEST_PREFIX_WITH_HOSTS}")
+        .selectExpr("*", f"CASE {largest_fit} END AS _bits")
+        .selectExpr("*", "explode(sequence(first_addr, last_addr, 1L << _bits)) AS _start")
+        .selectExpr(
+            "*",
+            f"{_bucket_key('_start', bucket_bits, 'network')} AS _bucket",
+            f"if(_bits = {bucket_bits}, {_WHOLE_BUCKET}, (_start >> _bits) & 63) AS _cell",
+        )
+    )
+
+
+def _figure(value: str, bits: int, cell: str | int) -> str:
+    """SQL for a piece's figure at the place that `_addr` has in it."""
+    first, inner, last = (f"_cells[{cell}].{spot}_{value}" for spot in ("first", "inner", "last"))
+    return f"CASE _addr & {2**bits - 1} WHEN 0 THEN {first} WHEN {2**bits - 1} THEN {last} ELSE {inner} END"
 
 
 class SubnetIndex:
     """For any ip, the least of some values over all blocks that match it, without multiplying rows.
 
-    This is controlled prefix expansion (Srinivasan and Varghese, 1999). Blocks are cut into cells of five sizes and
-    overlaps are settled per cell, so an ip needs five hash lookups with at most one hit each. A cell's first and last
-    address get figures of their own, because a block's two ends are not its hosts.
+    This is controlled prefix expansion (Srinivasan and Varghese, 1999). Blocks are cut into pieces of four fixed
+    sizes and overlaps are settled per piece. A piece's first and last address get figures of their own, because a
+    block's two ends are not its hosts. The pieces are filed in one row per /12 or /24 bucket, at most 65 to a row,
+    so an ip takes two equality joins with at most one hit each.
     """
 
     def __init__(self, blocks: DataFrame, values: Sequence[str]):
         self._values = list(values)
-        sizes = " ".join(f"WHEN prefix_len <= {ipv4.ADDRESS_BITS - bits} THEN {bits}" for bits in reversed(_CELL_BITS))
-        cells = (
-            blocks.where(f"prefix_len <= {ipv4.LONGEST_PREFIX_WITH_HOSTS}")
-            .selectExpr("*", f"CASE {sizes} END AS _bits")
-            .selectExpr("*", "explode(sequence(first_addr >> _bits, last_addr >> _bits)) AS _cell")
+        is_host = {"first": "_start > first_addr", "inner": "true", "last": "_start + (1L << _bits) <= last_addr"}
+        figures = ", ".join(f"min(if({test}, {v}, NULL)) AS {spot}_{v}" for v in values for spot, test in is_host.items())
+        self._buckets = Lookup(
+            _cut_into_pieces(blocks)
+            .groupBy("_bucket", "_cell")
+            .agg(F.expr(f"struct({figures}) AS _figures"))
+            .groupBy("_bucket")
+            .agg(F.map_from_entries(F.collect_list(F.struct("_cell", "_figures"))).alias("_cells"))
         )
-        is_host = {"first": "_cell > first_addr >> _bits", "inner": "true", "last": "_cell < last_addr >> _bits"}
-        least = [F.expr(f"min(if({is_host[spot]}, {v}, NULL)) AS _{spot}_{v}") for v in values for spot in _SPOTS]
-        self._cells = Lookup(cells.groupBy(F.expr(f"{_cell_key('_cell', '_bits', 'network')} AS _key")).agg(*least))
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the values to each row by its `ip`; they are null where no block matches."""
-        return self._attach_in_place(rows) if self._cells.fits_broadcast else self._attach_by_shuffle(rows)
-
-    def _attach_in_place(self, rows: DataFrame) -> DataFrame:
-        """Probe one shared broadcast five times; the rows are never shuffled."""
-        cells, kept = self._cells.hinted(), [*rows.columns, "_addr"]
-        found = rows.withColumns({"_addr": ipv4.address("ip"), **{value: F.lit(None) for value in self._values}})
-        for bits in _CELL_BITS:
-            least = (F.expr(f"least({value}, {_value_at_spot(value, bits)}) AS {value}") for value in self._values)
-            same_cell = F.expr(f"_key = {_cell_key(f'(_addr >> {bits})', bits, 'ip')}")
-            found = found.join(cells, same_cell, "left").select(*kept, *least)
-        return found.drop("_addr")
-
-    def _attach_by_shuffle(self, rows: DataFrame) -> DataFrame:
-        """Settle each distinct ip once, then hand the answers back to the rows."""
-        probes = (
-            rows.select("ip")
-            .where(ipv4.is_address("ip"))
-            .distinct()
-            .withColumn("_addr", F.coalesce(ipv4.address("ip"), F.lit(-1)))
-            .withColumn("_bits", F.explode(F.lit(list(_CELL_BITS))))
-            .withColumn("_key", F.expr(_cell_key("(_addr >> _bits)", "_bits", "ip")))
-        )
-        least = (F.expr(f"min({_value_at_spot(value, '_bits')}) AS {value}") for value in self._values)
-        answers = self._cells.join_to(probes, ["_key"]).groupBy("ip").agg(*least)
-        return Lookup(answers).join_to(rows, ["ip"], "left").select(*rows.columns, *self._values)
-
 
-def _precedence() -> Column:
-    """One number that is lowest for the longest prefix, then for the lowest country."""
-    return F.expr(f"(32L - prefix_len << 32) + country_id + {2**31}")
+    def attach(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
+        """Add the values to each row by its `ip`; they are null where no block matches.
+
+        If the index is small enough to broadcast, the rows are not shuffled; otherwise they are shuffled once.
+        Pass `tallied` for rows that were grouped by ip: they have no hot key, which saves the search for one.
+        """
+        kept = [*rows.columns, "_addr"]
+        unknown = rows.withColumns({"_addr": ipv4.address("ip"), **dict.fromkeys(self._values, F.lit(None))})
+        # There are 4,096 coarse buckets for each of the ten first digits at most.
+        coarse_buckets = F.broadcast(self._buckets.rows.where(f"(_bucket >> 4) & 31 = {_COARSE[0]}"))
+        coarse = unknown.select("*", _probe_key(_COARSE)).join(coarse_buckets, "_bucket", "left")
+        probes = coarse.select(*kept, *self._improved(_COARSE).values(), _probe_key(_FINE))
+        if tallied:
+            fine = probes.join(self._buckets.hinted(), "_bucket", "left")
+        else:
+            fine = self._buckets.join_to(probes, ["_bucket"], "left")
+        return with_computed(fine, **self._improved(_FINE)).select(*rows.columns, *self._values)
+
+    def _improved(self, sizes: tuple[int, int]) -> dict[str, Column]:
+        """Each value, lowered by what the joined bucket holds for the whole of it and for the address's cell."""
+        bucket_bits, cell_bits = sizes
+        pieces = (bucket_bits, _WHOLE_BUCKET), (cell_bits, f"(_addr >> {cell_bits}) & 63")
+        return {
+            value: F.expr(f"least({value}, {', '.join(_figure(value, *piece) for piece in pieces)}) AS {value}")
+            for value in self._values
+        }
 
 
 class CountryIndex:
     """Finds the country of ips. Build it once and use it on any number of DataFrames or micro-batches."""
 
     def __init__(self, blocks: DataFrame):
-        self._index = SubnetIndex(blocks.withColumn("precedence", _precedence()), ["precedence"])
+        # One number that is lowest for the longest prefix, then for the lowest country.
+        precedence = F.expr(f"((32L - prefix_len) << 32) + country_id + {2**31}")
+        self._index = SubnetIndex(blocks.withColumn("precedence", precedence), ["precedence"])
 
-    def locate(self, rows: DataFrame) -> DataFrame:
+    def locate(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """Add the `country_id` and `prefix_len` of the best block for each row's `ip`, or nulls."""
-        country_id = F.expr(f"CAST((precedence & {2**32 - 1}) - {2**31} AS INT) AS country_id")
+        country_id = F.expr(f"CAST(precedence % {2**32} - {2**31} AS INT) AS country_id")
         prefix_len = F.expr("CAST(32 - (precedence >> 32) AS INT) AS prefix_len")
-        return self._index.attach(rows).select(*rows.columns, country_id, prefix_len)
+        return self._index.attach(rows, tallied=tallied).select(*rows.columns, country_id, prefix_len)
 
-    def located(self, rows: DataFrame) -> DataFrame:
+    def located(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """As `locate`, but without the rows that no block matches."""
-        return self.locate(rows).where(F.isnotnull("country_id"))
+        return self.locate(rows, tallied=tallied).where(F.isnotnull("country_id"))

@@ -35,9 +35,14 @@ def enriched_purchases(purchases: DataFrame, index: CountryIndex, countries: Dat
     return with_country_details(index.locate(purchases.select(*EVENT_FIELDS)), countries, "country_name")
 
 
+def located_buyers(purchases: DataFrame, index: CountryIndex) -> DataFrame:
+    """A tally per ip that has a country, with its `country_id` and the `prefix_len` of its block."""
+    return index.located(tally(purchases, "ip"), tallied=True)
+
+
 def country_tallies(purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """A tally per `country_id`."""
-    return add_up(index.located(tally(purchases, "ip")), "country_id")
+    return add_up(located_buyers(purchases, index), "country_id")
 
 
 def ranked_countries(purchases: DataFrame, index: CountryIndex) -> DataFrame:
@@ -48,7 +53,7 @@ def ranked_countries(purchases: DataFrame, index: CountryIndex) -> DataFrame:
 def merged_country_totals(stored: DataFrame, purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """All-time totals per country id text: the partial totals that earlier runs stored plus newer purchases."""
     earlier = stored.select("country_id", money.to_cents("total").alias("stored"), F.lit(0.0).alias("new"))
-    newer = index.located(tally(purchases, "ip")).selectExpr("string(country_id)", "0D AS stored", "cents AS new")
+    newer = located_buyers(purchases, index).selectExpr("string(country_id)", "0D AS stored", "cents AS new")
     return (
         earlier.unionByName(newer)
         .groupBy("country_id")
@@ -77,7 +82,7 @@ def top_markets(purchases: DataFrame, index: CountryIndex, countries: DataFrame,
 
 def _buyers_with_network(purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """A tally per located ip, with the range of the block that located it."""
-    buyers = index.located(tally(purchases, "ip"))
+    buyers = located_buyers(purchases, index)
     return buyers.withColumn("first_addr", ipv4.first_address(ipv4.address("ip"), "prefix_len"))
 
 
@@ -112,7 +117,8 @@ def spend_rollup(purchases: DataFrame, index: CountryIndex, countries: DataFrame
         F.count("*").alias("sales_count"),
         F.sum(money.to_cents("amount")).alias("cents"),
     )
-    per_country = add_up(index.locate(per_ip), "by_category", "country_id", "category", ip_count=F.count("ip"))
+    per_ip = index.locate(per_ip, tallied=True)
+    per_country = add_up(per_ip, "by_category", "country_id", "category", ip_count=F.count("ip"))
     grains = "explode(if(by_category, array('category'), array('country', 'continent', 'all'))) AS grain"
     spread = with_country_details(per_country, countries, "continent").selectExpr("*", grains)
     continent = F.expr("if(grain != 'all', continent, NULL) AS continent")
@@ -143,8 +149,8 @@ def monthly_spend_as_of(purchases: DataFrame, old: CountryIndex, new: CountryInd
 
 def release_impact(purchases: DataFrame, old: CountryIndex, new: CountryIndex) -> DataFrame:
     """The purchases, ips and money that a new release moves between countries; null stands for unlocated."""
-    before = old.locate(tally(purchases, "ip")).withColumnRenamed("country_id", "old_country_id").drop("prefix_len")
-    both = new.locate(before).withColumnRenamed("country_id", "new_country_id")
+    before = old.locate(tally(purchases, "ip"), tallied=True).withColumnRenamed("country_id", "old_country_id")
+    both = new.locate(before.drop("prefix_len"), tallied=True).withColumnRenamed("country_id", "new_country_id")
     moved = both.where("old_country_id IS DISTINCT FROM new_country_id")
     return with_spend(add_up(moved, "old_country_id", "new_country_id", ip_count=F.count("*")))
 
@@ -152,7 +158,7 @@ def release_impact(purchases: DataFrame, old: CountryIndex, new: CountryIndex) -
 def buyer_cohorts(purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """Per country and month of first purchase, the buyers who bought in each later month and their spend."""
     dated = purchases.where(times.is_valid_time("event_ts"))
-    months = index.located(tally(dated, "ip", times.utc_month("event_ts").alias("month_start")))
+    months = index.located(tally(dated, "ip", times.utc_month("event_ts").alias("month_start")), tallied=True)
     months = months.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("ip")))
     months_since = F.expr("12 * (year(month_start) - year(cohort_month)) + month(month_start) - month(cohort_month)")
     cohorts = add_up(months, "country_id", "cohort_month", months_since.alias("months_since"), buyer_count=F.count("*"))

@@ -57,8 +57,8 @@ def frequent_products(purchases: DataFrame) -> DataFrame:
         .groupBy(F.spark_partition_id() % _SKETCH_MERGE_LANES)
         .agg(F.expr(f"approx_top_k_accumulate(good, {_GOODS_TRACKED}) AS sketch"), F.count("*").alias("sales_count"))
     )
-    # No more than a thousand goods can each hold 0.1% of the purchases.
-    merged = lanes.agg(
+    # No more than a thousand goods can each hold 0.1%. Grouping spares Spark from combining zero sketches.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_GOODS_TRACKED}), 1000) AS leaders"),
         F.sum("sales_count").alias("total_count"),
     )

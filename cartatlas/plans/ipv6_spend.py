@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv6
+from cartatlas.operators.columns import with_computed
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.tallies import add_up, tally, with_spend
 
 
 def _networks(entries: DataFrame) -> DataFrame:
     """Distinct IPv6 ranges with their lowest country, keyed by `stem`: the whole bytes of their prefix."""
-    parsed = entries.where(F.col("network").contains(":")).select(
-        "country_id", ipv6.network_digits("network").alias("digits"), ipv6.prefix_length("network").alias("prefix_len")
-    )
+    candidates = entries.where(F.col("network").contains(":")).select("network", "country_id")
+    parsed = with_computed(candidates, digits=ipv6.network_digits("network"), prefix_len=ipv6.prefix_length("network"))
     stem = ipv6.leading_bytes("digits", F.shiftright("prefix_len", 3)).alias("stem")
     ranges = parsed.dropna().groupBy(stem, "prefix_len", ipv6.odd_bits("digits", "prefix_len").alias("odd_bits"))
     return ranges.agg(F.min("country_id").alias("country_id"))
@@ -26,7 +26,7 @@ def spend_by_country(purchases: DataFrame, entries: DataFrame) -> DataFrame:
     """
     networks = Lookup(_networks(entries), stem_sizes=F.collect_set(F.shiftright("prefix_len", 3)))
     stem_sizes = F.lit(sorted(networks.measured["stem_sizes"])).cast("array<int>")
-    buyers = tally(purchases.where(F.col("ip").contains(":")), "ip").withColumn("digits", ipv6.digits("ip"))
+    buyers = with_computed(tally(purchases.where(F.col("ip").contains(":")), "ip"), digits=ipv6.digits("ip")).dropna()
     stems = F.transform(stem_sizes, lambda size: ipv6.leading_bytes("digits", size))
     holders = networks.join_to(buyers.withColumn("stem", F.explode(stems)), ["stem"]).where(
         ipv6.odd_bits("digits", "prefix_len") == F.col("odd_bits")

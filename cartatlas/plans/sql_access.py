@@ -1,20 +1,25 @@
 """Views and functions that let SQL users join purchases with subnets.
 
+Views: ``purchases(ip, amount)``, ``subnets(country_id, network, prefix_len, first_addr)`` and
+``subnet_lengths(chunk, lengths)``, the prefix lengths that occur in each /16.
+
 The functions are written in SQL, so Spark inlines them into its generated code:
 
 ``ip_in_subnet(ip, network)``
     The reports' test; false for null or malformed input.
-``subnet_key(network)`` and ``ip_subnet_keys(ip)``
-    A network can match an ip only if its key is among the ip's keys. Join on those and Spark uses a hash join,
-    where the test alone would make it compare every pair.
-``ip_number(ip)`` and ``amount_cents(amount)``
-    The numeric address, and the amount in a form that sums exactly.
+``ip_number(ip)`` and ``block_start(addr, prefix_len)``
+    The numeric address, and the first address of the block of that length around it.
+``amount_cents(amount)``
+    The amount in a form that sums exactly.
+
+A join on the test alone makes Spark compare every pair. `TOP_COUNTRIES_QUERY` shows the equalities to add.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartatlas.functions import ipv4
 from cartatlas.operators.ranking import TOP
+from cartatlas.operators.subnets import CHUNK_BITS, lengths_by_chunk
 
 _FUNCTIONS = (
     f"""ip_number(ip STRING) RETURNS BIGINT RETURN
@@ -24,59 +29,54 @@ _FUNCTIONS = (
             + (bigint(substring_index(substring_index(ip, '.', -2), '.', 1)) << 8)
             + bigint(substring_index(ip, '.', -1))
         END""",
-    """range_key(addr BIGINT, prefix_len INT) RETURNS BIGINT RETURN
-        (addr & ~(4294967295 >> prefix_len)) * 64 + prefix_len""",
-    f"""subnet_key(network STRING) RETURNS BIGINT RETURN
-        range_key(
-            ip_number(substring_index(network, '/', 1)),
-            CASE WHEN network RLIKE r'{ipv4.NETWORK_PATTERN}' THEN int(substring_index(network, '/', -1)) END)""",
-    f"""address_keys(addr BIGINT) RETURNS ARRAY<BIGINT> RETURN
-        CASE WHEN addr IS NOT NULL THEN transform(
-            sequence(0, {ipv4.LONGEST_PREFIX_WITH_HOSTS}), bits -> (addr & ~(4294967295 >> bits)) * 64 + bits)
+    """block_start(addr BIGINT, prefix_len INT) RETURNS BIGINT RETURN
+        addr & ~(4294967295 >> prefix_len)""",
+    f"""ip_in_subnet(ip STRING, network STRING) RETURNS BOOLEAN RETURN
+        CASE WHEN left(ip, 1) = left(network, 1) AND network RLIKE r'{ipv4.NETWORK_PATTERN}' THEN
+            ip_number(ip) - block_start(
+                ip_number(substring_index(network, '/', 1)), try_cast(substring_index(network, '/', -1) AS INT))
+            BETWEEN 1 AND (4294967295 >> try_cast(substring_index(network, '/', -1) AS INT)) - 1
+        END IS TRUE""",
+    """amount_cents(amount DOUBLE) RETURNS DOUBLE RETURN
+        CASE WHEN abs(amount) < double('infinity')
+            THEN if(rint(amount * 100) / 100 = amount, rint(amount * 100), amount * 100)
+            ELSE 0
         END""",
-    """ip_subnet_keys(ip STRING) RETURNS ARRAY<BIGINT> RETURN address_keys(ip_number(ip))""",
-    """range_has_host(key BIGINT, addr BIGINT) RETURNS BOOLEAN RETURN
-        addr > key DIV 64 AND addr < key DIV 64 + (4294967295 >> int(key % 64))""",
-    """ip_in_subnet(ip STRING, network STRING) RETURNS BOOLEAN RETURN
-        coalesce(left(ip, 1) = left(network, 1) AND range_has_host(subnet_key(network), ip_number(ip)), false)""",
 )
 
-TOP_COUNTRIES_QUERY = """
+TOP_COUNTRIES_QUERY = f"""
     WITH buyers AS (
-        SELECT ip, sum(amount_cents(amount)) AS cents FROM purchases GROUP BY ip
+        SELECT *, array(ip_number(ip)) AS parsed
+        FROM (SELECT ip, sum(amount_cents(amount)) AS cents FROM purchases GROUP BY ip)
     ),
-    buyer_keys AS (
-        SELECT ip, cents, explode(keys) AS key FROM (SELECT *, ip_subnet_keys(ip) AS keys FROM buyers)
+    candidates AS (
+        SELECT /*+ BROADCAST(subnet_lengths) */ ip, cents, addr, explode(lengths) AS candidate_len
+        FROM (SELECT ip, cents, explode(parsed) AS addr FROM buyers)
+        JOIN subnet_lengths ON chunk = shiftright(addr, {CHUNK_BITS})
     ),
     networks AS (
-        SELECT *, subnet_key(network) AS key
-        FROM (SELECT country_id, network, count(*) AS copies FROM subnets GROUP BY country_id, network)
+        SELECT country_id, network, prefix_len, first_addr, count(*) AS copies FROM subnets GROUP BY ALL
     )
     SELECT country_id, round(sum(cents * copies)) / 100 AS spend
-    FROM buyer_keys JOIN networks USING (key)
+    FROM candidates JOIN networks ON prefix_len = candidate_len AND first_addr = block_start(addr, candidate_len)
     WHERE ip_in_subnet(ip, network)
     GROUP BY country_id
     ORDER BY spend DESC, country_id
     LIMIT :top
 """
 
-_AMOUNT_CENTS = """amount_cents(amount DOUBLE) RETURNS DOUBLE RETURN
-        CASE WHEN abs(amount) < double('infinity')
-            THEN if(rint(amount * 100) / 100 = amount, rint(amount * 100), amount * 100)
-            ELSE 0
-        END"""
-
 
 def register_functions(spark: SparkSession) -> None:
     """Make the functions callable from this session's SQL."""
-    for definition in (*_FUNCTIONS, _AMOUNT_CENTS):
+    for definition in _FUNCTIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
 def register_views(purchases: DataFrame, entries: DataFrame) -> None:
-    """Offer the views ``purchases(ip, amount)`` and ``subnets(country_id, network)``."""
+    """Offer the three views to this session's SQL."""
     purchases.select("ip", "amount").createOrReplaceTempView("purchases")
-    entries.select("country_id", "network").createOrReplaceTempView("subnets")
+    entries.select("country_id", "network", "prefix_len", "first_addr").createOrReplaceTempView("subnets")
+    lengths_by_chunk(entries).createOrReplaceTempView("subnet_lengths")
 
 
 def top_countries(purchases: DataFrame, entries: DataFrame, top: int = TOP) -> DataFrame:

@@ -47,7 +47,9 @@ class DatabaseSettings:
 
     def spark_options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer."""
-        options = {"url": self.url, "numPartitions": str(self.max_connections), **self.credentials()}
+        # Derby's identity columns time out under concurrent inserts.
+        connections = 1 if self.product == "derby" else self.max_connections
+        options = {"url": self.url, "numPartitions": str(connections), **self.credentials()}
         return {**options, "driver": self.driver_class} if self.driver_class else options
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4, text
+from cartatlas.operators.columns import with_computed
 from cartatlas.operators.ordering import with_position
 
 # Positions of the fields in a line.
@@ -31,51 +32,53 @@ def unpack_geography_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def _field(position: int) -> Column:
-    return F.get(F.split("line_text", ","), position)
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Add the `fields` of each line and `is_header`."""
+    first = lines.orderBy("line_id").select("line_text").first()
+    is_header = F.lit(False) if first is None else F.col("line_text") == first.line_text
+    return with_computed(lines, fields=F.split("line_text", ","), is_header=is_header)
 
 
-def _is_header(lines: DataFrame) -> Column:
-    first = lines.orderBy("line_id").select("line_text").first()
-    return F.lit(False) if first is None else F.col("line_text") == first.line_text
+def _field(position: int) -> Column:
+    return F.get("fields", position)
 
 
 def entries(lines: DataFrame) -> DataFrame:
     """One row per entry. `prefix_len`, `first_addr` and `last_addr` are null unless it is a block."""
-    parsed = lines.where(~_is_header(lines)).select(
+    network = _field(_NETWORK)
+    parsed = with_computed(
+        _split_lines(lines),
+        country_id=text.parse_integer(_field(_COUNTRY)),
+        prefix_len=ipv4.prefix_length(network),
+        base=ipv4.network_address(network),
+    )
+    return parsed.where("NOT is_header AND country_id IS NOT NULL").select(
         "line_id",
-        _field(_NETWORK).alias("network"),
-        text.parse_integer(_field(_COUNTRY)).alias("country_id"),
+        network.alias("network"),
+        "country_id",
         text.parse_integer(_field(_USED_COUNTRY)).alias("used_country_id"),
         _field(_PROXY).eqNullSafe("1").alias("is_proxy"),
         _field(_SATELLITE).eqNullSafe("1").alias("is_satellite"),
-    )
-    return (
-        parsed.where(F.isnotnull("country_id"))
-        .withColumns({"prefix_len": ipv4.prefix_length("network"), "first_addr": ipv4.network_address("network")})
-        .withColumns(
-            {
-                "first_addr": ipv4.first_address("first_addr", "prefix_len"),
-                "last_addr": ipv4.last_address("first_addr", "prefix_len"),
-            }
-        )
+        "prefix_len",
+        ipv4.first_address("base", "prefix_len").alias("first_addr"),
+        ipv4.last_address("base", "prefix_len").alias("last_addr"),
     )
 
 
 def blocks(lines: DataFrame) -> DataFrame:
     """One row per block, repeated lines included."""
-    return entries(lines).where(ipv4.is_network("network"))
+    return entries(lines).where(F.isnotnull("prefix_len"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that can never locate an IPv4 purchase, each with the first `reason` that applies."""
     network, country = _field(_NETWORK), _field(_COUNTRY)
     reason = (
-        F.when(_is_header(lines), "header")
+        F.when(F.col("is_header"), "header")
         .when(country.isNull(), "too_few_fields")
         .when(country == "", "no_country")
         .when(text.parse_integer(country).isNull(), "bad_country")
         .when(~ipv4.is_network(network), "bad_network")
         .when(ipv4.prefix_length(network) > ipv4.LONGEST_PREFIX_WITH_HOSTS, "no_hosts")
     )
-    return lines.select("line_id", "line_text", reason.alias("reason")).where(F.isnotnull("reason"))
+    return _split_lines(lines).select("line_id", "line_text", reason.alias("reason")).where(F.isnotnull("reason"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartatlas.functions import money, text, times
+from cartatlas.operators.columns import with_computed
 
 EVENT_FIELDS = ("good", "amount", "event_ts", "category", "ip")
 EVENT_SCHEMA = "good string, amount double, event_ts bigint, category string, ip string"
@@ -15,7 +16,8 @@ LOADED = "loaded"
 
 # The numbers are read as text and converted afterwards, by stricter rules than the CSV reader's.
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# Even in permissive mode the parser gives up on a line with more fields than maxColumns, so that is set very high.
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
 def _typed_fields() -> list[Column | str]:
@@ -44,8 +46,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     """Add the five fields as text, and `misshapen`, which is filled if the line has more or fewer than five."""
     options = {**_CSV_OPTIONS, "columnNameOfCorruptRecord": "misshapen"}
     fields = F.from_csv("line_text", f"{_TEXT_SCHEMA}, misshapen string", options)
-    # A generator keeps later filters from being pushed below the parser, which would run it once for each.
-    return lines.select("*", F.inline(F.array(fields)))
+    return with_computed(lines, fields=fields).select(*lines.columns, "fields.*")
 
 
 def parse_purchase_lines(lines: DataFrame) -> DataFrame:

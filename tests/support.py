@@ -1,15 +1,20 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.sources import geography
 from cartatlas.sources.tables import SCHEMAS, table_path
 
@@ -67,6 +72,22 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+@contextmanager
+def stopping(before_commit: int | None = None, after_commit: int | None = None) -> Iterator[None]:
+    """Make the enclosed job die just before or just after its n-th commit to a versioned table."""
+    real_commit, numbers = VersionedTable.commit, itertools.count(1)
+
+    def commit(*arguments):
+        number = next(numbers)
+        if number != before_commit:
+            real_commit(*arguments)
+        if number in (before_commit, after_commit):
+            raise RuntimeError("stopped on purpose")
+
+    with patch.object(VersionedTable, "commit", commit), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def _comparable(value):
     """Rows, structs and lists as tuples, with one form each for NaN and zero."""
     if isinstance(value, dict):
