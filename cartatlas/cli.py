@@ -63,7 +63,9 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
-    session.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    session.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
 
     parser = argparse.ArgumentParser(prog="cartatlas", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -23,7 +23,7 @@ class ValidatedLoad:
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files. Each table skips the files it holds, so a rerun completes a stopped load and no more."""
-        checked = pin(validate_purchase_lines(lines))
+        checked = validate_purchase_lines(lines)
         accepted = _from_unseen_files(checked.where(F.col("outcome") == LOADED), self.loaded)
         self.loaded.append(accepted.withColumn("sale_date", times.utc_date("event_ts")).hint("rebalance", "sale_date"))
         self.quarantine.append(_from_unseen_files(checked.where(F.col("outcome") != LOADED), self.quarantine))

@@ -34,6 +34,11 @@ def open_editable_copy(spark: SparkSession, folder: str, parquet_path: str, sche
     return table
 
 
+def _last_id(table: VersionedTable, highest_stored: int | None) -> int:
+    """The highest id that the table has ever given out."""
+    return max(highest_stored or 0, table.notes.get("last_id", 0))
+
+
 def _stage_amended(table: VersionedTable, requests: DataFrame) -> tuple[list[str], dict[str, int]]:
     """Rewrite the table with each id's last update applied and without the ids that any request deletes."""
     values = [name for name in table.schema.names if name != "id"]
@@ -82,7 +87,7 @@ def apply_requests(
         parts, seen = _stage_amended(table, requests_of_kind(requests, *amending_kinds))
     else:
         parts, seen = table.parts, table.read().agg(F.max("id").alias("highest_id")).first().asDict()
-    last_id = max(seen["highest_id"] or 0, table.notes.get("last_id", 0))
+    last_id = _last_id(table, seen["highest_id"])
 
     new_parts, inserted = [], 0
     if INSERT in kinds:
@@ -94,18 +99,26 @@ def apply_requests(
     return counts
 
 
-def upserted_products(stored: DataFrame, ranking: DataFrame) -> DataFrame:
-    """One row per category and title: the ranking's count if it has one, else that of the newest stored row."""
-    fresh = ranking.selectExpr("category", "good AS title", "sales_count AS new_count")
+def upsert_products(table: VersionedTable, ranking: DataFrame) -> None:
+    """Leave one row per category and title in an editable product report, with the ranking's count if it has one.
+
+    Of a key's stored rows the newest survives and keeps its id. `request_kind` tells afterwards whether the ranking
+    updated the row, inserted it, or did not mention it (null).
+    """
+    last_id = _last_id(table, table.read().agg(F.max("id")).first()[0])
+    fresh = with_position(ranking, ["category", "good"], "number").selectExpr(
+        "category", "good AS title", "sales_count AS new_count", f"number + {last_id} AS new_id"
+    )
+    stored_id, new_id = F.max("id"), F.max("new_id")
     merged = (
-        stored.unionByName(fresh, allowMissingColumns=True)
+        table.read()
+        .unionByName(fresh, allowMissingColumns=True)
         .groupBy("category", "title")
         .agg(
-            F.max("id").alias("stored_id"),
-            F.max_by("sales_count", "id").alias("stored_count"),
-            F.max("new_count").alias("new_count"),
+            F.coalesce(stored_id, new_id).alias("id"),
+            F.coalesce(F.max("new_count"), F.max_by("sales_count", "id")).alias("sales_count"),
+            F.when(stored_id.isNull(), INSERT).when(new_id.isNotNull(), UPDATE).alias("request_kind"),
+            F.lit(None).alias("request_id"),
         )
     )
-    outcome = F.when(F.isnull("new_count"), "kept").when(F.isnull("stored_id"), "inserted").otherwise("updated")
-    sales_count = F.coalesce("new_count", "stored_count")
-    return merged.select("category", "title", sales_count.alias("sales_count"), "stored_id", outcome.alias("outcome"))
+    table.replace(merged)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartatlas.functions import text
 from cartatlas.operators.joins import Lookup
-from cartatlas.operators.ranking import highest_first
+from cartatlas.operators.ranking import highest_first, leader
 from cartatlas.operators.tallies import count_sales
 from cartatlas.workspace import pin
 
@@ -19,14 +19,13 @@ _TEST_ONE_IN = 5
 
 def labelled_goods(purchases: DataFrame) -> DataFrame:
     """Each good with its most frequent `known_category` and its `split_name`: "train", "test" or "unknown"."""
-    by_frequency = F.when(text.is_filled("category"), F.struct(-F.col("sales_count"), "category"))
-    split_name = (
-        F.when(F.isnull("known_category"), "unknown").when(F.length("good") % _TEST_ONE_IN == 0, "test").otherwise("train")
-    )
+    is_test = F.length("good") % _TEST_ONE_IN == 0
+    split_name = F.when(F.isnull("known_category"), "unknown").when(is_test, "test").otherwise("train")
+    category = F.nullif("category", F.lit("")).alias("category")
     return (
-        count_sales(purchases.where(text.is_filled("good")), "good", "category")
+        count_sales(purchases.where(text.is_filled("good")), "good", category)
         .groupBy("good")
-        .agg(F.min(by_frequency)["category"].alias("known_category"))
+        .agg(leader("category", "sales_count").alias("known_category"))
         .withColumn("split_name", split_name)
     )
 
@@ -59,7 +58,7 @@ def predict_categories(purchases: DataFrame) -> DataFrame:
         .groupBy("good", "category")
         .agg(F.sum("weight").alias("score"))
         .groupBy("good")
-        .agg(F.min(F.struct(-F.col("score"), "category"))["category"].alias("winner"))
+        .agg(leader("category", "score").alias("winner"))
     )
     predicted = F.coalesce("winner", F.lit(commonest.known_category if commonest else None))
     return goods.join(winners, "good", "left").select(*goods.columns, predicted.alias("predicted_category"))
@@ -67,5 +66,5 @@ def predict_categories(purchases: DataFrame) -> DataFrame:
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
     """The share of test goods whose category is predicted correctly; None if there are no test goods."""
-    is_right = (F.col("predicted_category").eqNullSafe(F.col("known_category"))).cast("int")
+    is_right = F.equal_null("predicted_category", "known_category").cast("int")
     return predictions.where("split_name = 'test'").agg(F.avg(is_right)).first()[0]

@@ -35,6 +35,7 @@ def category_forecast(purchases: DataFrame, horizon_days: int = 14) -> DataFrame
 
     counted = purchases.where(F.col("event_ts").between(history.start * times.DAY, history.stop * times.DAY - 1))
     day = times.period_number(F.col("event_ts") - history.start * times.DAY, times.DAY).cast("int")
+    slope = F.sum(centred_day * F.col("sales_count")) / spread
     weekday_means = (
         F.sum(F.when(weekday == number, F.col("sales_count")).otherwise(0)) / len(days)
         for number, days in enumerate(days_by_weekday)
@@ -42,7 +43,7 @@ def category_forecast(purchases: DataFrame, horizon_days: int = 14) -> DataFrame
     return (
         count_sales(counted, "category", day.alias("day"))
         .groupBy("category")
-        .agg((F.sum(centred_day * F.col("sales_count")) / spread).alias("slope"), F.array(*weekday_means).alias("means"))
+        .agg(slope.alias("slope"), F.array(*weekday_means).alias("means"))
         .withColumn("day", F.explode(F.lit(list(range(len(history), len(history) + horizon_days)))))
         .select(
             "category",

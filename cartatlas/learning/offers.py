@@ -21,6 +21,7 @@ from cartatlas.workspace import pin, pin_and_measure
 _IMAGINED_PURCHASES = 3
 # Lists are named by the overall rank of their first good, which leaves 0 for the list of all goods.
 _WHOLE_SHOP = 0
+_PAGE_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -63,37 +64,66 @@ def _popularity_lists(owned: DataFrame, pair_count: int) -> DataFrame:
     )
 
 
+def _leading_pages(owned_entries: DataFrame, top: int) -> DataFrame:
+    """Per buyer and list, the pages of 64 positions that must hold the first `top` goods that the buyer lacks.
+
+    `owned_bits` marks the positions of a page that the buyer owns, so even a gateway that owns most of the shop is
+    many small rows and not one large set.
+    """
+    page, bit = f"(list_rank - 1) DIV {_PAGE_SIZE} AS page", f"1L << int((list_rank - 1) % {_PAGE_SIZE}) AS bit"
+    positions = owned_entries.selectExpr("ip", "list_id", page, bit)
+    marked = pin(positions.groupBy("ip", "list_id", "page").agg(F.bit_or("bit").alias("owned_bits")))
+    return (
+        marked.groupBy("ip", "list_id")
+        .agg(F.sum(F.bit_count("owned_bits")).alias("owned_count"))
+        .withColumn("page", F.expr(f"explode(sequence(0, (owned_count + {top} - 1) DIV {_PAGE_SIZE}))"))
+        .join(marked, ["ip", "list_id", "page"], "left")
+        .fillna({"owned_bits": 0})
+    )
+
+
 class OfferModel:
-    """What each buyer owns and how popular each good is, learned from `training` purchases."""
+    """What each buyer owns and how popular each good is, learned from `training` purchases, to offer `top` goods."""
 
-    def __init__(self, training: DataFrame):
-        owned = training.groupBy("ip", "good").agg(F.max("category").alias("category"))
-        self._owned, measured = pin_and_measure(owned, pair_count=F.count("*"))
-        goods = Lookup(_popularity_lists(self._owned, measured["pair_count"]))
+    def __init__(self, training: DataFrame, top: int = TOP):
+        # Categories only need telling apart here, and as numbers they aggregate without a sort.
+        owned = training.groupBy("ip", "good").agg(F.max(F.xxhash64("category")).alias("category"))
+        owned, measured = pin_and_measure(owned, pair_count=F.count("*"))
+        goods = _popularity_lists(owned, measured["pair_count"])
         in_whole_shop = {"list_id": F.lit(_WHOLE_SHOP), "list_rank": F.col("overall_rank"), "list_share": F.lit(0.0)}
-        self._entries = Lookup(goods.rows.unionByName(goods.rows.withColumns(in_whole_shop)))
-        self._holdings = pin(
-            goods.join_to(self._owned, ["good"])
-            .select("ip", F.explode(F.array("list_id", F.lit(_WHOLE_SHOP))).alias("list_id"))
-            .groupBy("ip", "list_id")
-            .agg(F.count("*").alias("owned_count"))
-        )
+        self._top = top
+        self._entries = Lookup(goods.unionByName(goods.withColumns(in_whole_shop)))
+        self._pages = pin(_leading_pages(self._entries.join_to(owned, ["good"]), top))
 
-    def offers(self, top: int = TOP) -> DataFrame:
-        """Each buyer's `top` best goods among those they do not own, with their `place`."""
+    def offers(self) -> DataFrame:
+        """Each buyer's best goods among those they do not own, with their `place`; ties go to the more popular."""
         score = F.col("owned_count") * F.col("list_share") + _IMAGINED_PURCHASES * F.col("overall_share")
-        scored = self._unowned(self._holdings, top).groupBy("ip", "good").agg(F.max(score).alias("score"))
-        return top_per_group(scored, ["ip"], highest_first("score", "good"), top).select("ip", "place", "good")
-
-    def popular_offers(self, top: int = TOP) -> DataFrame:
+        scored = self._unowned(self._pages).select("ip", "overall_rank", score.alias("score"))
+        order = highest_first("score", "overall_rank")
+        # A good is on two lists, so twice the number of entries is sure to hold enough different ones.
+        shortlist = top_per_group(scored, ["ip"], order, 2 * self._top)
+        best = shortlist.groupBy("ip", "overall_rank").agg(F.max("score").alias("score"))
+        return self._named(top_per_group(best, ["ip"], order, self._top))
+
+    def popular_offers(self) -> DataFrame:
         """The baseline: for each buyer, the goods with most buyers among those they do not own."""
-        candidates = self._unowned(self._holdings.where(F.col("list_id") == _WHOLE_SHOP), top)
-        return top_per_group(candidates, ["ip"], ["overall_rank"], top).select("ip", "place", "good")
+        candidates = self._unowned(self._pages.where(F.col("list_id") == _WHOLE_SHOP)).select("ip", "overall_rank")
+        return self._named(top_per_group(candidates, ["ip"], ["overall_rank"], self._top))
+
+    def _unowned(self, pages: DataFrame) -> DataFrame:
+        """The list entries at the first free positions of each page."""
+        last_bit = f"least(bit_count(owned_bits) + {self._top}, {_PAGE_SIZE}) - 1"
+        free_so_far = f"bit_count(~owned_bits << ({_PAGE_SIZE} - 1 - bit))"
+        free = (
+            pages.withColumn("bit", F.expr(f"explode(sequence(0, {last_bit}))"))
+            .where(f"bit_get(owned_bits, bit) = 0 AND {free_so_far} <= {self._top}")
+            .withColumn("list_rank", F.expr(f"page * {_PAGE_SIZE} + bit + 1"))
+        )
+        return self._entries.join_to(free, ["list_id", "list_rank"])
 
-    def _unowned(self, holdings: DataFrame, top: int) -> DataFrame:
-        """For each buyer and list, enough leading entries to include the first `top` that the buyer lacks."""
-        positions = holdings.withColumn("list_rank", F.explode(F.sequence(F.lit(1), F.col("owned_count") + top)))
-        return self._entries.join_to(positions, ["list_id", "list_rank"]).join(self._owned, ["ip", "good"], "left_anti")
+    def _named(self, placed: DataFrame) -> DataFrame:
+        positions = placed.selectExpr("ip", "place", f"{_WHOLE_SHOP}L AS list_id", "overall_rank AS list_rank")
+        return self._entries.join_to(positions, ["list_id", "list_rank"]).select("ip", "place", "good")
 
 
 def count_hits(offers: DataFrame, baseline: DataFrame, later_purchases: DataFrame) -> Hits:

@@ -42,8 +42,8 @@ def _nearest(centres: Centres) -> Column:
 def _without_empty_segments(points: DataFrame, centres: Centres, segments: int) -> Centres:
     """Move centres that attract nobody, and add missing ones, to the points that are served worst."""
     while True:
-        placed = points.select("point", _nearest(centres).alias("nearest"))
-        used, worst = placed.agg(F.collect_set("nearest.segment_id"), F.max(F.struct("nearest.distance", "point"))).first()
+        placed = points.withColumn("nearest", _nearest(centres)).select("point", "nearest.*")
+        used, worst = placed.agg(F.collect_set("segment_id"), F.max(F.struct("distance", "point"))).first()
         if len(used) == segments or worst.distance == 0:
             return centres
         centres = [*(centres[segment_id] for segment_id in sorted(used)), worst.point]

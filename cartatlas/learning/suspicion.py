@@ -67,7 +67,7 @@ def _level(signal: str) -> Column:
 
 def _learn_rarities(buyers: DataFrame) -> dict[str, list[float]]:
     """For each signal and level, -ln of the share of buyers who reach it."""
-    levels = buyers.select(*(_level(signal).alias(signal) for signal in SIGNALS)).unpivot([], SIGNALS, "signal", "level")
+    levels = buyers.unpivot([], [_level(signal).alias(signal) for signal in SIGNALS], "signal", "level")
     histograms = defaultdict(dict)
     for signal, level, buyer_count in levels.groupBy("signal", "level").count().collect():
         histograms[signal][level] = buyer_count

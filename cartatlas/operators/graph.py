@@ -1,7 +1,5 @@
 """Iterative graph algorithms on edge tables. Every iteration ends in a reliable checkpoint."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,28 +13,33 @@ def _renamed_to_leader(rows: DataFrame, column: str, leaders: Lookup) -> DataFra
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
+def _choose_leaders(graph: DataFrame, seed: int) -> Lookup:
+    """For each node, whichever of itself and its neighbours hashes lowest."""
+    own, other = (f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in ("source", "target"))
+    return Lookup(graph.groupBy(F.expr("source AS _node")).agg(F.expr(f"min(least({own}, {other})).node AS _leader")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of an undirected graph (`source`, `target`) a `component`, named after any one member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into whichever of itself and
-    its neighbours hashes lowest, so the graph shrinks by a steady factor and even a long chain takes a logarithmic
-    number of iterations.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes with the same leader merge, so the graph
+    shrinks by a steady factor and even a long chain takes a logarithmic number of iterations. The merges are then
+    traced back from the last to the first.
     """
-    both_ways = edges.selectExpr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
-    graph, measured = pin_and_measure(both_ways, edge_count=F.count("*"))
-    members = graph.selectExpr("source AS node", "source AS component").distinct()
-    for iteration in itertools.count():
-        if measured["edge_count"] == 0:
-            return members
-        own, other = (
-            F.struct(F.xxhash64(end, F.lit(iteration)).alias("draw"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        leader = F.min(F.least(own, other))["node"].alias("_leader")
-        leaders = Lookup(graph.groupBy(F.col("source").alias("_node")).agg(leader))
-        members = _renamed_to_leader(members, "component", leaders)
+    both_ways = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
+    graph, merges = pin(edges.selectExpr(both_ways)), []
+    while True:
+        leaders = _choose_leaders(graph, seed=len(merges))
         contracted = _renamed_to_leader(_renamed_to_leader(graph, "source", leaders), "target", leaders)
         graph, measured = pin_and_measure(contracted.where("source != target").distinct(), edge_count=F.count("*"))
+        if measured["edge_count"] == 0:
+            break
+        merges.append(leaders)
+
+    for earlier in reversed(merges):
+        traced = _renamed_to_leader(earlier.rows.toDF("node", "component"), "component", leaders)
+        leaders = Lookup(traced.toDF("_node", "_leader"))
+    return leaders.rows.toDF("node", "component")
 
 
 def _numbered_links(edges: DataFrame, nodes: Lookup) -> DataFrame:

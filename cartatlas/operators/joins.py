@@ -61,6 +61,8 @@ class Lookup:
         are and meet their few partners by broadcast, and only the evenly spread rest is shuffled.
         """
         keys = list(keys)
+        if any(dict(left.dtypes)[key] != dict(self.rows.dtypes)[key] for key in keys):
+            raise TypeError(f"The keys {keys} must have the same types on both sides, or they would hash differently.")
         is_hot = None if self.fits_broadcast else find_hot_keys(left, keys)
         if is_hot is None:
             return left.join(self.hinted(), keys, how)

@@ -15,6 +15,11 @@ def highest_first(figure: str, *names: str) -> list[Column]:
     return [F.desc(figure), *(F.asc_nulls_last(name) for name in names)]
 
 
+def leader(name: str, figure: str) -> Column:
+    """An aggregate: the non-null name with the highest figure, ties going to the smaller name."""
+    return F.min(F.when(F.isnotnull(name), F.struct(-F.col(figure), name)))[name]
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], top: int = TOP) -> DataFrame:
     """The first `top` rows of each group, numbered in `place`.
 

@@ -110,7 +110,9 @@ class SubnetIndex:
     def __init__(self, blocks: DataFrame, values: Sequence[str]):
         self._values = list(values)
         is_host = {"first": "_start > first_addr", "inner": "true", "last": "_start + (1L << _bits) <= last_addr"}
-        figures = ", ".join(f"min(if({test}, {v}, NULL)) AS {spot}_{v}" for v in values for spot, test in is_host.items())
+        figures = ", ".join(
+            f"min(if({test}, {value}, NULL)) AS {spot}_{value}" for value in values for spot, test in is_host.items()
+        )
         self._buckets = Lookup(
             _cut_into_pieces(blocks)
             .groupBy("_bucket", "_cell")

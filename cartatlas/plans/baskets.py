@@ -58,7 +58,7 @@ def _strong_links(steps: DataFrame, min_steps: int, one_in: int) -> DataFrame:
 
 def product_families(purchases: DataFrame, min_steps: int = 2, one_in: int = 10) -> DataFrame:
     """Goods connected by chains of strong links, each with its family's smallest good and size."""
-    members = pin(connected_components(_strong_links(step_counts(purchases), min_steps, one_in)))
+    members = connected_components(_strong_links(step_counts(purchases), min_steps, one_in))
     families = members.groupBy("component").agg(F.min("node").alias("family_good"), F.count("*").alias("family_size"))
     return Lookup(families).join_to(members, ["component"]).selectExpr("node AS good", "family_good", "family_size")
 
@@ -74,7 +74,8 @@ def frequent_category_sets(purchases: DataFrame, min_share: float = 0.02) -> Dat
 
     Baskets are built from the frequent categories alone, which bounds their size without changing the result.
     """
-    holdings = pin(purchases.where(text.is_filled("ip") & text.is_filled("category")).select("ip", "category").distinct())
+    usable = purchases.where(text.is_filled("ip") & text.is_filled("category"))
+    holdings = pin(usable.select("ip", "category").distinct())
     buyer_total = holdings.select("ip").distinct().count()
     min_buyers = max(1, math.ceil(Fraction(str(min_share)) * buyer_total))
     frequent = Lookup(holdings.groupBy("category").count().where(F.col("count") >= min_buyers))

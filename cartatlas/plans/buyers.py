@@ -65,7 +65,8 @@ def sessions(purchases: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     is_gateway = find_hot_keys(timed, ["ip"])
     if is_gateway is None:
         return _ordinary_sessions(timed, gap)
-    return _ordinary_sessions(timed.where(~is_gateway), gap).unionByName(_gateway_sessions(timed.where(is_gateway), gap))
+    of_gateways = _gateway_sessions(timed.where(is_gateway), gap)
+    return _ordinary_sessions(timed.where(~is_gateway), gap).unionByName(of_gateways)
 
 
 def bursts(purchases: DataFrame, seconds: int = times.MINUTE, min_count: int = 10) -> DataFrame:

@@ -44,7 +44,8 @@ def amount_quantiles(purchases: DataFrame) -> DataFrame:
     """Each category's number of finite amounts and estimates of their median, 90th and 99th percentile."""
     quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     named = (quantiles[position].alias(name) for position, name in enumerate(("p50", "p90", "p99")))
-    return purchases.where(money.is_finite("amount")).groupBy("category").agg(F.count("*").alias("amount_count"), *named)
+    by_category = purchases.where(money.is_finite("amount")).groupBy("category")
+    return by_category.agg(F.count("*").alias("amount_count"), *named)
 
 
 def frequent_products(purchases: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartatlas.functions import ipv6
 from cartatlas.operators.columns import with_computed
 from cartatlas.operators.joins import Lookup
+from cartatlas.operators.ranking import leader
 from cartatlas.operators.tallies import add_up, tally, with_spend
 
 
@@ -31,5 +32,5 @@ def spend_by_country(purchases: DataFrame, entries: DataFrame) -> DataFrame:
     holders = networks.join_to(buyers.withColumn("stem", F.explode(stems)), ["stem"]).where(
         ipv6.odd_bits("digits", "prefix_len") == F.col("odd_bits")
     )
-    best = F.min(F.struct(-F.col("prefix_len"), "country_id"))["country_id"].alias("country_id")
+    best = leader("country_id", "prefix_len").alias("country_id")
     return with_spend(add_up(holders.groupBy("ip", "sales_count", "cents").agg(best), "country_id"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4, money
 from cartatlas.operators.ordering import Running, Span, with_running
-from cartatlas.operators.ranking import TOP, highest_first
+from cartatlas.operators.ranking import TOP, highest_first, leader
 from cartatlas.operators.subnets import SubnetIndex, judged_blocks, matching_blocks
 from cartatlas.operators.tallies import add_up, tally, with_spend
 from cartatlas.sources.purchases import EVENT_FIELDS
@@ -69,7 +69,7 @@ def country_ranking_list(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 def double_counting(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """The countries that get more purchases from every matching block than from each purchase's best block."""
     pairs = _weighted_pairs(purchases, blocks)
-    best = F.min(F.struct(-F.col("prefix_len"), "country_id"))["country_id"].alias("country_id")
+    best = leader("country_id", "prefix_len").alias("country_id")
     once = pairs.groupBy("ip", F.expr("sales_count AS one_count"), F.expr("cents AS one_cents")).agg(best).drop("ip")
     always = pairs.selectExpr("country_id", "sales_count * copies AS all_count", "cents * copies AS all_cents")
     return (
@@ -103,6 +103,7 @@ def coverage(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
         .otherwise("unlisted")
     )
     outcomes = add_up(buyers.join(verdicts, "ip", "left"), outcome.alias("outcome"), ip_count=F.count("ip"))
+    # This window sees the six outcomes only.
     all_sales = F.sum("sales_count").over(Window.partitionBy())
     return with_spend(outcomes).withColumn("sales_share", F.col("sales_count") / all_sales)
 

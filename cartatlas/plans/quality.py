@@ -58,7 +58,7 @@ def distinct_events(purchases: DataFrame) -> DataFrame:
 
 
 def arrival_delays(purchases: DataFrame) -> DataFrame:
-    """Per date of purchase, how many rows came early or over a day late, and the exact median, p99 and longest delay."""
+    """Per sale date, the rows that came early or over a day late, and the exact median, p99 and longest delay."""
     delays = purchases.where(times.is_valid_time("event_ts")).select(
         times.utc_date("event_ts").alias("sale_date"),
         (times.epoch_seconds("received_at") - F.col("event_ts")).alias("delay"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartatlas.functions import money, text, times
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import Running, Span, with_position, with_running
-from cartatlas.operators.ranking import TOP, highest_first, top_per_group
+from cartatlas.operators.ranking import TOP, highest_first, leader, top_per_group
 from cartatlas.operators.tallies import count_sales, tally
 from cartatlas.workspace import pin
 
@@ -57,13 +57,12 @@ def merged_category_counts(stored: DataFrame, purchases: DataFrame) -> DataFrame
 
 def folded_category_counts(purchases: DataFrame) -> DataFrame:
     """Counts per category with spellings merged that differ only in case, outer spaces or Unicode form."""
-    by_frequency = F.when(F.isnotnull("category"), F.struct(-F.col("sales_count"), "category"))
     return (
         count_sales(purchases, "category")
         .withColumn("folded_category", text.fold("category"))
         .groupBy("folded_category")
         .agg(
-            F.min(by_frequency)["category"].alias("usual_spelling"),
+            leader("category", "sales_count").alias("usual_spelling"),
             F.count("category").alias("spelling_count"),
             F.sum("sales_count").alias("sales_count"),
         )

@@ -46,12 +46,13 @@ _FUNCTIONS = (
 
 TOP_COUNTRIES_QUERY = f"""
     WITH buyers AS (
-        SELECT *, array(ip_number(ip)) AS parsed
+        SELECT *, ip_number(ip) AS number
         FROM (SELECT ip, sum(amount_cents(amount)) AS cents FROM purchases GROUP BY ip)
     ),
     candidates AS (
+        -- The one-element explode keeps Spark from copying the parser into a filter on every purchase.
         SELECT /*+ BROADCAST(subnet_lengths) */ ip, cents, addr, explode(lengths) AS candidate_len
-        FROM (SELECT ip, cents, explode(parsed) AS addr FROM buyers)
+        FROM (SELECT ip, cents, explode(array(number)) AS addr FROM buyers)
         JOIN subnet_lengths ON chunk = shiftright(addr, {CHUNK_BITS})
     ),
     networks AS (

@@ -11,7 +11,8 @@ def sales_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and print all three reports from the delivery and the geography file; return the rows added."""
     run = ReportRun(session_report_store(spark))
     run.execute_on_files(spark, inputs.delivery_files(spark, data_dir), inputs.geography_files(spark, data_dir))
-    return side_by_side(run.stored_rows).select("report", "id", "category", "title", "country_id", "sales_count", "total")
+    added = side_by_side(run.stored_rows)
+    return added.select("report", "id", "category", "title", "country_id", "sales_count", "total")
 
 
 def _run_alone(spark: SparkSession, report: Report, *paths: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartatlas.jobs.report_changes import DELETE, INSERT, UPDATE, apply_requests, open_editable_copy, upserted_products
+from cartatlas.jobs.report_changes import DELETE, INSERT, UPDATE, apply_requests, open_editable_copy, upsert_products
 from cartatlas.operators.paging import page
 from cartatlas.plans import sales
 from cartatlas.plans.stored_reports import count_rows, find_by_id, requests_of_kind
 from cartatlas.queries import inputs
-from cartatlas.sinks.versioned import publish
+from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.sources.tables import SCHEMAS, read_table, table_path
 from cartatlas.workspace import fresh_folder
 
@@ -52,19 +52,26 @@ def result_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.unionByName(middle)
 
 
+def _copy_of_products(spark: SparkSession, data_dir: str) -> VersionedTable:
+    folder = fresh_folder(spark, "product-report")
+    return open_editable_copy(spark, folder, table_path(data_dir, _PRODUCTS), SCHEMAS[_PRODUCTS])
+
+
 def _products_after(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """A copy of the stored product report with the requests of those kinds applied."""
-    folder = fresh_folder(spark, "product-report")
-    table = open_editable_copy(spark, folder, table_path(data_dir, _PRODUCTS), SCHEMAS[_PRODUCTS])
+    table = _copy_of_products(spark, data_dir)
     apply_requests(table, read_table(spark, data_dir, "row_requests"), "row_requests", kinds)
     return table.read()
 
 
-def _with_origin(products: DataFrame) -> DataFrame:
+def _last_change(if_none: str) -> Column:
     kind = F.col("request_kind")
-    origin = F.when(kind == INSERT, "inserted").when(kind == UPDATE, "updated").otherwise("stored")
-    source_id = F.when(kind == INSERT, F.col("request_id")).otherwise(F.col("id"))
-    return products.select(origin.alias("origin"), source_id.alias("source_id"), *_PRODUCT_COLUMNS)
+    return F.when(kind == INSERT, "inserted").when(kind == UPDATE, "updated").otherwise(if_none)
+
+
+def _with_origin(products: DataFrame) -> DataFrame:
+    source_id = F.when(F.col("request_kind") == INSERT, F.col("request_id")).otherwise(F.col("id"))
+    return products.select(_last_change("stored").alias("origin"), source_id.alias("source_id"), *_PRODUCT_COLUMNS)
 
 
 def result_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +97,8 @@ def result_apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the history's product ranking by category and title, clearing out the repeats of earlier runs."""
-    ranking = sales.top_products(inputs.purchases(spark, data_dir))
-    merged = upserted_products(read_table(spark, data_dir, _PRODUCTS), ranking)
-    return publish(merged, fresh_folder(spark, "product-report"))
+    table = _copy_of_products(spark, data_dir)
+    upsert_products(table, sales.top_products(inputs.purchases(spark, data_dir)))
+    outcome = _last_change("kept")
+    stored_id = F.when(outcome != "inserted", F.col("id")).alias("stored_id")
+    return table.read().select("category", "title", "sales_count", stored_id, outcome.alias("outcome"))

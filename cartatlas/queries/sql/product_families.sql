@@ -1,6 +1,7 @@
 WITH RECURSIVE ties AS (
     SELECT good, other, sum(step_count) AS n, sum(sum(step_count)) OVER (PARTITION BY good) AS total
-    FROM (SELECT good, next_good AS other, step_count FROM steps UNION ALL SELECT next_good, good, step_count FROM steps)
+    FROM (SELECT good, next_good AS other, step_count FROM steps
+          UNION ALL SELECT next_good, good, step_count FROM steps)
     GROUP BY good, other
 ),
 links AS (

@@ -20,43 +20,40 @@ _TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
-def _typed_fields() -> list[Column | str]:
-    amount = text.parse_decimal("amount").alias("amount")
-    event_ts = text.parse_integer("event_ts", "bigint").alias("event_ts")
-    return ["good", amount, event_ts, "category", "ip"]
+def _numbers() -> dict[str, Column]:
+    return {"amount": text.parse_decimal("amount"), "event_ts": text.parse_integer("event_ts", "bigint")}
 
 
 def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
     """The purchases in a CSV file or a folder of them."""
-    return spark.read.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(path).select(_typed_fields())
+    return spark.read.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(path).withColumns(_numbers())
 
 
 def stream_purchase_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The purchases in the CSV files that land in a folder. `options` go to Spark's file stream source."""
-    return spark.readStream.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS, **options).csv(folder).select(_typed_fields())
+    return spark.readStream.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS, **options).csv(folder).withColumns(_numbers())
 
 
 def unpack_purchase_lines(lines: DataFrame, folder: str) -> str:
     """Write an archived delivery back out as CSV files, every line unchanged, and return the folder."""
-    lines.select("line_text").write.option("maxRecordsPerFile", 1_000_000).text(folder)
+    lines.select("line_text").write.text(folder)
     return folder
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    """Add the five fields as text, and `misshapen`, which is filled if the line has more or fewer than five."""
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the five typed fields, and `misshapen`, which is filled if the line has more or fewer than five."""
     options = {**_CSV_OPTIONS, "columnNameOfCorruptRecord": "misshapen"}
-    fields = F.from_csv("line_text", f"{_TEXT_SCHEMA}, misshapen string", options)
-    return with_computed(lines, fields=fields).select(*lines.columns, "fields.*")
+    split = with_computed(lines, fields=F.from_csv("line_text", f"{_TEXT_SCHEMA}, misshapen string", options))
+    return with_computed(split.select(*lines.columns, "fields.*"), **_numbers())
 
 
 def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     """`line_id` and the five typed fields of every non-blank `line_text`. Works on streams too."""
-    return _split_lines(lines.where(~text.is_blank("line_text"))).select("line_id", *_typed_fields())
+    return _with_fields(lines.where(~text.is_blank("line_text"))).select("line_id", *EVENT_FIELDS)
 
 
 def validate_purchase_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and an `outcome`: the first check that it fails, or "loaded"."""
-    typed = _split_lines(lines).select(*lines.columns, *_typed_fields(), "misshapen")
     outcome = (
         F.when(text.is_blank("line_text"), "blank")
         .when(F.isnotnull("misshapen"), "field_count")
@@ -65,4 +62,4 @@ def validate_purchase_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("ip"), "no_ip")
         .otherwise(LOADED)
     )
-    return typed.select(*lines.columns, *EVENT_FIELDS, outcome.alias("outcome"))
+    return _with_fields(lines).select(*lines.columns, *EVENT_FIELDS, outcome.alias("outcome"))

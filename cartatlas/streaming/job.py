@@ -42,12 +42,6 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _append_to_files(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-
-    def _read_files(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-
 
 class TimelyJob(StreamJob):
     """A job that takes purchases up to `max_delay` seconds after they happened and sets the others aside.
@@ -65,14 +59,12 @@ class TimelyJob(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         is_on_time = self._is_on_time()
-        return {
-            "on_time": self.write_on_time(stream.where(is_on_time)),
-            "set_aside": self._append_to_files(stream.where(~is_on_time), "set_aside"),
-        }
+        set_aside = stream.where(~is_on_time).writeStream.format("parquet").option("path", f"{self.folder}/set_aside")
+        return {"on_time": self.write_on_time(stream.where(is_on_time)), "set_aside": set_aside}
 
     def set_aside(self) -> DataFrame:
         """The rows that came too late, too early or without a valid time."""
-        return self._read_files("set_aside", SCHEMAS["purchases"])
+        return self.spark.read.schema(SCHEMAS["purchases"]).parquet(f"{self.folder}/set_aside")
 
     def _is_on_time(self) -> Column:
         delay = times.epoch_seconds("received_at") - F.col("event_ts")

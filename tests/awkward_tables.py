@@ -67,7 +67,8 @@ def _networks(rng: random.Random) -> list[tuple[int, int]]:
 
 def _geo_line(rng: random.Random, base: int, length: int) -> str:
     flags = rng.choice([",,0,0", ",,0,0", ",,1,0", ",,0,1", ",,1,1,more", ",,01, 1", ""])
-    return f"{_spelled(rng, base)}/{length:0{rng.randint(1, 3)}},{rng.choice(['', '3', '+4', 'x'])},{rng.choice(_COUNTRIES)}{flags}"
+    network = f"{_spelled(rng, base)}/{length:0{rng.randint(1, 3)}}"
+    return f"{network},{rng.choice(['', '3', '+4', 'x'])},{rng.choice(_COUNTRIES)}{flags}"
 
 
 def _release(rng: random.Random, lines: list[str]) -> list[tuple]:
@@ -83,7 +84,8 @@ def _ips(rng: random.Random, networks: list[tuple[int, int]]) -> list[str | None
     for base, length in networks:
         size = 2 ** (32 - length)
         first = base - base % size
-        ips += [_spelled(rng, first + offset) for offset in rng.sample([-1, 0, 1, size // 2, size - 2, size - 1, size], 3)]
+        offsets = rng.sample([-1, 0, 1, size // 2, size - 2, size - 1, size], 3)
+        ips += [_spelled(rng, first + offset) for offset in offsets]
     return ips
 
 

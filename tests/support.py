@@ -32,7 +32,8 @@ _ARROW_TYPES = {
 
 def _arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    columns = {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    return pa.table(columns)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

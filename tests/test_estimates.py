@@ -15,7 +15,8 @@ def exact(data_dir, statement):
 
 
 def test_buyers_per_country(spark, larger_sample_dir):
-    truth = exact(larger_sample_dir, "SELECT country_id, count(*), count(DISTINCT ip) FROM located GROUP BY 1 ORDER BY 1")
+    statement = "SELECT country_id, count(*), count(DISTINCT ip) FROM located GROUP BY country_id"
+    truth = sorted(exact(larger_sample_dir, statement))
     found = approximate.approx_buyers_per_country(spark, larger_sample_dir).orderBy("country_id").collect()
     for row, (country_id, sales_count, buyers) in zip(found, truth, strict=True):
         assert (row.country_id, row.sales_count) == (country_id, sales_count)
@@ -57,7 +58,8 @@ def test_amount_quantiles(spark):
 
 
 def test_frequent_products_among_more_goods_than_counters(spark, either_route):
-    good = "CASE WHEN id < 399 THEN 'too rare' WHEN id >= 399200 THEN 'just enough' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    good = """CASE WHEN id < 399 THEN 'too rare' WHEN id >= 399200 THEN 'just enough'
+                   WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"""
     purchases = spark.range(400_000).selectExpr(f"{good} AS good").union(spark.range(9000).selectExpr("NULL"))
     found = {row.good: row for row in estimates.frequent_products(purchases).collect()}
     assert found.keys() == {"hot", "just enough"}

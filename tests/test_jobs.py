@@ -6,7 +6,14 @@ import pytest
 
 from cartatlas.jobs.geography_loads import RangeHistory, load_blocks_table
 from cartatlas.jobs.purchase_loads import DailySummary, ValidatedLoad, merge_delivery, open_history
-from cartatlas.jobs.report_changes import DELETE, INSERT, ChangeCounts, apply_requests, open_editable_copy
+from cartatlas.jobs.report_changes import (
+    DELETE,
+    INSERT,
+    ChangeCounts,
+    apply_requests,
+    open_editable_copy,
+    upsert_products,
+)
 from cartatlas.sources.purchases import parse_purchase_lines
 from cartatlas.sources.tables import SCHEMAS, table_path
 from tests.support import NEW_YEAR_TS, assert_same_rows, blocks, frame, geo_lines, purchase, stopping, write_tables
@@ -92,7 +99,8 @@ def test_range_history_over_three_releases(spark, tmp_path):
 
 
 def test_requests_apply_once_to_any_report_table_and_ids_are_not_reused(spark, tmp_path):
-    name, schema = "stored_country_totals", "request_id bigint, request_kind string, id bigint, country_id string, total double"
+    name = "stored_country_totals"
+    schema = "request_id bigint, request_kind string, id bigint, country_id string, total double"
     stored = [(1, "5", 1.0), (2, "6", 2.0), (9, "7", 3.0)]
     source = table_path(write_tables(tmp_path, stored_country_totals=stored), name)
     requests = [
@@ -119,3 +127,14 @@ def test_requests_apply_once_to_any_report_table_and_ids_are_not_reused(spark, t
     assert apply_requests(table(), requests, "wednesday", [INSERT]) == ChangeCounts(inserted=1)
     assert_same_rows(table().read().select("id"), [(1,), (2,), (11,)])
     assert_same_rows(spark.read.parquet(source), stored)
+
+
+def test_upserting_a_ranking_twice_changes_no_key_count_or_id(spark, tmp_path):
+    name, stored = "stored_product_sales", [(1, "Toys", "ball", 5), (4, "Toys", "ball", None), (2, None, None, 7)]
+    source = table_path(write_tables(tmp_path, stored_product_sales=stored), name)
+    table = open_editable_copy(spark, tmp_path / "copy", source, SCHEMAS[name])
+    ranking = frame(spark, [(None, None, 8), ("Toys", "kite", 3)], "category string, good string, sales_count bigint")
+    for _ in range(2):
+        upsert_products(table, ranking)
+        merged = table.read().select("id", "category", "title", "sales_count")
+        assert_same_rows(merged, [(4, "Toys", "ball", None), (2, None, None, 8), (6, "Toys", "kite", 3)])

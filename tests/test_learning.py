@@ -16,14 +16,16 @@ DAY = 86_400
 
 def test_categories_of_held_out_goods(spark, sample_dir):
     predictions = models.learn_product_category(spark, sample_dir)
-    held_out = [row.predicted_category == row.known_category for row in predictions.collect() if row.split_name == "test"]
+    test_goods = predictions.where("split_name = 'test'").collect()
+    held_out = [row.predicted_category == row.known_category for row in test_goods]
     assert np.mean(held_out) > 0.85
     assert categories.held_out_accuracy(predictions) == pytest.approx(np.mean(held_out))
 
 
 def test_only_training_goods_teach_and_every_good_gets_a_prediction(spark, either_route):
     sold = [("red pot", "Kitchen"), ("red pot", "Zoo"), ("red pot", ""), ("red pot", ""), ("big pan", "Kitchen")]
-    sold += [("red ball", "Toys"), ("a pot", "Held out"), ("old BALL 9", None), ("???", ""), ("", "Toys"), (None, "Toys")]
+    sold += [("red ball", "Toys"), ("a pot", "Held out"), ("old BALL 9", None)]
+    sold += [("???", ""), ("", "Toys"), (None, "Toys")]
     purchases = frame(spark, [purchase(good, category=category) for good, category in sold], "purchases")
     assert_same_rows(
         categories.predict_categories(purchases),
@@ -36,7 +38,8 @@ def test_only_training_goods_teach_and_every_good_gets_a_prediction(spark, eithe
             ("???", None, "unknown", "Kitchen"),
         ],
     )
-    assert_same_rows(categories.predict_categories(purchases.where("good = 'a pot'")), [("a pot", "Held out", "test", None)])
+    untrained = categories.predict_categories(purchases.where("good = 'a pot'"))
+    assert_same_rows(untrained, [("a pot", "Held out", "test", None)])
 
 
 def test_segments_are_tight_and_buyers_sit_in_their_nearest_one(spark, larger_sample_dir):
@@ -57,7 +60,8 @@ def test_few_distinct_buyers_get_a_segment_each(spark, amounts):
     found = segments.buyer_segments(frame(spark, [*rows, purchase(ip=""), purchase(ip=None)], "purchases")).collect()
     assert len(found) == len(rows)
     distinct = len({max(row.spend, 0) for row in found})
-    assert len({row.segment_id for row in found}) == len({(max(row.spend, 0), row.segment_id) for row in found}) == distinct
+    assert len({row.segment_id for row in found}) == distinct
+    assert len({(max(row.spend, 0), row.segment_id) for row in found}) == distinct
 
 
 def test_offers_are_new_to_the_buyer_and_beat_the_most_popular_goods(spark, sample_dir):
@@ -81,9 +85,9 @@ def test_offers_are_new_to_the_buyer_and_beat_the_most_popular_goods(spark, samp
 
 def test_offers_equal_those_from_scoring_every_good_for_every_buyer(spark, either_route):
     rng = random.Random(11)
-    category_of = {f"good {number}": rng.choice([None, "Kitchen", "Toys"]) for number in range(60)}
+    category_of = {f"good {number}": rng.choice([None, "Kitchen", "Toys"]) for number in range(200)}
     goods = list(category_of)
-    owned = {f"ip {number}": set(rng.choices(goods, range(1, 61), k=rng.randint(1, 25))) for number in range(40)}
+    owned = {f"ip {number}": set(rng.choices(goods, range(200), k=number**2 // 4 + 1)) for number in range(40)}
     owned |= {"owns all": set(goods), "lacks three": set(goods[3:])}
     buyers = Counter(good for held in owned.values() for good in held)
     category_buyers = Counter(category_of[good] for good in buyers.elements())
@@ -95,7 +99,7 @@ def test_offers_equal_those_from_scoring_every_good_for_every_buyer(spark, eithe
     expected = [
         (ip, place, good)
         for ip, held in owned.items()
-        for place, (_, good) in enumerate(sorted((-score(good, held), good) for good in set(goods) - held)[:10], start=1)
+        for place, good in enumerate(sorted(set(goods) - held, key=lambda g: (-score(g, held), -buyers[g], g))[:10], 1)
     ]
     rows = [purchase(good, category=category_of[good], ip=ip) for ip, held in owned.items() for good in held]
     assert_same_rows(offers.OfferModel(frame(spark, rows * 2, "purchases")).offers(), expected)
@@ -140,7 +144,8 @@ def test_planted_abusers_score_highest_and_leave_the_rankings(spark):
         for _ in range(rng.randint(1, 8))
     ]
     ordinary += [purchase(None, None, None, None, ip) for ip in (None, "", "unknown")]
-    script = [purchase("pushed", 5.0, NEW_YEAR_TS + hour * 3600 + n, ip="10.2.0.1") for hour in range(24) for n in range(30)]
+    ticks = [NEW_YEAR_TS + hour * 3600 + second for hour in range(24) for second in range(30)]
+    script = [purchase("pushed", 5.0, ts, ip="10.2.0.1") for ts in ticks]
     fraud = [purchase(f"tv {n}", 4000.0 * (-1) ** n, NEW_YEAR_TS + n * DAY, ip="10.9.0.1") for n in range(8)]
     purchases = frame(spark, ordinary + script + fraud, "purchases")
     geography = blocks(spark, "10.0.0.0/8,,1,,0,0", "10.9.0.0/16,,1,,1,0")

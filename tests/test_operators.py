@@ -37,6 +37,11 @@ def test_a_lookup_over_budget_joins_like_any_other_table(spark, configure, how):
     assert_same_rows(lookup.join_to(left, ["key"], how), left.join(right, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        Lookup(spark.range(3)).join_to(spark.range(3).selectExpr("int(id)"), ["id"])
+
+
 def test_long_texts_count_against_the_broadcast_budget(spark, configure):
     configure({BROADCAST_SETTING: "10000"})
     assert Lookup(spark.range(10).selectExpr("struct(repeat('x', 10)) AS nested")).fits_broadcast
@@ -66,7 +71,9 @@ def test_running_aggregates_when_one_group_spans_many_ranges(spark, either_route
     assert_same_rows(result, [expected(*row) for row in rows])
 
 
-@pytest.mark.parametrize(("size", "offset"), [(100, 0), (0, 5), (7, 999), (2500, 1001), (100, 5990), (100, 6002), (5, 9000)])
+@pytest.mark.parametrize(
+    ("size", "offset"), [(100, 0), (0, 5), (7, 999), (2500, 1001), (100, 5990), (100, 6002), (5, 9000)]
+)
 def test_pages_of_ids_that_are_clustered_and_far_apart(spark, size, offset):
     ids = sorted([-(2**63), *range(3000), *range(2**50, 2**50 + 9000, 3), 2**63 - 1])
     numbered = list(enumerate(ids, start=1))
@@ -90,12 +97,12 @@ def test_united_ranges_split_into_the_fewest_cidr_blocks(spark):
     rng = random.Random(4)
     owned = {
         "halves": [IPv4Network("0.0.0.0/1"), IPv4Network("128.0.0.0/1"), IPv4Network("10.0.0.1/32")],
-        "small": [IPv4Network((2**24 - 128 + rng.randrange(256), rng.randint(28, 32)), strict=False) for _ in range(70)],
+        "small": [IPv4Network((2**24 + rng.randint(-99, 99), rng.randint(28, 32)), strict=False) for _ in range(70)],
         "wide": [IPv4Network((rng.getrandbits(22), rng.randint(14, 19)), strict=False) for _ in range(60)],
     }
     rows = {(owner, int(network[0]), int(network[-1])) for owner, networks in owned.items() for network in networks}
     united = unite_address_ranges(frame(spark, rows, "owner string, range_start bigint, range_end bigint"), ["owner"])
-    expected = [(owner, int(n[0]), n.prefixlen) for owner, networks in owned.items() for n in collapse_addresses(networks)]
+    expected = [(owner, int(cidr[0]), cidr.prefixlen) for owner in owned for cidr in collapse_addresses(owned[owner])]
     assert_same_rows(split_into_cidr_blocks(united, ["owner"]), expected)
 
 

@@ -79,7 +79,8 @@ def test_a_good_that_enters_the_top_ten_late_shows_all_its_purchases(spark, tmp_
 def test_an_hour_takes_rows_that_are_exactly_a_day_late(spark, tmp_path):
     job = HourlySales(spark, tmp_path)
     now = DAY + 3599
-    not_on_time = [arriving(3598, now), arriving(now + 1, now), purchase(event_ts=None), purchase(event_ts=START * 1000)]
+    not_on_time = [arriving(3598, now), arriving(now + 1, now)]
+    not_on_time += [purchase(event_ts=None), purchase(event_ts=START * 1000)]
     deliver(job, arriving(0), arriving(now), *not_on_time[2:])
     deliver(job, arriving(3599, now), *not_on_time[:2])
     assert_same_rows(job.result(), [(START, "Kitchen", 2, 2.0), (START + DAY, "Kitchen", 1, 1.0)])

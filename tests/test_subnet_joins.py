@@ -17,8 +17,9 @@ def geography_case():
     """Blocks of every length nested around a few addresses, ips on and beside their borders, and all matches."""
     rng = random.Random(3)
     centres = [0, 2**32 - 1, *(rng.getrandbits(32) for _ in range(3))]
+    countries = [-(2**31), -1, 3, 2**31 - 1]
     listed = [
-        (f"{IPv4Address(centre ^ rng.getrandbits(min(32, 34 - length)))}/{length}", rng.choice([-(2**31), -1, 3, 2**31 - 1]))
+        (f"{IPv4Address(centre ^ rng.getrandbits(min(32, 34 - length)))}/{length}", rng.choice(countries))
         for centre in centres
         for length in [*range(33), *range(33)]
     ]
@@ -51,7 +52,7 @@ def test_longest_prefix_then_lowest_country(spark, either_route, geography_case,
 
 
 def test_sql_users_choose_the_number_of_countries_and_keep_the_views(spark):
-    purchases = frame(spark, [purchase(ip=f"10.0.{number}.1", amount=float(number)) for number in range(5)], "purchases")
+    purchases = frame(spark, [purchase(ip=f"10.0.{n}.1", amount=float(n)) for n in range(5)], "purchases")
     entries = geography.entries(geo_lines(spark, "bad,,9", *(f"10.0.{number}.0/24,,{number}" for number in range(5))))
     assert sql_access.top_countries(purchases, entries, top=2).collect() == [(4, 4.0), (3, 3.0)]
     assert spark.sql("SELECT country_id FROM subnets WHERE ip_in_subnet('10.0.2.9', network)").collect() == [(2,)]

@@ -58,8 +58,8 @@ def test_numbers_are_parsed_strictly(spark):
     cases = [("5", 5, 5.0), ("+005", 5, 5.0), ("-2147483648", -(2**31), -(2.0**31)), ("2147483648", None, 2.0**31)]
     cases += [("5.", None, 5.0), ("-.5e1", None, -5.0)]
     cases += [(bad, None, None) for bad in (None, "", " 5", "5\n", "5d", "0x5", "5,2", "$5", "NaN", "５", "-", "1e")]
-    parsed = frame(spark, cases, "field string").select("field", text.parse_integer("field"), text.parse_decimal("field"))
-    assert_same_rows(parsed, cases)
+    fields = frame(spark, cases, "field string")
+    assert_same_rows(fields.select("field", text.parse_integer("field"), text.parse_decimal("field")), cases)
 
 
 def test_folding_keeps_accents_and_inner_spaces(spark):
