@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartatlas.operators.ordering import with_position
 from cartatlas.operators.ranking import TOP, highest_first
-from cartatlas.operators.subnets import CountryIndex
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.operators.tallies import add_up, tally_each, with_spend
 from cartatlas.plans import sales
 from cartatlas.sinks.report_store import CATEGORY_TABLE, COUNTRY_TABLE, PRODUCT_TABLE, ReportStore, ReportTable

@@ -14,6 +14,8 @@ from cartatlas.operators.tallies import count_sales
 from cartatlas.workspace import pin
 
 _SMOOTHING = 0.1
+# A word is no evidence for a category that has less than this share of its goods, so it speaks for twenty at most.
+_TELLING_SHARE = 0.05
 _TEST_ONE_IN = 5
 
 
@@ -39,9 +41,10 @@ def word_weights(training: DataFrame) -> DataFrame:
     """The `weight` that each `word` gives a `category` beyond what it gives one that it was never seen with."""
     pairs = _with_words(training).groupBy("word", F.col("known_category").alias("category")).count()
     totals = Lookup(pairs.groupBy("word").agg(F.sum("count").alias("total")))
-    weight = F.log1p(F.col("count") / F.col("total") / _SMOOTHING)
+    share = F.col("count") / F.col("total")
     # Whole numbers add up the same in any order, so ties always fall the same way.
-    return totals.join_to(pairs, ["word"]).select("word", "category", (weight * 1e9).cast("long").alias("weight"))
+    weight = (F.log1p(share / _SMOOTHING) * 1e9).cast("long").alias("weight")
+    return totals.join_to(pairs, ["word"]).where(share >= _TELLING_SHARE).select("word", "category", weight)
 
 
 def predict_categories(purchases: DataFrame) -> DataFrame:

@@ -1,91 +1,99 @@
 """Scoring buyers by how unusual they are, so that scripted or fraudulent traffic can be kept out of the rankings.
 
-Each buyer gets a few signals of timing, amounts, goods and network, where higher is stranger. For each signal the
-model learns how rare it is to reach a level, and a buyer's score adds up -ln of those shares, as in outlier
-detection by empirical distributions (Li et al., 2022). It needs no labels, and the largest term names the reason.
+The model learns from the whole shop what to expect of a buyer with a given number of purchases. A *lift* is what a
+buyer did, divided by that expectation, so a gateway with a million ordinary purchases has lifts near 1. The score is
+the length of the vector of log lifts above 1, and the largest lift names the reason. No labels are needed.
 """
 
-import itertools
 import math
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import money, text, times
 from cartatlas.operators.joins import Lookup
-from cartatlas.operators.subnets import SubnetIndex
+from cartatlas.operators.subnet_index import SubnetIndex
 from cartatlas.plans.buyers import bursts
-from cartatlas.workspace import pin
+from cartatlas.workspace import pin_and_measure
 
-SIGNALS = ("peak_per_minute", "active_hours", "highest_amount", "refund_percent", "same_good_percent", "network_risk")
+# A single lift of five is suspicious, and so are several smaller ones together.
+SUSPICIOUS_SCORE = math.log(5)
 
-# Six independent signals add up to this by chance for about one buyer in a thousand.
-SUSPICIOUS_SCORE = 16.5
+_OVERPAID_FACTOR = 20
+_HIDDEN_NETWORK_LIFT = 2.0
+_UNLOCATED_LIFT = 1.5
 
-# Shares are taken as if each buyer had this many more ordinary purchases, so that a single one is not 100%.
-_ORDINARY_PURCHASES = 5
-_LEVELS_PER_DOUBLING = 4
+# The counts that grow in proportion to an ordinary buyer's purchases.
+_COUNTED_EVENTS = ("refund", "overpaid", "same_good")
 
 
-def _shopping_signals(purchases: DataFrame) -> DataFrame:
-    hour_of_day = F.when(times.is_valid_time("event_ts"), times.period_number("event_ts", times.HOUR) % 24)
-    per_good = purchases.groupBy("ip", "good").agg(
+def _per_buyer_and_good(purchases: DataFrame) -> DataFrame:
+    log_price = F.when(money.is_finite("amount"), F.log("amount"))
+    valid_ts = F.when(times.is_valid_time("event_ts"), F.col("event_ts"))
+    return purchases.groupBy("ip", "good").agg(
         F.count("*").alias("bought"),
         F.count_if(F.col("amount") < 0).alias("refunds"),
-        F.max(money.to_cents("amount")).alias("highest_cents"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day.cast("int"))).alias("hours"),
+        F.avg(log_price).alias("mean_log_price"),
+        F.max(log_price).alias("max_log_price"),
+        F.min(valid_ts).alias("first_ts"),
     )
-    percent = 100 / (F.sum("bought") + _ORDINARY_PURCHASES)
-    return per_good.groupBy("ip").agg(
-        F.sum("bought").alias("sales_count"),
-        F.bit_count(F.bit_or("hours")).alias("active_hours"),
-        money.to_money(F.greatest(F.max("highest_cents"), F.lit(0.0))).alias("highest_amount"),
-        (F.sum("refunds") * percent).alias("refund_percent"),
-        ((F.max("bought") - 1) * percent).alias("same_good_percent"),
-    )
-
-
-def _with_network_risk(buyers: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add 2 for a proxy or satellite network, 1 for an ip that no block matches, otherwise 0."""
-    index = SubnetIndex(blocks.withColumn("is_plain", F.expr("NOT (is_proxy OR is_satellite)")), ["is_plain"])
-    risk = F.when(F.col("is_plain"), 0).when(F.isnull("is_plain"), 1).otherwise(2)
-    return index.attach(buyers).withColumn("network_risk", risk)
 
 
-def buyer_signals(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each buyer's `sales_count` and signals."""
-    buyers = _with_network_risk(_shopping_signals(purchases.where(text.is_filled("ip"))), blocks)
-    peaks = bursts(purchases, min_count=1).select("ip", F.col("peak_count").alias("peak_per_minute"))
-    return buyers.join(peaks, "ip", "left").select("ip", "sales_count", *SIGNALS).fillna(0)
+def _event_counts(holdings: DataFrame) -> DataFrame:
+    """Per buyer: purchases, refunds, goods bought far above their usual price, and repeats of the favourite good."""
+    prices = Lookup(holdings.groupBy("good").agg(F.avg("mean_log_price").alias("usual_log_price")))
+    is_overpaid = F.col("max_log_price") > F.col("usual_log_price") + math.log(_OVERPAID_FACTOR)
+    return (
+        prices.join_to(holdings, ["good"], "left")
+        .groupBy("ip")
+        .agg(
+            F.sum("bought").alias("sales_count"),
+            F.sum("refunds").alias("refund"),
+            F.count_if(is_overpaid).alias("overpaid"),
+            (F.max("bought") - 1).alias("same_good"),
+        )
+    )
 
 
-def _level(signal: str) -> Column:
-    """A signal on a logarithmic scale, on which even a double has only a few thousand levels."""
-    return F.floor(F.log2(F.col(signal) + 1) * _LEVELS_PER_DOUBLING).cast("int")
+def _lift(observed: str, expected: Column) -> Column:
+    """One event is added to both sides, so that a single one cannot make a small buyer stand out."""
+    return (F.col(observed) + 1) / (expected + 1)
 
 
-def _learn_rarities(buyers: DataFrame) -> dict[str, list[float]]:
-    """For each signal and level, -ln of the share of buyers who reach it."""
-    levels = buyers.unpivot([], [_level(signal).alias(signal) for signal in SIGNALS], "signal", "level")
-    histograms = defaultdict(dict)
-    for signal, level, buyer_count in levels.groupBy("signal", "level").count().collect():
-        histograms[signal][level] = buyer_count
+def buyer_lifts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each buyer's `sales_count`, `peak_per_minute` and lifts for bursts, refunds, prices, repeats and network."""
+    holdings, shop = pin_and_measure(
+        _per_buyer_and_good(purchases.where(text.is_filled("ip"))),
+        busy_period=F.percentile_approx("first_ts", [0.01, 0.99], 1000),
+    )
+    opened, closed = shop["busy_period"] or (0, 0)
+    peaks = bursts(purchases, min_count=1).select("ip", F.col("peak_count").alias("peak_per_minute"))
+    buyers, usual = pin_and_measure(
+        _event_counts(holdings).join(peaks, "ip", "left").fillna({"peak_per_minute": 0}),
+        peak=F.avg("peak_per_minute"),
+        **{event: F.sum(event) / F.sum("sales_count") for event in _COUNTED_EVENTS},
+    )
 
-    rarities = {}
-    for signal in SIGNALS:
-        histogram = histograms[signal] or {0: 1}
-        reaching = list(itertools.accumulate(histogram.get(level, 0) for level in range(max(histogram), -1, -1)))
-        rarities[signal] = [math.log(reaching[-1] / buyer_count) for buyer_count in reversed(reaching)]
-    return rarities
+    own_pace = F.col("sales_count") * times.MINUTE / max(closed - opened, times.MINUTE)
+    network_lift = F.when(F.isnull("is_plain"), _UNLOCATED_LIFT).when(~F.col("is_plain"), _HIDDEN_NETWORK_LIFT)
+    networks = SubnetIndex(blocks.withColumn("is_plain", F.expr("NOT (is_proxy OR is_satellite)")), ["is_plain"])
+    return networks.attach(buyers, tallied=True).select(
+        "ip",
+        "sales_count",
+        "peak_per_minute",
+        _lift("peak_per_minute", own_pace + usual["peak"]).alias("burst_lift"),
+        *(_lift(event, F.col("sales_count") * usual[event]).alias(f"{event}_lift") for event in _COUNTED_EVENTS),
+        network_lift.otherwise(1.0).alias("network_lift"),
+    )
 
 
 def score_buyers(purchases: DataFrame, blocks: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
-    """`buyer_signals` with a `score`, the signal that is its `main_reason`, and `is_suspicious`."""
-    buyers = pin(buyer_signals(purchases, blocks))
-    terms = {signal: F.lit(rarity)[_level(signal)] for signal, rarity in _learn_rarities(buyers).items()}
-    rarest = F.greatest(*(F.struct(term.alias("term"), F.lit(name).alias("signal")) for name, term in terms.items()))
-    scored = buyers.withColumns({"score": sum(terms.values()), "main_reason": rarest["signal"]})
+    """`buyer_lifts` with a `score`, its `main_reason`, which is null if no lift exceeds 1, and `is_suspicious`."""
+    buyers = buyer_lifts(purchases, blocks)
+    lifts = {name.removesuffix("_lift"): F.col(name) for name in buyers.columns if name.endswith("_lift")}
+    score = F.sqrt(sum(F.log(F.greatest(lift, F.lit(1.0))) ** 2 for lift in lifts.values()))
+    largest = F.greatest(*(F.struct(lift.alias("lift"), F.lit(name).alias("name")) for name, lift in lifts.items()))
+    scored = buyers.withColumns({"score": score, "main_reason": F.when(largest["lift"] > 1, largest["name"])})
     return scored.withColumn("is_suspicious", F.col("score") >= threshold)
 
 

@@ -34,14 +34,16 @@ def _row_bytes(schema: StructType, parent: str = "") -> str:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys with most rows, or None if no key is heavy.
+    """A test for the keys that hold thousands of rows and a ten-thousandth of all; None if there is no such key.
 
-    Any key that fails the test holds about a ten-thousandth of the rows at most, or a few thousand rows. The keys
-    are estimated, so use the test only to choose between two routes that give the same result.
+    There cannot be more than ten thousand of them. They are estimated from a sample, so use the test only to choose
+    between two routes that give the same result.
     """
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(F.expr(digest).alias("digest")).count()
-    hot = counts.where(F.col("count") >= _MIN_PROBED_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    counts, measured = pin_and_measure(counts, total=F.sum("count"))
+    threshold = max(_MIN_PROBED_ROWS, (measured["total"] or 0) / _MAX_HOT_KEYS)
+    hot = counts.where(F.col("count") >= threshold).collect()
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
 
 

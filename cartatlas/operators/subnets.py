@@ -1,13 +1,11 @@
 """Joining IPv4 addresses with CIDR blocks by equality, never by testing every pair.
 
 A block *contains* the addresses from its first to its last. It *matches* an ip if the address lies strictly between
-those two and the ip's text starts with the same character as the network's. An ip's *country* is that of the
-matching block with the longest prefix, then the lowest `country_id`.
+those two and the ip's text starts with the same character as the network's. The functions here return every pair;
+`subnet_index` finds the best block alone.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4
@@ -17,11 +15,6 @@ from cartatlas.workspace import pin
 
 CHUNK_BITS = 16
 
-# Sizes, as numbers of host bits, of a bucket and of the 64 cells in it: /12 and /18, then /24 and /30.
-_COARSE = (20, 14)
-_FINE = (8, 2)
-_WHOLE_BUCKET = -1
-
 
 def lengths_by_chunk(blocks: DataFrame) -> DataFrame:
     """For each /16 network, numbered in `chunk`, the prefix `lengths` of the blocks that overlap it.
@@ -64,105 +57,3 @@ def judged_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
 def matching_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair each row with every block that matches its `ip`."""
     return judged_blocks(rows, blocks).where("is_match").drop("addr", "is_host", "is_match")
-
-
-def _bucket_key(addr: str, bucket_bits: str | int, text: str) -> str:
-    """SQL for one number that names a bucket, its size and the digit that an ip or network text starts with."""
-    return f"({addr} >> {bucket_bits} << 9) | ({bucket_bits} << 4) | (ascii({text}) & 15)"
-
-
-def _probe_key(sizes: tuple[int, int]) -> Column:
-    """The `_bucket` of an ip. Texts that are no address get negative keys, which match nothing and spread evenly."""
-    return F.expr(f"coalesce({_bucket_key('_addr', sizes[0], 'ip')}, hash(ip) - {2**31}) AS _bucket")
-
-
-def _cut_into_pieces(blocks: DataFrame) -> DataFrame:
-    """Each block as whole buckets or as cells, whichever is the largest of the four sizes that fits into it."""
-    largest_fit = " ".join(f"WHEN prefix_len <= {ipv4.ADDRESS_BITS - bits} THEN {bits}" for bits in _COARSE + _FINE)
-    bucket_bits = f"if(_bits IN {_COARSE}, {_COARSE[0]}, {_FINE[0]})"
-    return (
-        blocks.where(f"prefix_len <= {ipv4.LONGEST_PREFIX_WITH_HOSTS}")
-        .selectExpr("*", f"CASE {largest_fit} END AS _bits")
-        .selectExpr("*", "explode(sequence(first_addr, last_addr, 1L << _bits)) AS _start")
-        .selectExpr(
-            "*",
-            f"{_bucket_key('_start', bucket_bits, 'network')} AS _bucket",
-            f"if(_bits = {bucket_bits}, {_WHOLE_BUCKET}, (_start >> _bits) & 63) AS _cell",
-        )
-    )
-
-
-def _figure(value: str, bits: int, cell: str | int) -> str:
-    """SQL for a piece's figure at the place that `_addr` has in it."""
-    first, inner, last = (f"_cells[{cell}].{spot}_{value}" for spot in ("first", "inner", "last"))
-    return f"CASE _addr & {2**bits - 1} WHEN 0 THEN {first} WHEN {2**bits - 1} THEN {last} ELSE {inner} END"
-
-
-class SubnetIndex:
-    """For any ip, the least of some values over all blocks that match it, without multiplying rows.
-
-    This is controlled prefix expansion (Srinivasan and Varghese, 1999). Blocks are cut into pieces of four fixed
-    sizes and overlaps are settled per piece. A piece's first and last address get figures of their own, because a
-    block's two ends are not its hosts. The pieces are filed in one row per /12 or /24 bucket, at most 65 to a row,
-    so an ip takes two equality joins with at most one hit each.
-    """
-
-    def __init__(self, blocks: DataFrame, values: Sequence[str]):
-        self._values = list(values)
-        is_host = {"first": "_start > first_addr", "inner": "true", "last": "_start + (1L << _bits) <= last_addr"}
-        figures = ", ".join(
-            f"min(if({test}, {value}, NULL)) AS {spot}_{value}" for value in values for spot, test in is_host.items()
-        )
-        self._buckets = Lookup(
-            _cut_into_pieces(blocks)
-            .groupBy("_bucket", "_cell")
-            .agg(F.expr(f"struct({figures}) AS _figures"))
-            .groupBy("_bucket")
-            .agg(F.map_from_entries(F.collect_list(F.struct("_cell", "_figures"))).alias("_cells"))
-        )
-
-    def attach(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
-        """Add the values to each row by its `ip`; they are null where no block matches.
-
-        If the index is small enough to broadcast, the rows are not shuffled; otherwise they are shuffled once.
-        Pass `tallied` for rows that were grouped by ip: they have no hot key, which saves the search for one.
-        """
-        kept = [*rows.columns, "_addr"]
-        unknown = rows.withColumns({"_addr": ipv4.address("ip"), **dict.fromkeys(self._values, F.lit(None))})
-        # There are 4,096 coarse buckets for each of the ten first digits at most.
-        coarse_buckets = F.broadcast(self._buckets.rows.where(f"(_bucket >> 4) & 31 = {_COARSE[0]}"))
-        coarse = unknown.select("*", _probe_key(_COARSE)).join(coarse_buckets, "_bucket", "left")
-        probes = coarse.select(*kept, *self._improved(_COARSE).values(), _probe_key(_FINE))
-        if tallied:
-            fine = probes.join(self._buckets.hinted(), "_bucket", "left")
-        else:
-            fine = self._buckets.join_to(probes, ["_bucket"], "left")
-        return with_computed(fine, **self._improved(_FINE)).select(*rows.columns, *self._values)
-
-    def _improved(self, sizes: tuple[int, int]) -> dict[str, Column]:
-        """Each value, lowered by what the joined bucket holds for the whole of it and for the address's cell."""
-        bucket_bits, cell_bits = sizes
-        pieces = (bucket_bits, _WHOLE_BUCKET), (cell_bits, f"(_addr >> {cell_bits}) & 63")
-        return {
-            value: F.expr(f"least({value}, {', '.join(_figure(value, *piece) for piece in pieces)}) AS {value}")
-            for value in self._values
-        }
-
-
-class CountryIndex:
-    """Finds the country of ips. Build it once and use it on any number of DataFrames or micro-batches."""
-
-    def __init__(self, blocks: DataFrame):
-        # One number that is lowest for the longest prefix, then for the lowest country.
-        precedence = F.expr(f"((32L - prefix_len) << 32) + country_id + {2**31}")
-        self._index = SubnetIndex(blocks.withColumn("precedence", precedence), ["precedence"])
-
-    def locate(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
-        """Add the `country_id` and `prefix_len` of the best block for each row's `ip`, or nulls."""
-        country_id = F.expr(f"CAST(precedence % {2**32} - {2**31} AS INT) AS country_id")
-        prefix_len = F.expr("CAST(32 - (precedence >> 32) AS INT) AS prefix_len")
-        return self._index.attach(rows, tallied=tallied).select(*rows.columns, country_id, prefix_len)
-
-    def located(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
-        """As `locate`, but without the rows that no block matches."""
-        return self.locate(rows, tallied=tallied).where(F.isnotnull("country_id"))

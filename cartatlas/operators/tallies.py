@@ -42,14 +42,21 @@ def with_spend(tallies: DataFrame) -> DataFrame:
 
 
 def tally_each(purchases: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame]:
-    """One tally for each of several different key sets, all from a single scan of the purchases."""
+    """One tally for each of several different key sets, all from a single scan of the purchases.
+
+    A set that is part of another is added up from that one's tally.
+    """
     if len(key_sets) <= 1:
         return [tally(purchases, *keys) for keys in key_sets]
 
-    all_keys = sorted({key for keys in key_sets for key in keys})
+    widest = [sorted(keys) for keys in key_sets if not any(set(keys) < set(other) for other in key_sets)]
+    all_keys = sorted({key for keys in widest for key in keys})
     key_set = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in all_keys))
-    tallies = pin(purchases.groupingSets(key_sets, *all_keys).agg(*_figures({"key_set": key_set})))
-    return [
-        tallies.where(F.col("key_set") == ",".join(sorted(keys))).select(*keys, "sales_count", "cents")
-        for keys in key_sets
-    ]
+    tallies = pin(purchases.groupingSets(widest, *all_keys).agg(*_figures({"key_set": key_set})))
+
+    def tally_by(keys: Sequence[str]) -> DataFrame:
+        source = next(wide for wide in widest if set(keys) <= set(wide))
+        rows = tallies.where(F.col("key_set") == ",".join(source)).select(*keys, "sales_count", "cents")
+        return rows if len(keys) == len(source) else add_up(rows, *keys)
+
+    return [tally_by(keys) for keys in key_sets]

@@ -13,7 +13,7 @@ from cartatlas.functions import ipv4, money, times
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import with_position
 from cartatlas.operators.ranking import TOP, highest_first, top_per_group
-from cartatlas.operators.subnets import CountryIndex
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.operators.tallies import add_up, count_sales, tally, with_spend
 from cartatlas.sources.purchases import EVENT_FIELDS
 

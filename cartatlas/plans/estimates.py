@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartatlas.functions import money, times
-from cartatlas.operators.subnets import CountryIndex
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.plans.buyers import timed_purchases
 from cartatlas.plans.countries import country_tallies
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cartatlas.functions import ipv4, money
 from cartatlas.operators.ordering import Running, Span, with_running
 from cartatlas.operators.ranking import TOP, highest_first, leader
-from cartatlas.operators.subnets import SubnetIndex, judged_blocks, matching_blocks
+from cartatlas.operators.subnet_index import SubnetIndex
+from cartatlas.operators.subnets import judged_blocks, matching_blocks
 from cartatlas.operators.tallies import add_up, tally, with_spend
 from cartatlas.sources.purchases import EVENT_FIELDS
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartatlas.operators.subnets import CountryIndex
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.sources import geography
 from cartatlas.sources.purchases import parse_purchase_lines, unpack_purchase_lines
 from cartatlas.sources.tables import read_table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartatlas.operators.subnets import CountryIndex
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.operators.tallies import add_up, count_sales, with_spend
 from cartatlas.plans import sales
 from cartatlas.plans.countries import country_tallies

@@ -135,25 +135,29 @@ def test_thirteen_days_are_too_few_to_forecast(spark):
     assert forecast.category_forecast(frame(spark, daily_purchases({"a": [1] * 13}, 13), "purchases")).count() == 0
 
 
-def test_planted_abusers_score_highest_and_leave_the_rankings(spark):
-    # Made-up traffic: ordinary shoppers, a script that buys one good all day, and a refund fraud behind a proxy.
+def test_planted_abusers_are_flagged_but_a_busy_gateway_is_not(spark):
+    # Made-up traffic: ordinary shoppers, a gateway with a third of the rows, and four kinds of abuse.
     rng = random.Random(10)
-    ordinary = [
-        purchase(f"good {rng.randrange(300)}", rng.randint(5, 90), NEW_YEAR_TS + rng.randrange(90 * DAY), ip=ip)
-        for ip in (f"10.1.{number // 200}.{number % 200 + 1}" for number in range(2000))
-        for _ in range(rng.randint(1, 8))
-    ]
+
+    def shopping(ip, count, **fixed):
+        for _ in range(count):
+            usual = {"good": f"good {rng.randrange(300)}", "amount": rng.choices([30, -30], [99, 1])[0]}
+            yield purchase(**{"ip": ip, "event_ts": NEW_YEAR_TS + rng.randrange(3 * DAY), **usual, **fixed})
+
+    ordinary = [row for n in range(2000) for row in shopping(f"10.1.{n // 200}.{n % 200 + 1}", rng.randint(1, 8))]
+    ordinary += [*shopping("10.3.0.1", 4500), *shopping("10.9.0.2", 3)]
     ordinary += [purchase(None, None, None, None, ip) for ip in (None, "", "unknown")]
-    ticks = [NEW_YEAR_TS + hour * 3600 + second for hour in range(24) for second in range(30)]
-    script = [purchase("pushed", 5.0, ts, ip="10.2.0.1") for ts in ticks]
-    fraud = [purchase(f"tv {n}", 4000.0 * (-1) ** n, NEW_YEAR_TS + n * DAY, ip="10.9.0.1") for n in range(8)]
-    purchases = frame(spark, ordinary + script + fraud, "purchases")
+    abuse = [
+        *shopping("10.2.0.1", 15, event_ts=NEW_YEAR_TS),
+        *shopping("10.2.0.2", 25, good="pushed"),
+        *shopping("10.2.0.3", 6, amount=9000),
+        *shopping("10.9.0.1", 4, amount=-30),
+    ]
+    purchases = frame(spark, ordinary + abuse, "purchases")
     geography = blocks(spark, "10.0.0.0/8,,1,,0,0", "10.9.0.0/16,,1,,1,0")
 
     scored = suspicion.score_buyers(purchases, geography).collect()
-    assert len(scored) == 2003
+    assert len(scored) == 2007
     flagged = {row.ip: row.main_reason for row in scored if row.is_suspicious}
-    assert flagged.keys() == {"10.2.0.1", "10.9.0.1"}
-    assert flagged["10.2.0.1"] in ("peak_per_minute", "active_hours", "same_good_percent")
-    assert flagged["10.9.0.1"] in ("highest_amount", "refund_percent", "network_risk")
+    assert flagged == {"10.2.0.1": "burst", "10.2.0.2": "same_good", "10.2.0.3": "overpaid", "10.9.0.1": "refund"}
     assert suspicion.without_suspicious_buyers(purchases, geography).count() == len(ordinary)

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from cartatlas.operators.subnets import CountryIndex
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.sources.purchases import stream_purchase_files
 from cartatlas.sources.tables import SCHEMAS

@@ -6,7 +6,8 @@ from ipaddress import IPv4Address, IPv4Network, IPv6Address, IPv6Network
 
 import pytest
 
-from cartatlas.operators.subnets import CountryIndex, matching_blocks
+from cartatlas.operators.subnet_index import CountryIndex
+from cartatlas.operators.subnets import matching_blocks
 from cartatlas.plans import ipv6_spend, sql_access
 from cartatlas.sources import geography
 from tests.support import assert_same_rows, blocks, frame, geo_lines, purchase
