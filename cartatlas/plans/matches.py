@@ -10,6 +10,7 @@ from cartatlas.operators.subnet_index import SubnetIndex
 from cartatlas.operators.subnets import judged_blocks, matching_blocks
 from cartatlas.operators.tallies import add_up, tally, with_spend
 from cartatlas.sources.purchases import EVENT_FIELDS
+from cartatlas.workspace import pin
 
 _RANGE = ("network", "prefix_len", "first_addr", "last_addr")
 
@@ -89,7 +90,7 @@ def double_counting(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def coverage(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """All purchases and their money by `outcome`: located, or the reason why no country was found."""
-    buyers = tally(purchases, "ip")
+    buyers = pin(tally(purchases, "ip"))
     verdicts = (
         judged_blocks(buyers, blocks.select(*_RANGE).distinct())
         .groupBy("ip")

@@ -15,7 +15,7 @@ from cartatlas.operators.columns import with_computed
 from cartatlas.operators.ordering import with_position
 
 # Positions of the fields in a line.
-_NETWORK, _USED_COUNTRY, _COUNTRY, _PROXY, _SATELLITE = 0, 1, 2, 4, 5
+_NETWORK, USED_COUNTRY, REGISTERED_COUNTRY, _PROXY, _SATELLITE = 0, 1, 2, 4, 5
 
 
 def read_geography_files(spark: SparkSession, path: str) -> DataFrame:
@@ -43,12 +43,15 @@ def _field(position: int) -> Column:
     return F.get("fields", position)
 
 
-def entries(lines: DataFrame) -> DataFrame:
-    """One row per entry. `prefix_len`, `first_addr` and `last_addr` are null unless it is a block."""
+def entries(lines: DataFrame, country_field: int = REGISTERED_COUNTRY) -> DataFrame:
+    """One row per entry. `prefix_len`, `first_addr` and `last_addr` are null unless it is a block.
+
+    Pass `USED_COUNTRY` to report by where networks are used instead of where they are registered.
+    """
     network = _field(_NETWORK)
     parsed = with_computed(
         _split_lines(lines),
-        country_id=text.parse_integer(_field(_COUNTRY)),
+        country_id=text.parse_integer(_field(country_field)),
         prefix_len=ipv4.prefix_length(network),
         base=ipv4.network_address(network),
     )
@@ -56,7 +59,7 @@ def entries(lines: DataFrame) -> DataFrame:
         "line_id",
         network.alias("network"),
         "country_id",
-        text.parse_integer(_field(_USED_COUNTRY)).alias("used_country_id"),
+        text.parse_integer(_field(USED_COUNTRY)).alias("used_country_id"),
         _field(_PROXY).eqNullSafe("1").alias("is_proxy"),
         _field(_SATELLITE).eqNullSafe("1").alias("is_satellite"),
         "prefix_len",
@@ -65,14 +68,14 @@ def entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def blocks(lines: DataFrame) -> DataFrame:
+def blocks(lines: DataFrame, country_field: int = REGISTERED_COUNTRY) -> DataFrame:
     """One row per block, repeated lines included."""
-    return entries(lines).where(F.isnotnull("prefix_len"))
+    return entries(lines, country_field).where(F.isnotnull("prefix_len"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that can never locate an IPv4 purchase, each with the first `reason` that applies."""
-    network, country = _field(_NETWORK), _field(_COUNTRY)
+    network, country = _field(_NETWORK), _field(REGISTERED_COUNTRY)
     reason = (
         F.when(F.col("is_header"), "header")
         .when(country.isNull(), "too_few_fields")

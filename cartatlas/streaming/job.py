@@ -46,7 +46,8 @@ class StreamJob(ABC):
 class TimelyJob(StreamJob):
     """A job that takes purchases up to `max_delay` seconds after they happened and sets the others aside.
 
-    Being on time is decided by a row's own `received_at`, so batch boundaries cannot change the result.
+    Being on time is decided by a row's own `received_at`. As long as the batches follow that column's order, their
+    boundaries cannot change the result.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = times.DAY):

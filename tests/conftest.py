@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny jobs, on which the optimising JIT compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with summer time, to show that no result depends on it.

@@ -76,3 +76,4 @@ def test_entries_keep_bad_networks_and_blocks_clear_host_bits(spark):
         ],
     )
     assert geography.blocks(lines).count() == 1
+    assert_same_rows(geography.blocks(lines, geography.USED_COUNTRY).select("line_id", "country_id"), [(1, 7), (3, 7)])
