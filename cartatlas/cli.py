@@ -49,8 +49,7 @@ def _run_query(options: argparse.Namespace) -> None:
 
 
 def _list_queries(_options: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:28}{inspect.getdoc(query)}")
+    print("\n".join(f"{name:28}{inspect.getdoc(query)}" for name, query in all_queries().items()))
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -2,7 +2,7 @@
 
 Amounts are added as cents held in doubles. Whole numbers add exactly up to 2**53, about 90 trillion in money,
 so partial sums can be merged in any order. Unlike decimals, doubles stay on Spark's fastest aggregation path and
-cannot overflow on an absurd amount.
+do not fail on an absurd amount.
 """
 
 import math

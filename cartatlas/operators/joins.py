@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cartatlas.workspace import pin_and_measure
 
@@ -19,18 +19,20 @@ _MIN_PROBED_ROWS = 50
 _MAX_HOT_KEYS = 10_000
 
 
-def _row_bytes(schema: StructType, parent: str = "") -> str:
-    """SQL for the size of a row of numbers, texts, structs of those, and maps from numbers to structs of numbers."""
-    terms = [f"{_FIELD_BYTES * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length({parent}`{field.name}`), 0)")
-        elif isinstance(field.dataType, StructType):
-            terms.append(_row_bytes(field.dataType, f"{parent}`{field.name}`."))
-        elif isinstance(field.dataType, MapType):
-            entry_bytes = _FIELD_BYTES * (3 + len(field.dataType.valueType))
-            terms.append(f"greatest(size({parent}`{field.name}`), 0) * {entry_bytes}L")
-    return " + ".join(terms)
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for roughly the space that a value takes in a broadcast row."""
+    if isinstance(data_type, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(data_type, StructType):
+        content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes('item', data_type.elementType)})"
+    elif isinstance(data_type, MapType):
+        keys, values = ArrayType(data_type.keyType), ArrayType(data_type.valueType)
+        content = f"{_bytes(f'map_keys({value})', keys)} + {_bytes(f'map_values({value})', values)}"
+    else:
+        content = "0"
+    return f"{_FIELD_BYTES}L + coalesce({content}, 0)"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -51,7 +53,8 @@ class Lookup:
     """The smaller side of a join, computed once. Its size and any other `aggregates` end up in `measured`."""
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
-        size = F.expr(f"sum({_ROW_OVERHEAD_BYTES} + {_row_bytes(rows.schema)})")
+        row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+        size = F.expr(f"sum({_ROW_OVERHEAD_BYTES} + {row_bytes})")
         self.rows, self.measured = pin_and_measure(rows, size=size, **aggregates)
         budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.fits_broadcast = (self.measured["size"] or 0) <= budget

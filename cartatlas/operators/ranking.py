@@ -23,7 +23,8 @@ def leader(name: str, figure: str) -> Column:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], top: int = TOP) -> DataFrame:
     """The first `top` rows of each group, numbered in `place`.
 
-    Spark applies the limit before the shuffle as well as after it, so a task sends at most `top` rows per group.
+    Spark applies a limit of up to 1000 before the shuffle as well as after it, so a task sends at most `top` rows
+    per group, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= top)

@@ -125,7 +125,10 @@ class VersionedTable:
 
 
 def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    """Make `rows` the whole content of the versioned table at `path`, and return them as stored."""
+    """Make `rows` the whole content of the versioned table at `path`, and return them as stored.
+
+    Rebalancing gathers a small split into one file and spreads a large one over many tasks.
+    """
     table = VersionedTable(rows.sparkSession, path, rows.schema.toNullable(), split_by)
     table.replace(rows.hint("rebalance", split_by) if split_by else rows)
     return table.read()

@@ -80,7 +80,7 @@ def _release(rng: random.Random, lines: list[str]) -> list[tuple]:
 
 
 def _ips(rng: random.Random, networks: list[tuple[int, int]]) -> list[str | None]:
-    ips = list(_BAD_IPS)
+    ips = [*_BAD_IPS, "2001:DB8::7", "2001:0db8:0:0:0:0:0:7"]
     for base, length in networks:
         size = 2 ** (32 - length)
         first = base - base % size

@@ -42,10 +42,11 @@ def test_keys_of_different_types_are_refused(spark):
         Lookup(spark.range(3)).join_to(spark.range(3).selectExpr("int(id)"), ["id"])
 
 
-def test_long_texts_count_against_the_broadcast_budget(spark, configure):
+@pytest.mark.parametrize("wrapped", ["{}", "binary({})", "struct({} AS text)", "array(array({}))", "map(1, {})"])
+def test_long_texts_count_against_the_broadcast_budget(spark, configure, wrapped):
     configure({BROADCAST_SETTING: "10000"})
-    assert Lookup(spark.range(10).selectExpr("struct(repeat('x', 10)) AS nested")).fits_broadcast
-    assert not Lookup(spark.range(10).selectExpr("struct(repeat('x', 1000)) AS nested")).fits_broadcast
+    assert Lookup(spark.range(10).selectExpr(wrapped.format("repeat('x', 10)"))).fits_broadcast
+    assert not Lookup(spark.range(10).selectExpr(wrapped.format("repeat('x', 1000)"))).fits_broadcast
 
 
 def test_positions_follow_the_order_and_rows_come_in_it(spark, either_route):

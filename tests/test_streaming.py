@@ -5,13 +5,16 @@ from datetime import datetime, timedelta
 import pytest
 
 from cartatlas.operators.subnet_index import CountryIndex
+from cartatlas.queries import inputs
+from cartatlas.queries.catalogue import plain_sql
 from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.sources.purchases import stream_purchase_files
 from cartatlas.sources.tables import SCHEMAS
 from cartatlas.streaming.ingest import DistinctEvents, PurchaseIngest
 from cartatlas.streaming.rankings import CategoryCounts, CountrySpend, TopProducts
+from cartatlas.streaming.replay import replay
 from cartatlas.streaming.windows import BuyerSessions, HourlySales
-from tests.support import NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase, stopping
+from tests.support import NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase, run_sql, stopping
 
 DAY = 86_400
 START = NEW_YEAR_TS
@@ -49,6 +52,14 @@ def test_a_stop_on_either_side_of_a_commit_neither_loses_nor_doubles(spark, tmp_
     assert sum(row.sales_count for row in job().result().collect()) == 4
 
 
+def test_sessions_do_not_depend_on_the_number_of_batches(spark, tmp_path, awkward_dir):
+    purchases, job = inputs.purchases(spark, awkward_dir), BuyerSessions(spark, tmp_path)
+    _, expected = run_sql(awkward_dir, plain_sql("stream_buyer_sessions"))
+    assert_same_rows(replay(job, purchases, "received_at", deliveries=8), expected)
+    with pytest.raises(Exception, match="already exists"):
+        replay(job, purchases, "received_at")
+
+
 def test_csv_files_are_ingested_once_as_they_land(spark, tmp_path, index):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
