@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartatlas.operators.ordering import with_position
-from cartatlas.operators.ranking import TOP, highest_first
+from cartatlas.operators.ranking import TOP, highest_first, top_overall
 from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.operators.tallies import add_up, tally_each, with_spend
 from cartatlas.plans import sales
@@ -32,7 +32,7 @@ class Report:
 
 
 def _rank_categories(tallies: DataFrame, _geo_lines: DataFrame | None, top: int) -> DataFrame:
-    return sales.ranked_categories(sales.best_categories(tallies, top))
+    return top_overall(tallies.drop("cents"), highest_first("sales_count", "category"), top)
 
 
 def _rank_products(tallies: DataFrame, _geo_lines: DataFrame | None, top: int) -> DataFrame:
@@ -42,10 +42,8 @@ def _rank_products(tallies: DataFrame, _geo_lines: DataFrame | None, top: int) -
 
 def _rank_countries(tallies: DataFrame, geo_lines: DataFrame | None, top: int) -> DataFrame:
     totals = with_spend(add_up(CountryIndex(geography.blocks(geo_lines)).located(tallies), "country_id"))
-    order = highest_first("spend", "country_id")
-    return with_position(totals.orderBy(order).limit(top), order).selectExpr(
-        "string(country_id)", "spend AS total", "place"
-    )
+    best = top_overall(totals, highest_first("spend", "country_id"), top)
+    return best.selectExpr("string(country_id)", "spend AS total", "place")
 
 
 def _label(name: str | None) -> str:

@@ -98,17 +98,17 @@ class OfferModel:
     def offers(self) -> DataFrame:
         """Each buyer's best goods among those they do not own, with their `place`; ties go to the more popular."""
         score = F.col("owned_count") * F.col("list_share") + _IMAGINED_PURCHASES * F.col("overall_share")
-        scored = self._unowned(self._pages).select("ip", "overall_rank", score.alias("score"))
+        scored = self._unowned(self._pages).select("ip", "good", "overall_rank", score.alias("score"))
         order = highest_first("score", "overall_rank")
         # A good is on two lists, so twice the number of entries is sure to hold enough different ones.
         shortlist = top_per_group(scored, ["ip"], order, 2 * self._top)
-        best = shortlist.groupBy("ip", "overall_rank").agg(F.max("score").alias("score"))
-        return self._named(top_per_group(best, ["ip"], order, self._top))
+        best = shortlist.groupBy("ip", "good", "overall_rank").agg(F.max("score").alias("score"))
+        return top_per_group(best, ["ip"], order, self._top).select("ip", "place", "good")
 
     def popular_offers(self) -> DataFrame:
         """The baseline: for each buyer, the goods with most buyers among those they do not own."""
-        candidates = self._unowned(self._pages.where(F.col("list_id") == _WHOLE_SHOP)).select("ip", "overall_rank")
-        return self._named(top_per_group(candidates, ["ip"], ["overall_rank"], self._top))
+        candidates = self._unowned(self._pages.where(F.col("list_id") == _WHOLE_SHOP))
+        return top_per_group(candidates, ["ip"], ["overall_rank"], self._top).select("ip", "place", "good")
 
     def _unowned(self, pages: DataFrame) -> DataFrame:
         """The list entries at the first free positions of each page."""
@@ -121,10 +121,6 @@ class OfferModel:
         )
         return self._entries.join_to(free, ["list_id", "list_rank"])
 
-    def _named(self, placed: DataFrame) -> DataFrame:
-        positions = placed.selectExpr("ip", "place", f"{_WHOLE_SHOP}L AS list_id", "overall_rank AS list_rank")
-        return self._entries.join_to(positions, ["list_id", "list_rank"]).select("ip", "place", "good")
-
 
 def count_hits(offers: DataFrame, baseline: DataFrame, later_purchases: DataFrame) -> Hits:
     """How many offers of either kind name a good that the buyer went on to purchase."""

@@ -63,7 +63,8 @@ class Lookup:
         """Join `left` with these rows; `how` is "inner", "left", "left_semi" or "left_anti".
 
         A lookup that fits the budget is broadcast. Otherwise the rows of the hot keys of `left` stay where they
-        are and meet their few partners by broadcast, and only the evenly spread rest is shuffled.
+        are and meet their few partners by broadcast, and only the evenly spread rest is shuffled. A key with very
+        many rows in the lookup itself is left to Spark's adaptive skew join.
         """
         keys = list(keys)
         if any(dict(left.dtypes)[key] != dict(self.rows.dtypes)[key] for key in keys):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ColumnOrName
-from cartatlas.workspace import pin
+from cartatlas.workspace import pin_and_measure
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_IN_RANGE_MASK = 2**33 - 1
@@ -57,8 +57,8 @@ def _ranges_with_corrections(
 ) -> DataFrame:
     """The sorted rows with `_range`, `_slot` and, under each aggregate's name, the other ranges' part in it."""
     helpers = {"_table": F.lit(0), "_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    ranged = pin(rows.orderBy(*within, *order).withColumns(helpers))
-    if ranged.rdd.getNumPartitions() <= 1:
+    ranged, seen = pin_and_measure(rows.orderBy(*within, *order).withColumns(helpers), last_range=F.max("_range"))
+    if not seen["last_range"]:
         return ranged.withColumns({each.name: F.lit(None) for each in aggregates})
 
     ranged = ranged.withColumn("_group", F.struct("_table", *within))

@@ -1,8 +1,10 @@
 """Pages of a table in id order, at any depth, without sorting the table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartatlas.operators.ranking import top_overall
+
 _BUCKETS = 4096
 _MAX_ROWS_SKIPPED_BY_SORTING = 1000
 
@@ -35,6 +37,5 @@ def page(table: DataFrame, size: int = 100, offset: int = 0) -> DataFrame:
     if size < 0 or offset < 0:
         raise ValueError("Page size and offset must not be negative.")
     rest, skipped = _seek(table, offset)
-    head = rest.orderBy("id").limit(offset - skipped + size)
-    row_no = F.row_number().over(Window.orderBy("id")).cast("long") + skipped
-    return head.select(row_no.alias("row_no"), "*").where(F.col("row_no") > offset)
+    head = top_overall(rest, ["id"], offset - skipped + size)
+    return head.select((F.col("place") + skipped).alias("row_no"), *table.columns).where(F.col("row_no") > offset)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ColumnOrName
+from cartatlas.operators.ordering import with_position
 
 TOP = 10
 
@@ -20,6 +21,11 @@ def leader(name: str, figure: str) -> Column:
     return F.min(F.when(F.isnotnull(name), F.struct(-F.col(figure), name)))[name]
 
 
+def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], top: int = TOP) -> DataFrame:
+    """The first `top` rows, in order and numbered in `place`. Each task passes on only its own first `top`."""
+    return with_position(rows.orderBy(*order).limit(top), order)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], top: int = TOP) -> DataFrame:
     """The first `top` rows of each group, numbered in `place`.
 

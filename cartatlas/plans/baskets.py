@@ -83,7 +83,7 @@ def frequent_category_sets(purchases: DataFrame, min_share: float = 0.02) -> Dat
     baskets, measured = pin_and_measure(
         kept.groupBy("ip").agg(F.collect_list("category").alias("items")).select("items"), basket_count=F.count("*")
     )
-    # FP-growth takes a share and rounds its product with the basket count up; half a buyer less lands exactly.
+    # FP-growth wants a share and takes the ceiling of share times baskets; half a buyer less lands exactly.
     support = (min_buyers - 0.5) / max(measured["basket_count"], min_buyers)
     model = FPGrowth(minSupport=support, numPartitions=purchases.sparkSession.sparkContext.defaultParallelism)
     return model.fit(baskets).freqItemsets.select(

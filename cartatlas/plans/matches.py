@@ -1,16 +1,16 @@
 """Purchases against every block that matches them, and what the choice of one country gains or loses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4, money
 from cartatlas.operators.ordering import Running, Span, with_running
-from cartatlas.operators.ranking import TOP, highest_first, leader
+from cartatlas.operators.ranking import TOP, highest_first, leader, top_overall
 from cartatlas.operators.subnet_index import SubnetIndex
 from cartatlas.operators.subnets import judged_blocks, matching_blocks
 from cartatlas.operators.tallies import add_up, tally, with_spend
 from cartatlas.sources.purchases import EVENT_FIELDS
-from cartatlas.workspace import pin
+from cartatlas.workspace import pin_and_measure
 
 _RANGE = ("network", "prefix_len", "first_addr", "last_addr")
 
@@ -55,9 +55,7 @@ def spend_over_all_matches(purchases: DataFrame, blocks: DataFrame) -> DataFrame
 
 def top_countries(purchases: DataFrame, blocks: DataFrame, top: int = TOP) -> DataFrame:
     """The first countries of `spend_over_all_matches`, with their `place`."""
-    order = highest_first("spend", "country_id")
-    best = spend_over_all_matches(purchases, blocks).orderBy(order).limit(top)
-    return best.withColumn("place", F.row_number().over(Window.orderBy(order)).cast("long"))
+    return top_overall(spend_over_all_matches(purchases, blocks), highest_first("spend", "country_id"), top)
 
 
 def country_ranking_list(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def double_counting(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def coverage(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """All purchases and their money by `outcome`: located, or the reason why no country was found."""
-    buyers = pin(tally(purchases, "ip"))
+    buyers, measured = pin_and_measure(tally(purchases, "ip"), all_sales=F.sum("sales_count"))
     verdicts = (
         judged_blocks(buyers, blocks.select(*_RANGE).distinct())
         .groupBy("ip")
@@ -105,9 +103,7 @@ def coverage(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
         .otherwise("unlisted")
     )
     outcomes = add_up(buyers.join(verdicts, "ip", "left"), outcome.alias("outcome"), ip_count=F.count("ip"))
-    # This window sees the six outcomes only.
-    all_sales = F.sum("sales_count").over(Window.partitionBy())
-    return with_spend(outcomes).withColumn("sales_share", F.col("sales_count") / all_sales)
+    return with_spend(outcomes).withColumn("sales_share", F.col("sales_count") / measured["all_sales"])
 
 
 def nearest_blocks(purchases: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -19,11 +19,6 @@ def ranked_categories(counts: DataFrame) -> DataFrame:
     return with_position(counts, highest_first("sales_count", "category"))
 
 
-def best_categories(counts: DataFrame, top: int = TOP) -> DataFrame:
-    """The `top` rows of `category` and `sales_count`, best first."""
-    return counts.orderBy(highest_first("sales_count", "category")).limit(top)
-
-
 def best_products(counts: DataFrame, top: int = TOP) -> DataFrame:
     """Each category's `top` rows of `category`, `good` and `sales_count`, with their `place`."""
     ranked = top_per_group(counts, ["category"], highest_first("sales_count", "good"), top)
@@ -32,7 +27,7 @@ def best_products(counts: DataFrame, top: int = TOP) -> DataFrame:
 
 def top_categories(purchases: DataFrame, top: int = TOP) -> DataFrame:
     """The most purchased categories, best first."""
-    return best_categories(count_sales(purchases, "category"), top)
+    return count_sales(purchases, "category").orderBy(highest_first("sales_count", "category")).limit(top)
 
 
 def top_products(purchases: DataFrame, top: int = TOP) -> DataFrame:

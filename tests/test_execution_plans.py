@@ -16,8 +16,8 @@ SUBNET_QUERIES = [
     "daily_country_spend",
     "geo_enriched_all_matches",
     "geo_release_impact",
-    "geo_sum_all_matches",
     "geo_sum_ipv6",
+    "geo_sum_ranked_list",
     "geo_sum_sql",
     "ip_in_any_subnet",
 ]
@@ -37,6 +37,7 @@ def explained(capsys):
 def test_subnet_joins_are_by_equality_and_in_code_that_gets_compiled(spark, sample_dir, explained, name):
     result = all_queries()[name](spark, sample_dir)
     result.collect()
+    assert "HashJoin" in explained(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", explained(result))
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(result, "codegen")))) < JIT_METHOD_LIMIT
 
@@ -50,7 +51,7 @@ def test_locating_shuffles_purchases_only_if_the_index_is_too_large(spark, confi
     assert plan().count("SortMergeJoin") == 1
 
 
-@pytest.mark.parametrize("name", ["merge_country_sums", "geo_sum_all_matches", "geo_sum_sql"])
+@pytest.mark.parametrize("name", ["merge_country_sums", "geo_sum_ranked_list", "geo_sum_sql"])
 def test_ips_are_parsed_only_after_tallying(spark, sample_dir, explained, name):
     plan = explained(all_queries()[name](spark, sample_dir), "formatted")
     assert plan.index("hashpartitioning(ip#") < plan.index("RLIKE(ip#")

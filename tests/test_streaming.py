@@ -52,6 +52,16 @@ def test_a_stop_on_either_side_of_a_commit_neither_loses_nor_doubles(spark, tmp_
     assert sum(row.sales_count for row in job().result().collect()) == 4
 
 
+def test_a_batch_that_runs_again_passes_its_events_on_once(spark, tmp_path):
+    deliver(DistinctEvents(spark, tmp_path), arriving(0))
+    with stopping(before_commit=1):
+        deliver(DistinctEvents(spark, tmp_path), arriving(0, 1), arriving(1), arriving(1))
+    with stopping(after_commit=1):
+        deliver(DistinctEvents(spark, tmp_path))
+    deliver(DistinctEvents(spark, tmp_path), arriving(1, 2))
+    assert_same_rows(DistinctEvents(spark, tmp_path).result().select("event_ts"), [(START,), (START + 1,)])
+
+
 def test_sessions_do_not_depend_on_the_number_of_batches(spark, tmp_path, awkward_dir):
     purchases, job = inputs.purchases(spark, awkward_dir), BuyerSessions(spark, tmp_path)
     _, expected = run_sql(awkward_dir, plain_sql("stream_buyer_sessions"))
