@@ -7,7 +7,7 @@ from cartatlas.functions import times
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.tallies import add_up, tally
 from cartatlas.sinks.versioned import VersionedTable
-from cartatlas.sources.purchases import EVENT_FIELDS, EVENT_SCHEMA, LOADED, validate_purchase_lines
+from cartatlas.sources.purchases import EVENT_FIELDS, EVENT_SCHEMA, LOADED, dated, validate_purchase_lines
 from cartatlas.workspace import pin, pin_and_measure
 
 
@@ -25,7 +25,7 @@ class ValidatedLoad:
         """Load whole files. Each table skips the files it holds, so a rerun completes a stopped load and no more."""
         checked = validate_purchase_lines(lines)
         accepted = _from_unseen_files(checked.where(F.col("outcome") == LOADED), self.loaded)
-        self.loaded.append(accepted.withColumn("sale_date", times.utc_date("event_ts")).hint("rebalance", "sale_date"))
+        self.loaded.append(dated(accepted).hint("rebalance", "sale_date"))
         self.quarantine.append(_from_unseen_files(checked.where(F.col("outcome") != LOADED), self.quarantine))
 
     def account(self) -> DataFrame:
@@ -91,8 +91,7 @@ class DailySummary:
         note = f"delivery:{delivery_id}"
         if note in self.table.notes:
             return
-        dated = purchases.where(times.is_valid_time("event_ts"))
-        days = tally(dated, times.utc_date("event_ts").alias("sale_date"), "category")
+        days = tally(dated(purchases), "sale_date", "category")
         if self.table.parts:
             days, touched = pin_and_measure(days, dates=F.collect_set("sale_date"))
             stored = self.table.read(self.table.parts_of(touched["dates"]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartatlas.functions import ipv4
 from cartatlas.operators.columns import with_computed
 from cartatlas.operators.joins import Lookup
-from cartatlas.workspace import pin
+from cartatlas.workspace import pin, pin_and_measure
 
 CHUNK_BITS = 16
 
@@ -31,20 +31,29 @@ def lengths_by_chunk(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _probe(rows: DataFrame, blocks: Lookup) -> DataFrame:
+    """An address lies in one range of each prefix length, so it is looked up once per length that occurs around it."""
+    probes = (
+        rows.join(F.broadcast(lengths_by_chunk(blocks.rows)), F.shiftright("addr", CHUNK_BITS) == F.col("chunk"))
+        .select(*rows.columns, F.explode("lengths").alias("_length"))
+        .select(*rows.columns, (ipv4.first_address("addr", "_length") * 64 + F.col("_length")).alias("_range_key"))
+    )
+    return blocks.join_to(probes, ["_range_key"]).drop("_range_key")
+
+
 def containing_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair each row with every block (`first_addr`, `prefix_len`) that contains the row's `addr`.
 
-    An address lies in one range of each prefix length, so it is looked up once per length that occurs around it.
+    Blocks that fit the broadcast budget leave the rows unshuffled. Otherwise the probes are shuffled, and where
+    addresses repeat, each is probed once and its blocks are handed back to its rows.
     """
     lookup = Lookup(blocks.withColumn("_range_key", F.expr("first_addr * 64 + prefix_len")))
-    if not lookup.fits_broadcast:
-        rows = pin(rows)
-    probes = (
-        rows.join(F.broadcast(lengths_by_chunk(lookup.rows)), F.shiftright("addr", CHUNK_BITS) == F.col("chunk"))
-        .select(*rows.columns, F.explode("lengths").alias("_length"))
-        .select(*rows.columns, (ipv4.first_address("addr", "_length") * 64 + F.col("_length")).alias("_range_key"))
-    )
-    return lookup.join_to(probes, ["_range_key"]).drop("_range_key")
+    if lookup.fits_broadcast:
+        return _probe(rows, lookup)
+    rows, seen = pin_and_measure(rows, row_count=F.count("addr"), address_count=F.approx_count_distinct("addr"))
+    if seen["row_count"] <= 2 * seen["address_count"]:
+        return _probe(rows, lookup)
+    return Lookup(_probe(pin(rows.select("addr").distinct()), lookup)).join_to(rows, ["addr"])
 
 
 def judged_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sales by country, counting each purchase for one country at most.
 
-Purchases that no block matches are left out unless a function says otherwise. Where the ip is the only key needed,
-they are tallied by ip first, so each address is parsed and looked up once.
+Purchases that no block matches are left out unless a function says otherwise. Wherever that shrinks them, they are
+tallied by ip first: fewer addresses are parsed and looked up, and a gateway is no longer a hot key.
 """
 
 from datetime import UTC, date, datetime, time
@@ -9,13 +9,13 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartatlas.functions import ipv4, money, times
+from cartatlas.functions import ColumnOrName, ipv4, money
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import with_position
 from cartatlas.operators.ranking import TOP, highest_first, top_per_group
 from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.operators.tallies import add_up, count_sales, tally, with_spend
-from cartatlas.sources.purchases import EVENT_FIELDS
+from cartatlas.sources.purchases import EVENT_FIELDS, dated
 
 
 def with_country_details(rows: DataFrame, countries: DataFrame, *details: str) -> DataFrame:
@@ -35,9 +35,9 @@ def enriched_purchases(purchases: DataFrame, index: CountryIndex, countries: Dat
     return with_country_details(index.locate(purchases.select(*EVENT_FIELDS)), countries, "country_name")
 
 
-def located_buyers(purchases: DataFrame, index: CountryIndex) -> DataFrame:
-    """A tally per ip that has a country, with its `country_id` and the `prefix_len` of its block."""
-    return index.located(tally(purchases, "ip"), tallied=True)
+def located_buyers(purchases: DataFrame, index: CountryIndex, *keys: ColumnOrName) -> DataFrame:
+    """A tally by located ip and any coarse `keys`, with the `country_id` and `prefix_len` of the ip's block."""
+    return index.located(tally(purchases, "ip", *keys), tallied=True)
 
 
 def country_tallies(purchases: DataFrame, index: CountryIndex) -> DataFrame:
@@ -74,7 +74,7 @@ def top_products(purchases: DataFrame, index: CountryIndex, top: int = TOP) -> D
 
 def top_markets(purchases: DataFrame, index: CountryIndex, countries: DataFrame, top: int = TOP) -> DataFrame:
     """The countries that spend most on each category, with their names."""
-    markets = with_spend(tally(index.located(purchases), "category", "country_id"))
+    markets = with_spend(add_up(located_buyers(purchases, index, "category"), "category", "country_id"))
     ranked = top_per_group(markets, ["category"], highest_first("spend", "country_id"), top)
     named = with_country_details(ranked, countries, "country_name")
     return named.select("category", "place", "country_id", "country_name", "sales_count", "spend")
@@ -128,8 +128,7 @@ def spend_rollup(purchases: DataFrame, index: CountryIndex, countries: DataFrame
 
 def daily_spend(purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """Each country's spend by date, over the last seven calendar days, and to date."""
-    dated = index.located(purchases.where(times.is_valid_time("event_ts")))
-    days = tally(dated, "country_id", times.utc_date("event_ts").alias("sale_date"))
+    days = add_up(located_buyers(dated(purchases), index, "sale_date"), "country_id", "sale_date")
     calendar = Window.partitionBy("country_id").orderBy(F.unix_date("sale_date"))
     sums = {
         "spend_7d": money.to_money(F.sum("cents").over(calendar.rangeBetween(-6, 0))),
@@ -141,10 +140,9 @@ def daily_spend(purchases: DataFrame, index: CountryIndex) -> DataFrame:
 def monthly_spend_as_of(purchases: DataFrame, old: CountryIndex, new: CountryIndex, switch_date: date) -> DataFrame:
     """Spend by month and country, locating each purchase by the release in force when it happened."""
     switch_ts = int(datetime.combine(switch_date, time(), UTC).timestamp())
-    dated = purchases.where(times.is_valid_time("event_ts"))
-    is_earlier = F.col("event_ts") < switch_ts
-    located = old.located(dated.where(is_earlier)).unionByName(new.located(dated.where(~is_earlier)))
-    return with_spend(tally(located, times.utc_month("event_ts").alias("month_start"), "country_id"))
+    earlier = located_buyers(dated(purchases).where(F.col("event_ts") < switch_ts), old, "month_start")
+    later = located_buyers(dated(purchases).where(F.col("event_ts") >= switch_ts), new, "month_start")
+    return with_spend(add_up(earlier.unionByName(later), "month_start", "country_id"))
 
 
 def release_impact(purchases: DataFrame, old: CountryIndex, new: CountryIndex) -> DataFrame:
@@ -157,8 +155,7 @@ def release_impact(purchases: DataFrame, old: CountryIndex, new: CountryIndex) -
 
 def buyer_cohorts(purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """Per country and month of first purchase, the buyers who bought in each later month and their spend."""
-    dated = purchases.where(times.is_valid_time("event_ts"))
-    months = index.located(tally(dated, "ip", times.utc_month("event_ts").alias("month_start")), tallied=True)
+    months = located_buyers(dated(purchases), index, "month_start")
     months = months.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("ip")))
     months_since = F.expr("12 * (year(month_start) - year(cohort_month)) + month(month_start) - month(cohort_month)")
     cohorts = add_up(months, "country_id", "cohort_month", months_since.alias("months_since"), buyer_count=F.count("*"))

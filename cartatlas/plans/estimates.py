@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartatlas.functions import money, times
 from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.plans.buyers import timed_purchases
-from cartatlas.plans.countries import country_tallies
+from cartatlas.plans.countries import country_tallies, located_buyers
 
 # HyperLogLog with 2**13 registers: about 4 kB, with a standard error of 1.2%.
 _HLL_LOG_REGISTERS = 13
@@ -18,10 +18,17 @@ _SKETCH_MERGE_LANES = 256
 
 
 def buyers_per_country(purchases: DataFrame, index: CountryIndex) -> DataFrame:
-    """Each country's exact purchases and its estimated number of distinct buyers."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("ip", _HLL_LOG_REGISTERS))
-    by_country = index.located(purchases.select("ip")).groupBy("country_id")
-    return by_country.agg(F.count("*").alias("sales_count"), estimate.alias("buyer_estimate"))
+    """Each country's exact purchases and its estimated number of distinct buyers.
+
+    Sketches keep the ips out of the shuffle. An index too large to broadcast has them shuffled anyway, and then
+    counting them exactly is cheaper.
+    """
+    if index.fits_broadcast:
+        located = index.located(purchases.select("ip", F.lit(1).alias("sales_count")))
+        buyers = F.hll_sketch_estimate(F.hll_sketch_agg("ip", _HLL_LOG_REGISTERS))
+    else:
+        located, buyers = located_buyers(purchases, index), F.count("*")
+    return located.groupBy("country_id").agg(F.sum("sales_count").alias("sales_count"), buyers.alias("buyer_estimate"))
 
 
 def daily_buyer_sketches(purchases: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from cartatlas.operators.subnet_index import SubnetIndex
 from cartatlas.operators.subnets import judged_blocks, matching_blocks
 from cartatlas.operators.tallies import add_up, tally, with_spend
 from cartatlas.sources.purchases import EVENT_FIELDS
-from cartatlas.workspace import pin_and_measure
+from cartatlas.workspace import pin, pin_and_measure
 
 _RANGE = ("network", "prefix_len", "first_addr", "last_addr")
 
 
 def subnet_verdicts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each distinct ip with every block that contains it, or one empty row, and the rules' verdict on the pair."""
-    ips = purchases.select("ip").where(F.isnotnull("ip")).distinct()
+    ips = pin(purchases.select("ip").where(F.isnotnull("ip")).distinct())
     pairs = judged_blocks(ips, blocks.select("line_id", *_RANGE))
     verdicts = ips.join(pairs.select("ip", "line_id", "network", "is_host", "is_match"), "ip", "left")
     return verdicts.fillna(False, ["is_host", "is_match"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartatlas.functions import ipv4, money, text, times
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import cumulative_histogram, exact_percentile
-from cartatlas.sources.purchases import EVENT_FIELDS
+from cartatlas.sources.purchases import EVENT_FIELDS, dated
 
 
 def _is_tidy(name: str) -> Column:
@@ -59,10 +59,7 @@ def distinct_events(purchases: DataFrame) -> DataFrame:
 
 def arrival_delays(purchases: DataFrame) -> DataFrame:
     """Per sale date, the rows that came early or over a day late, and the exact median, p99 and longest delay."""
-    delays = purchases.where(times.is_valid_time("event_ts")).select(
-        times.utc_date("event_ts").alias("sale_date"),
-        (times.epoch_seconds("received_at") - F.col("event_ts")).alias("delay"),
-    )
+    delays = dated(purchases).withColumn("delay", times.epoch_seconds("received_at") - F.col("event_ts"))
     return (
         cumulative_histogram(delays, ["sale_date"], "delay")
         .groupBy("sale_date")

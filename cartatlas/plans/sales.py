@@ -6,11 +6,12 @@ Every row is one purchase, repeats and refunds included. Text compares exactly a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartatlas.functions import money, text, times
+from cartatlas.functions import money, text
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import Running, Span, with_position, with_running
 from cartatlas.operators.ranking import TOP, highest_first, leader, top_per_group
 from cartatlas.operators.tallies import count_sales, tally
+from cartatlas.sources.purchases import dated
 from cartatlas.workspace import pin
 
 
@@ -70,8 +71,7 @@ def monthly_moves(purchases: DataFrame, top: int = TOP) -> DataFrame:
     An earlier place may lie far down the list. Instead of ranking whole categories, it is found by counting the
     goods that were ahead of each of the few leaders, which aggregates before any shuffle.
     """
-    dated = purchases.where(times.is_valid_time("event_ts"))
-    counts = pin(count_sales(dated, times.utc_month("event_ts").alias("month_start"), "category", "good"))
+    counts = pin(count_sales(dated(purchases), "month_start", "category", "good"))
     leaders = top_per_group(counts, ["month_start", "category"], highest_first("sales_count", "good"), top)
     # Struct keys make null categories and goods join like any other value.
     list_key = F.struct("month_start", "category").alias("list_key")

@@ -63,3 +63,9 @@ def validate_purchase_lines(lines: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     return _with_fields(lines).select(*lines.columns, *EVENT_FIELDS, outcome.alias("outcome"))
+
+
+def dated(purchases: DataFrame) -> DataFrame:
+    """The purchases whose `event_ts` is believable, with its UTC `sale_date` and `month_start`."""
+    dates = {"sale_date": times.utc_date("event_ts"), "month_start": times.utc_month("event_ts")}
+    return purchases.where(times.is_valid_time("event_ts")).withColumns(dates)

@@ -14,7 +14,7 @@ def exact(data_dir, statement):
     return run_sql(data_dir, with_shared_terms(statement))[1]
 
 
-def test_buyers_per_country(spark, larger_sample_dir):
+def test_buyers_per_country(spark, either_route, larger_sample_dir):
     statement = "SELECT country_id, count(*), count(DISTINCT ip) FROM located GROUP BY country_id"
     truth = sorted(exact(larger_sample_dir, statement))
     found = approximate.approx_buyers_per_country(spark, larger_sample_dir).orderBy("country_id").collect()

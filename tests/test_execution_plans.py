@@ -20,6 +20,7 @@ SUBNET_QUERIES = [
     "geo_sum_ranked_list",
     "geo_sum_sql",
     "ip_in_any_subnet",
+    "top_products_per_country",
 ]
 
 
