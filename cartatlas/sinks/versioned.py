@@ -80,7 +80,10 @@ class VersionedTable:
         return reader.parquet(*map(self._full_path, parts)).select(*self.schema.names)
 
     def start_from(self, parquet_path: str) -> None:
-        """Make a new, unsplit table a copy of existing Parquet data by listing it; those files are never changed."""
+        """Make a new, unsplit table a copy of an unpartitioned Parquet file or folder, without moving any data.
+
+        The table only lists the source. It never changes it, and nothing else should while a version still reads it.
+        """
         if self.version == 0:
             self.commit([Folder(self._spark, parquet_path).path])
 

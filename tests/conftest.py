@@ -33,7 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC and with summer time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = start_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

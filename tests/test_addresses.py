@@ -102,6 +102,7 @@ def test_any_subnet_of_a_rows_own_list(spark):
 
 def test_ipv6_is_written_out_in_full(spark):
     valid = ["::", "::1", "1::", "2001:DB8::4d14", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8", "0001:2:3:4:5:6:7:ffff"]
+    # Made up and corrupted on purpose.
     invalid = [None, "", ":", ":::", "1::2::3", "1:2:3:4::5:6:7:8", "1:2:3:4:5:6:7", "1:2:3:4:5:6:7:8:9", "12345::"]
     invalid += ["[::1]", "::1%eth0", "::ffff:1.2.3.4", " ::1", "::1\n", ":1::2", "1::2:", "g::"]
     expected = [(text, IPv6Address(text).packed.hex()) for text in valid] + [(text, None) for text in invalid]

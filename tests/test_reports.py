@@ -1,9 +1,10 @@
-"""The report application and its two kinds of store."""
+"""The report application and its two kinds of store. The files are made up for the tests."""
 
 import uuid
 from contextlib import closing
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartatlas.cli import main
@@ -84,6 +85,21 @@ def test_a_write_that_fails_in_one_task_leaves_no_rows(spark, store):
     assert store.receipt(CATEGORY_TABLE, "run") is None
 
 
+def test_tasks_that_die_halfway_and_are_retried_store_every_row_once(spark, configure, store):
+    def dying_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost")
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "400"})
+    rows = spark.range(1, 4001, numPartitions=2).selectExpr("'name' AS category", "id AS sales_count", "id AS place")
+    receipt = store.append(CATEGORY_TABLE, rows.mapInArrow(dying_once, rows.schema), "run", 1)
+    stored = store.read(CATEGORY_TABLE).orderBy("id").collect()
+    assert [row.sales_count for row in stored] == list(range(1, 4001))
+    assert (receipt.first_id, receipt.last_id) == (stored[0].id, stored[-1].id)
+
+
 def test_a_run_cannot_store_the_same_report_twice(spark, store):
     store.append(CATEGORY_TABLE, placed(spark, 2), "run", 1)
     with pytest.raises(Exception, match="duplicate key|already stored"):

@@ -1,4 +1,4 @@
-"""Locating ips, against a search through every block."""
+"""Locating ips, against a search through every block. All addresses are made up, some corrupted on purpose."""
 
 import random
 from collections import Counter

@@ -1,4 +1,4 @@
-"""Money, times and text."""
+"""Money, times and text. The values are made up for the tests, some corrupted on purpose."""
 
 import math
 import random
