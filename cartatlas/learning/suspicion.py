@@ -62,11 +62,10 @@ def _lift(observed: str, expected: Column) -> Column:
 
 def buyer_lifts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each buyer's `sales_count`, `peak_per_minute` and lifts for bursts, refunds, prices, repeats and network."""
-    holdings, shop = pin_and_measure(
-        _per_buyer_and_good(purchases.where(text.is_filled("ip"))),
-        busy_period=F.percentile_approx("first_ts", [0.01, 0.99], 1000),
-    )
-    opened, closed = shop["busy_period"] or (0, 0)
+    # The length of an evenly filled period with the same spread, which a few stray dates hardly change.
+    open_minutes = F.greatest(F.stddev_pop("first_ts") * math.sqrt(12) / times.MINUTE, F.lit(1.0))
+    with_buyer = purchases.where(text.is_filled("ip"))
+    holdings, shop = pin_and_measure(_per_buyer_and_good(with_buyer), open_minutes=open_minutes)
     peaks = bursts(purchases, min_count=1).select("ip", F.col("peak_count").alias("peak_per_minute"))
     buyers, usual = pin_and_measure(
         _event_counts(holdings).join(peaks, "ip", "left").fillna({"peak_per_minute": 0}),
@@ -74,7 +73,7 @@ def buyer_lifts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
         **{event: F.sum(event) / F.sum("sales_count") for event in _COUNTED_EVENTS},
     )
 
-    own_pace = F.col("sales_count") * times.MINUTE / max(closed - opened, times.MINUTE)
+    own_pace = F.col("sales_count") / shop["open_minutes"]
     network_lift = F.when(F.isnull("is_plain"), _UNLOCATED_LIFT).when(~F.col("is_plain"), _HIDDEN_NETWORK_LIFT)
     networks = SubnetIndex(blocks.withColumn("is_plain", F.expr("NOT (is_proxy OR is_satellite)")), ["is_plain"])
     return networks.attach(buyers, tallied=True).select(

@@ -1,41 +1,62 @@
-"""Pages of a table in id order, at any depth, without sorting the table."""
+"""Pages of a table in id order, at any depth, without sorting the table.
 
-from pyspark.sql import DataFrame
+The ids around each end of a page are found by counting: every pass divides a shrinking interval into equal buckets
+and reads that column alone. Six passes are enough for any 64-bit ids, and one or two for evenly spread ones. Only the
+rows between the two ends are then read in full.
+"""
+
+import functools
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.operators.ranking import top_overall
 
 _BUCKETS = 4096
-_MAX_ROWS_SKIPPED_BY_SORTING = 1000
-
-
-def _seek(table: DataFrame, offset: int) -> tuple[DataFrame, int]:
-    """Cut off most of the first `offset` rows by a filter on `id`; return the rest and the number cut off.
-
-    Each pass counts the ids of a shrinking interval in equal buckets. It reads that column alone, the interval is
-    pushed down to the files, and six passes are enough for any 64-bit ids.
-    """
-    if offset <= _MAX_ROWS_SKIPPED_BY_SORTING:
-        return table, 0
-    low, high, row_count = table.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    if offset >= row_count:
-        return table.where(F.lit(False)), offset
-
-    skipped = 0
-    while offset - skipped > _MAX_ROWS_SKIPPED_BY_SORTING:
-        bucket = F.shiftright("id", ((high - low) // _BUCKETS).bit_length())
-        counts = table.where(F.col("id").between(low, high)).groupBy(bucket).agg(F.min("id"), F.max("id"), F.count("*"))
-        for _, low, high, size in sorted(counts.collect()):
-            if skipped + size > offset:
+_MAX_SPARE_ROWS = 1000
+
+
+class _IdSpan(NamedTuple):
+    low: int
+    high: int
+    row_count: int
+
+
+def _span_figures() -> list[Column]:
+    return [F.min("id"), F.max("id"), F.count("*")]
+
+
+def _split(table: DataFrame, span: _IdSpan) -> list[_IdSpan]:
+    """The span's non-empty buckets, in order."""
+    bucket = F.shiftright("id", ((span.high - span.low) // _BUCKETS).bit_length())
+    counts = table.where(F.col("id").between(span.low, span.high)).groupBy(bucket).agg(*_span_figures())
+    return sorted(_IdSpan(*figures) for _, *figures in counts.collect())
+
+
+def _seek(span: _IdSpan, position: int, split: Callable[[_IdSpan], list[_IdSpan]]) -> tuple[_IdSpan, int]:
+    """A small span that holds the row at a position counted from 0, and the number of rows before that span."""
+    rows_before = 0
+    while span.row_count > _MAX_SPARE_ROWS:
+        for bucket in split(span):
+            if rows_before + bucket.row_count > position:
                 break
-            skipped += size
-    return table.where(F.col("id") >= low), skipped
+            rows_before += bucket.row_count
+        span = bucket
+    return span, rows_before
 
 
 def page(table: DataFrame, size: int = 100, offset: int = 0) -> DataFrame:
     """The `size` rows after the first `offset` by their unique `id`, with each one's position in `row_no`."""
     if size < 0 or offset < 0:
         raise ValueError("Page size and offset must not be negative.")
-    rest, skipped = _seek(table, offset)
-    head = top_overall(rest, ["id"], offset - skipped + size)
+    whole = _IdSpan(*table.agg(*_span_figures()).first())
+    end = min(offset + size, whole.row_count)
+    if end <= offset:
+        return table.where(F.lit(False)).select(F.lit(0).cast("long").alias("row_no"), "*")
+
+    split = functools.cache(functools.partial(_split, table))
+    (first, skipped), (last, _) = _seek(whole, offset, split), _seek(whole, end - 1, split)
+    head = top_overall(table.where(F.col("id").between(first.low, last.high)), ["id"], end - skipped)
     return head.select((F.col("place") + skipped).alias("row_no"), *table.columns).where(F.col("row_no") > offset)

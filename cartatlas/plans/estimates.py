@@ -15,6 +15,8 @@ _QUANTILE_ACCURACY = 4000
 # With this many counters a count is off by less than one in 2,500 of all purchases.
 _GOODS_TRACKED = 10_000
 _SKETCH_MERGE_LANES = 256
+# One task merges a group's sketches from all scan tasks, so very many file splits are read by this many tasks.
+_MAX_SCAN_TASKS = 16_384
 
 
 def buyers_per_country(purchases: DataFrame, index: CountryIndex) -> DataFrame:
@@ -24,7 +26,7 @@ def buyers_per_country(purchases: DataFrame, index: CountryIndex) -> DataFrame:
     counting them exactly is cheaper.
     """
     if index.fits_broadcast:
-        located = index.located(purchases.select("ip", F.lit(1).alias("sales_count")))
+        located = index.located(purchases.select("ip", F.lit(1).alias("sales_count")).coalesce(_MAX_SCAN_TASKS))
         buyers = F.hll_sketch_estimate(F.hll_sketch_agg("ip", _HLL_LOG_REGISTERS))
     else:
         located, buyers = located_buyers(purchases, index), F.count("*")
@@ -51,7 +53,7 @@ def amount_quantiles(purchases: DataFrame) -> DataFrame:
     """Each category's number of finite amounts and estimates of their median, 90th and 99th percentile."""
     quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     named = (quantiles[position].alias(name) for position, name in enumerate(("p50", "p90", "p99")))
-    by_category = purchases.where(money.is_finite("amount")).groupBy("category")
+    by_category = purchases.where(money.is_finite("amount")).coalesce(_MAX_SCAN_TASKS).groupBy("category")
     return by_category.agg(F.count("*").alias("amount_count"), *named)
 
 
@@ -62,6 +64,7 @@ def frequent_products(purchases: DataFrame) -> DataFrame:
     """
     lanes = (
         purchases.where(F.isnotnull("good"))
+        .coalesce(_MAX_SCAN_TASKS)
         .groupBy(F.spark_partition_id() % _SKETCH_MERGE_LANES)
         .agg(F.expr(f"approx_top_k_accumulate(good, {_GOODS_TRACKED}) AS sketch"), F.count("*").alias("sales_count"))
     )

@@ -70,5 +70,10 @@ def test_the_time_filter_reaches_the_scan(spark, sample_dir, explained):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(event_ts,4102444799\)", plan)
 
 
+def test_limiting_scan_tasks_keeps_columns_pruned(spark, sample_dir, explained):
+    plan = explained(all_queries()["approx_amount_quantiles"](spark, sample_dir))
+    assert "ReadSchema: struct<amount:double,category:string>" in plan
+
+
 def test_sessions_of_ordinary_buyers_take_one_shuffle(spark, sample_dir, explained):
     assert explained(buyers.sessions(inputs.purchases(spark, sample_dir))).count("Exchange hashpartitioning") == 1
