@@ -45,7 +45,7 @@ def test_incremental_entropy_equals_counting_every_window(spark, characters):
 
 
 def test_entropy_finds_a_random_stretch_unless_the_allow_list_explains_it(spark):
-    bodies = [f"see {RANDOM_TOKEN}.", "a" * 200 + RANDOM_TOKEN, "ab" * 9 + "Z" * 30, f"example{RANDOM_TOKEN}"]
+    bodies = [f"see {RANDOM_TOKEN}.", "z" * 200 + RANDOM_TOKEN, "ab" * 9 + "Z" * 30, f"example{RANDOM_TOKEN}"]
     table = documents(spark, enumerate([*bodies, string.ascii_letters]))
     found = [(0, [("entropy_base64", 4, 32)]), (1, [("entropy_base64", 0, 228)]), (2, [])]
     assert_same_rows(find_secrets(table), [*found, (3, []), (4, [])])
