@@ -104,27 +104,26 @@ class _Master:
 
 
 def plan_patterns(
-    histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-4, max_pivots: int = 3000
+    histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-4, max_rounds: int = 120
 ) -> dict[Pattern, int]:
     """Patterns and their numbers of sequences that hold exactly the pieces of a histogram of lengths.
 
     The search ends when the linear program is provably within `tolerance`, or one sequence, of its optimum, or
-    after `max_pivots` steps. Its solution is rounded down, and the few pieces left over are placed greedily. Ending
-    early can only cost padding, never a piece.
+    after `max_rounds` of pricing. Its solution is rounded down, and the few pieces left over are placed greedily.
+    Ending early can only cost padding, never a piece.
     """
     if not histogram:
         return {}
     lengths, demand = np.array(sorted(histogram.items()), np.int64).T
     if lengths[0] < 1 or lengths[-1] > capacity:
         raise ValueError(f"Pieces must hold from 1 to {capacity} tokens.")
-    master, fewest, pivots = _Master(lengths, demand, capacity), lengths @ demand / capacity, 0
-    while pivots < max_pivots:
+    master, fewest = _Master(lengths, demand, capacity), lengths @ demand / capacity
+    for _ in range(max_rounds):
         best_worth, proposals = master.propose()
         sequences = master.uses.sum()
         fewest = max(fewest, sequences / best_worth)
-        if sequences - fewest <= max(1, tolerance * fewest) or not (entered := master.enter(proposals)):
+        if sequences - fewest <= max(1, tolerance * fewest) or not master.enter(proposals):
             break
-        pivots += entered
 
     plan, left = Counter(), demand.copy()
 

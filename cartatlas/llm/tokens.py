@@ -15,7 +15,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 16 << 20
 _ENCODED_BYTES = 1 << 13
 
 
@@ -81,10 +81,10 @@ def token_pieces(
     their own pieces. Other columns and rows without an id are ignored, and an empty table gives an empty result.
     """
     with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as file:
-        definition = file.read()
+        encoder = Encoder(file.read())
 
     def cut(texts: Texts) -> Columns:
-        ids, offsets = Encoder(definition).encode(texts)
+        ids, offsets = encoder.encode(texts)
         ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
         piece_counts = -(-totals // max_length)
         rows, starts = arrays.owners(piece_counts), max_length * arrays.ranges(0, piece_counts)

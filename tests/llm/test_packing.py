@@ -32,7 +32,7 @@ def sequence_lengths(pieces):
 
 def test_encoding_distinct_words_equals_encoding_whole_texts(tokenizer):
     chance = random.Random(0)
-    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\x85", "a", "the", "'s", "'", "é", "😀", "7", "<|endoftext|>"]
+    parts = [*"   \n\t\u00a0\u2003\x85", "a", "the", "'s", "'", "é", "😀", "7", "<|endoftext|>"]
     strings = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(3000)]
     ids, offsets = Encoder(tokenizer.to_str()).encode(Texts.from_arrow(np.arange(len(strings)), pa.array(strings)))
     expected = [each.ids for each in tokenizer.encode_batch(strings, add_special_tokens=False)]
@@ -46,7 +46,7 @@ def test_knapsack():
 
 def test_column_generation_reaches_the_optimum_where_greedy_packing_does_not():
     histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
-    assert sum(plan_patterns(histogram, 100, max_pivots=0).values()) == 1100
+    assert sum(plan_patterns(histogram, 100, max_rounds=0).values()) == 1100
     assert sum(plan_patterns(histogram, 100).values()) == 900
 
 
@@ -72,8 +72,10 @@ def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer):
     restored = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(restored[piece.doc_id])
-        restored[piece.doc_id] += np.frombuffer(sequences[piece.sequence_id].ids, "<u4", piece.length, 4 * piece.offset).tolist()
-    assert restored == {key: [*tokenizer.encode(body or "", add_special_tokens=False).ids, 0] for key, body in rows[:-1]}
+        ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
+        restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    encoded = {key: tokenizer.encode(body or "", add_special_tokens=False) for key, body in rows[:-1]}
+    assert restored == {key: [*encoding.ids, 0] for key, encoding in encoded.items()}
     assert all(piece.doc_tokens == len(restored[piece.doc_id]) for piece in pieces)
 
 
