@@ -93,5 +93,5 @@ TEXTS = (
 TEMPLATES = (
     *TEXTS,
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
-    *((licence, phrase.format(name)) for licence, names in NAMES.items() for name in names for phrase in NOTICE_PHRASES),
+    *((licence, phrase.format(name)) for licence in NAMES for name in NAMES[licence] for phrase in NOTICE_PHRASES),
 )

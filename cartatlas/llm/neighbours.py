@@ -97,7 +97,8 @@ def _merge(found: pa.Table, k: int) -> Columns:
     found = found.sort_by("query_id")
     lists, merged = zip(*(found[name].to_pylist() for name in ("query_id", "vec_ids", "scores")), strict=True), []
     for query_id, own in itertools.groupby(lists, lambda row: row[0]):
-        best_first = heapq.merge(*(zip(ids, scores, strict=True) for _, ids, scores in own), key=lambda it: (-it[1], it[0]))
+        hits = (zip(ids, scores, strict=True) for _, ids, scores in own)
+        best_first = heapq.merge(*hits, key=lambda hit: (-hit[1], hit[0]))
         merged += [(query_id, rank, *hit) for rank, hit in enumerate(itertools.islice(best_first, k), 1)]
     return list(zip(*merged, strict=True))
 
@@ -133,7 +134,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
 
     def search(_: int, query_block: pa.Table, candidate_block: pa.Table) -> Iterator[Columns]:
         for dimension in pc.unique(pc.list_value_length(query_block["embedding"])).to_pylist():
-            yield from _best_in_tile(_of_dimension(query_block, dimension), _of_dimension(candidate_block, dimension), k)
+            yield from _best_in_tile(*(_of_dimension(block, dimension) for block in (query_block, candidate_block)), k)
 
     blocks = tiled(queries.distinct(), down, across.count, across, 1), tiled(candidates, across, 1, down, across.count)
     found = Shards(down.count * across.count, down.count * candidate_bytes).run(search, _BEST, *blocks)

@@ -43,8 +43,8 @@ def _with_rank(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -
     lane_counts = [max(math.ceil(histogram.get(length, 0) / lane_size), 1) for length in range(capacity + 1)]
     lanes = F.expr(f"array({', '.join(map(str, lane_counts))})[length]")
     pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), lanes))
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lane_starts = Lookup(pieces.groupBy("length", "lane").count().select("length", "lane", earlier_lanes.alias("before")))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    lane_starts = Lookup(pieces.groupBy("length", "lane").count().select("length", "lane", before.alias("before")))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("piece.doc_id", "piece.start", "piece"))
     ranked = lane_starts.join_to(pieces.withColumn("in_lane", in_lane), ["length", "lane"])
     return ranked.select("piece", "length", (F.col("before") + F.col("in_lane") - 1).alias("rank"))
@@ -76,7 +76,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Each sequence of packed `token_pieces`: `sequence_id`, `n_tokens`, its pieces' `doc_ids` and `offsets`, and `ids`.
+    """Sequences of packed `token_pieces`: `sequence_id`, `n_tokens`, the pieces' `doc_ids` and `offsets`, and `ids`.
 
     The ids are padded to `capacity`, unless their number is a power of two.
     """

@@ -101,12 +101,15 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         F.lit(math.inf).alias("least"),
     )
 
+    def one_if(condition: Column) -> Column:
+        return F.when(condition, 1).otherwise(0)
+
     def scan(symbols: Column) -> Column:
         def slide(state: Column, i: Column) -> Column:
             counts, entering, leaving = state["counts"], symbols[i], F.get(symbols, i - window)
             change = growth[counts[entering]] - F.when(i >= window, growth[counts[leaving] - 1]).otherwise(0.0)
             total = state["total"] + F.when(entering == leaving, 0.0).otherwise(change)
-            moved = F.transform(counts, lambda n, at: n + (at == entering).cast("int") - at.eqNullSafe(leaving).cast("int"))
+            moved = F.transform(counts, lambda count, at: count + one_if(at == entering) - one_if(at == leaving))
             least = F.least(state["least"], F.when(i >= window - 1, total))
             return F.struct(moved.alias("counts"), total.alias("total"), least.alias("least"))
 
@@ -125,13 +128,16 @@ def secret_spans(
     A candidate in which a pattern of the `allow_list` is found is suppressed; matches of the fixed patterns never are.
     """
 
+    def has_long_value(assignment: Column) -> Column:
+        return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2)) >= SHORTEST_VALUE
+
     def is_random(characters: CharacterClass) -> Callable[[Column], Column]:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
         return lambda match: ~match.rlike(allowed) & (peak_entropy(match, characters) >= characters.min_bits)
 
     text = F.coalesce(text.cast("string"), F.lit(""))
     found = F.concat(
-        _matches(text, "assign", ASSIGNMENT, lambda it: F.length(F.regexp_extract(it, ASSIGNMENT, 2)) >= SHORTEST_VALUE),
+        _matches(text, "assign", ASSIGNMENT, has_long_value),
         _matches(text, "access", ACCESS_KEY, lambda _: F.lit(True)),
         _matches(text, "hex", HEX_STRING, lambda _: F.lit(True)),
         *(_matches(text, each.kind, each.candidates, is_random(each)) for each in classes),
@@ -169,5 +175,5 @@ def mask_secrets(
     documents: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
 ) -> DataFrame:
     """The same rows and columns with the secrets in `text` masked. Null texts and texts without secrets stay."""
-    text = F.col("text")
-    return documents.withColumn("text", _let(secret_spans(text, classes, allow_list), lambda spans: masked(text, spans)))
+    found = secret_spans(F.col("text"), classes, allow_list)
+    return documents.withColumn("text", _let(found, lambda spans: masked(F.col("text"), spans)))

@@ -1,9 +1,8 @@
 """Allowing or blocking pages by their URL: by rules where one fits, else by a classifier of host and path."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -119,13 +118,13 @@ def filter_urls(
     own, also if its id is null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     scored = pages.select("page_id", *host_and_path(F.col("url"))).withColumn("block_score", classifier.block_score())
+    by_priority = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block", str(rule)))
 
-    def or_else(earlier: Column, rule: Rule) -> Column:
-        outcome = F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        return earlier.when(rule.fits(F.col("host"), F.col("path")), outcome)
+    def of_best_rule(value: Callable[[Rule], str], otherwise: Column) -> Column:
+        if_fitting = (F.when(rule.fits(scored.host, scored.path), value(rule)) for rule in by_priority)
+        return F.coalesce(*if_fitting, otherwise)
 
-    by_priority = sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block", str(rule)))
-    ruling = reduce(or_else, by_priority, F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>")))
     learnt = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
-    verdict = F.coalesce(ruling["verdict"], learnt)
-    return scored.select("page_id", "host", "path", ruling["rule"].alias("rule"), verdict.alias("verdict"), "block_score")
+    name = of_best_rule(str, F.lit(None).cast("string")).alias("rule")
+    verdict = of_best_rule(lambda rule: rule.verdict, learnt).alias("verdict")
+    return scored.select("page_id", "host", "path", name, verdict, "block_score")

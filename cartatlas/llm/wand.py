@@ -59,7 +59,8 @@ class BlockMaxIndex:
         firsts, sizes = arrays.runs(queries)
         offsets = arrays.offsets_of(sizes)
         hits = [(queries[:0], queries[:0], np.empty(0))]
-        for part in arrays.portions(np.add.reduceat(self._block_counts[terms], firsts) + self._range_count, _STEP_CURSORS):
+        efforts = np.add.reduceat(self._block_counts[terms], firsts) + self._range_count
+        for part in arrays.portions(efforts, _STEP_CURSORS):
             own_terms = terms[offsets[part.start] : offsets[part.stop]]
             searches, blocks = self._live_blocks(arrays.owners(sizes[part]), own_terms, threshold)
             for search, entry, score in self._walk(searches, blocks, threshold):
@@ -84,7 +85,8 @@ class BlockMaxIndex:
         cursors, hits = self._block_starts[blocks], []
         while len(cursors):
             places = self._entries[cursors] % BLOCK_ENTRIES
-            bounds = np.bincount(searches * BLOCK_ENTRIES + places, self._block_maxima[blocks], len(names) * BLOCK_ENTRIES)
+            slots = searches * BLOCK_ENTRIES + places
+            bounds = np.bincount(slots, self._block_maxima[blocks], len(names) * BLOCK_ENTRIES)
             pivots = (bounds.reshape(-1, BLOCK_ENTRIES).cumsum(axis=1) < threshold).sum(axis=1)
             going = pivots[searches] < BLOCK_ENTRIES
             searches, blocks, cursors, places = searches[going], blocks[going], cursors[going], places[going]

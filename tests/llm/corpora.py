@@ -11,7 +11,7 @@ from tests.support import frame
 SYLLABLES = ("ka", "lo", "mi", "ren", "sto", "va", "dé", "ßu", "an", "ti", "por", "el")
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("shard", "block", "count", "kept", "n_removed", "group", "matches", "secrets", "length", "rule", "a.b")
+CLASHING_NAMES = ("shard", "block", "count", "kept", "group", "matches", "secrets", "length", "rule", "a.b")
 
 
 def prose(seed: int, length: int) -> list[str]:

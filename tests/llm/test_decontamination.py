@@ -61,6 +61,7 @@ def test_planted_items_are_found_and_nothing_else(spark):
 
 
 def test_empty_tables(spark):
-    assert_same_rows(find_benchmark_items(documents(spark, [(1, "ka"), (2, None)]), items(spark, [])), [(1, []), (2, [])])
-    assert_same_rows(find_benchmark_items(documents(spark, [(1, "")]), items(spark, ITEMS[:1]), index_words=9), [(1, [])])
+    table = documents(spark, [(1, ""), (2, None)])
+    assert_same_rows(find_benchmark_items(table, items(spark, [])), [(1, []), (2, [])])
+    assert_same_rows(find_benchmark_items(table, items(spark, ITEMS[:1]), index_words=9), [(1, []), (2, [])])
     assert find_benchmark_items(documents(spark, []), items(spark, ITEMS)).collect() == []

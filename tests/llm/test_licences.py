@@ -29,7 +29,8 @@ def test_notices_are_found_whatever_their_place_and_layout(spark):
         (4, "This work is licensed under the Imaginary License. The MIT campus is in Cambridge."),
         *odd_rows(10),
     ]
-    expected = [(1, ["MIT"]), (2, ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"]), (3, ["MIT"]), (3, ["Apache-2.0"])]
+    both = ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"]
+    expected = [(1, ["MIT"]), (2, both), (3, ["MIT"]), (3, ["Apache-2.0"])]
     assert_same_rows(named(spark, rows), expected + [(doc_id, []) for doc_id, _ in rows[4:-1]])
 
 

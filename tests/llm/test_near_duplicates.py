@@ -45,7 +45,8 @@ def test_the_hamming_join_finds_each_pair_within_the_radius_once(spark, chunk_er
     signatures = np.random.default_rng(0).choice(np.array([0, 0, 0, 0, 1, 255], np.uint8), (150, 20))
     signed = spark.createDataFrame(pa.table({"doc_id": range(150), "signature": list(map(bytes, signatures))}))
     index = MultiIndex(20, radius=6, chunk_errors=chunk_errors, tile_side=16)
-    _, found = index.close_pairs(pin(index.members(signed, 150)).withColumn("group", F.least("doc_id", F.lit(99))), signed, 20)
+    members = pin(index.members(signed, 150)).withColumn("group", F.least("doc_id", F.lit(99)))
+    _, found = index.close_pairs(members, signed, 20)
     pairs = [sorted((row.doc_id, partner)) for row in found.collect() for partner in row.partners]
     close = np.argwhere(np.triu((signatures[:, None] != signatures).sum(axis=2) <= 6, 1)).tolist()
     assert len(pairs) > 100
@@ -58,7 +59,8 @@ def test_chains_crowds_borderline_pairs_and_odd_rows(spark, width, percent):
     chain = [source[start : start + 120] for start in range(0, 400, 7)]
     crowd = [[word if chance.random() > 0.02 else f"x{n}" for word in prose(2, 150)] for n in range(120)]
     unique = [f"w{number}" for number in range(300)]
-    borderline = [unique[at : at + size + width - 1] for at, size in ((0, 100), (0, percent), (150, 100), (150, percent - 1))]
+    starts_and_sizes = (0, 100), (0, percent), (150, 100), (150, percent - 1)
+    borderline = [unique[at : at + size + width - 1] for at, size in starts_and_sizes]
     bodies = [*map(" ".join, chain + crowd + crowd[:9] + borderline), "Ka  LO", "ka\nlo", "lo ka", "É", "é"]
     rows = [*zip(chance.sample(range(-500, 500), len(bodies)), bodies, strict=True), *odd_rows(1000), *odd_rows(2**62)]
     rows += [rows[0], (rows[1][0], "short")]

@@ -19,7 +19,8 @@ def vectors(spark, rows):
 
 def brute_force(queries, candidates, k):
     def usable(rows):
-        return [(key, v) for key, v in rows if key is not None and v and any(v) and np.isfinite(np.array(v, float)).all()]
+        filled = ((key, v) for key, v in rows if key is not None and v and any(v))
+        return [(key, v) for key, v in filled if np.isfinite(np.array(v, float)).all()]
 
     candidates = usable(candidates)
     for query_id, query in usable(queries):
@@ -47,7 +48,8 @@ def test_many_tiles_with_ties_near_ties_and_unusable_vectors(spark, configure):
     odd = [None, [], [0.0] * 16, [None, *[1.0] * 15], [math.nan] * 16, [math.inf] * 16, [1.0, 2.0], [2.0, 1.0], [3.0]]
     rows = [*enumerate(values.tolist()), *enumerate(odd, 300), (None, [1.0] * 16), (7, values[7].tolist())]
     queries = rows[:300:2] + rows[300:-1]
-    assert_same_rows(nearest_neighbours(vectors(spark, queries * 2), vectors(spark, rows)), brute_force(queries, rows, 5))
+    found = nearest_neighbours(vectors(spark, queries * 2), vectors(spark, rows))
+    assert_same_rows(found, brute_force(queries, rows, 5))
 
 
 def test_empty_tables(spark):

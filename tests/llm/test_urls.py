@@ -13,7 +13,8 @@ def pages(spark, rows):
 
 
 def trained(spark, rows, **settings):
-    return UrlClassifier.train(frame(spark, rows, "url string, blocked int").selectExpr("url", "blocked = 1 AS blocked"), **settings)
+    labelled = frame(spark, rows, "url string, blocked int").selectExpr("url", "blocked = 1 AS blocked")
+    return UrlClassifier.train(labelled, **settings)
 
 
 def test_the_longest_fitting_rule_decides(spark):
