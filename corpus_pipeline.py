@@ -23,7 +23,7 @@ from cartatlas.workspace import fresh_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model of the trusted ones finds far more surprising than is usual in their language."""
+    """Remove the documents that a model of the trusted ones finds unusually surprising for their language."""
     return without(docs, judge_quality(docs, inputs.trusted_model(spark, sf_dir)).where("NOT kept"))
 
 
