@@ -14,24 +14,41 @@ EVENT_FIELDS = ("good", "amount", "event_ts", "category", "ip")
 EVENT_SCHEMA = "good string, amount double, event_ts bigint, category string, ip string"
 LOADED = "loaded"
 
-# The numbers are read as text and converted afterwards, by stricter rules than the CSV reader's.
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
-# Even in permissive mode the parser gives up on a line with more fields than maxColumns, so that is set very high.
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE", "maxColumns": "1000000"}
+# A field and the comma after it. Possessive loops keep Java's matcher from recursing on long fields.
+_FIELD_PATTERN = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+),'
 
 
-def _numbers() -> dict[str, Column]:
-    return {"amount": text.parse_decimal("amount"), "event_ts": text.parse_integer("event_ts", "bigint")}
+def _field(position: int) -> Column:
+    raw = f"get(fields, {position})"
+    unquoted = rf"""replace(substr({raw}, 2, length({raw}) - 2), r'\"', '"')"""
+    return F.expr(f"""nullif(if({raw} LIKE '"%"', {unquoted}, {raw}), '')""")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the five typed fields of `line_text`, and `is_misshapen`: whether it has more or fewer than five."""
+    line = F.col("line_text")
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_PATTERN))
+    fields = F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ",", len(EVENT_FIELDS) + 1))
+    texts = with_computed(lines, fields=fields).select(
+        *lines.columns,
+        (F.size("fields") != len(EVENT_FIELDS)).alias("is_misshapen"),
+        *(_field(position).alias(name) for position, name in enumerate(EVENT_FIELDS)),
+    )
+    return with_computed(texts, amount=text.parse_decimal("amount"), event_ts=text.parse_integer("event_ts", "bigint"))
+
+
+def _purchases(lines: DataFrame, *kept: str) -> DataFrame:
+    return _with_fields(lines.where(~text.is_blank("line_text"))).select(*kept, *EVENT_FIELDS)
 
 
 def read_purchase_files(spark: SparkSession, path: str) -> DataFrame:
     """The purchases in a CSV file or a folder of them."""
-    return spark.read.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(path).withColumns(_numbers())
+    return _purchases(spark.read.text(path).selectExpr("value AS line_text"))
 
 
 def stream_purchase_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The purchases in the CSV files that land in a folder. `options` go to Spark's file stream source."""
-    return spark.readStream.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS, **options).csv(folder).withColumns(_numbers())
+    return _purchases(spark.readStream.options(**options).text(folder).selectExpr("value AS line_text"))
 
 
 def unpack_purchase_lines(lines: DataFrame, folder: str) -> str:
@@ -40,23 +57,22 @@ def unpack_purchase_lines(lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the five typed fields, and `misshapen`, which is filled if the line has more or fewer than five."""
-    options = {**_CSV_OPTIONS, "columnNameOfCorruptRecord": "misshapen"}
-    split = with_computed(lines, fields=F.from_csv("line_text", f"{_TEXT_SCHEMA}, misshapen string", options))
-    return with_computed(split.select(*lines.columns, "fields.*"), **_numbers())
-
-
 def parse_purchase_lines(lines: DataFrame) -> DataFrame:
     """`line_id` and the five typed fields of every non-blank `line_text`. Works on streams too."""
-    return _with_fields(lines.where(~text.is_blank("line_text"))).select("line_id", *EVENT_FIELDS)
+    return _purchases(lines, "line_id")
+
+
+def parse_numbered_text(text_lines: DataFrame) -> DataFrame:
+    """As `parse_purchase_lines`, for the `value` of text files whose lines start with their id and a comma."""
+    line_id = text.parse_integer(F.substring_index("value", ",", 1), "bigint").alias("line_id")
+    return parse_purchase_lines(text_lines.select(line_id, F.expr("substr(value, instr(value, ',') + 1) AS line_text")))
 
 
 def validate_purchase_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and an `outcome`: the first check that it fails, or "loaded"."""
     outcome = (
         F.when(text.is_blank("line_text"), "blank")
-        .when(F.isnotnull("misshapen"), "field_count")
+        .when(F.col("is_misshapen"), "field_count")
         .when(F.isnull("amount") | ~money.is_finite("amount"), "bad_amount")
         .when(F.isnull("event_ts") | ~times.is_valid_time("event_ts"), "bad_time")
         .when(F.isnull("ip"), "no_ip")

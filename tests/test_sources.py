@@ -3,7 +3,12 @@
 import gzip
 
 from cartatlas.sources import geography
-from cartatlas.sources.purchases import parse_purchase_lines, read_purchase_files, validate_purchase_lines
+from cartatlas.sources.purchases import (
+    parse_purchase_lines,
+    read_purchase_files,
+    stream_purchase_files,
+    validate_purchase_lines,
+)
 from tests.support import GEO_HEADER, assert_same_rows, frame, geo_lines
 
 # Each line with the purchase that it gives and the outcome of validating it.
@@ -19,6 +24,11 @@ PURCHASE_LINES = [
     ("pot,1,1.5,Toys,x", ("pot", 1.0, None, "Toys", "x"), "bad_time"),
     ("pot,1,0,Toys,x", ("pot", 1.0, 0, "Toys", "x"), "bad_time"),
     ('pot,1,1,Toys,""', ("pot", 1.0, 1, "Toys", None), "no_ip"),
+    ("\t", ("\t", None, None, None, None), "field_count"),
+    (" \t ", (" \t ", None, None, None, None), "field_count"),
+    ("pot,1,1,Toys,x" + "," * 1_100_000, ("pot", 1.0, 1, "Toys", "x"), "field_count"),
+    ('"pot",1,1,Toys,x' + "," * 1_100_000, ("pot", 1.0, 1, "Toys", "x"), "field_count"),
+    ('"' + 'a,\\"' * 50_000 + '",1,1,Toys,x', ('a,"' * 50_000, 1.0, 1, "Toys", "x"), "loaded"),
     ("", None, "blank"),
     ("   ", None, "blank"),
 ]
@@ -37,6 +47,14 @@ def test_a_folder_of_plain_and_compressed_files(spark, tmp_path):
     assert_same_rows(read_purchase_files(spark, str(tmp_path)), PURCHASES * 2)
 
 
+def test_a_stream_parses_like_files(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("\n".join(line for line, _, _ in PURCHASE_LINES))
+    writer = stream_purchase_files(spark, str(tmp_path / "inbox")).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), PURCHASES)
+
+
 def test_archived_lines_parse_like_files_and_get_their_first_failing_check(spark):
     lines = as_delivery(spark, [line for line, _, _ in PURCHASE_LINES])
     assert_same_rows(parse_purchase_lines(lines).drop("line_id"), PURCHASES)
