@@ -14,8 +14,6 @@ from cartatlas.operators.tallies import count_sales
 from cartatlas.workspace import pin
 
 _SMOOTHING = 0.1
-# A word is no evidence for a category that has less than this share of its goods, so it speaks for twenty at most.
-_TELLING_SHARE = 0.05
 _TEST_ONE_IN = 5
 
 
@@ -44,7 +42,7 @@ def word_weights(training: DataFrame) -> DataFrame:
     share = F.col("count") / F.col("total")
     # Whole numbers add up the same in any order, so ties always fall the same way.
     weight = (F.log1p(share / _SMOOTHING) * 1e9).cast("long").alias("weight")
-    return totals.join_to(pairs, ["word"]).where(share >= _TELLING_SHARE).select("word", "category", weight)
+    return totals.join_to(pairs, ["word"]).select("word", "category", weight)
 
 
 def predict_categories(purchases: DataFrame) -> DataFrame:

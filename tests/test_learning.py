@@ -9,7 +9,7 @@ import pytest
 
 from cartatlas.learning import categories, forecast, offers, segments, suspicion
 from cartatlas.queries import inputs, models
-from tests.support import NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase
+from tests.support import GEO_HEADER, NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase, write_tables
 
 DAY = 86_400
 
@@ -22,6 +22,11 @@ def test_categories_of_held_out_goods(spark, sample_dir):
     assert categories.held_out_accuracy(predictions) == pytest.approx(np.mean(held_out))
 
 
+def test_no_pair_of_word_and_category_is_discarded(spark):
+    training = frame(spark, [("pot", f"kind {number}") for number in range(30)], "good string, known_category string")
+    assert categories.word_weights(training).count() == 30
+
+
 def test_only_training_goods_teach_and_every_good_gets_a_prediction(spark, either_route):
     sold = [("red pot", "Kitchen"), ("red pot", "Zoo"), ("red pot", ""), ("red pot", ""), ("big pan", "Kitchen")]
     sold += [("red ball", "Toys"), ("a pot", "Held out"), ("old BALL 9", None)]
@@ -135,7 +140,7 @@ def test_thirteen_days_are_too_few_to_forecast(spark):
     assert forecast.category_forecast(frame(spark, daily_purchases({"a": [1] * 13}, 13), "purchases")).count() == 0
 
 
-def test_planted_abusers_are_flagged_but_a_busy_gateway_is_not(spark):
+def test_planted_abusers_are_flagged_but_a_busy_gateway_is_not(spark, tmp_path):
     # Made-up traffic: ordinary shoppers, a gateway with a third of the rows, and four kinds of abuse.
     rng = random.Random(10)
 
@@ -154,10 +159,13 @@ def test_planted_abusers_are_flagged_but_a_busy_gateway_is_not(spark):
         *shopping("10.9.0.1", 4, amount=-30),
     ]
     purchases = frame(spark, ordinary + abuse, "purchases")
-    geography = blocks(spark, "10.0.0.0/8,,1,,0,0", "10.9.0.0/16,,1,,1,0")
+    lines = ("10.0.0.0/8,,1,,0,0", "10.9.0.0/16,,1,,1,0")
+    geography = blocks(spark, *lines)
 
     scored = suspicion.score_buyers(purchases, geography).collect()
     assert len(scored) == 2007
     flagged = {row.ip: row.main_reason for row in scored if row.is_suspicious}
     assert flagged == {"10.2.0.1": "burst", "10.2.0.2": "same_good", "10.2.0.3": "overpaid", "10.9.0.1": "refund"}
     assert suspicion.without_suspicious_buyers(purchases, geography).count() == len(ordinary)
+    data_dir = write_tables(tmp_path, purchases=ordinary + abuse, geo_lines=list(enumerate([GEO_HEADER, *lines])))
+    assert_same_rows(models.trusted_category_counts(spark, data_dir), [("Kitchen", len(ordinary) - 3, 1), (None, 3, 2)])
