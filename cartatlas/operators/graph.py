@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from cartatlas.operators.joins import Lookup
 from cartatlas.workspace import pin, pin_and_measure
 
+_LINKS_PER_LANE = 200_000
+_LINKS_PER_PARTITION = 1_000_000
+
 
 def _renamed_to_leader(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in `column` by their leaders; a node without one stands for itself."""
@@ -43,38 +46,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _numbered_links(edges: DataFrame, nodes: Lookup) -> DataFrame:
-    """The edges between node numbers with each one's `share` of its source, plus an empty loop on every node."""
+    """The edges between node numbers with each one's `share` of its source, plus an empty loop on every node.
+
+    A source with very many edges has them in several lanes. A link also tells the next round about its target.
+    """
     leaving = nodes.join_to(edges.withColumnRenamed("source", "node"), ["node"]).selectExpr(
-        "node_id AS source_id", "weight / out_weight AS share", "target AS node"
+        "node_id AS source_id",
+        "pmod(xxhash64(target), lanes) AS lane",
+        "weight / out_weight AS share",
+        "target AS node",
     )
-    loops = nodes.rows.selectExpr("*", "node_id AS source_id", "0D AS share")
+    loops = nodes.rows.selectExpr("*", "node_id AS source_id", "0L AS lane", "0D AS share")
     links = nodes.join_to(leaving, ["node"]).unionByName(loops)
-    return links.selectExpr("source_id AS node_id", "node_id AS target_id", "out_weight = 0 AS ends_in_sink", "share")
+    target = ("node_id AS target_id", "out_weight = 0 AS target_is_sink", "lanes AS target_lanes")
+    return links.selectExpr("source_id AS node_id", "lane", "share", *target)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `node` of a directed graph (`source`, `target`, `weight`); the scores add up to 1.
 
     A score is kept as the node's own `inflow` plus a base that all nodes share. Sinks, the nodes without outgoing
-    edges, feed only that base, and what they hold is measured while an iteration is checkpointed.
+    edges, feed only that base, and what they hold is measured while an iteration is checkpointed. The links are laid
+    out by source once, and the rounds move only scores.
     """
     edges = pin(edges)
     ends = edges.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, 0L AS weight)))")
     nodes = Lookup(
-        ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.monotonically_increasing_id().alias("node_id")),
+        ends.groupBy("node").agg(
+            F.sum("weight").alias("out_weight"),
+            F.expr(f"count_if(weight > 0) DIV {_LINKS_PER_LANE} + 1 AS lanes"),
+            F.monotonically_increasing_id().alias("node_id"),
+        ),
         node_count=F.count("*"),
         sink_count=F.count_if(F.col("out_weight") == 0),
     )
     node_count = max(nodes.measured["node_count"], 1)
-    links = pin(_numbered_links(edges, nodes).hint("rebalance", "target_id")).persist()
+    links, measured = pin_and_measure(_numbered_links(edges, nodes), link_count=F.count("*"))
+    partitions = 2 + measured["link_count"] // _LINKS_PER_PARTITION
+    links = links.repartition(partitions, "node_id", "lane").sortWithinPartitions("node_id", "lane").persist()
+    # Spark relies on the layout of a cache only once it is filled.
+    links.count()
 
     base, sink_inflow = 1 / node_count, 0.0
-    inflows = Lookup(nodes.rows.selectExpr("node_id", "0D AS inflow"))
+    inflows = Lookup(nodes.rows.selectExpr("node_id", "lanes", "0D AS inflow"))
     for _ in range(iterations):
+        scores = inflows.rows.selectExpr("node_id", "explode(sequence(0L, lanes - 1)) AS lane", "inflow")
         received = (
-            inflows.join_to(links, ["node_id"])
-            .groupBy(F.expr("target_id AS node_id"), F.expr("ends_in_sink AS is_sink"))
-            .agg((F.sum((F.col("inflow") + base) * F.col("share")) * damping).alias("inflow"))
+            links.join(F.broadcast(scores) if inflows.fits_broadcast else scores, ["node_id", "lane"])
+            .groupBy("target_id", "target_is_sink", "target_lanes")
+            .agg(F.sum((F.col("inflow") + base) * F.col("share")) * damping)
+            .toDF("node_id", "is_sink", "lanes", "inflow")
         )
         base = (1 - damping + damping * (base * nodes.measured["sink_count"] + sink_inflow)) / node_count
         inflows = Lookup(received, sink_inflow=F.expr("sum(if(is_sink, inflow, 0))"))

@@ -1,6 +1,8 @@
-"""Joins that broadcast only what has been measured, and that keep hot keys out of the shuffle."""
+"""Joins that broadcast only what has been measured, and that spread hot keys over many tasks."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,18 +37,39 @@ def _bytes(value: str, data_type: DataType) -> str:
     return f"{_FIELD_BYTES}L + coalesce({content}, 0)"
 
 
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _is_among(keys: Sequence[str], digests: Iterable[int]) -> str:
+    return f"{_digest(keys)} IN ({', '.join(f'{digest}L' for digest in digests)})"
+
+
+def _hot_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The digest of each hot key with its share of a sample of the rows, for which only the keys are read."""
+    counts = rows.select(F.expr(_digest(keys)).alias("digest")).sample(_PROBE_SHARE, seed=0).groupBy("digest").count()
+    counts, measured = pin_and_measure(counts, total=F.sum("count"))
+    threshold = max(_MIN_PROBED_ROWS, (measured["total"] or 0) / _MAX_HOT_KEYS)
+    return {digest: count / measured["total"] for digest, count in counts.where(F.col("count") >= threshold).collect()}
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold thousands of rows and a ten-thousandth of all; None if there is no such key.
 
     There cannot be more than ten thousand of them. They are estimated from a sample, so use the test only to choose
     between two routes that give the same result.
     """
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(F.expr(digest).alias("digest")).count()
-    counts, measured = pin_and_measure(counts, total=F.sum("count"))
-    threshold = max(_MIN_PROBED_ROWS, (measured["total"] or 0) / _MAX_HOT_KEYS)
-    hot = counts.where(F.col("count") >= threshold).collect()
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
+    hot = _hot_shares(rows, keys)
+    return F.expr(_is_among(keys, hot)) if hot else None
+
+
+def _lane_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many lanes each key must be split for none to outweigh half a partition; None if all are that small."""
+    partitions, by_lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), defaultdict(list)
+    for digest, share in _hot_shares(rows, keys).items():
+        by_lanes[2 ** math.ceil(math.log2(2 * share * partitions))].append(digest)
+    cases = " ".join(f"WHEN {_is_among(keys, hot)} THEN {lanes}" for lanes, hot in by_lanes.items() if lanes > 1)
+    return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
 
 
 class Lookup:
@@ -62,18 +85,20 @@ class Lookup:
     def join_to(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `left` with these rows; `how` is "inner", "left", "left_semi" or "left_anti".
 
-        A lookup that fits the budget is broadcast. Otherwise the rows of the hot keys of `left` stay where they
-        are and meet their few partners by broadcast, and only the evenly spread rest is shuffled. A key with very
-        many rows in the lookup itself is left to Spark's adaptive skew join.
+        A lookup that fits the budget is broadcast. Otherwise the keys of `left` are sampled, and it is then read and
+        shuffled once, with each hot key split into lanes that all get a copy of its partners. A key with very many
+        rows in the lookup itself is left to Spark's adaptive skew join.
         """
         keys = list(keys)
         if any(dict(left.dtypes)[key] != dict(self.rows.dtypes)[key] for key in keys):
             raise TypeError(f"The keys {keys} must have the same types on both sides, or they would hash differently.")
-        is_hot = None if self.fits_broadcast else find_hot_keys(left, keys)
-        if is_hot is None:
+        lanes = None if self.fits_broadcast else _lane_counts(left, keys)
+        if lanes is None:
             return left.join(self.hinted(), keys, how)
-        hot = left.where(is_hot).join(Lookup(self.rows.where(is_hot)).hinted(), keys, how)
-        return left.where(~is_hot).join(self.rows.where(~is_hot), keys, how).unionByName(hot)
+        # A row's partition, unlike its position or a random number, is the same when a lost task runs again.
+        salted = left.withColumn("_lane", F.spark_partition_id() % lanes)
+        repeated = self.rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
 
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast if they fit the budget."""

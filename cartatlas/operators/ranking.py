@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ColumnOrName
-from cartatlas.operators.ordering import with_position
 
 TOP = 10
 
@@ -23,7 +22,8 @@ def leader(name: str, figure: str) -> Column:
 
 def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], top: int = TOP) -> DataFrame:
     """The first `top` rows, in order and numbered in `place`. Each task passes on only its own first `top`."""
-    return with_position(rows.orderBy(*order).limit(top), order)
+    first = rows.orderBy(*order).limit(top).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn("place", F.monotonically_increasing_id() + 1)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], top: int = TOP) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartatlas.functions import ipv4
 from cartatlas.operators.columns import with_computed
 from cartatlas.operators.joins import Lookup
-from cartatlas.workspace import pin, pin_and_measure
+from cartatlas.workspace import pin
 
 CHUNK_BITS = 16
 
@@ -41,28 +41,27 @@ def _probe(rows: DataFrame, blocks: Lookup) -> DataFrame:
     return blocks.join_to(probes, ["_range_key"]).drop("_range_key")
 
 
-def containing_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+def containing_blocks(rows: DataFrame, blocks: DataFrame, *, repeated: bool = False) -> DataFrame:
     """Pair each row with every block (`first_addr`, `prefix_len`) that contains the row's `addr`.
 
-    Blocks that fit the broadcast budget leave the rows unshuffled. Otherwise the probes are shuffled, and where
-    addresses repeat, each is probed once and its blocks are handed back to its rows.
+    Blocks that fit the broadcast budget leave the rows unshuffled. Otherwise the probes are shuffled. Pass `repeated`
+    for rows that were not grouped by ip: each address is then probed once and its blocks are handed back to its rows.
     """
     lookup = Lookup(blocks.withColumn("_range_key", F.expr("first_addr * 64 + prefix_len")))
     if lookup.fits_broadcast:
         return _probe(rows, lookup)
-    rows, seen = pin_and_measure(rows, row_count=F.count("addr"), address_count=F.approx_count_distinct("addr"))
-    if seen["row_count"] <= 2 * seen["address_count"]:
-        return _probe(rows, lookup)
+    if not repeated:
+        return _probe(pin(rows), lookup)
     return Lookup(_probe(pin(rows.select("addr").distinct()), lookup)).join_to(rows, ["addr"])
 
 
-def judged_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+def judged_blocks(rows: DataFrame, blocks: DataFrame, *, repeated: bool = False) -> DataFrame:
     """Pair each row with every block that contains its `ip`, and tell in `is_host` and `is_match` how they fit."""
     is_host = ipv4.is_host("addr", "first_addr", "last_addr")
-    pairs = containing_blocks(with_computed(rows, addr=ipv4.address("ip")), blocks)
+    pairs = containing_blocks(with_computed(rows, addr=ipv4.address("ip")), blocks, repeated=repeated)
     return pairs.withColumns({"is_host": is_host, "is_match": is_host & ipv4.starts_alike("ip", "network")})
 
 
-def matching_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+def matching_blocks(rows: DataFrame, blocks: DataFrame, *, repeated: bool = False) -> DataFrame:
     """Pair each row with every block that matches its `ip`."""
-    return judged_blocks(rows, blocks).where("is_match").drop("addr", "is_host", "is_match")
+    return judged_blocks(rows, blocks, repeated=repeated).where("is_match").drop("addr", "is_host", "is_match")

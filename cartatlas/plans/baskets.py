@@ -4,9 +4,10 @@ A *step* leads from a good to a different one that the same buyer purchased dire
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,26 +70,41 @@ def flow_rank(purchases: DataFrame, iterations: int = 20) -> DataFrame:
     return page_rank(edges, iterations).withColumnRenamed("node", "good")
 
 
+def _frequent_sets(baskets: DataFrame, min_buyers: int) -> Iterator[DataFrame]:
+    """Size by size, the sets of `items` that enough `buyers` hold, among baskets given as sorted arrays `rest`.
+
+    A row stands for the buyers who hold a frequent set and the same further items after it. Moving one of those into
+    the set gives the next size's candidates. Equal rows merge, and no step needs all rows of an item in one task.
+    """
+    level = baskets.withColumn("items", F.expr("slice(rest, 1, 0)"))
+    while True:
+        level = pin(level.where("size(rest) > 0").groupBy("items", "rest").agg(F.sum("buyers").alias("buyers")))
+        grown = level.selectExpr("*", "posexplode(rest)").selectExpr(
+            "concat(items, array(col)) AS items", "slice(rest, pos + 2, size(rest)) AS rest", "buyers"
+        )
+        counted = grown.groupBy("items").agg(F.sum("buyers").alias("buyer_count"))
+        frequent = Lookup(counted.where(F.col("buyer_count") >= min_buyers), set_count=F.count("*"))
+        yield frequent.rows
+        if frequent.measured["set_count"] < 2:
+            return
+        level = frequent.join_to(grown, ["items"], "left_semi")
+
+
 def frequent_category_sets(purchases: DataFrame, min_share: float = 0.02) -> DataFrame:
-    """All sets of categories that at least `min_share` of the buyers have bought from, by FP-growth.
+    """All sets of categories, of any size, that at least `min_share` of the buyers have bought from.
 
-    Baskets are built from the frequent categories alone, which bounds their size without changing the result.
+    Baskets are built from the frequent categories alone, the rarest first, which keeps the candidates few.
     """
     usable = purchases.where(text.is_filled("ip") & text.is_filled("category"))
     holdings = pin(usable.select("ip", "category").distinct())
     buyer_total = holdings.select("ip").distinct().count()
     min_buyers = max(1, math.ceil(Fraction(str(min_share)) * buyer_total))
     frequent = Lookup(holdings.groupBy("category").count().where(F.col("count") >= min_buyers))
-    kept = frequent.join_to(holdings, ["category"], "left_semi")
-    baskets, measured = pin_and_measure(
-        kept.groupBy("ip").agg(F.collect_list("category").alias("items")).select("items"), basket_count=F.count("*")
-    )
-    # FP-growth wants a share and takes the ceiling of share times baskets; half a buyer less lands exactly.
-    support = (min_buyers - 0.5) / max(measured["basket_count"], min_buyers)
-    model = FPGrowth(minSupport=support, numPartitions=purchases.sparkSession.sparkContext.defaultParallelism)
-    return model.fit(baskets).freqItemsets.select(
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "category")))["category"].alias("rest")
+    baskets = frequent.join_to(holdings, ["category"]).groupBy("ip").agg(rarest_first, F.lit(1).alias("buyers"))
+    return reduce(DataFrame.union, _frequent_sets(baskets, min_buyers)).select(
         F.sort_array("items").alias("categories"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("buyer_count"),
-        (F.col("freq") / buyer_total).alias("buyer_share"),
+        "buyer_count",
+        (F.col("buyer_count") / buyer_total).alias("buyer_share"),
     )
