@@ -1,37 +1,62 @@
 """Sums of money that do not depend on the order of the rows.
 
-Amounts are added as cents held in doubles. Whole numbers add exactly up to 2**53, about 90 trillion in money,
-so partial sums can be merged in any order. Unlike decimals, doubles stay on Spark's fastest aggregation path and
-do not fail on an absurd amount.
+An amount is added as *cents*, a struct of three parts. `whole` is an exact decimal, so partial sums of any size can
+be merged in any order. The other two are 0 for every ordinary amount: `fraction` keeps parts of a cent until the sum
+is rounded, and `vast` keeps, as plain money, the amounts too large for a double to tell their cents apart.
 """
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ColumnOrName, as_column
 
+CENTS_TYPE = "struct<whole: decimal(38, 0), fraction: double, vast: double>"
+VAST_AMOUNT = 2**53 / 100
+
+_PARTS = ("whole", "fraction", "vast")
+
 
 def is_finite(amount: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark orders above them; null for null."""
     return F.abs(amount) < math.inf
 
 
+def _cents(*parts: Column) -> Column:
+    return F.struct(*(part.alias(name) for part, name in zip(parts, _PARTS, strict=True)))
+
+
 def to_cents(amount: ColumnOrName) -> Column:
-    """The amount in cents, 0 unless it is finite. Fractions of a cent are kept until the sum is rounded."""
+    """The amount as cents, 0 unless it is finite."""
     amount = as_column(amount)
-    scaled = amount * 100
+    is_ordinary, scaled = F.abs(amount) < VAST_AMOUNT, amount * 100
     nearest = F.rint(scaled)
-    return F.when(is_finite(amount), F.when(nearest / 100 == amount, nearest).otherwise(scaled)).otherwise(0.0)
+    return _cents(
+        F.when(is_ordinary, nearest).otherwise(0.0).cast("long").cast("decimal(38, 0)"),
+        F.when(is_ordinary & (nearest / 100 != amount), scaled - nearest).otherwise(0.0),
+        F.when(~is_ordinary & is_finite(amount), amount).otherwise(0.0),
+    )
+
+
+def total(cents: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """The sum of cents, over a group or a window."""
+    sums = (F.sum(as_column(cents)[name]) for name in _PARTS)
+    return _cents(*(part.over(window) if window else part for part in sums))
+
+
+def multiplied(cents: ColumnOrName, count: ColumnOrName) -> Column:
+    """Cents taken a whole number of times."""
+    return _cents(*(as_column(cents)[name] * as_column(count) for name in _PARTS))
 
 
 def whole_cents(cents: ColumnOrName) -> Column:
-    """Cents rounded half away from zero. Spark's slow decimal rounding runs only where there is a fraction."""
-    cents = as_column(cents)
-    return F.when(cents == F.rint(cents), cents).otherwise(F.round(cents))
+    """All but the vast part as an exact number, rounded half away from zero."""
+    whole, fraction = as_column(cents)["whole"], as_column(cents)["fraction"]
+    rounded = F.when(whole + fraction < 0, F.ceil(fraction - 0.5)).otherwise(F.floor(fraction + 0.5))
+    return F.when(fraction == 0, whole).otherwise(whole + rounded)
 
 
 def to_money(cents: ColumnOrName) -> Column:
-    """A sum of cents as money with two decimals."""
-    return whole_cents(cents) / 100
+    """Cents as money with two decimals."""
+    return whole_cents(cents).cast("double") / 100 + as_column(cents)["vast"]

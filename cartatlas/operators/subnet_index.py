@@ -100,7 +100,6 @@ class SubnetIndex:
     def __init__(self, blocks: DataFrame, values: Sequence[str]):
         self._values = list(values)
         self._buckets = Lookup(_buckets(blocks, values))
-        self.fits_broadcast = self._buckets.fits_broadcast
 
     def attach(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """Add the values to each row by its `ip`; they are null where no block matches.
@@ -134,7 +133,6 @@ class CountryIndex:
         # One number that is lowest for the best block, with the host bits in its upper half.
         precedence = F.expr(f"((32L - prefix_len) << 32) + country_id + {2**31}")
         self._index = SubnetIndex(blocks.withColumn("precedence", precedence), ["precedence"])
-        self.fits_broadcast = self._index.fits_broadcast
 
     def locate(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """Add the `country_id` and `prefix_len` of the best block for each row's `ip`, or nulls."""

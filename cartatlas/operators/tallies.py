@@ -17,7 +17,7 @@ def _named(aggregates: dict[str, Column]) -> list[Column]:
 
 
 def _figures(extra: dict[str, Column]) -> list[Column]:
-    return _named({"sales_count": F.count("*"), **extra, "cents": F.sum(money.to_cents("amount"))})
+    return _named({"sales_count": F.count("*"), **extra, "cents": money.total(money.to_cents("amount"))})
 
 
 def count_sales(purchases: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -32,7 +32,8 @@ def tally(purchases: DataFrame, *keys: ColumnOrName, **extra: Column) -> DataFra
 
 def add_up(tallies: DataFrame, *keys: ColumnOrName, **extra: Column) -> DataFrame:
     """Merge tallies by `keys`; the columns are laid out as by `tally`."""
-    return tallies.groupBy(*keys).agg(*_named({"sales_count": F.sum("sales_count"), **extra, "cents": F.sum("cents")}))
+    figures = {"sales_count": F.sum("sales_count"), **extra, "cents": money.total("cents")}
+    return tallies.groupBy(*keys).agg(*_named(figures))
 
 
 def with_spend(tallies: DataFrame) -> DataFrame:

@@ -52,17 +52,12 @@ def ranked_countries(purchases: DataFrame, index: CountryIndex) -> DataFrame:
 
 def merged_country_totals(stored: DataFrame, purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """All-time totals per country id text: the partial totals that earlier runs stored plus newer purchases."""
-    earlier = stored.select("country_id", money.to_cents("total").alias("stored"), F.lit(0.0).alias("new"))
-    newer = located_buyers(purchases, index).selectExpr("string(country_id)", "0D AS stored", "cents AS new")
-    return (
-        earlier.unionByName(newer)
-        .groupBy("country_id")
-        .agg(
-            money.to_money(F.sum("stored")).alias("stored_total"),
-            money.to_money(F.sum("new")).alias("new_total"),
-            money.to_money(F.sum("stored") + F.sum("new")).alias("total"),
-        )
-    )
+    earlier = stored.select("country_id", money.to_cents("total").alias("cents"), F.lit(False).alias("is_new"))
+    newer = located_buyers(purchases, index).selectExpr("string(country_id)", "cents", "true AS is_new")
+    shares = {"stored_total": ~F.col("is_new"), "new_total": F.col("is_new"), "total": F.lit(True)}
+    sums = (money.total(F.when(is_counted, F.col("cents"))).alias(name) for name, is_counted in shares.items())
+    merged = earlier.unionByName(newer).groupBy("country_id").agg(*sums)
+    return merged.select("country_id", *(F.coalesce(money.to_money(name), F.lit(0.0)).alias(name) for name in shares))
 
 
 def top_products(purchases: DataFrame, index: CountryIndex, top: int = TOP) -> DataFrame:
@@ -115,7 +110,7 @@ def spend_rollup(purchases: DataFrame, index: CountryIndex, countries: DataFrame
     per_ip = purchases.groupingSets([["ip", "category"], ["ip"]], "ip", "category").agg(
         (F.grouping("category") == 0).alias("by_category"),
         F.count("*").alias("sales_count"),
-        F.sum(money.to_cents("amount")).alias("cents"),
+        money.total(money.to_cents("amount")).alias("cents"),
     )
     per_ip = index.locate(per_ip, tallied=True)
     per_country = add_up(per_ip, "by_category", "country_id", "category", ip_count=F.count("ip"))
@@ -130,11 +125,9 @@ def daily_spend(purchases: DataFrame, index: CountryIndex) -> DataFrame:
     """Each country's spend by date, over the last seven calendar days, and to date."""
     days = add_up(located_buyers(dated(purchases), index, "sale_date"), "country_id", "sale_date")
     calendar = Window.partitionBy("country_id").orderBy(F.unix_date("sale_date"))
-    sums = {
-        "spend_7d": money.to_money(F.sum("cents").over(calendar.rangeBetween(-6, 0))),
-        "spend_to_date": money.to_money(F.sum("cents").over(calendar)),
-    }
-    return with_spend(days.withColumns(sums))
+    spans = {"spend_7d": calendar.rangeBetween(-6, 0), "spend_to_date": calendar}
+    summed = days.withColumns({name: money.total("cents", span) for name, span in spans.items()})
+    return with_spend(summed).withColumns({name: money.to_money(name) for name in spans})
 
 
 def monthly_spend_as_of(purchases: DataFrame, old: CountryIndex, new: CountryIndex, switch_date: date) -> DataFrame:

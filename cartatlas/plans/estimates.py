@@ -1,12 +1,12 @@
 """Answers with a known error, from sketches of fixed size or from a sample."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartatlas.functions import money, times
 from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.plans.buyers import timed_purchases
-from cartatlas.plans.countries import country_tallies, located_buyers
+from cartatlas.plans.countries import country_tallies
 
 # HyperLogLog with 2**13 registers: about 4 kB, with a standard error of 1.2%.
 _HLL_LOG_REGISTERS = 13
@@ -15,22 +15,25 @@ _QUANTILE_ACCURACY = 4000
 # With this many counters a count is off by less than one in 2,500 of all purchases.
 _GOODS_TRACKED = 10_000
 _SKETCH_MERGE_LANES = 256
-# One task merges a group's sketches from all scan tasks, so very many file splits are read by this many tasks.
+# Spark's quantile summaries cannot be merged in levels, so very many file splits are read by this many tasks.
 _MAX_SCAN_TASKS = 16_384
 
 
-def buyers_per_country(purchases: DataFrame, index: CountryIndex) -> DataFrame:
-    """Each country's exact purchases and its estimated number of distinct buyers.
+def _merge_lane() -> Column:
+    """A grouping key that merges the tasks' sketches in two levels, so no task has to take in all of them."""
+    return (F.spark_partition_id() % _SKETCH_MERGE_LANES).alias("lane")
 
-    Sketches keep the ips out of the shuffle. An index too large to broadcast has them shuffled anyway, and then
-    counting them exactly is cheaper.
-    """
-    if index.fits_broadcast:
-        located = index.located(purchases.select("ip", F.lit(1).alias("sales_count")).coalesce(_MAX_SCAN_TASKS))
-        buyers = F.hll_sketch_estimate(F.hll_sketch_agg("ip", _HLL_LOG_REGISTERS))
-    else:
-        located, buyers = located_buyers(purchases, index), F.count("*")
-    return located.groupBy("country_id").agg(F.sum("sales_count").alias("sales_count"), buyers.alias("buyer_estimate"))
+
+def buyers_per_country(purchases: DataFrame, index: CountryIndex) -> DataFrame:
+    """Each country's exact purchases and its estimated number of distinct buyers."""
+    lanes = (
+        index.located(purchases.select("ip"))
+        .groupBy("country_id", _merge_lane())
+        .agg(F.count("*").alias("sales_count"), F.hll_sketch_agg("ip", _HLL_LOG_REGISTERS).alias("buyers"))
+    )
+    # Only a sketch that has been through a union is estimated from its registers alone, whatever the row order was.
+    buyers = F.hll_sketch_estimate(F.hll_union(F.hll_union_agg("buyers"), F.hll_union_agg("buyers")))
+    return lanes.groupBy("country_id").agg(F.sum("sales_count").alias("sales_count"), buyers.alias("buyer_estimate"))
 
 
 def daily_buyer_sketches(purchases: DataFrame) -> DataFrame:
@@ -58,14 +61,10 @@ def amount_quantiles(purchases: DataFrame) -> DataFrame:
 
 
 def frequent_products(purchases: DataFrame) -> DataFrame:
-    """Every good with at least 0.2% of the purchases and none with under 0.1%, from a frequent-items sketch.
-
-    The tasks' sketches are merged in two levels, so no task has to take in all of them.
-    """
+    """Every good with at least 0.2% of the purchases and none with under 0.1%, from a frequent-items sketch."""
     lanes = (
         purchases.where(F.isnotnull("good"))
-        .coalesce(_MAX_SCAN_TASKS)
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGE_LANES)
+        .groupBy(_merge_lane())
         .agg(F.expr(f"approx_top_k_accumulate(good, {_GOODS_TRACKED}) AS sketch"), F.count("*").alias("sales_count"))
     )
     # No more than a thousand goods can each hold 0.1%. Grouping spares Spark from combining zero sketches.
@@ -83,5 +82,5 @@ def sampled_country_spend(purchases: DataFrame, index: CountryIndex, one_in: int
     return sampled.select(
         "country_id",
         (F.col("sales_count") * one_in).alias("count_estimate"),
-        money.to_money(F.col("cents") * one_in).alias("spend_estimate"),
+        money.to_money(money.multiplied("cents", F.lit(one_in))).alias("spend_estimate"),
     )

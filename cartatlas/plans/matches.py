@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4, money
+from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import Running, Span, with_running
 from cartatlas.operators.ranking import TOP, highest_first, leader, top_overall
 from cartatlas.operators.subnet_index import SubnetIndex
@@ -13,6 +14,7 @@ from cartatlas.sources.purchases import EVENT_FIELDS
 from cartatlas.workspace import pin, pin_and_measure
 
 _RANGE = ("network", "prefix_len", "first_addr", "last_addr")
+_COPY_STEP = 10_000
 
 
 def subnet_verdicts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -37,10 +39,31 @@ def doubtful_purchases(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def purchase_block_pairs(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """One row for each purchase and each block that matches it."""
-    pairs = matching_blocks(purchases.select(*EVENT_FIELDS), blocks.select("line_id", "country_id", *_RANGE))
+    blocks = blocks.select("line_id", "country_id", *_RANGE)
+    pairs = matching_blocks(purchases.select(*EVENT_FIELDS), blocks, repeated=True)
     return pairs.select(*EVENT_FIELDS, "line_id", "network", "country_id")
 
 
+def purchases_with_geography(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each purchase with the `network` and `country_id` of every matching block, or once with nulls.
+
+    `is_chosen` marks one row per purchase: that of the longest prefix, then the lowest country, then the first line.
+    Distinct ips meet distinct blocks first, so a purchase is joined once, and repeated lines are written out last.
+    """
+    lines = blocks.groupBy("country_id", *_RANGE).agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
+    best_first = F.sort_array(F.collect_list(F.expr("struct(-prefix_len, country_id, line_id, network, copies)")))
+    per_ip = matching_blocks(purchases.select("ip").distinct(), lines).groupBy("ip").agg(best_first.alias("_blocks"))
+    joined = Lookup(per_ip).join_to(purchases, ["ip"], "left")
+    # Counting out the copies in two steps keeps the arrays short, however often a line is repeated.
+    return (
+        joined.select(*purchases.columns, F.posexplode_outer("_blocks").alias("_rank", "_block"))
+        .selectExpr("*", f"explode_outer(sequence(1, _block.copies, {_COPY_STEP})) AS _first")
+        .selectExpr("*", f"explode_outer(sequence(_first, least(_first + {_COPY_STEP - 1}, _block.copies))) AS _copy")
+        .withColumn("is_chosen", F.expr("_block IS NULL OR _rank = 0 AND _copy = 1"))
+        .select(*purchases.columns, "_block.network", "_block.country_id", "is_chosen")
+    )
+
+
 def _weighted_pairs(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """All pairs, with an ip's purchases tallied and repeated blocks counted in `copies` instead of multiplied out."""
     distinct_blocks = blocks.groupBy("country_id", *_RANGE).agg(F.count("*").alias("copies"))
@@ -49,8 +72,8 @@ def _weighted_pairs(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def spend_over_all_matches(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each country's spend, counting a purchase once for every block that matches it."""
-    spend = money.to_money(F.sum(F.col("cents") * F.col("copies")))
-    return _weighted_pairs(purchases, blocks).groupBy("country_id").agg(spend.alias("spend"))
+    cents = money.total(money.multiplied("cents", "copies")).alias("cents")
+    return with_spend(_weighted_pairs(purchases, blocks).groupBy("country_id").agg(cents))
 
 
 def top_countries(purchases: DataFrame, blocks: DataFrame, top: int = TOP) -> DataFrame:
@@ -71,17 +94,19 @@ def double_counting(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     pairs = _weighted_pairs(purchases, blocks)
     best = leader("country_id", "prefix_len").alias("country_id")
     once = pairs.groupBy("ip", F.expr("sales_count AS one_count"), F.expr("cents AS one_cents")).agg(best).drop("ip")
-    always = pairs.selectExpr("country_id", "sales_count * copies AS all_count", "cents * copies AS all_cents")
+    all_cents = money.multiplied("cents", "copies").alias("all_cents")
+    always = pairs.select("country_id", F.expr("sales_count * copies AS all_count"), all_cents)
     return (
         once.unionByName(always, allowMissingColumns=True)
-        .fillna(0)
         .groupBy("country_id")
         .agg(
             F.sum("one_count").alias("one_count"),
-            money.to_money(F.sum("one_cents")).alias("one_spend"),
+            money.total("one_cents").alias("one_spend"),
             F.sum("all_count").alias("all_count"),
-            money.to_money(F.sum("all_cents")).alias("all_spend"),
+            money.total("all_cents").alias("all_spend"),
         )
+        .withColumns({name: money.to_money(name) for name in ("one_spend", "all_spend")})
+        .fillna(0)
         .where("all_count > one_count")
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4
 from cartatlas.operators.intervals import cut_into_chunks, split_into_cidr_blocks, unite_address_ranges
+from cartatlas.operators.ordering import Running, with_running
 from cartatlas.operators.subnets import containing_blocks
 from cartatlas.workspace import pin
 
@@ -18,7 +19,7 @@ def networks_by_country(entries: DataFrame) -> DataFrame:
     """One row per country with the sorted list of its entries' networks, repeats included.
 
     Repeats travel as counts and are written out last. A country's list is a single value and must fit in memory;
-    use the entries themselves, or `compact_blocks`, where it might not.
+    use `network_chunks` where it might not.
     """
     counted = entries.groupBy("country_id", "network").agg(F.count("*").alias("copies"))
     in_order = F.sort_array(F.collect_list(F.struct("network", "copies")))
@@ -26,6 +27,14 @@ def networks_by_country(entries: DataFrame) -> DataFrame:
     return counted.groupBy("country_id").agg(F.sum("copies").alias("network_count"), networks.alias("networks"))
 
 
+def network_chunks(entries: DataFrame, chunk_size: int = 1000) -> DataFrame:
+    """The lists of `networks_by_country` in pieces of bounded size, numbered from 1 in `chunk_no`."""
+    place = Running("place", "sum", F.lit(1))
+    placed = with_running(entries.select("country_id", "network"), ["network"], place, within=["country_id"])
+    chunks = placed.groupBy("country_id", F.expr(f"(place - 1) DIV {chunk_size} + 1 AS chunk_no"))
+    return chunks.agg(F.sort_array(F.collect_list("network")).alias("networks"))
+
+
 def nesting(blocks: DataFrame) -> DataFrame:
     """The ranges that are listed more than once or lie inside a wider one, with their depth and their parent."""
     ranges = pin(

@@ -78,7 +78,9 @@ def price_outliers(purchases: DataFrame, factor: int = 20) -> DataFrame:
     """The purchases that cost more than `factor` times their good's exact median price, `usual_amount`."""
 
     def is_outlier(amount: str) -> Column:
-        return money.whole_cents(money.to_cents(amount)) > money.whole_cents(money.to_cents("usual_amount")) * factor
+        own, usual = money.to_cents(amount), money.to_cents("usual_amount")
+        excess_cents = money.whole_cents(own) - money.whole_cents(usual) * factor
+        return excess_cents.cast("double") / 100 + own["vast"] > usual["vast"] * factor
 
     priced = purchases.where(F.isnotnull("good") & money.is_finite("amount") & (F.col("amount") > 0))
     affected_goods = (

@@ -3,7 +3,7 @@
 Every row is one purchase, repeats and refunds included. Text compares exactly and null is a value of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import money, text
@@ -98,25 +98,21 @@ def monthly_moves(purchases: DataFrame, top: int = TOP) -> DataFrame:
 
 def abc_classes(purchases: DataFrame) -> DataFrame:
     """Goods that earned money, ranked by it and split into the classes that bring 80, 15 and 5 percent."""
-    earners = (
-        tally(purchases.where(F.isnotnull("good")), "good")
-        .select("good", money.whole_cents("cents").alias("cents"))
-        .where("cents > 0")
-    )
+    figures = {"spend": money.to_money("cents"), "whole": money.whole_cents("cents"), "vast": F.col("cents.vast")}
+    earners = tally(purchases.where(F.isnotnull("good")), "good").withColumns(figures).drop("cents").where("spend > 0")
     ranked = with_running(
         earners,
-        highest_first("cents", "good"),
+        [F.desc("spend"), *highest_first("whole", "good")],
         Running("place", "sum", F.lit(1)),
-        Running("cents_so_far", "sum", "cents"),
-        Running("all_cents", "sum", "cents", Span.WHOLE),
-    )
-    # 80% and 95% are written as odds of 4 and 19 to 1, which keeps the comparison in whole cents.
-    ahead = F.col("cents_so_far") - F.col("cents")
-    rest = F.col("all_cents") - ahead
-    return ranked.select(
-        "good",
-        money.to_money("cents").alias("spend"),
-        "place",
-        (F.col("cents_so_far") / F.col("all_cents")).alias("running_share"),
-        F.when(ahead < rest * 4, "A").when(ahead < rest * 19, "B").otherwise("C").alias("abc_class"),
+        *(Running(f"{part}_so_far", "sum", part) for part in ("whole", "vast")),
+        *(Running(f"all_{part}", "sum", part, Span.WHOLE) for part in ("whole", "vast")),
     )
+
+    def starts_below(percent: int) -> Column:
+        """Whether the goods ahead bring less than that share. The difference is taken in exact cents."""
+        whole = F.expr(f"(whole_so_far - whole) * 100 - all_whole * {percent}")
+        return whole.cast("double") / 100**2 + F.expr(f"vast_so_far - vast - all_vast * {percent / 100}D") < 0
+
+    share = F.expr("(double(whole_so_far) / 100 + vast_so_far) / (double(all_whole) / 100 + all_vast) AS running_share")
+    abc_class = F.when(starts_below(80), "A").when(starts_below(95), "B").otherwise("C").alias("abc_class")
+    return ranked.select("good", "spend", "place", share, abc_class)

@@ -1,7 +1,14 @@
-"""Views and functions that let SQL users join purchases with subnets.
+"""Views and functions that let SQL users ask about purchases and subnets.
 
-Views: ``purchases(ip, amount)``, ``subnets(country_id, network, prefix_len, first_addr)`` and
-``subnet_lengths(chunk, lengths)``, the prefix lengths that occur in each /16.
+Two views hold the join ready-made, by equality, so that a country question is a plain ``GROUP BY``:
+
+``purchase_geography``
+    The purchase's columns, `cents`, `network`, `country_id` and `is_chosen`, for each purchase and matching block.
+``buyer_subnets(ip, country_id, network, sales_count, cents)``
+    The same pairs tallied by ip and network, which is much less work where only counts and money matter.
+
+The plain tables are ``purchases(ip, amount)`` and ``subnets(country_id, network, prefix_len, first_addr, last_addr)``.
+Joining those on the test alone makes Spark compare every pair.
 
 The functions are written in SQL, so Spark inlines them into its generated code:
 
@@ -9,17 +16,17 @@ The functions are written in SQL, so Spark inlines them into its generated code:
     The reports' test; false for null or malformed input.
 ``ip_number(ip)`` and ``block_start(addr, prefix_len)``
     The numeric address, and the first address of the block of that length around it.
-``amount_cents(amount)``
-    The amount in a form that sums exactly.
-
-A join on the test alone makes Spark compare every pair. `TOP_COUNTRIES_QUERY` shows the equalities to add.
+``to_money(sum(cents.whole), sum(cents.fraction), sum(cents.vast))``
+    An exact sum of money; see `functions.money`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartatlas.functions import ipv4
+from cartatlas.functions import ipv4, money
 from cartatlas.operators.ranking import TOP
 from cartatlas.operators.subnets import CHUNK_BITS, lengths_by_chunk
+from cartatlas.operators.tallies import tally
+from cartatlas.plans.matches import purchases_with_geography
 
 _FUNCTIONS = (
     f"""ip_number(ip STRING) RETURNS BIGINT RETURN
@@ -37,33 +44,40 @@ _FUNCTIONS = (
                 ip_number(substring_index(network, '/', 1)), try_cast(substring_index(network, '/', -1) AS INT))
             BETWEEN 1 AND (4294967295 >> try_cast(substring_index(network, '/', -1) AS INT)) - 1
         END IS TRUE""",
-    """amount_cents(amount DOUBLE) RETURNS DOUBLE RETURN
-        CASE WHEN abs(amount) < double('infinity')
-            THEN if(rint(amount * 100) / 100 = amount, rint(amount * 100), amount * 100)
-            ELSE 0
-        END""",
+    """to_money(whole DECIMAL(38, 0), fraction DOUBLE, vast DOUBLE) RETURNS DOUBLE RETURN
+        double(whole + if(whole + fraction < 0, ceil(fraction - 0.5D), floor(fraction + 0.5D))) / 100 + vast""",
 )
 
-TOP_COUNTRIES_QUERY = f"""
-    WITH buyers AS (
-        SELECT *, ip_number(ip) AS number
-        FROM (SELECT ip, sum(amount_cents(amount)) AS cents FROM purchases GROUP BY ip)
-    ),
-    candidates AS (
+# Wider blocks are joined in pieces of this prefix length, so no join key stands for more than a million addresses.
+_WIDEST_PIECE = 12
+
+_BUYER_SUBNET_PAIRS = f"""
+    WITH candidates AS (
         -- The one-element explode keeps Spark from copying the parser into a filter on every purchase.
-        SELECT /*+ BROADCAST(subnet_lengths) */ ip, cents, addr, explode(lengths) AS candidate_len
-        FROM (SELECT ip, cents, explode(array(number)) AS addr FROM buyers)
+        SELECT /*+ BROADCAST(subnet_lengths) */ ip, sales_count, cents, addr, explode(lengths) AS candidate_len
+        FROM (SELECT *, explode(array(number)) AS addr FROM (SELECT *, ip_number(ip) AS number FROM buyers))
         JOIN subnet_lengths ON chunk = shiftright(addr, {CHUNK_BITS})
     ),
-    networks AS (
-        SELECT country_id, network, prefix_len, first_addr, count(*) AS copies FROM subnets GROUP BY ALL
+    pieces AS (
+        SELECT *, explode(sequence(first_addr, last_addr, {2 ** (ipv4.ADDRESS_BITS - _WIDEST_PIECE)}L)) AS piece_start
+        FROM (SELECT *, count(*) AS copies FROM subnets GROUP BY ALL)
     )
-    SELECT country_id, round(sum(cents * copies)) / 100 AS spend
-    FROM candidates JOIN networks ON prefix_len = candidate_len AND first_addr = block_start(addr, candidate_len)
+    SELECT ip, country_id, network, sales_count * copies AS sales_count, cents, copies
+    FROM candidates JOIN pieces
+        ON prefix_len = candidate_len AND piece_start = block_start(addr, greatest(candidate_len, {_WIDEST_PIECE}))
     WHERE ip_in_subnet(ip, network)
-    GROUP BY country_id
-    ORDER BY spend DESC, country_id
-    LIMIT :top
+"""
+
+TOP_COUNTRIES_QUERY = """
+    SELECT country_id, to_money(sum(cents.whole), sum(cents.fraction), sum(cents.vast)) AS spend
+    FROM buyer_subnets GROUP BY country_id ORDER BY spend DESC, country_id LIMIT :top
+"""
+
+COUNTRY_CATEGORY_QUERY = """
+    SELECT country_id, category,
+        count(*) AS pair_count, to_money(sum(cents.whole), sum(cents.fraction), sum(cents.vast)) AS pair_spend,
+        count(own) AS sales_count, coalesce(to_money(sum(own.whole), sum(own.fraction), sum(own.vast)), 0) AS spend
+    FROM (SELECT *, if(is_chosen, cents, NULL) AS own FROM purchase_geography) GROUP BY country_id, category
 """
 
 
@@ -74,15 +88,25 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def register_views(purchases: DataFrame, entries: DataFrame) -> None:
-    """Offer the three views to this session's SQL."""
+    """Offer the functions, the plain tables and ``buyer_subnets`` to this session's SQL."""
+    spark = purchases.sparkSession
+    register_functions(spark)
     purchases.select("ip", "amount").createOrReplaceTempView("purchases")
-    entries.select("country_id", "network", "prefix_len", "first_addr").createOrReplaceTempView("subnets")
+    entries.select("country_id", "network", "prefix_len", "first_addr", "last_addr").createOrReplaceTempView("subnets")
+    tally(purchases, "ip").createOrReplaceTempView("buyers")
     lengths_by_chunk(entries).createOrReplaceTempView("subnet_lengths")
+    pairs = spark.sql(_BUYER_SUBNET_PAIRS).withColumn("cents", money.multiplied("cents", "copies"))
+    pairs.drop("copies").createOrReplaceTempView("buyer_subnets")
+
+
+def register_joined_view(purchases: DataFrame, blocks: DataFrame) -> None:
+    """Offer the functions and ``purchase_geography``. The ips are located now, once for all later questions."""
+    register_functions(purchases.sparkSession)
+    joined = purchases_with_geography(purchases, blocks).withColumn("cents", money.to_cents("amount"))
+    joined.createOrReplaceTempView("purchase_geography")
 
 
 def top_countries(purchases: DataFrame, entries: DataFrame, top: int = TOP) -> DataFrame:
     """The countries that spent most over all matching pairs of a purchase and a subnet, asked in SQL."""
-    spark = purchases.sparkSession
-    register_functions(spark)
     register_views(purchases, entries)
-    return spark.sql(TOP_COUNTRIES_QUERY, args={"top": top})
+    return purchases.sparkSession.sql(TOP_COUNTRIES_QUERY, args={"top": top})

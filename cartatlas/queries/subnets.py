@@ -31,6 +31,12 @@ def geo_sum_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_access.top_countries(inputs.purchases(spark, data_dir), inputs.entries(spark, data_dir))
 
 
+def geo_joined_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer SQL the purchases already joined with geography, and sum that view by country and category."""
+    sql_access.register_joined_view(inputs.purchases(spark, data_dir), inputs.blocks(spark, data_dir))
+    return spark.sql(sql_access.COUNTRY_CATEGORY_QUERY)
+
+
 def geo_sum_ranked_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce all purchase and block pairs to one list of countries and their spend, highest first."""
     return matches.country_ranking_list(inputs.purchases(spark, data_dir), inputs.blocks(spark, data_dir))

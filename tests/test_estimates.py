@@ -4,10 +4,12 @@ import bisect
 import math
 import random
 
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.plans import estimates
 from cartatlas.queries import approximate
 from cartatlas.queries.catalogue import with_shared_terms
-from tests.support import assert_same_rows, frame, purchase, run_sql
+from tests.conftest import LARGE_TABLE_SETTINGS
+from tests.support import assert_same_rows, blocks, frame, purchase, run_sql
 
 
 def exact(data_dir, statement):
@@ -24,6 +26,14 @@ def test_buyers_per_country(spark, either_route, larger_sample_dir):
         assert abs(row.buyer_estimate - buyers) <= max(2, buyers / 10)
 
 
+def test_buyer_estimates_do_not_depend_on_the_route(spark, configure):
+    purchases = spark.range(90_000).selectExpr("printf('10.%d.%d.%d', id % 3, id % 251, id % 256) AS ip")
+    geography = blocks(spark, "10.0.0.0/8,,1", "10.1.0.0/16,,2", "10.2.0.0/20,,3")
+    by_broadcast = estimates.buyers_per_country(purchases.coalesce(1), CountryIndex(geography)).collect()
+    configure(LARGE_TABLE_SETTINGS)
+    assert_same_rows(estimates.buyers_per_country(purchases, CountryIndex(geography)), by_broadcast)
+
+
 def test_rolling_buyers(spark, larger_sample_dir):
     statement = """
         SELECT DISTINCT category, sale_date, count(*) OVER (PARTITION BY category, sale_date),

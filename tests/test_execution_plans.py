@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether the jobs work on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from cartatlas.plans import buyers
+from cartatlas.operators import graph
+from cartatlas.operators.joins import Lookup
+from cartatlas.plans import buyers, sql_access
 from cartatlas.queries import inputs
 from cartatlas.queries.catalogue import all_queries
 from tests.conftest import LARGE_TABLE_SETTINGS
+from tests.support import blocks
 
 # The JVM interprets methods above this many bytes instead of compiling them, which is several times slower.
 JIT_METHOD_LIMIT = 8000
@@ -77,3 +81,46 @@ def test_limiting_scan_tasks_keeps_columns_pruned(spark, sample_dir, explained):
 
 def test_sessions_of_ordinary_buyers_take_one_shuffle(spark, sample_dir, explained):
     assert explained(buyers.sessions(inputs.purchases(spark, sample_dir))).count("Exchange hashpartitioning") == 1
+
+
+def test_a_lookup_over_budget_reads_its_left_side_once_and_spreads_a_hot_key(spark, configure, explained):
+    configure(LARGE_TABLE_SETTINGS)
+    left = spark.range(60_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    joined = Lookup(spark.range(10).toDF("key")).join_to(left, ["key"])
+    assert explained(joined).count("Range (0, 60000") == 1
+    tasks = Counter(task for key, task in joined.selectExpr("key", "spark_partition_id()").collect() if key == 0)
+    assert max(tasks.values()) <= tasks.total() / 2
+
+
+def test_all_matches_over_budget_come_from_one_scan_of_the_purchases(spark, configure, sample_dir, explained):
+    configure(LARGE_TABLE_SETTINGS)
+    assert explained(all_queries()["geo_enriched_all_matches"](spark, sample_dir)).count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("view", ["buyer_subnets", "purchase_geography"])
+def test_a_block_that_covers_all_addresses_does_not_land_in_one_task(spark, configure, explained, view):
+    configure(LARGE_TABLE_SETTINGS)
+    purchases = spark.range(5000).selectExpr("concat(100 + id % 100, '.', id DIV 100, '.0.1') AS ip", "1D AS amount")
+    sql_access.register_views(purchases, blocks(spark, "1.0.0.0/0,,7"))
+    sql_access.register_joined_view(purchases, blocks(spark, "1.0.0.0/0,,7"))
+    per_task = spark.sql(f"SELECT spark_partition_id() AS task, * FROM {view}").groupBy("task", "network").count()
+    counts = [count for *_, count in per_task.collect()]
+    assert sum(counts) == 5000
+    assert max(counts) < 1500
+    assert not re.search("CartesianProduct|NestedLoopJoin", explained(per_task))
+
+
+def test_page_rank_over_budget_does_not_shuffle_its_links_again(spark, configure, explained, monkeypatch):
+    configure(LARGE_TABLE_SETTINGS)
+    plans = []
+
+    def recording_lookup(rows, **aggregates):
+        plans.append(explained(rows))
+        return Lookup(rows, **aggregates)
+
+    monkeypatch.setattr(graph, "Lookup", recording_lookup)
+    monkeypatch.setattr(graph, "_LINKS_PER_LANE", 4)
+    star = spark.range(1, 20).selectExpr("0L AS source", "id AS target", "1L AS weight")
+    assert sum(row.score for row in graph.page_rank(star, iterations=2).collect()) == pytest.approx(1)
+    for plan in plans[-2:]:
+        assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]

@@ -8,12 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartatlas.functions import money, text, times
+from cartatlas.plans.sql_access import register_functions
 from tests.support import assert_same_rows, frame
 
 
 def total(spark, amounts):
     rows = frame(spark, [(amount,) for amount in amounts], "amount double")
-    return rows.agg(money.to_money(F.sum(money.to_cents("amount")))).first()[0]
+    summed = rows.agg(money.total(money.to_cents("amount")).alias("cents"))
+    register_functions(spark)
+    statement = "to_money(cents.whole, cents.fraction, cents.vast)"
+    by_columns, in_sql = summed.select(money.to_money("cents"), F.expr(statement)).first()
+    assert by_columns == in_sql
+    return by_columns
 
 
 @pytest.mark.parametrize(
@@ -25,6 +31,8 @@ def total(spark, amounts):
         ([0.004] * 3, 0.01),
         ([-0.125], -0.13),
         ([2.0**200, 1.0], 2.0**200),
+        ([1e307, 0.01], 1e307),
+        ([1e307, 0.01, -1e307], 0.01),
     ],
 )
 def test_finite_amounts_are_summed_and_then_rounded(spark, amounts, expected):
@@ -37,6 +45,11 @@ def test_small_amounts_are_not_lost_beside_a_huge_sum(spark):
     assert total(spark, amounts) == 2e13 + 50
 
 
+def test_totals_past_the_precision_of_a_double_are_equal_in_any_order(spark):
+    gains, cents, losses = [8e13] * 400, [0.01] * 1000, [-8e13] * 400
+    assert total(spark, gains + cents + losses) == total(spark, gains + losses + cents) == 10.0
+
+
 def test_dates_are_utc_and_need_a_valid_time(spark):
     cases = [
         (1, date(1970, 1, 1), date(1970, 1, 1)),
