@@ -1,4 +1,4 @@
-"""The command line: run the report application, or any query by name."""
+"""The command line: run the report application, load geography, or run SQL or any query by name."""
 
 import argparse
 import inspect
@@ -8,38 +8,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from cartatlas.jobs.geography_loads import BLOCKS_TABLE, load_geography_file
 from cartatlas.jobs.reports import ReportRun
 from cartatlas.operators.ranking import TOP
 from cartatlas.queries.catalogue import all_queries
 from cartatlas.session import start_session
 from cartatlas.sinks.jdbc import SETTINGS_PREFIX, DatabaseSettings
-from cartatlas.sinks.report_database import DatabaseReportStore
-from cartatlas.sinks.report_folder import FolderReportStore
-from cartatlas.sinks.report_store import ReportStore
+from cartatlas.sinks.session_store import session_report_store
+from cartatlas.workspace import TABLE_FOLDER_SETTING
 
 logger = logging.getLogger(__name__)
 
 
-def _lasting_store(spark: SparkSession, folder: str | None) -> ReportStore:
-    if folder:
-        return FolderReportStore(spark, folder)
-    settings = DatabaseSettings.from_session(spark)
-    if settings is None:
-        raise SystemExit(f"Set {SETTINGS_PREFIX}url or pass --report-folder to say where the reports are stored.")
-    return DatabaseReportStore(spark, settings)
-
-
 def _session(options: argparse.Namespace) -> SparkSession:
-    return start_session(options.master, dict(options.conf))
+    folder = {TABLE_FOLDER_SETTING: options.table_folder} if options.table_folder else {}
+    return start_session(options.master, {**dict(options.conf), **folder})
 
 
 def _run_reports(options: argparse.Namespace) -> None:
     spark = _session(options)
-    run = ReportRun(_lasting_store(spark, options.report_folder), run_id=options.run_id, top=options.top)
+    if not (spark.conf.get(TABLE_FOLDER_SETTING, None) or DatabaseSettings.from_session(spark)):
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url or pass --table-folder to say where the reports are stored.")
+    run = ReportRun(session_report_store(spark), run_id=options.run_id, top=options.top)
     logger.info("If this run stops, pass --run-id %s to finish it", run.run_id)
     run.execute_on_files(spark, options.purchases, options.geography)
 
 
+def _load_geography(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    if not spark.conf.get(TABLE_FOLDER_SETTING, None):
+        raise SystemExit("Pass --table-folder to say where the table is stored.")
+    logger.info("%s now holds %d entries", BLOCKS_TABLE, load_geography_file(spark, options.path).count())
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    _session(options).sql(options.statement).show(options.show, truncate=60)
+
+
 def _run_query(options: argparse.Namespace) -> None:
     result = all_queries()[options.name](_session(options), options.data_dir)
     if options.output:
@@ -62,6 +67,7 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
+    session.add_argument("--table-folder", help="where geo_blocks and, without a database, the reports are kept")
     session.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
@@ -72,11 +78,19 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", parents=[session], help="store and print the three top-ten reports")
     report.add_argument("--purchases", required=True, help="a purchase CSV file or a folder of them")
     report.add_argument("--geography", required=True, help="the geography file")
-    report.add_argument("--report-folder", help="keep the report tables in this folder instead of a database")
     report.add_argument("--run-id", default=uuid.uuid4().hex, help="the id of a stopped run to finish")
     report.add_argument("--top", type=int, default=TOP, help="the length of each ranking")
     report.set_defaults(command=_run_reports)
 
+    load = commands.add_parser("load-geography", parents=[session], help="replace the table geo_blocks from a file")
+    load.add_argument("path", metavar="PATH", help="the geography file")
+    load.set_defaults(command=_load_geography)
+
+    sql = commands.add_parser("sql", parents=[session], help="run a statement on the tables of the table folder")
+    sql.add_argument("statement", metavar="STATEMENT")
+    sql.add_argument("--show", type=int, default=20, help="the number of rows to print")
+    sql.set_defaults(command=_run_sql)
+
     query = commands.add_parser("query", parents=[session], help="run a query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="a name from the list command")
     query.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the Parquet tables")

@@ -6,17 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartatlas.plans.networks import distinct_ranges
-from cartatlas.sinks.catalog import publish_table
+from cartatlas.sinks.catalog import TableLoad
 from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.sources import geography
+from cartatlas.workspace import table_folder
 
 BLOCKS_TABLE = "geo_blocks"
 
 
-def load_blocks_table(lines: DataFrame, folder: str, name: str = BLOCKS_TABLE) -> DataFrame:
-    """Store a release's entries as a table that SQL users can read by name, replacing an earlier load."""
+def stage_blocks_table(lines: DataFrame, folder: str | None = None) -> TableLoad:
+    """Write a release's entries as the next content of ``geo_blocks``, by default in the session's table folder."""
     columns = ("line_id", "network", "country_id", "prefix_len", "first_addr", "last_addr")
-    return publish_table(geography.entries(lines).select(*columns), name, folder)
+    folder = folder or f"{table_folder(lines.sparkSession)}/{BLOCKS_TABLE}"
+    return TableLoad(geography.entries(lines).select(*columns), BLOCKS_TABLE, folder)
+
+
+def load_blocks_table(lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store a release's entries as a table that SQL users can read by name, replacing an earlier load as a whole."""
+    return stage_blocks_table(lines, folder).publish()
+
+
+def load_geography_file(spark: SparkSession, path: str) -> DataFrame:
+    """Load a geography file, or a folder of its parts, into the lasting table ``geo_blocks``."""
+    return load_blocks_table(geography.read_geography_files(spark, path))
 
 
 def _version(country_id: Column, valid_from: Column, valid_to: Column, change_kind: Column) -> Column:

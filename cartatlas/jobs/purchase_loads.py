@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartatlas.functions import times
+from cartatlas.functions import money, times
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.tallies import add_up, tally
 from cartatlas.sinks.versioned import VersionedTable
@@ -15,15 +15,19 @@ class ValidatedLoad:
     """Typed purchases split by day, and a quarantine for the lines that fail validation."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        origin = "line_id bigint, file_name string"
+        origin = "line_id bigint, file_name string, file_digest bigint"
         self.loaded = VersionedTable(
             spark, f"{folder}/purchases", f"{origin}, {EVENT_SCHEMA}, sale_date date", split_by="sale_date"
         )
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{origin}, line_text string, outcome string")
 
     def load(self, lines: DataFrame) -> None:
-        """Load whole files. Each table skips the files it holds, so a rerun completes a stopped load and no more."""
-        checked = validate_purchase_lines(lines)
+        """Load whole files. Each table skips the files it holds, so a rerun completes a stopped load and no more.
+
+        A file is known by its name and its lines, so a new delivery under an old name is loaded.
+        """
+        digest = F.xxhash64(F.sum(F.xxhash64("line_text").cast("decimal(38, 0)"))).alias("file_digest")
+        checked = validate_purchase_lines(Lookup(lines.groupBy("file_name").agg(digest)).join_to(lines, ["file_name"]))
         accepted = _from_unseen_files(checked.where(F.col("outcome") == LOADED), self.loaded)
         self.loaded.append(dated(accepted).hint("rebalance", "sale_date"))
         self.quarantine.append(_from_unseen_files(checked.where(F.col("outcome") != LOADED), self.quarantine))
@@ -41,7 +45,8 @@ class ValidatedLoad:
 def _from_unseen_files(rows: DataFrame, table: VersionedTable) -> DataFrame:
     if not table.parts:
         return rows
-    return Lookup(table.read().select("file_name").distinct()).join_to(rows, ["file_name"], "left_anti")
+    file = ["file_name", "file_digest"]
+    return Lookup(table.read().select(file).distinct()).join_to(rows, file, "left_anti")
 
 
 def open_history(spark: SparkSession, folder: str) -> VersionedTable:
@@ -83,7 +88,7 @@ class DailySummary:
     """Tallies per date and category, split by day. `delivery_id` tells which delivery last touched the day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "sale_date date, category string, sales_count bigint, cents double, delivery_id string"
+        schema = f"sale_date date, category string, sales_count bigint, cents {money.CENTS_TYPE}, delivery_id string"
         self.table = VersionedTable(spark, folder, schema, split_by="sale_date")
 
     def add(self, purchases: DataFrame, delivery_id: str) -> None:

@@ -1,32 +1,18 @@
 """Changing a stored report table by whole batches of single-row requests."""
 
-import logging
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartatlas.operators.ordering import with_position
-from cartatlas.plans.stored_reports import requests_of_kind
+from cartatlas.operators.joins import Lookup
+from cartatlas.operators.ordering import Running, with_position, with_running
+from cartatlas.sinks.report_store import ReportStore, ReportTable
+from cartatlas.sinks.row_changes import DELETE, FIND, INSERT, UPDATE, ChangeCounts, last_id_of
 from cartatlas.sinks.versioned import VersionedTable
-
-logger = logging.getLogger(__name__)
-
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
+from cartatlas.workspace import pin
 
 _AUDIT_SCHEMA = "request_id bigint, request_kind string"
 
 
-@dataclass(frozen=True)
-class ChangeCounts:
-    """How many rows a batch added, changed and removed."""
-
-    inserted: int = 0
-    updated: int = 0
-    deleted: int = 0
-
-
 def open_editable_copy(spark: SparkSession, folder: str, parquet_path: str, schema: str) -> VersionedTable:
     """An editable copy of a stored report. `request_id` and `request_kind` tell which request last wrote a row."""
     table = VersionedTable(spark, folder, f"{schema}, {_AUDIT_SCHEMA}")
@@ -34,69 +20,35 @@ def open_editable_copy(spark: SparkSession, folder: str, parquet_path: str, sche
     return table
 
 
-def _last_id(table: VersionedTable, highest_stored: int | None) -> int:
-    """The highest id that the table has ever given out."""
-    return max(highest_stored or 0, table.notes.get("last_id", 0))
-
-
-def _stage_amended(table: VersionedTable, requests: DataFrame) -> tuple[list[str], dict[str, int]]:
-    """Rewrite the table with each id's last update applied and without the ids that any request deletes."""
-    values = [name for name in table.schema.names if name != "id"]
-    verdicts = requests.groupBy("id").agg(
-        F.bool_or(F.col("request_kind") == DELETE).alias("is_deleted"),
-        F.max_by(F.struct(*values), "request_id").alias("latest"),
+def _answers(stored: DataFrame, requests: DataFrame, table: ReportTable) -> DataFrame:
+    """What each request meets at its turn. The requests of a busy id are swept in ranges, not by one task."""
+    kind, turn = F.col("request_kind"), F.col("request_id")
+    swept = with_running(
+        requests.select("request_id", "request_kind", "id", F.struct(*table.columns).alias("given")),
+        ["request_id"],
+        Running("last_update", "max", F.when(kind == UPDATE, F.struct("request_id", "given"))),
+        Running("first_delete", "min", F.when(kind == DELETE, turn)),
+        within=["id"],
     )
-    seen = Observation()
-    survivors = (
-        table.read()
-        .join(verdicts, "id", "left")
-        .observe(
-            seen,
-            F.count_if(~F.col("is_deleted")).alias("updated"),
-            F.count_if("is_deleted").alias("deleted"),
-            F.max("id").alias("highest_id"),
-        )
-        .where("is_deleted IS NOT TRUE")
-    )
-    current = F.coalesce("latest", F.struct(*values)).alias("current")
-    return table.stage(survivors.select("id", current).select("id", "current.*")), seen.get
-
-
-def _stage_inserted(table: VersionedTable, requests: DataFrame, last_id: int) -> tuple[list[str], int]:
-    """Write one row per request, with ids that continue after `last_id` in the order of the requests."""
-    numbered = with_position(requests.drop("id"), ["request_id"], "id").withColumn("id", F.col("id") + last_id)
-    seen = Observation()
-    return table.stage(numbered.observe(seen, F.count("*").alias("inserted"))), seen.get["inserted"]
-
-
-def apply_requests(
-    table: VersionedTable, requests: DataFrame, batch_id: str, kinds: Collection[str] = (INSERT, UPDATE, DELETE)
-) -> ChangeCounts:
-    """Apply the requests of the given `kinds` in one commit, as if one by one in `request_id` order.
-
-    An update replaces all values, nulls included, and does not bring a deleted row back. Updates and deletes ignore
-    unknown ids and never reach rows that this batch inserts. Ids are never used twice. A batch that was applied
-    before changes nothing and reports its original counts.
+    asked_for = Lookup(requests.select("id").distinct()).join_to(stored, ["id"], "left_semi")
+    met = Lookup(asked_for.select("id", F.struct(*table.columns).alias("stored"))).join_to(swept, ["id"], "left")
+    has_target = F.isnotnull("stored") & (turn <= F.coalesce("first_delete", turn))
+    row_count = F.when((kind == INSERT) | kind.isin(FIND, UPDATE, DELETE) & has_target, 1).otherwise(0)
+    found = F.when((kind == FIND) & has_target, F.coalesce("last_update.given", "stored"))
+    answers = met.withColumns({"row_count": row_count, "found": found})
+    return answers.select("request_id", "request_kind", "row_count", "found.*")
+
+
+def serve_requests(
+    store: ReportStore, table: ReportTable, requests: DataFrame, batch_id: str
+) -> tuple[DataFrame, ChangeCounts]:
+    """Serve finds, inserts, updates and deletes on a report table as if one by one, in one atomic change.
+
+    Each request is answered with its `row_count`, and a find also with the row's values at its turn. Serving a batch
+    again changes nothing and gives its original counts, but answers from the table as it then stands.
     """
-    note = f"batch:{batch_id}"
-    if note in table.notes:
-        return ChangeCounts(**table.notes[note])
-
-    amending_kinds = [kind for kind in kinds if kind in (UPDATE, DELETE)]
-    if amending_kinds:
-        parts, seen = _stage_amended(table, requests_of_kind(requests, *amending_kinds))
-    else:
-        parts, seen = table.parts, table.read().agg(F.max("id").alias("highest_id")).first().asDict()
-    last_id = _last_id(table, seen["highest_id"])
-
-    new_parts, inserted = [], 0
-    if INSERT in kinds:
-        new_parts, inserted = _stage_inserted(table, requests_of_kind(requests, INSERT), last_id)
-
-    counts = ChangeCounts(inserted, seen.get("updated", 0), seen.get("deleted", 0))
-    table.commit(parts + new_parts, {note: asdict(counts), "last_id": last_id + inserted})
-    logger.info("Batch %s: %d rows inserted, %d updated, %d deleted", batch_id, *asdict(counts).values())
-    return counts
+    answers = pin(_answers(store.read(table), requests, table))
+    return answers, store.apply(table, requests, batch_id)
 
 
 def upsert_products(table: VersionedTable, ranking: DataFrame) -> None:
@@ -105,7 +57,7 @@ def upsert_products(table: VersionedTable, ranking: DataFrame) -> None:
     Of a key's stored rows the newest survives and keeps its id. `request_kind` tells afterwards whether the ranking
     updated the row, inserted it, or did not mention it (null).
     """
-    last_id = _last_id(table, table.read().agg(F.max("id")).first()[0])
+    last_id = last_id_of(table, table.read().agg(F.max("id")).first()[0])
     fresh = with_position(ranking, ["category", "good"], "number").selectExpr(
         "category", "good AS title", "sales_count AS new_count", f"number + {last_id} AS new_id"
     )

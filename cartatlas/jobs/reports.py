@@ -41,7 +41,8 @@ def _rank_products(tallies: DataFrame, _geo_lines: DataFrame | None, top: int) -
 
 
 def _rank_countries(tallies: DataFrame, geo_lines: DataFrame | None, top: int) -> DataFrame:
-    totals = with_spend(add_up(CountryIndex(geography.blocks(geo_lines)).located(tallies), "country_id"))
+    located = CountryIndex(geography.blocks(geo_lines)).located(tallies, tallied=True)
+    totals = with_spend(add_up(located, "country_id"))
     best = top_overall(totals, highest_first("spend", "country_id"), top)
     return best.selectExpr("string(country_id)", "spend AS total", "place")
 
@@ -110,10 +111,8 @@ class ReportRun:
             if report.name in pending:
                 rows = report.rank(tallies[report.name], geo_lines, self.top)
                 self.store.append(report.table, rows, self.run_id, attempt)
-            else:
-                rows = self.stored_rows(report).orderBy("id")
             print(report.heading)
-            for line in report.describe(rows.toLocalIterator()):
+            for line in report.describe(self.stored_rows(report).orderBy("id").toLocalIterator()):
                 print(line)
 
     def stored_rows(self, report: Report) -> DataFrame:

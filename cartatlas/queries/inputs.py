@@ -30,9 +30,9 @@ def delivery_files(spark: SparkSession, data_dir: str) -> str:
     return unpack_purchase_lines(read_table(spark, data_dir, "purchase_lines"), fresh_folder(spark, "delivery"))
 
 
-def geography_files(spark: SparkSession, data_dir: str) -> str:
-    """A folder with the current release as text files."""
-    return geography.unpack_geography_lines(geo_lines(spark, data_dir), fresh_folder(spark, "geography"))
+def geography_files(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> str:
+    """A folder with a release as text files."""
+    return geography.unpack_geography_lines(read_table(spark, data_dir, release), fresh_folder(spark, "geography"))
 
 
 def geo_lines(spark: SparkSession, data_dir: str) -> DataFrame:

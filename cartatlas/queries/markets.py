@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartatlas.plans import countries, ipv6_spend
 from cartatlas.queries import inputs
-from cartatlas.sinks.versioned import publish
+from cartatlas.sinks.exports import export
 from cartatlas.sources.tables import read_table
-from cartatlas.workspace import fresh_folder
+from cartatlas.workspace import table_folder
 
 
 def geo_sum_one_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +21,11 @@ def merge_country_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return countries.merged_country_totals(stored, purchases, index)
 
 
-def geo_enriched_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every purchase with its country's id and name, split by country."""
+def geo_enriched_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish every purchase with its country's id and name, split by country, in place of the last export."""
     purchases, index = inputs.purchases(spark, data_dir), inputs.country_index(spark, data_dir)
     enriched = countries.enriched_purchases(purchases, index, inputs.country_list(spark, data_dir))
-    return publish(enriched, fresh_folder(spark, "enriched"), split_by="country_id")
+    return export(enriched, folder or f"{table_folder(spark)}/enriched_purchases", split_by="country_id")
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

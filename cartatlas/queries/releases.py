@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartatlas.jobs.geography_loads import RangeHistory, load_blocks_table
+from cartatlas.jobs.geography_loads import (
+    BLOCKS_TABLE,
+    RangeHistory,
+    load_blocks_table,
+    load_geography_file,
+    stage_blocks_table,
+)
+from cartatlas.operators.ranking import highest_first, top_overall
+from cartatlas.operators.subnet_index import CountryIndex
+from cartatlas.operators.tallies import with_spend
 from cartatlas.plans import networks
+from cartatlas.plans.countries import country_tallies
 from cartatlas.queries import inputs
 from cartatlas.sinks.versioned import publish
 from cartatlas.sources import geography
@@ -12,7 +22,26 @@ from cartatlas.workspace import fresh_folder
 
 def geo_blocks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the geography file into the catalog table geo_blocks, with each network's address range."""
-    return load_blocks_table(inputs.geo_lines(spark, data_dir), fresh_folder(spark, "geo-blocks"))
+    return load_blocks_table(inputs.geo_lines(spark, data_dir))
+
+
+def _ranking_from_catalog(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
+    stored = spark.sql(f"SELECT * FROM {BLOCKS_TABLE}")
+    totals = with_spend(country_tallies(inputs.purchases(spark, data_dir), CountryIndex(stored)))
+    return top_overall(totals, highest_first("spend", "country_id")).selectExpr(
+        f"'{stage}' AS stage", "int(place)", "country_id", "spend", f"{stored.count()}L AS entry_count"
+    )
+
+
+def geo_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank countries from geo_blocks after a load, after a reload that never took effect, and after its rerun."""
+    load_geography_file(spark, inputs.geography_files(spark, data_dir))
+    loaded = _ranking_from_catalog(spark, data_dir, "loaded")
+    next_release = inputs.geography_files(spark, data_dir, inputs.NEXT_RELEASE)
+    stage_blocks_table(geography.read_geography_files(spark, next_release))
+    stopped = _ranking_from_catalog(spark, data_dir, "stopped")
+    load_geography_file(spark, next_release)
+    return loaded.union(stopped).union(_ranking_from_catalog(spark, data_dir, "replaced"))
 
 
 def geo_blocks_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +54,11 @@ def subnets_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.networks_by_country(inputs.entries(spark, data_dir))
 
 
+def subnet_chunks_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each country's sorted list of networks in pieces of a thousand, so that no row grows with the file."""
+    return networks.network_chunks(inputs.entries(spark, data_dir))
+
+
 def geo_block_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the geography file for repeated and nested blocks."""
     return networks.nesting(inputs.blocks(spark, data_dir))

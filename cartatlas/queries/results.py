@@ -1,18 +1,22 @@
 """Reading and changing the stored report tables."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartatlas.jobs.report_changes import DELETE, INSERT, UPDATE, apply_requests, open_editable_copy, upsert_products
+from cartatlas.jobs.report_changes import open_editable_copy, serve_requests, upsert_products
 from cartatlas.operators.paging import page
 from cartatlas.plans import sales
 from cartatlas.plans.stored_reports import count_rows, find_by_id, requests_of_kind
 from cartatlas.queries import inputs
+from cartatlas.sinks.report_folder import FolderReportStore
+from cartatlas.sinks.report_store import PRODUCT_TABLE
+from cartatlas.sinks.row_changes import DELETE, FIND, INSERT, UPDATE, apply_requests
 from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.sources.tables import SCHEMAS, read_table, table_path
-from cartatlas.workspace import fresh_folder
+from cartatlas.workspace import fresh_folder, table_folder
 
 _PRODUCTS = "stored_product_sales"
 _PRODUCT_COLUMNS = ("id", "category", "title", "sales_count")
@@ -28,7 +32,7 @@ _LARGE_FIGURE = 1000
 
 def result_find_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the batch's look-ups by id against the stored product report."""
-    lookups = requests_of_kind(read_table(spark, data_dir, "row_requests"), "find").select("request_id", "id")
+    lookups = requests_of_kind(read_table(spark, data_dir, "row_requests"), FIND).select("request_id", "id")
     return find_by_id(read_table(spark, data_dir, _PRODUCTS), lookups)
 
 
@@ -102,3 +106,11 @@ def result_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = _last_change("kept")
     stored_id = F.when(outcome != "inserted", F.col("id")).alias("stored_id")
     return table.read().select("category", "title", "sales_count", stored_id, outcome.alias("outcome"))
+
+
+def report_table_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the table folder's sales_by_product from the stored report, then serve and answer each call on it."""
+    store = FolderReportStore(spark, table_folder(spark))
+    store.restore(PRODUCT_TABLE, table_path(data_dir, _PRODUCTS))
+    answers, _ = serve_requests(store, PRODUCT_TABLE, read_table(spark, data_dir, "row_requests"), uuid.uuid4().hex)
+    return answers.withColumn("table_count", F.lit(spark.table(PRODUCT_TABLE.name).count()).cast("long"))

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from cartatlas.sinks.catalog import attach_tables
+from cartatlas.workspace import TABLE_FOLDER_SETTING
+
 # No result depends on these; they only make the jobs faster, tidier or quieter.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,8 +20,14 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without `master`, spark-submit chooses it."""
+    """Start a session, or return the running one. Without `master`, spark-submit chooses it.
+
+    If a table folder is configured, SQL can read the tables that earlier sessions stored there by their names.
+    """
     conf = SparkConf().setAppName("cartatlas").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if folder := spark.conf.get(TABLE_FOLDER_SETTING, None):
+        attach_tables(spark, folder)
+    return spark

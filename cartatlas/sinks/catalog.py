@@ -1,22 +1,59 @@
-"""Tables in Spark's catalog, which is the Hive metastore where one is configured."""
+"""Giving versioned tables a name in Spark's catalog.
 
-import uuid
+A Hive metastore remembers the names. Spark's default catalog forgets them with the application, so each table also
+notes how it is offered, and `attach_tables` gives a later session the same names without touching any data.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cartatlas.sinks.files import Folder
+from cartatlas.sinks.versioned import VersionedTable
 
-def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store `rows` as the external table `name`, replacing an earlier one, and return the table.
+# Notes for a commit: the table always consists of a single write, or it may consist of several.
+AS_TABLE, AS_VIEW = {"offered_as": "table"}, {"offered_as": "view"}
 
-    The files go to a new subfolder before the name is pointed at them, so a failed load leaves the old table in
-    place and queries that are already running keep their files.
-    """
-    spark = rows.sparkSession
-    location = f"{str(folder).rstrip('/')}/load-{uuid.uuid4().hex}"
+
+def _refuse_foreign_table(spark: SparkSession, name: str) -> bool:
+    """Whether the name is taken; it may be so only by an external table."""
     exists = spark.catalog.tableExists(name)
     if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table, so it is not safe to replace.")
-    rows.write.parquet(location)
-    if exists:
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    return spark.catalog.createTable(name, path=location, source="parquet", schema=rows.schema)
+    return exists
+
+
+def offer(table: VersionedTable, name: str) -> None:
+    """Point the name at the table's current version in one step, so that it is never missing."""
+    spark, paths = table.spark, table.paths()
+    if AS_VIEW.items() <= table.notes.items():
+        columns = ", ".join(f"`{column}`" for column in table.schema.names)
+        selects = (f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths)
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {' UNION ALL '.join(selects)}")
+    elif _refuse_foreign_table(spark, name):
+        location = paths[0].replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{location}'", args={"name": name})
+    else:
+        spark.catalog.createTable(name, path=paths[0], source="parquet", schema=table.schema)
+
+
+class TableLoad:
+    """New content for the external table `name`. It is written at once, and nobody sees it before `publish`."""
+
+    def __init__(self, rows: DataFrame, name: str, folder: str):
+        _refuse_foreign_table(rows.sparkSession, name)
+        self._name, self._table = name, VersionedTable(rows.sparkSession, folder, rows.schema.toNullable())
+        self._parts = self._table.stage(rows)
+
+    def publish(self) -> DataFrame:
+        """Replace the table's content and return the table. Queries that are already running keep their files."""
+        self._table.commit(self._parts, AS_TABLE)
+        offer(self._table, self._name)
+        return self._table.spark.table(self._name)
+
+
+def attach_tables(spark: SparkSession, folder: str) -> None:
+    """Offer the tables that earlier sessions have left in a folder, each under the name of its subfolder."""
+    for name in Folder(spark, folder).names("."):
+        if VersionedTable.exists(spark, f"{folder}/{name}"):
+            table = VersionedTable(spark, f"{folder}/{name}")
+            if AS_TABLE.keys() <= table.notes.keys():
+                offer(table, name)

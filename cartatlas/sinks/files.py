@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(path))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._file_system.exists(self._new_path(self._root, name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not taken; raise FileExistsError if it is."""
+        source, target = (self._new_path(self._root, each) for each in (name, new_name))
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise FileExistsError(target.toString())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._new_path(self._root, name))
@@ -32,12 +43,10 @@ class Folder:
 
     def create_text(self, name: str, content: str) -> None:
         """Make a new file appear with all its content at once; raise FileExistsError if the name is taken."""
-        target = self._new_path(self._root, name)
-        draft = self._new_path(target.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(self._new_path(self._root, draft), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.rename(draft, name)

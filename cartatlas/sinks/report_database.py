@@ -5,7 +5,7 @@ them. Executors therefore write to a staging table. One transaction inside the d
 into the report table, which assigns the ids, and records the receipt.
 """
 
-import uuid
+import hashlib
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
 
@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 from cartatlas.sinks.jdbc import Connection, DatabaseSettings
 from cartatlas.sinks.report_store import Receipt, ReportStore, ReportTable
+from cartatlas.sinks.row_changes import DELETE, INSERT, UPDATE, ChangeCounts, net_amendments
 
 RECEIPTS_TABLE = "sales_report_runs"
 _RECEIPT_COLUMNS = (
     "run_id VARCHAR(128) NOT NULL, report_table VARCHAR(64) NOT NULL, attempt INTEGER NOT NULL, "
     "first_id BIGINT NOT NULL, last_id BIGINT NOT NULL, PRIMARY KEY (run_id, report_table)"
 )
+BATCHES_TABLE = "sales_report_batches"
+_BATCH_COLUMNS = (
+    "batch_id VARCHAR(128) NOT NULL, report_table VARCHAR(64) NOT NULL, inserted BIGINT NOT NULL, "
+    "updated BIGINT NOT NULL, deleted BIGINT NOT NULL, PRIMARY KEY (batch_id, report_table)"
+)
+
+# How a staged change names its kind.
+_KIND_CODES = {INSERT: 0, UPDATE: 1, DELETE: 2}
 
 # Columns whose name in the database differs from the library's.
 _DATABASE_NAMES = {"total": "sum"}
@@ -43,8 +52,9 @@ class DatabaseReportStore(ReportStore):
         self._spark = spark
         self._settings = settings
         with self._connect() as connection:
-            if not connection.has_table(RECEIPTS_TABLE):
-                connection.execute(f"CREATE TABLE {RECEIPTS_TABLE} ({_RECEIPT_COLUMNS})")
+            for name, columns in ((RECEIPTS_TABLE, _RECEIPT_COLUMNS), (BATCHES_TABLE, _BATCH_COLUMNS)):
+                if not connection.has_table(name):
+                    connection.execute(f"CREATE TABLE {name} ({columns})")
 
     def _connect(self) -> AbstractContextManager[Connection]:
         return closing(Connection(self._spark, self._settings))
@@ -57,9 +67,13 @@ class DatabaseReportStore(ReportStore):
             connection.execute(f"CREATE TABLE {table.name} (id {types['id']} PRIMARY KEY, {definitions})")
 
     @contextmanager
-    def staged(self, table: ReportTable, rows: DataFrame) -> Iterator[str]:
-        staging = ReportTable(f"staged_{uuid.uuid4().hex}", {"place": "bigint", **table.columns})
+    def staged(self, table: ReportTable, rows: DataFrame, run_id: str, *numbers: str) -> Iterator[str]:
+        """The staging table is named after the run, so a restart takes over what a killed attempt left behind."""
+        name = "staged_" + hashlib.sha256(f"{table.name} {run_id}".encode()).hexdigest()[:32]
+        staging = ReportTable(name, {**dict.fromkeys(("place", *numbers), "bigint"), **table.columns})
         with self._connect() as connection:
+            if connection.has_table(staging.name):
+                connection.execute(f"DROP TABLE {staging.name}")
             self._create_if_missing(connection, table)
             self._create_if_missing(connection, staging)
         try:
@@ -75,9 +89,7 @@ class DatabaseReportStore(ReportStore):
             columns, place = ", ".join(_quoted_columns(connection, table)), connection.quoted("place")
             [id_before] = connection.execute(f"SELECT MAX(id) FROM {table.name}")
             connection.execute(
-                f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {batch} AS staged "
-                f"JOIN (SELECT MIN(id) AS id FROM {batch} GROUP BY {place}) AS once ON staged.id = once.id "
-                f"ORDER BY {place}"
+                f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {_once(batch, place)} ORDER BY {place}"
             )
             [id_after] = connection.execute(f"SELECT MAX(id) FROM {table.name}")
             receipt = Receipt(attempt, id_before + 1, id_after)
@@ -85,6 +97,17 @@ class DatabaseReportStore(ReportStore):
             connection.execute(f"INSERT INTO {RECEIPTS_TABLE} VALUES (?, ?, ?, ?, ?)", *values)
         return receipt
 
+    def apply(self, table: ReportTable, requests: DataFrame, batch_id: str) -> ChangeCounts:
+        query = f"SELECT inserted, updated, deleted FROM {BATCHES_TABLE} WHERE batch_id = ? AND report_table = ?"
+        with self._connect() as connection:
+            if counts := connection.execute(query, batch_id, table.name):
+                return ChangeCounts(*counts)
+        with self.staged(table, _net_changes(table, requests), f"batch {batch_id}", "target", "kind") as batch:
+            with self._connect() as connection, connection.transaction():
+                counts = _apply_staged(connection, table, batch)
+                connection.execute(f"INSERT INTO {BATCHES_TABLE} VALUES (?, ?, ?, ?, ?)", batch_id, table.name, *counts)
+        return ChangeCounts(*counts)
+
     def receipt(self, table: ReportTable, run_id: str) -> Receipt | None:
         query = f"SELECT attempt, first_id, last_id FROM {RECEIPTS_TABLE} WHERE run_id = ? AND report_table = ?"
         with self._connect() as connection:
@@ -106,3 +129,33 @@ class DatabaseReportStore(ReportStore):
 
 def _quoted_columns(connection: Connection, table: ReportTable) -> list[str]:
     return [connection.quoted(_DATABASE_NAMES.get(name, name)) for name in table.columns]
+
+
+def _once(batch: str, place: str) -> str:
+    """SQL for the staged rows without the copies that retried tasks have written."""
+    return f"{batch} AS staged JOIN (SELECT MIN(id) AS id FROM {batch} GROUP BY {place}) AS once ON staged.id = once.id"
+
+
+def _net_changes(table: ReportTable, requests: DataFrame) -> DataFrame:
+    """One row for each insert and for each id that is updated or deleted."""
+    kind = F.col("request_kind")
+    amendments = net_amendments(requests.where(kind.isin(UPDATE, DELETE)), ["request_id", *table.columns]).select(
+        "latest.*",
+        F.col("id").alias("target"),
+        F.when(F.col("is_deleted"), _KIND_CODES[DELETE]).otherwise(_KIND_CODES[UPDATE]).alias("kind"),
+    )
+    inserts = requests.where(kind == INSERT).selectExpr("request_id", *table.columns, f"{_KIND_CODES[INSERT]} AS kind")
+    return amendments.unionByName(inserts, allowMissingColumns=True).withColumnRenamed("request_id", "place")
+
+
+def _apply_staged(connection: Connection, table: ReportTable, batch: str) -> list[int]:
+    """Carry out staged changes and count them by kind. No two databases join alike in UPDATE, so rows are replaced."""
+    columns = ", ".join(_quoted_columns(connection, table))
+    place, target, kind = map(connection.quoted, ("place", "target", "kind"))
+    of_kind = {name: f"FROM {_once(batch, place)} WHERE {kind} = {code}" for name, code in _KIND_CODES.items()}
+    is_stored = f"EXISTS (SELECT 1 FROM {table.name} WHERE {table.name}.id = {batch}.{target})"
+    connection.execute(f"DELETE FROM {batch} WHERE {kind} <> {_KIND_CODES[INSERT]} AND NOT {is_stored}")
+    connection.execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} {of_kind[INSERT]} ORDER BY {place}")
+    connection.execute(f"DELETE FROM {table.name} WHERE id IN (SELECT {target} FROM {batch})")
+    connection.execute(f"INSERT INTO {table.name} (id, {columns}) SELECT {target}, {columns} {of_kind[UPDATE]}")
+    return [connection.execute(f"SELECT COUNT(*) {rows}")[0] for rows in of_kind.values()]

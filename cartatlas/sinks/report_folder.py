@@ -1,4 +1,4 @@
-"""Report tables kept as Parquet in a shared folder, for clusters that have no database."""
+"""Report tables kept as Parquet in a shared folder, which Spark SQL reads under the tables' names."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,7 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartatlas.sinks.catalog import AS_VIEW, offer
+from cartatlas.sinks.files import Folder
 from cartatlas.sinks.report_store import Receipt, ReportStore, ReportTable
+from cartatlas.sinks.row_changes import ChangeCounts, apply_requests, last_id_of
 from cartatlas.sinks.versioned import VersionedTable
 
 
@@ -31,7 +34,7 @@ class FolderReportStore(ReportStore):
         return VersionedTable(self._spark, f"{self._folder}/{table.name}", f"id bigint, {columns}")
 
     @contextmanager
-    def staged(self, table: ReportTable, rows: DataFrame) -> Iterator[_Batch]:
+    def staged(self, table: ReportTable, rows: DataFrame, run_id: str) -> Iterator[_Batch]:
         target, written = self._open(table), Observation()
         last_id = target.notes.get("last_id", 0)
         parts = target.stage(rows.withColumn("id", F.col("place") + last_id).observe(written, F.count("*").alias("n")))
@@ -41,10 +44,26 @@ class FolderReportStore(ReportStore):
         if f"run:{run_id}" in batch.target.notes:
             raise ValueError(f"Run {run_id} has already stored its rows in {table.name}.")
         receipt = Receipt(attempt, batch.first_id, batch.last_id)
-        notes = {"last_id": batch.last_id, f"run:{run_id}": asdict(receipt)}
+        notes = {"last_id": batch.last_id, f"run:{run_id}": asdict(receipt), **AS_VIEW}
         batch.target.commit(batch.target.parts + batch.parts, notes)
+        batch.target.merge_writes()
+        offer(batch.target, table.name)
         return receipt
 
+    def apply(self, table: ReportTable, requests: DataFrame, batch_id: str) -> ChangeCounts:
+        target = self._open(table)
+        counts = apply_requests(target, requests, batch_id, notes=AS_VIEW)
+        offer(target, table.name)
+        return counts
+
+    def restore(self, table: ReportTable, parquet_path: str) -> None:
+        """Make an archived copy, ids included, the table's next version. The archive is only ever read."""
+        target = self._open(table)
+        archive = [Folder(self._spark, parquet_path).path]
+        last_id = last_id_of(target, target.read(archive).agg(F.max("id")).first()[0])
+        target.commit(archive, {"last_id": last_id, **AS_VIEW})
+        offer(target, table.name)
+
     def receipt(self, table: ReportTable, run_id: str) -> Receipt | None:
         noted = self._open(table).notes.get(f"run:{run_id}")
         return Receipt(**noted) if noted else None

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from cartatlas.sinks.row_changes import ChangeCounts
+
 
 @dataclass(frozen=True)
 class ReportTable:
@@ -36,17 +38,21 @@ class ReportStore(ABC):
 
     def append(self, table: ReportTable, rows: DataFrame, run_id: str, attempt: int) -> Receipt:
         """Add all rows or none. They carry a unique `place` from 1, and their ids rise with it."""
-        with self.staged(table, rows) as batch:
+        with self.staged(table, rows, run_id) as batch:
             return self.publish(table, batch, run_id, attempt)
 
     @abstractmethod
-    def staged(self, table: ReportTable, rows: DataFrame) -> AbstractContextManager[Any]:
+    def staged(self, table: ReportTable, rows: DataFrame, run_id: str) -> AbstractContextManager[Any]:
         """Write the rows where readers of the table do not see them, and yield a batch for `publish`."""
 
     @abstractmethod
     def publish(self, table: ReportTable, batch: Any, run_id: str, attempt: int) -> Receipt:
         """Make a staged batch and its receipt visible together."""
 
+    @abstractmethod
+    def apply(self, table: ReportTable, requests: DataFrame, batch_id: str) -> ChangeCounts:
+        """Apply inserts, updates and deletes all at once and only once, as `row_changes.apply_requests` does."""
+
     @abstractmethod
     def receipt(self, table: ReportTable, run_id: str) -> Receipt | None:
         """The receipt of a run, if it has stored its rows in the table."""

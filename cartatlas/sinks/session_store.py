@@ -1,4 +1,6 @@
-"""Choosing where a session keeps its reports."""
+"""Choosing where a session keeps its reports. Only settings decide that, never the kind of cluster."""
+
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -6,17 +8,15 @@ from cartatlas.sinks.jdbc import DatabaseSettings
 from cartatlas.sinks.report_database import DatabaseReportStore
 from cartatlas.sinks.report_folder import FolderReportStore
 from cartatlas.sinks.report_store import ReportStore
-from cartatlas.workspace import runs_in_one_process, shared_folder
-
+from cartatlas.workspace import table_folder
 
-def scratch_report_store(spark: SparkSession, name: str) -> ReportStore:
-    """A store that needs no set-up: an in-memory database in a local session, the shared folder on a cluster."""
-    if runs_in_one_process(spark):
-        return DatabaseReportStore(spark, DatabaseSettings.in_process(spark, name))
-    return FolderReportStore(spark, f"{shared_folder(spark)}/{name}")
+logger = logging.getLogger(__name__)
 
 
 def session_report_store(spark: SparkSession) -> ReportStore:
-    """The database that the session's settings name, or else a scratch store."""
-    settings = DatabaseSettings.from_session(spark)
-    return DatabaseReportStore(spark, settings) if settings else scratch_report_store(spark, "sales_reports")
+    """The database that the session's settings name, or else its table folder."""
+    if settings := DatabaseSettings.from_session(spark):
+        logger.info("Reports are kept in the configured %s database", settings.product)
+        return DatabaseReportStore(spark, settings)
+    logger.info("No database is configured, so reports are kept in %s and offered to Spark SQL", table_folder(spark))
+    return FolderReportStore(spark, table_folder(spark))

@@ -6,9 +6,11 @@ the table, so a write that stops earlier is never seen::
     table/_versions/0000000002.json
     table/write_id=4f.../sale_date=2024-07-01/part-....parquet
 
-Nothing is ever overwritten or removed. `unused_paths` names what a retention job may clear.
+Nothing is ever overwritten or removed. `unused_paths` names what a retention job may clear; version files stay.
 """
 
+import bisect
+import itertools
 import json
 import posixpath
 import uuid
@@ -24,8 +26,27 @@ from cartatlas.sinks.files import Folder
 
 Notes = Mapping[str, Any]
 
-_VERSIONS = "_versions"
 _WRITE_PREFIX = "write_id="
+_NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
+# A write's name has this letter once for every time that its rows have been merged.
+_MERGED = "m"
+_WRITES_PER_MERGE = 16
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"
+
+
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so the last is found in a logarithmic number of probes; 0 if there is none."""
+    missing = 1
+    while folder.has(_version_file(missing)):
+        missing *= 2
+    return bisect.bisect(range(missing), False, lo=missing // 2 + 1, key=lambda n: not folder.has(_version_file(n))) - 1
+
+
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
 
 
 class VersionedTable:
@@ -40,19 +61,23 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str | None = None, split_by: str | None = None
     ):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, path)
-        versions = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if versions:
-            self.version = int(versions[-1].removesuffix(".json"))
-            self._state = json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
+        self.version = _newest_version(self._folder)
+        if self.version:
+            self._state = json.loads(self._folder.read_text(_version_file(self.version)))
         elif schema is not None:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.version = 0
             self._state = {"schema": schema.jsonValue(), "split_by": split_by, "parts": [], "notes": {}}
         else:
             raise FileNotFoundError(f"There is no table in {path}.")
         self.schema = StructType.fromJson(self._state["schema"])
+        self.split_by = self._state["split_by"]
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a table has been committed there."""
+        return Folder(spark, path).has(_version_file(1))
 
     @property
     def notes(self) -> Notes:
@@ -64,18 +89,27 @@ class VersionedTable:
         """The subfolders that hold this version's rows."""
         return list(self._state["parts"])
 
-    def parts_of(self, values: Iterable[date | int]) -> list[str]:
+    def parts_of(self, values: Iterable[date | int | str | None]) -> list[str]:
         """The parts that hold the given values of the column that the table is split by."""
-        splits = {f"{self._state['split_by']}={value}" for value in values}
+        splits = {f"{self.split_by}={_NULL_SPLIT if value is None else value}" for value in values}
         return [part for part in self.parts if posixpath.basename(part) in splits]
 
+    def parts_but(self, superseded: Iterable[str]) -> list[str]:
+        """All other parts."""
+        superseded = set(superseded)
+        return [part for part in self.parts if part not in superseded]
+
+    def paths(self) -> list[str]:
+        """The full path of each part."""
+        return list(map(self._full_path, self.parts))
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of this version, or those in the given parts."""
         parts = self.parts if parts is None else parts
         if not parts:
-            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        reader = self._spark.read.schema(self.schema)
-        if self._state["split_by"]:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+        reader = self.spark.read.schema(self.schema)
+        if self.split_by:
             reader = reader.option("basePath", self._folder.path)
         return reader.parquet(*map(self._full_path, parts)).select(*self.schema.names)
 
@@ -85,7 +119,7 @@ class VersionedTable:
         The table only lists the source. It never changes it, and nothing else should while a version still reads it.
         """
         if self.version == 0:
-            self.commit([Folder(self._spark, parquet_path).path])
+            self.commit([Folder(self.spark, parquet_path).path])
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
@@ -101,25 +135,37 @@ class VersionedTable:
         replaced = set(map(posixpath.basename, parts))
         self.commit([part for part in self.parts if posixpath.basename(part) not in replaced] + parts, notes)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def merge_writes(self) -> None:
+        """Keep a table that is appended to without end down to a logarithmic number of writes.
+
+        Whenever sixteen writes have been merged equally often, they become one. No row changes.
+        """
+        for merges in itertools.count():
+            parts = [part for part in self.parts if part.startswith(f"{_WRITE_PREFIX}{_MERGED * merges}w")]
+            if len(set(map(_write_of, parts))) < _WRITES_PER_MERGE:
+                return
+            rows = self.read(parts).hint("rebalance", *filter(None, [self.split_by]))
+            self.commit(self.parts_but(parts) + self.stage(rows, merges + 1))
+
+    def stage(self, rows: DataFrame, merges: int = 0) -> list[str]:
         """Write rows where readers do not look yet; return the parts to pass to `commit`."""
-        name, split_by = f"{_WRITE_PREFIX}w{uuid.uuid4().hex}", self._state["split_by"]
+        name = f"{_WRITE_PREFIX}{_MERGED * merges}w{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.parquet(self._full_path(name), partitionBy=split_by)
-        if not split_by:
+        typed.write.parquet(self._full_path(name), partitionBy=self.split_by)
+        if not self.split_by:
             return [name]
-        return [f"{name}/{split}" for split in self._folder.names(name) if split.startswith(f"{split_by}=")]
+        return [f"{name}/{split}" for split in self._folder.names(name) if split.startswith(f"{self.split_by}=")]
 
     def commit(self, parts: Sequence[str], notes: Notes | None = None) -> None:
         """Publish the next version, made of exactly these parts."""
         state = {**self._state, "parts": list(parts), "notes": {**self.notes, **(notes or {})}}
-        self._folder.create_text(f"{_VERSIONS}/{self.version + 1:010d}.json", json.dumps(state))
+        self._folder.create_text(_version_file(self.version + 1), json.dumps(state))
         self.version += 1
         self._state = state
 
     def unused_paths(self) -> list[str]:
         """The subfolders that this version does not read: superseded data and writes that were never committed."""
-        in_use = {part.partition("/")[0] for part in self.parts}
+        in_use = set(map(_write_of, self.parts))
         written = (name for name in self._folder.names(".") if name.startswith(_WRITE_PREFIX))
         return [self._full_path(name) for name in written if name not in in_use]
 

@@ -5,6 +5,7 @@ executor never loses a result.
 """
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
@@ -14,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TABLE_FOLDER_SETTING = "spark.cartatlas.tableFolder"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     checkpoints = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or checkpoints
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or posixpath.dirname(checkpoints or "")
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
@@ -38,6 +40,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def table_folder(spark: SparkSession) -> str:
+    """Where tables are kept that outlive the session: the configured folder, or else one in the shared folder."""
+    return (spark.conf.get(TABLE_FOLDER_SETTING, None) or f"{shared_folder(spark).rstrip('/')}/tables").rstrip("/")
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

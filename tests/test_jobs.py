@@ -4,16 +4,12 @@ from datetime import date
 
 import pytest
 
+from cartatlas.jobs.compaction import compact, file_counts
 from cartatlas.jobs.geography_loads import RangeHistory, load_blocks_table
 from cartatlas.jobs.purchase_loads import DailySummary, ValidatedLoad, merge_delivery, open_history
-from cartatlas.jobs.report_changes import (
-    DELETE,
-    INSERT,
-    ChangeCounts,
-    apply_requests,
-    open_editable_copy,
-    upsert_products,
-)
+from cartatlas.jobs.report_changes import open_editable_copy, upsert_products
+from cartatlas.sinks.row_changes import DELETE, INSERT, ChangeCounts, apply_requests
+from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.sources.purchases import parse_purchase_lines
 from cartatlas.sources.tables import SCHEMAS, table_path
 from tests.support import NEW_YEAR_TS, assert_same_rows, blocks, frame, geo_lines, purchase, stopping, write_tables
@@ -38,6 +34,30 @@ def test_a_stopped_load_is_completed_and_repeated_files_add_nothing(spark, tmp_p
     assert load.loaded.parts_of([date(2024, 1, 1)]) == load.loaded.parts
 
 
+def test_a_new_file_under_an_old_name_is_loaded(spark, tmp_path):
+    for good in ("pot", "pan", "pot"):
+        ValidatedLoad(spark, tmp_path).load(delivery(spark, ("a.csv", f"{good},1,{NEW_YEAR_TS},Toys,x")))
+    assert_same_rows(ValidatedLoad(spark, tmp_path).loaded.read().select("good"), [("pot",), ("pan",)])
+
+
+def test_compaction_rewrites_only_scattered_days_and_survives_a_stop(spark, tmp_path):
+    schema = "day int, good string"
+    loads = [[(1, "a"), (2, "b"), (None, None)], [(2, "b"), (None, "c"), *[(3, "d")] * 40], [(3, "d")], [(3, "e")]]
+    table = VersionedTable(spark, tmp_path, schema, split_by="day")
+    for rows in loads:
+        table.append(frame(spark, rows, schema).coalesce(1))
+    compact_day = table.parts_of([1])
+    with stopping(before_commit=1):
+        compact(table, rows_per_file=30)
+
+    table = VersionedTable(spark, tmp_path)
+    assert_same_rows(compact(table, rows_per_file=30), [(1, 1, 1), (2, 2, 2), (None, 2, 2), (3, 42, 3)])
+    assert_same_rows(file_counts(table), [(1, 1, 1), (2, 2, 1), (None, 2, 1), (3, 42, 2)])
+    assert table.parts_of([1]) == compact_day
+    table.append(frame(spark, loads[0], schema))
+    assert_same_rows(table.read(), sum(loads, loads[0]))
+
+
 def test_a_delivery_adds_its_new_events_once(spark, tmp_path):
     source = table_path(write_tables(tmp_path, purchases=[purchase(), purchase(), purchase(category="")]), "purchases")
     lines = [f"kettle,1.0E0,{NEW_YEAR_TS},{category},10.0.0.1" for category in ("Kitchen", "", "")]

@@ -2,18 +2,22 @@
 
 import uuid
 from contextlib import closing
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartatlas.cli import main
+from cartatlas.jobs.report_changes import serve_requests
 from cartatlas.jobs.reports import ALL_REPORTS, CATEGORY_REPORT, COUNTRY_REPORT, PRODUCT_REPORT, ReportRun
 from cartatlas.sinks.jdbc import SETTINGS_PREFIX, Connection, DatabaseSettings
 from cartatlas.sinks.report_database import DatabaseReportStore
 from cartatlas.sinks.report_folder import FolderReportStore
 from cartatlas.sinks.report_store import CATEGORY_TABLE, COUNTRY_TABLE
-from tests.support import GEO_HEADER, frame
+from cartatlas.sinks.row_changes import ChangeCounts
+from cartatlas.workspace import TABLE_FOLDER_SETTING
+from tests.support import GEO_HEADER, assert_same_rows, frame
 
 PURCHASE_FILE = """\
 pot,1.50,1,Kitchen,10.0.0.1
@@ -143,6 +147,59 @@ def test_a_new_run_appends_the_same_report_under_new_ids(spark, store, files):
     assert first[-1].id < second[0].id
 
 
+def test_calls_change_the_report_table_once_and_later_runs_get_fresh_ids(spark, store):
+    store.append(CATEGORY_TABLE, placed(spark, 3), "first", 1)
+    calls = [
+        (("find", 1, None, None), (1, "name 1", 99)),
+        (("update", 1, None, 5), (1, None, None)),
+        (("find", 1, "ignored", 0), (1, None, 5)),
+        (("delete", 3, None, None), (1, None, None)),
+        (("delete", 3, None, None), (0, None, None)),
+        (("update", 3, "gone", 1), (0, None, None)),
+        (("insert", 0, "new", 7), (1, None, None)),
+        (("update", 4, "too new", 1), (0, None, None)),
+        (("delete", None, None, None), (0, None, None)),
+        (("DELETE", 2, None, None), (0, None, None)),
+    ]
+    schema = "request_id bigint, request_kind string, id bigint, category string, sales_count bigint"
+    requests = frame(spark, [(number, *call) for number, (call, _) in enumerate(calls)], schema)
+    answers, counts = serve_requests(store, CATEGORY_TABLE, requests, "monday")
+    assert_same_rows(answers, [(number, call[0], *answer) for number, (call, answer) in enumerate(calls)])
+    assert counts == store.apply(CATEGORY_TABLE, requests, "monday") == ChangeCounts(inserted=1, updated=1, deleted=1)
+    store.append(CATEGORY_TABLE, placed(spark, 1), "second", 1)
+    assert_same_rows(store.read(CATEGORY_TABLE), [(1, None, 5), (2, "name 2", 98), (4, "new", 7), (5, "name 1", 99)])
+
+
+def test_the_statements_for_mysql(spark, monkeypatch):
+    connection = MagicMock(quoted="`{}`".format, **{"has_table.return_value": False, "execute.return_value": [0]})
+    monkeypatch.setattr("cartatlas.sinks.report_database.Connection", lambda *_: connection)
+    store = DatabaseReportStore(spark, DatabaseSettings("jdbc:mysql://db.invalid/shop"))
+    store.append(COUNTRY_TABLE, MagicMock(), "r", 1)
+    *statements, dropping = (call.args[0] for call in connection.execute.call_args_list)
+    key, figures = "id BIGINT AUTO_INCREMENT PRIMARY KEY", "`country_id` LONGTEXT, `sum` DOUBLE PRECISION"
+    assert [each.replace(dropping.removeprefix("DROP TABLE "), "batch") for each in statements[2:]] == [
+        f"CREATE TABLE sales_total_by_country ({key}, {figures})",
+        f"CREATE TABLE batch ({key}, `place` BIGINT, {figures})",
+        "SELECT MAX(id) FROM sales_total_by_country",
+        "INSERT INTO sales_total_by_country (`country_id`, `sum`) SELECT `country_id`, `sum` FROM batch AS staged "
+        "JOIN (SELECT MIN(id) AS id FROM batch GROUP BY `place`) AS once ON staged.id = once.id ORDER BY `place`",
+        "SELECT MAX(id) FROM sales_total_by_country",
+        "INSERT INTO sales_report_runs VALUES (?, ?, ?, ?, ?)",
+    ]
+
+
+def test_a_later_session_reads_reports_and_geography_by_name(spark, configure, files, tmp_path, capsys):
+    configure({TABLE_FOLDER_SETTING: str(tmp_path / "tables")})
+    main(["report", "--purchases", files[0], "--geography", files[1]])
+    main(["load-geography", files[1]])
+    # A new application starts with an empty catalog.
+    spark.sql("DROP TABLE geo_blocks")
+    spark.sql("DROP VIEW sales_total_by_country")
+    capsys.readouterr()
+    main(["sql", "SELECT network, total FROM geo_blocks JOIN sales_total_by_country USING (country_id)"])
+    assert "|10.0.1.0/24| 3.75|" in capsys.readouterr().out
+
+
 def test_the_country_report_needs_geography(spark, store, files):
     run = ReportRun(store, [COUNTRY_REPORT])
     with pytest.raises(ValueError, match="geography"):
@@ -170,7 +227,7 @@ def test_the_report_command_prints_and_fills_the_database(spark, configure, data
 
 
 def test_the_report_command_refuses_to_run_without_a_store(spark, files):
-    with pytest.raises(SystemExit, match="--report-folder"):
+    with pytest.raises(SystemExit, match="--table-folder"):
         main(["report", "--purchases", files[0], "--geography", files[1]])
 
 

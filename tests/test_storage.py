@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from cartatlas.sinks.catalog import publish_table
+from cartatlas.sinks.catalog import TableLoad
+from cartatlas.sinks.exports import export
 from cartatlas.sinks.versioned import VersionedTable, publish
 from cartatlas.workspace import CHECKPOINT_SETTING, fresh_folder, shared_folder
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, stopping
 
 SCHEMA = "day int, label string"
 
@@ -68,23 +69,50 @@ def test_publishing_again_replaces_the_content(spark, tmp_path):
     assert_same_rows(publish(frame(spark, [(None, "c")], SCHEMA), tmp_path, split_by="day"), [(None, "c")])
 
 
+def test_a_plain_reader_sees_only_the_latest_export(spark, tmp_path):
+    folder, rows = str(tmp_path / "out"), [(2, "b"), (None, "c")]
+    export(frame(spark, [(1, "a"), (2, "b")], SCHEMA), folder, "day")
+    assert_same_rows(export(frame(spark, rows, SCHEMA), folder, "day"), rows)
+    with pytest.raises(Exception, match="lost"):
+        export(failing_rows(spark), folder, "day")
+    assert_same_rows(spark.read.parquet(folder).select("day", "label"), rows)
+    assert len(list(tmp_path.glob("_out.before-*"))) == 1
+    with pytest.raises(ValueError, match="not an earlier export"):
+        export(frame(spark, rows, SCHEMA), str(tmp_path), "day")
+
+
+def test_merging_keeps_the_list_of_writes_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartatlas.sinks.versioned._WRITES_PER_MERGE", 3)
+    part_counts = []
+    for day in range(10):
+        table = VersionedTable(spark, tmp_path, SCHEMA)
+        table.append(frame(spark, [(day, "a")], SCHEMA))
+        table.merge_writes()
+        part_counts.append(len(table.parts))
+    assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(VersionedTable(spark, tmp_path).read(), [(day, "a") for day in range(10)])
+
+
 def test_opening_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, tmp_path)
 
 
 def test_a_catalog_table_is_replaced_only_by_a_complete_load(spark, tmp_path):
-    publish_table(frame(spark, [(1, "first")], SCHEMA), "published", tmp_path)
-    publish_table(frame(spark, [(2, "second")], SCHEMA), "published", tmp_path)
+    tmp_path = tmp_path / "it's here"
+    TableLoad(frame(spark, [(1, "first")], SCHEMA), "published", tmp_path).publish()
+    TableLoad(frame(spark, [(2, "second")], SCHEMA), "published", tmp_path).publish()
+    with stopping(before_commit=1):
+        TableLoad(frame(spark, [(3, "stopped")], SCHEMA), "published", tmp_path).publish()
     with pytest.raises(Exception, match="lost"):
-        publish_table(failing_rows(spark), "published", tmp_path)
+        TableLoad(failing_rows(spark), "published", tmp_path)
     assert_same_rows(spark.sql("SELECT * FROM published"), [(2, "second")])
 
 
 def test_a_managed_table_is_not_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="not an external table"):
-        publish_table(spark.range(1), "managed", tmp_path)
+        TableLoad(spark.range(1), "managed", tmp_path)
     assert spark.table("managed").count() == 3
 
 
