@@ -1,7 +1,8 @@
 """What all streaming jobs share: checkpoints, exactly-once sinks and the rule for being on time."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,37 @@ from cartatlas.functions import times
 from cartatlas.sinks.versioned import Notes, VersionedTable
 from cartatlas.sources.tables import SCHEMAS
 
+# For jobs whose state can outgrow the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoints live in one folder. A new job on the same folder carries on from there."""
+    """A job whose tables and checkpoints live in one folder. A new job on the same folder carries on from there.
+
+    Its queries start with the session's configuration plus the job's own `settings`.
+    """
+
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -30,7 +59,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with a trigger such as ``processingTime="1 minute"``, or with Spark's default."""
         writers = {name: each.trigger(**trigger) if trigger else each for name, each in self.writers(stream).items()}
-        return [each.start(checkpointLocation=f"{self.folder}/checkpoints/{name}") for name, each in writers.items()]
+        checkpoints = f"{self.folder}/checkpoints"
+        with _configured(self.spark, self.settings):
+            return [each.start(checkpointLocation=f"{checkpoints}/{name}") for name, each in writers.items()]
 
     def drain(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -43,11 +74,17 @@ class StreamJob(ABC):
                 query.stop()
 
 
+def arrives_within(max_delay: int) -> Column:
+    """Whether a purchase has a valid time and was received from 0 to `max_delay` seconds after it."""
+    delay = times.epoch_seconds("received_at") - F.col("event_ts")
+    return F.when(times.is_valid_time("event_ts"), delay.between(0, max_delay)).eqNullSafe(True)
+
+
 class TimelyJob(StreamJob):
     """A job that takes purchases up to `max_delay` seconds after they happened and sets the others aside.
 
     Being on time is decided by a row's own `received_at`. As long as the batches follow that column's order, their
-    boundaries cannot change the result.
+    boundaries cannot change the result. The rows of a file that lands out of order are still counted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = times.DAY):
@@ -59,7 +96,7 @@ class TimelyJob(StreamJob):
         """The query over the purchases that are on time."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        is_on_time = self._is_on_time()
+        is_on_time = arrives_within(self.max_delay)
         set_aside = stream.where(~is_on_time).writeStream.format("parquet").option("path", f"{self.folder}/set_aside")
         return {"on_time": self.write_on_time(stream.where(is_on_time)), "set_aside": set_aside}
 
@@ -67,15 +104,6 @@ class TimelyJob(StreamJob):
         """The rows that came too late, too early or without a valid time."""
         return self.spark.read.schema(SCHEMAS["purchases"]).parquet(f"{self.folder}/set_aside")
 
-    def _is_on_time(self) -> Column:
-        delay = times.epoch_seconds("received_at") - F.col("event_ts")
-        return F.when(times.is_valid_time("event_ts"), delay.between(0, self.max_delay)).eqNullSafe(True)
-
-    def _with_watermark(self, purchases: DataFrame) -> DataFrame:
-        """Add `event_time` with a watermark that no on-time row falls behind while rows come in order of arrival."""
-        timed = purchases.withColumn("event_time", F.timestamp_seconds("event_ts"))
-        return timed.withWatermark("event_time", f"{self.max_delay + 1} seconds")
-
 
 def commit_each_batch(
     rows: DataFrame, table: VersionedTable, commit: Callable[[VersionedTable, DataFrame, Notes], None]
@@ -85,6 +113,7 @@ def commit_each_batch(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.notes.get("batch_id", -1):
             commit(table, batch, {"batch_id": batch_id})
+            table.merge_writes()
         else:
             # The table has this batch already, but Spark's own state still has to advance through it.
             batch.write.format("noop").mode("append").save()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartatlas.functions import money
 from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.operators.tallies import add_up, count_sales, with_spend
 from cartatlas.plans import sales
 from cartatlas.plans.countries import country_tallies
 from cartatlas.sinks.versioned import Notes, VersionedTable
-from cartatlas.streaming.job import StreamJob, commit_each_batch, upserted
+from cartatlas.streaming.job import STATE_ON_DISK, StreamJob, commit_each_batch, upserted
 
 
 class CategoryCounts(StreamJob):
@@ -34,6 +35,8 @@ class TopProducts(StreamJob):
     new ranking follows from the old one and the changed counts alone.
     """
 
+    settings = STATE_ON_DISK
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"ranking": commit_each_batch(count_sales(stream, "category", "good"), self._table(), self._commit)}
 
@@ -62,7 +65,8 @@ class CountrySpend(StreamJob):
         return with_spend(self._table().read())
 
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/totals", "country_id int, sales_count bigint, cents double")
+        schema = f"country_id int, sales_count bigint, cents {money.CENTS_TYPE}"
+        return VersionedTable(self.spark, f"{self.folder}/totals", schema)
 
     def _commit(self, table: VersionedTable, purchases: DataFrame, notes: Notes) -> None:
         table.replace(add_up(table.read().unionByName(country_tallies(purchases, self._index)), "country_id"), notes)

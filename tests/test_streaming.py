@@ -13,7 +13,7 @@ from cartatlas.sources.tables import SCHEMAS
 from cartatlas.streaming.ingest import DistinctEvents, PurchaseIngest
 from cartatlas.streaming.rankings import CategoryCounts, CountrySpend, TopProducts
 from cartatlas.streaming.replay import replay
-from cartatlas.streaming.windows import BuyerSessions, HourlySales
+from cartatlas.streaming.windows import FINAL, BuyerSessions, HourlySales
 from tests.support import NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase, run_sql, stopping
 
 DAY = 86_400
@@ -65,7 +65,7 @@ def test_a_batch_that_runs_again_passes_its_events_on_once(spark, tmp_path):
 def test_sessions_do_not_depend_on_the_number_of_batches(spark, tmp_path, awkward_dir):
     purchases, job = inputs.purchases(spark, awkward_dir), BuyerSessions(spark, tmp_path)
     _, expected = run_sql(awkward_dir, plain_sql("stream_buyer_sessions"))
-    assert_same_rows(replay(job, purchases, "received_at", deliveries=8), expected)
+    assert_same_rows(replay(job, purchases, "received_at", batch_rows=purchases.count() // 7), expected)
     with pytest.raises(Exception, match="already exists"):
         replay(job, purchases, "received_at")
 
@@ -114,12 +114,12 @@ def test_a_late_purchase_joins_two_sessions_and_final_ones_are_left_alone(spark,
     assert job.result().count() == 2
     deliver(job, arriving(1800, DAY), arriving(DAY + 5400, ip="other"))
     deliver(job, arriving(5400, DAY + 5400), arriving(3 * DAY, ip="other"))
-    final_parts = VersionedTable(spark, tmp_path / "sessions").parts_of([2])
+    final_parts = VersionedTable(spark, tmp_path / "sessions").parts_of([FINAL])
     deliver(job, arriving(3 * DAY + 1, ip="other"))
 
     assert_same_rows(job.result().where("ip != 'other'"), [("10.0.0.1", START, START + 5400, 4, 4.0)])
     assert len(final_parts) == 1
-    assert VersionedTable(spark, tmp_path / "sessions").parts_of([2]) == final_parts
+    assert VersionedTable(spark, tmp_path / "sessions").parts_of([FINAL]) == final_parts
 
 
 def test_repeats_are_dropped_for_seven_days_and_then_forgotten(spark, tmp_path):
@@ -131,3 +131,28 @@ def test_repeats_are_dropped_for_seven_days_and_then_forgotten(spark, tmp_path):
     assert_same_rows(job.result().select("event_ts"), [(START,), (START + week,), (START + 3 * week,)])
     assert job.set_aside().count() == 1
     assert spark.read.format("statestore").load(f"{tmp_path}/checkpoints/on_time").count() == 1
+
+
+def test_rows_of_a_file_that_lands_out_of_order_are_counted_or_set_aside(spark, tmp_path):
+    hourly, distinct = HourlySales(spark, tmp_path / "hourly"), DistinctEvents(spark, tmp_path / "distinct")
+    for job in (hourly, distinct):
+        deliver(job, arriving(0), arriving(30 * DAY))
+        deliver(job, arriving(1))
+    assert_same_rows(hourly.result(), [(START, "Kitchen", 2, 2.0), (START + 30 * DAY, "Kitchen", 1, 1.0)])
+    assert distinct.result().count() == 2
+    assert_same_rows(distinct.set_aside(), [arriving(1)])
+
+
+def test_a_replay_keeps_seven_days_and_one_batch_in_a_state_on_disk(spark, tmp_path, monkeypatch):
+    job, started = DistinctEvents(spark, tmp_path), []
+
+    def start(stream, **trigger):
+        started.extend(queries := DistinctEvents.start(job, stream, **trigger))
+        return queries
+
+    monkeypatch.setattr(job, "start", start)
+    hourly_events = frame(spark, [arriving(hour * 3600) for hour in range(24 * 16)], "purchases")
+    assert replay(job, hourly_events, "received_at", batch_rows=96).count() == 24 * 16
+    states = [progress.stateOperators[0] for query in started for progress in query.recentProgress]
+    assert max(state.numRowsTotal for state in states) <= 7 * 24 + 96 + 10
+    assert "rocksdbSstFileSize" in states[0].customMetrics
