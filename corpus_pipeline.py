@@ -8,17 +8,20 @@ any length are processed whole, and an empty table gives no sequences. Further c
 unchanged through all stages but the last.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartatlas.llm import inputs
 from cartatlas.llm.decontamination import find_benchmark_items
 from cartatlas.llm.near_duplicates import group_near_duplicates
-from cartatlas.llm.packing import pack
+from cartatlas.llm.packing import assemble_sequences, pack
 from cartatlas.llm.quality import judge_quality
 from cartatlas.llm.secret_scan import mask_secrets
 from cartatlas.llm.selection import one_row_per_id, without
 from cartatlas.llm.tokens import token_pieces
+from cartatlas.session import start_session
 from cartatlas.workspace import fresh_folder
 
 
@@ -59,10 +62,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages; `packing.assemble_sequences` turns the result into sequences."""
+    """Take the folder's documents through all stages and return the packed pieces."""
     docs, folder = inputs.read(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its padded sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(start_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
