@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartatlas.llm import arrays, census
 from cartatlas.llm.shards import BLOCKS, Shards
 from cartatlas.llm.texts import Columns, Texts, list_array
-from cartatlas.operators.joins import Lookup
+from cartatlas.workspace import pin_and_measure
 
 PARTNERS = "shard int, doc_id long, partners array<long>"
 TILE_SIDE = 256
@@ -101,8 +101,8 @@ class MultiIndex:
                 f"ceil(size / {self.tile_side}) AS across",
             )
         )
-        mixed = Lookup(sizes, tile_rows=F.expr("sum(size * down)"))
-        shards = Shards.for_size(members.sparkSession, (mixed.measured["tile_rows"] or 0) * row_bytes, scale=4)
+        mixed, measured = pin_and_measure(sizes, tile_rows=F.expr("sum(size * down)"))
+        shards = Shards.for_size(members.sparkSession, (measured["tile_rows"] or 0) * row_bytes, scale=4)
 
         def tiles(asks: bool, first: Column, step: Column, count: Column) -> Column:
             numbers = F.sequence(first, first + (count - 1) * step, step)
@@ -113,7 +113,7 @@ class MultiIndex:
         as_row = tiles(True, F.pmod(draw, down) * across, F.lit(1), across)
         as_column = tiles(False, F.pmod(draw, across), across, down)
         placed = (
-            mixed.join_to(members, ["bucket"])
+            members.join(mixed, "bucket")
             .join(signed.select("doc_id", "signature"), "doc_id")
             .select(
                 "bucket",

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.llm import minhash
+from cartatlas.llm.components import DisjointSets, components, renamed
 from cartatlas.llm.hamming import MultiIndex
 from cartatlas.llm.shards import Shards
 from cartatlas.llm.texts import Columns, Texts, id_and_text, map_texts
-from cartatlas.operators.graph import connected_components
 from cartatlas.operators.joins import Lookup
 from cartatlas.workspace import pin, pin_and_measure
 
@@ -65,12 +65,7 @@ class Likeness:
     def confirm(self, _: int, table: pa.Table) -> Iterator[Columns]:
         """Try each document against its `partners`, leaving out the pairs that earlier links already connect."""
         share, whole = Fraction(str(self.similarity)).as_integer_ratio()
-        sets, parents, sources, targets = self._sets_by_id(table), {}, [], []
-
-        def root(node: int) -> int:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
-            return node
+        sets, groups, sources, targets = self._sets_by_id(table), DisjointSets(), [], []
 
         def are_alike(ours: np.ndarray, theirs: np.ndarray) -> bool:
             if whole * min(len(ours), len(theirs)) < share * max(len(ours), len(theirs)):
@@ -80,8 +75,8 @@ class Likeness:
 
         for doc_id, partners in zip(table["doc_id"].to_pylist(), table["partners"], strict=True):
             for partner in partners.values.to_numpy().tolist():
-                if root(doc_id) != root(partner) and are_alike(sets[doc_id], sets[partner]):
-                    parents[root(doc_id)] = root(partner)
+                if groups.root(doc_id) != groups.root(partner) and are_alike(sets[doc_id], sets[partner]):
+                    groups.unite(doc_id, partner)
                     sources.append(doc_id)
                     targets.append(partner)
         yield sources, targets
@@ -101,12 +96,6 @@ def _central_partners(members: DataFrame, shards: Shards) -> DataFrame:
     return ends.groupBy("shard", "doc_id").agg(F.collect_list("partner").alias("partners"))
 
 
-def _regrouped(rows: DataFrame, links: Lookup) -> DataFrame:
-    """Move each row's `group` to the component that it is a node of, if any."""
-    moved = links.join_to(rows.withColumn("node", F.col("group")), ["node"], "left")
-    return moved.withColumn("group", F.coalesce("component", "group")).select(*rows.columns)
-
-
 def _grouped(sets: DataFrame, documents: DataFrame, count: int, mean_bytes: float, likeness: Likeness) -> DataFrame:
     """The `count` distinct `sets` with their `group`, which is named after any one member."""
     index, own_group = likeness.index(), {"group": F.col("doc_id")}
@@ -118,12 +107,11 @@ def _grouped(sets: DataFrame, documents: DataFrame, count: int, mean_bytes: floa
     texts, measured = pin_and_measure(texts, size=F.sum(F.octet_length("text")))
 
     shards = Shards.for_size(sets.sparkSession, measured["size"])
-    first = Lookup(connected_components(_confirmed(shards, _central_partners(members, shards), texts, likeness)))
-    shards, close = index.close_pairs(_regrouped(members.withColumns(own_group), first), sets, mean_bytes)
-    ends = _confirmed(shards, close, texts, likeness)
-    for end in ("source", "target"):
-        ends = _regrouped(ends.withColumnRenamed(end, "group"), first).withColumnRenamed("group", end)
-    return _regrouped(_regrouped(sets.withColumns(own_group), first), Lookup(connected_components(ends)))
+    first = components(_confirmed(shards, _central_partners(members, shards), texts, likeness))
+    members = renamed(members.select("bucket", "doc_id").withColumns(own_group), "group", first)
+    further = _confirmed(*index.close_pairs(pin(members), sets, mean_bytes), texts, likeness)
+    second = components(renamed(renamed(further, "source", first), "target", first))
+    return renamed(renamed(sets.withColumns(own_group), "group", first), "group", second)
 
 
 def group_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartatlas.llm import minhash
+from cartatlas.llm.components import components
 from cartatlas.llm.hamming import MultiIndex
 from cartatlas.llm.near_duplicates import Likeness, group_near_duplicates
+from cartatlas.llm.shards import SHARD_SETTING
 from cartatlas.workspace import pin
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def brute_force(rows, width, percent):
@@ -53,6 +55,14 @@ def test_the_hamming_join_finds_each_pair_within_the_radius_once(spark, chunk_er
     assert sorted(pairs) == [pair for pair in close if pair[0] < 99]
 
 
+def test_components_of_a_graph_that_takes_several_rounds(spark, configure):
+    configure({SHARD_SETTING: "1500"})
+    links = [(node, node + 1) for node in range(300)] + [(1000, node) for node in range(1001, 1200)] + [(-1, -1)]
+    members = components(frame(spark, links, "source bigint, target bigint"))
+    found = members.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert_same_rows(found, [(0, 300, 301), (1000, 1199, 200), (-1, -1, 1)])
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
 def test_chains_crowds_borderline_pairs_and_odd_rows(spark, width, percent):
     chance, source = random.Random(width), prose(1, 600)
