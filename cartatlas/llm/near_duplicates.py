@@ -63,7 +63,11 @@ class Likeness:
         return dict(sorted(named, key=lambda pair: (len(pair[1]), minhash.fingerprint(pair[1]))))
 
     def confirm(self, _: int, table: pa.Table) -> Iterator[Columns]:
-        """Try each document against its `partners`, leaving out the pairs that earlier links already connect."""
+        """Try each document against its `partners`, leaving out the pairs that earlier links already connect.
+
+        The pairs are taken in the order of their ids, so a task that runs again leaves out the same ones.
+        """
+        table = table.sort_by("doc_id")
         share, whole = Fraction(str(self.similarity)).as_integer_ratio()
         sets, groups, sources, targets = self._sets_by_id(table), DisjointSets(), [], []
 
@@ -74,7 +78,7 @@ class Likeness:
             return whole * int(common) >= share * int(len(ours) + len(theirs) - common)
 
         for doc_id, partners in zip(table["doc_id"].to_pylist(), table["partners"], strict=True):
-            for partner in partners.values.to_numpy().tolist():
+            for partner in np.sort(partners.values).tolist():
                 if groups.root(doc_id) != groups.root(partner) and are_alike(sets[doc_id], sets[partner]):
                     groups.unite(doc_id, partner)
                     sources.append(doc_id)
