@@ -1,5 +1,6 @@
 """What all streaming jobs share: checkpoints, exactly-once sinks and the rule for being on time."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -39,10 +40,12 @@ def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 class StreamJob(ABC):
     """A job whose tables and checkpoints live in one folder. A new job on the same folder carries on from there.
 
-    Its queries start with the session's configuration plus the job's own `settings`.
+    Its queries start with the session's configuration plus the job's own `settings`. If it holds every row in its
+    state for a while, `memory_seconds` says for how long.
     """
 
     settings: Mapping[str, str] = {}
+    memory_seconds: float = math.inf
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
