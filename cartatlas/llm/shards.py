@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartatlas.llm.arrays import mix, offsets_of, runs
-from cartatlas.llm.texts import Columns, Texts, arrow_schema, id_and_text, map_texts, record_batch
+from cartatlas.llm.texts import Columns, Texts, arrow_schema, id_and_text, map_texts, record_batch, release_memory
 
 SHARD_SETTING = "spark.cartatlas.llm.shardBytes"
 DEFAULT_SHARD_BYTES = 16 << 20
@@ -67,7 +67,9 @@ class Shards:
         types = arrow_schema(schema)
 
         def result(key: tuple, *tables: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([record_batch(each, types) for each in work(key[0].as_py(), *tables)], types)
+            batches = [record_batch(columns, types) for columns in work(key[0].as_py(), *tables)]
+            release_memory()
+            return pa.Table.from_batches(batches, types)
 
         # Renaming gives the columns new identities; Spark confuses those of two inputs that come from one table.
         dealt = (rows.repartitionById(min(self.count, _MAX_TASKS), "shard").toDF(*rows.columns) for rows in inputs)

@@ -1,5 +1,6 @@
 """Batches of texts as flat byte arrays, and running a Python function over them on the executors."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -21,6 +22,9 @@ cloudpickle.register_pickle_by_value(cartatlas)
 # The arrays derived from this much text still fit the processor's cache.
 CHUNK_BYTES = 1 << 19
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 2 << 20
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -92,12 +96,24 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would otherwise keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields plain columns."""
     types = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (record_batch(columns, types) for columns in work(batches)), schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (record_batch(columns, types) for columns in work(batches))
+        release_memory()
+
+    return rows.mapInArrow(results, schema)
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -123,5 +139,12 @@ def _regrouped(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Texts]
 def map_texts(
     documents: DataFrame, work: Callable[[Texts], Columns], schema: str, batch_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Apply `work` to all documents where they lie, in batches of about `batch_bytes`."""
+    """Apply `work` to all documents where they lie, in batches of about `batch_bytes`.
+
+    Spark's default Arrow batches suit narrow rows. With whole texts each task holds several copies of 64 MB outside
+    the heap, so a session that has not chosen a size is given a smaller one.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
     return map_batches(id_and_text(documents), lambda batches: map(work, _regrouped(batches, batch_bytes)), schema)
