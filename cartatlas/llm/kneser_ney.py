@@ -26,6 +26,7 @@ from cartatlas.workspace import pin, pin_and_measure
 BOUNDARY, ECHO = 0xFF, 0xFE
 SYMBOLS = 256
 MAX_ORDER = 7
+ECHO_LENGTH = 0.1
 
 # For counts of 1, 2 and more, where the training text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -148,7 +149,7 @@ class _Scoring:
                 probability = shares[keys.get_indexer(suffix)] + leftover * probability
             echoes = np.diff(np.searchsorted(np.flatnonzero(chunk.data == ECHO), chunk.offsets))
             totals = np.add.reduceat(np.log(probability)[codes], arrays.offsets_of(chunk.lengths + 1)[:-1])
-            yield chunk.ids, chunk.lengths + 1 - echoes, totals
+            yield chunk.ids, chunk.lengths + 1 - (1 - ECHO_LENGTH) * echoes, totals
 
 
 @dataclass(frozen=True)
@@ -190,7 +191,8 @@ class KneserNeyModel:
     def log_likelihoods(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_symbols` and the natural `log_likelihood` of the text.
 
-        The closing boundary counts as a symbol. Echoes do not, so stuttering adds surprise without adding length.
+        The closing boundary counts as a symbol and an echo as `ECHO_LENGTH` of one, so that stuttering adds surprise
+        but hardly any length.
         """
         shards = Shards.for_texts(documents, _SHARD_SCALE)
         size = max(shards.size, self.gram_count * _MODEL_BYTES_PER_GRAM)
@@ -198,4 +200,4 @@ class KneserNeyModel:
         scoring, corpus = _Scoring(model_shards.count, self.order), shards.deal_documents(documents, _with_echoes)
         weights = self.weights.withColumn("shard", scoring.shard_of(F.col("key")).cast("int"))
         answers = model_shards.run(scoring.answer, BLOCKS, shards.run(scoring.ask, BLOCKS, corpus), weights)
-        return shards.run(scoring.score, "doc_id long, n_symbols long, log_likelihood double", corpus, answers)
+        return shards.run(scoring.score, "doc_id long, n_symbols double, log_likelihood double", corpus, answers)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cartatlas.llm.kneser_ney import ECHO, FALLBACK_DISCOUNTS, KneserNeyModel, discounts
+from cartatlas.llm.kneser_ney import ECHO, ECHO_LENGTH, FALLBACK_DISCOUNTS, KneserNeyModel, discounts
 from cartatlas.llm.quality import judge_quality
 from tests.llm.corpora import documents, odd_rows, prose, text
 
@@ -62,7 +62,8 @@ def test_likelihoods_follow_the_textbook_recursion(spark, order):
     for row, (doc_id, body) in zip(scored, rows[:-1], strict=True):
         grams = grams_of(body, order)
         expected = sum(math.log(probability(gram)) for gram in grams)
-        assert tuple(row) == (doc_id, sum(gram[-1] != ECHO for gram in grams), pytest.approx(expected, rel=1e-5))
+        length = sum(ECHO_LENGTH if gram[-1] == ECHO else 1 for gram in grams)
+        assert tuple(row) == pytest.approx((doc_id, length, expected), rel=1e-5)
 
 
 def test_junk_goes_and_each_language_has_its_own_threshold(spark):
