@@ -19,7 +19,7 @@ from cartatlas.llm.texts import Columns, Texts, list_array
 from cartatlas.workspace import pin_and_measure
 
 PARTNERS = "shard int, doc_id long, partners array<long>"
-TILE_SIDE = 256
+TILE_SIDE = 1024
 
 _MEMBERS = "bucket long, doc_id long, company long"
 _INDEX_BITS = 12
