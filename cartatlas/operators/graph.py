@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _numbered_links(edges: DataFrame, nodes: Lookup) -> DataFrame:
     """The edges between node numbers with each one's `share` of its source, plus an empty loop on every node.
 
-    A source with very many edges has them in several lanes. A link also tells the next round about its target.
+    A source with very many edges has them in several lanes. A link also carries the facts about its target.
     """
     leaving = nodes.join_to(edges.withColumnRenamed("source", "node"), ["node"]).selectExpr(
         "node_id AS source_id",
@@ -67,7 +67,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A score is kept as the node's own `inflow` plus a base that all nodes share. Sinks, the nodes without outgoing
     edges, feed only that base, and what they hold is measured while an iteration is checkpointed. The links are laid
-    out by source once, and the rounds move only scores.
+    out by source once, and the iterations move only scores.
     """
     edges = pin(edges)
     ends = edges.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, 0L AS weight)))")
