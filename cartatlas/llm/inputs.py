@@ -5,16 +5,9 @@ from pyspark.sql import functions as F
 
 from cartatlas.llm.kneser_ney import KneserNeyModel
 from cartatlas.llm.texts import id_and_text
-from cartatlas.llm.urls import host_and_path
 from cartatlas.operators.joins import Lookup
 from cartatlas.sources.tables import table_path
 
-# Words that give away gambling, adult, pharmacy, piracy, spam and tracking sites when they stand in a host name.
-TELLTALE_WORDS = (
-    "ads adserver adult bet bets betting casino crack escort gambling lottery malware payday phishing pills poker porn "
-    "slots spam torrent viagra warez xxx"
-).split()
-
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
@@ -38,10 +31,3 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(" ", F.slice(words, 1, split)).alias("question"),
         F.concat_ws(" ", F.slice(words, split + 1, F.size(words))).alias("answer"),
     )
-
-
-def labelled_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URLs of the pages, labelled as `blocked` if a telltale word stands in the host."""
-    host, _ = host_and_path(F.col("url"))
-    has_telltale = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(TELLTALE_WORDS))
-    return read(spark, data_dir, "pages").select("url", has_telltale.alias("blocked"))

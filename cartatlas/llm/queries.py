@@ -14,15 +14,6 @@ from cartatlas.llm.secret_scan import PATTERN_KINDS, find_secrets
 from cartatlas.llm.substrings import remove_copied_passages
 from cartatlas.llm.suffixes import remove_repeated_bytes
 from cartatlas.llm.tokens import token_pieces
-from cartatlas.llm.urls import Rule, UrlClassifier, filter_urls
-
-URL_RULES = (
-    Rule("allow", "org", "/"),
-    Rule("block", "example.org", "/es/"),
-    Rule("block", "example.org", "/en/1"),
-    Rule("allow", "com", "/fr/"),
-    Rule("block", "com", "/de/"),
-)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +80,6 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, its host and path, the rule that fits it, and the verdict of that rule or else of the classifier."""
-    classifier = UrlClassifier.train(inputs.labelled_urls(spark, data_dir))
-    return filter_urls(inputs.read(spark, data_dir, "pages"), classifier, URL_RULES)
-
-
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, its five nearest among all embeddings."""
     embeddings = inputs.read(spark, data_dir, "embeddings")

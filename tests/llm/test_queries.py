@@ -97,10 +97,3 @@ def test_quality_classifier(spark, sample_dir, table):
     bad, good = ([kept[key] for key, label in table("labels", "doc_id", "quality") if label == own] for own in (0, 1))
     assert np.mean(good) > 0.95
     assert np.mean(bad) < 0.2
-
-
-def test_url_filter(spark, sample_dir, table):
-    judged = queries.url_filter(spark, sample_dir).collect()
-    verdicts = {str(rule): rule.verdict for rule in queries.URL_RULES}
-    assert sorted(row[:1] for row in judged) == sorted(table("pages", "page_id"))
-    assert all(row.verdict == verdicts.get(row.rule, "block" if row.block_score > 0.5 else "allow") for row in judged)

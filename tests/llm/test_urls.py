@@ -2,11 +2,20 @@
 
 import random
 
-from cartatlas.llm.queries import URL_RULES
 from cartatlas.llm.urls import Rule, UrlClassifier, filter_urls
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
+RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+    Rule("allow", "a.net", "/"),
+    Rule("block", "net", "/xy"),
+)
+
 
 def pages(spark, rows):
     return with_clashing_columns(frame(spark, rows, "page_id bigint, url string"))
@@ -32,8 +41,7 @@ def test_the_longest_fitting_rule_decides(spark):
     ]
     ids = [None, *(number // 2 for number in range(1, len(cases)))]
     table = pages(spark, zip(ids, (case[0] for case in cases), strict=True))
-    rules = [*URL_RULES, Rule("allow", "a.net", "/"), Rule("block", "net", "/xy")]
-    judged = filter_urls(table, trained(spark, []), rules).drop("block_score")
+    judged = filter_urls(table, trained(spark, []), RULES).drop("block_score")
     assert_same_rows(judged, [(page_id, *case[1:]) for page_id, case in zip(ids, cases, strict=True)])
 
 
@@ -53,4 +61,4 @@ def test_the_classifier_generalises_to_unseen_hosts(spark):
 def test_examples_of_one_kind_and_an_empty_table(spark):
     classifier = trained(spark, [("http://ka.test/", 0)])
     assert filter_urls(pages(spark, [(1, "http://other.example/")]), classifier).first().verdict == "allow"
-    assert filter_urls(pages(spark, []), classifier, URL_RULES).collect() == []
+    assert filter_urls(pages(spark, []), classifier, RULES).collect() == []
