@@ -28,6 +28,7 @@ BLOCKS = "shard int, block binary"
 _SMALLEST_USEFUL_BYTES = 1 << 15
 _ROW_BYTES = 32
 _MAX_TASKS = 1 << 16
+_FEWEST_IN_PLANES = 16
 
 
 def shard_bytes(spark: SparkSession) -> int:
@@ -109,22 +110,30 @@ def _from_planes(blocks: Sequence[bytes], dtype: npt.DTypeLike) -> np.ndarray:
     return np.concatenate(planes, out=rows).reshape(-1).view(dtype)
 
 
-def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
-    """An order that groups rows by shard, the shards that occur, and their slices of that order."""
+def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that groups rows by shard, the shards that occur, and their offsets in that order."""
     order = np.argsort(shards, kind="stable")
     starts, lengths = runs(shards[order])
-    return order, shards[order[starts]], list(map(slice, starts.tolist(), (starts + lengths).tolist()))
+    return order, shards[order[starts]], offsets_of(lengths)
 
 
 def deal(values: np.ndarray, shards: np.ndarray) -> Columns:
-    """Blocks that take each record to its shard."""
-    order, targets, slices = _by_shard(shards)
-    return targets, [_to_planes(values.take(order[rows])) for rows in slices]
+    """Blocks that take each record to its shard. Short ones hold the records as they are and take no Python step."""
+    order, targets, offsets = _by_shard(shards)
+    values = values.take(order)
+    blocks = Texts(targets, offsets * values.itemsize, values.view(np.uint8))
+    for block in np.flatnonzero(np.diff(offsets) >= _FEWEST_IN_PLANES):
+        planes = _to_planes(values[offsets[block] : offsets[block + 1]])
+        blocks.data[blocks.offsets[block] : blocks.offsets[block + 1]] = np.frombuffer(planes, np.uint8)
+    return targets, blocks.to_arrow()
 
 
-def gather(blocks: pa.Table, dtype: npt.DTypeLike) -> np.ndarray:
+def gather(blocks: pa.Table, dtype: np.dtype) -> np.ndarray:
     """The records of blocks made by `deal`, in no particular order."""
-    return _from_planes(blocks["block"].to_pylist(), dtype)
+    is_short = pc.less(pc.binary_length(blocks["block"]), _FEWEST_IN_PLANES * dtype.itemsize)
+    short = blocks["block"].filter(is_short).combine_chunks()
+    in_planes = _from_planes(blocks["block"].filter(pc.invert(is_short)).to_pylist(), dtype)
+    return np.concatenate([in_planes.view(np.uint8), Texts.from_arrow(np.arange(len(short)), short).data]).view(dtype)
 
 
 def _text_header(id_type: npt.DTypeLike) -> np.dtype:
@@ -133,9 +142,10 @@ def _text_header(id_type: npt.DTypeLike) -> np.dtype:
 
 def deal_texts(texts: Texts, shards: np.ndarray) -> Columns:
     """Compressed blocks that take each text to its shard."""
-    order, targets, slices = _by_shard(shards)
+    order, targets, offsets = _by_shard(shards)
     texts, compress = texts.take(order), zstandard.ZstdCompressor(level=1).compress
     headers = records(_text_header(texts.ids.dtype), id=texts.ids, length=texts.lengths)
+    slices = map(slice, offsets[:-1], offsets[1:])
     parts = ((_to_planes(headers[rows]), texts.part(rows).data.tobytes()) for rows in slices)
     return targets, [compress(len(header).to_bytes(4) + header + data) for header, data in parts]
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from cartatlas.llm import arrays, census
 from cartatlas.llm.covers import PERFECT_COVERS, DifferenceCover
-from cartatlas.llm.shards import SHARD_SETTING, Shards, deal_texts, gather_documents
+from cartatlas.llm.shards import SHARD_SETTING, Shards, deal, deal_texts, gather, gather_documents, records
 from cartatlas.llm.texts import Texts
 from cartatlas.llm.words import plain_words_of, spaced_words
 
@@ -63,9 +63,19 @@ def test_texts_survive_being_dealt(strings):
     assert gathered.to_arrow().to_pylist() == [string.encode() for string in strings]
 
 
+@pytest.mark.parametrize(("count", "shard_count"), [(0, 3), (1000, 3), (1000, 60), (1000, 10**7)])
+def test_records_reach_their_shard_in_long_and_short_blocks(count, shard_count):
+    kind, shards = np.dtype([("key", np.int64), ("weight", np.float32)]), Shards(shard_count, 0)
+    values = records(kind, key=np.arange(count), weight=np.arange(count) / 2)
+    blocks = pa.table(list(deal(values, shards.of(values["key"]))), ["shard", "block"])
+    assert np.sort(gather(blocks, kind)).tolist() == values.tolist()
+    for row in range(0, len(blocks), 20):
+        assert set(shards.of(gather(blocks.slice(row, 1), kind)["key"])) == {blocks["shard"][row].as_py()}
+
+
 def test_a_hot_key_takes_no_more_space_than_a_rare_one():
     (_, hot), (_, rare) = (census.report(Shards(4, 0), 0, np.full(count, 7, np.uint64)) for count in (100_000, 1))
-    assert list(map(len, hot)) == list(map(len, rare))
+    assert hot.nbytes == rare.nbytes
 
 
 def test_the_number_of_shards_follows_the_input(spark, configure):
