@@ -104,12 +104,12 @@ class _Master:
 
 
 def plan_patterns(
-    histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-4, max_rounds: int = 120
+    histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-4, max_pricings: int = 120
 ) -> dict[Pattern, int]:
     """Patterns and their numbers of sequences that hold exactly the pieces of a histogram of lengths.
 
     The search ends when the linear program is provably within `tolerance`, or one sequence, of its optimum, or
-    after `max_rounds` of pricing. Its solution is rounded down, and the few pieces left over are placed greedily.
+    after `max_pricings` knapsacks. Its solution is rounded down, and the few pieces left over are placed greedily.
     Ending early can only cost padding, never a piece.
     """
     if not histogram:
@@ -118,7 +118,7 @@ def plan_patterns(
     if lengths[0] < 1 or lengths[-1] > capacity:
         raise ValueError(f"Pieces must hold from 1 to {capacity} tokens.")
     master, fewest = _Master(lengths, demand, capacity), lengths @ demand / capacity
-    for _ in range(max_rounds):
+    for _ in range(max_pricings):
         best_worth, proposals = master.propose()
         sequences = master.uses.sum()
         fewest = max(fewest, sequences / best_worth)

@@ -22,17 +22,19 @@ from cartatlas.llm.words import Words, plain_words, plain_words_of
 _RESULT = "doc_id long, licences array<struct<licence: string, dice: double, first_word: long, n_words: long>>"
 _MATCH = np.dtype([("row", "i8"), ("licence", "i8"), ("dice", "f8"), ("first_word", "i8"), ("n_words", "i8")])
 _ROUNDING_SLACK = 1e-9
+_STEP_WORDS = 1 << 15
 
 
 def _divisions(words: Words) -> Iterator[np.ndarray]:
-    """The word offsets that divide a batch into whole texts, into paragraphs, into lines and into sentences."""
+    """A portion at a time, the word offsets of the whole texts, the paragraphs, the lines and the sentences."""
     data = words.texts.data
     lines = np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))
     paragraphs = lines[1:][lines[1:] == lines[:-1]]
     stops = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
     sentences = np.searchsorted(words.starts, stops[data.take(stops + 1, mode="clip") <= ord(" ")])
     for borders in ([], [paragraphs], [lines], [paragraphs, sentences]):
-        yield arrays.distinct(np.concatenate([words.offsets, *borders]))
+        offsets = arrays.distinct(np.concatenate([words.offsets, *borders]))
+        yield from (offsets[part.start : part.stop + 1] for part in arrays.portions(np.diff(offsets), _STEP_WORDS))
 
 
 def _bigram_sets(bigrams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +87,7 @@ class _Templates:
 
     def scan(self, texts: Texts) -> Columns:
         """Each text's id and licences."""
-        words, found = plain_words(texts), []
+        words, found = plain_words(texts), [np.empty(0, _MATCH)]
         numbers, hashes = _numbered_bigrams(words)
         known = self.bigrams.get_indexer(hashes)
         for offsets in _divisions(words):

@@ -52,4 +52,5 @@ def test_size_bounds_lose_no_match(spark):
 
 def test_no_documents_or_no_templates(spark):
     assert named(spark, []) == []
+    assert named(spark, [(1, None)]) == [(1, [])]
     assert named(spark, [(1, "All rights reserved.")], templates=()) == [(1, [])]

@@ -55,7 +55,7 @@ def test_the_hamming_join_finds_each_pair_within_the_radius_once(spark, chunk_er
     assert sorted(pairs) == [pair for pair in close if pair[0] < 99]
 
 
-def test_components_of_a_graph_that_takes_several_rounds(spark, configure):
+def test_components_of_a_graph_that_takes_several_contractions(spark, configure):
     configure({SHARD_SETTING: "1500"})
     links = [(node, node + 1) for node in range(300)] + [(1000, node) for node in range(1001, 1200)] + [(-1, -1)]
     members = components(frame(spark, links, "source bigint, target bigint"))

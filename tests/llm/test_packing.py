@@ -46,7 +46,7 @@ def test_knapsack():
 
 def test_column_generation_reaches_the_optimum_where_greedy_packing_does_not():
     histogram = {51: 600, 27: 600, 26: 600, 23: 1200}
-    assert sum(plan_patterns(histogram, 100, max_rounds=0).values()) == 1100
+    assert sum(plan_patterns(histogram, 100, max_pricings=0).values()) == 1100
     assert sum(plan_patterns(histogram, 100).values()) == 900
 
 
