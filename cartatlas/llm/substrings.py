@@ -45,25 +45,30 @@ class _AnchorSearch:
         keys = joined((self._anchors(words)[1] for words in _words_of(documents)), np.uint64)
         yield census.report(self.shards, shard, keys)
 
-    def extend(self, shard: int, documents: pa.Table, anchor_totals: pa.Table) -> Iterator[Columns]:
-        """Report the fingerprint of every window that holds a shared anchor."""
-        totals, keys, holders, checks = census.Totals(anchor_totals), [], [], []
+    def _extended(self, words: Words, anchor_totals: census.Totals) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the first word of every window that holds a shared anchor."""
+        anchors, hashes = self._anchors(words)
+        shared = anchors[anchor_totals.count(hashes) > 1]
+        rows, starts = words.windows(self.window)
+        is_anchored = covered(shared - self.cover.period + 1, shared + 1, len(words))[starts]
+        return rows[is_anchored], starts[is_anchored]
+
+    def report_windows(self, shard: int, documents: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+        """Report the fingerprint of every window that a shared anchor extends to."""
+        anchor_totals, keys, holders, checks = census.Totals(answers), [], [], []
         for words in _words_of(documents):
-            anchors, hashes = self._anchors(words)
-            shared = anchors[totals.count(hashes) > 1]
-            rows, starts = words.windows(self.window)
-            is_anchored = covered(shared - self.cover.period + 1, shared + 1, len(words))[starts]
-            rows, starts = rows[is_anchored], starts[is_anchored]
+            rows, starts = self._extended(words, anchor_totals)
             keys.append(hash_windows(words.hashes, starts, self.window))
             holders.append(words.texts.ids[rows])
             checks.append(hash_windows(mix(words.hashes), starts, self.window, base=MIXERS[1]))
         yield census.report(self.shards, shard, *map(np.concatenate, (keys, holders, checks)))
 
-    def cut(self, _: int, documents: pa.Table, window_totals: pa.Table) -> Iterator[Columns]:
+    def cut(self, _: int, documents: pa.Table, answers: pa.Table) -> Iterator[Columns]:
         """Take the windows that an earlier document holds out of the texts."""
-        totals = census.Totals(window_totals)
+        of_anchors = answers["of_anchors"].to_numpy()
+        anchor_totals, totals = census.Totals(answers.filter(of_anchors)), census.Totals(answers.filter(~of_anchors))
         for words in _words_of(documents):
-            rows, starts = words.windows(self.window)
+            rows, starts = self._extended(words, anchor_totals)
             copied = starts[totals.seen_before(hash_windows(words.hashes, starts, self.window), words.texts.ids[rows])]
             kept = np.flatnonzero(~covered(copied, copied + self.window, len(words)))
             yield words.texts.ids, words.counts, words.counts - words.count_per_text(kept), words.join_per_text(kept)
@@ -85,5 +90,6 @@ def remove_copied_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     shards = Shards.for_texts(documents)
     search, corpus = _AnchorSearch(shards, window), shards.deal_documents(documents)
     anchors = census.repeated_keys(shards, shards.run(search.report_anchors, BLOCKS, corpus))
-    windows = census.repeated_keys(shards, shards.run(search.extend, BLOCKS, corpus, anchors))
-    return shards.run(search.cut, _RESULT, corpus, windows)
+    windows = census.repeated_keys(shards, shards.run(search.report_windows, BLOCKS, corpus, anchors))
+    answers = anchors.selectExpr("*", "true AS of_anchors").union(windows.selectExpr("*", "false"))
+    return shards.run(search.cut, _RESULT, corpus, answers)

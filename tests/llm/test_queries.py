@@ -12,14 +12,9 @@ from cartatlas.llm import queries
 from cartatlas.llm.secret_scan import PATTERN_KINDS
 from cartatlas.llm.tokens import default_tokenizer_file
 from cartatlas.sources.tables import table_path
-from tests.llm import (
-    test_near_duplicates,
-    test_neighbours,
-    test_packing,
-    test_secret_scan,
-    test_substrings,
-    test_suffixes,
-)
+from tests.llm import test_near_duplicates, test_neighbours, test_substrings, test_suffixes
+from tests.llm.test_packing import sequence_lengths
+from tests.llm.test_secret_scan import pattern_spans
 from tests.support import assert_same_rows
 
 
@@ -63,7 +58,7 @@ def test_vector_search(spark, sample_dir, table):
 
 def test_secret_scan(spark, sample_dir, texts):
     for row, (key, body) in zip(sorted(queries.secret_scan(spark, sample_dir).collect()), sorted(texts), strict=True):
-        spans = ["{}:{}:{}".format(*span) for span in test_secret_scan.pattern_spans(body)]
+        spans = ["{}:{}:{}".format(*span) for span in pattern_spans(body)]
         counts = (sum(span.startswith(kind) for span in spans) for kind in PATTERN_KINDS)
         assert row[:5] == (key, *counts, sha256(",".join(spans).encode()))
         assert [span for span in row.spans.split(",") if span.startswith(PATTERN_KINDS)] == spans
@@ -74,7 +69,7 @@ def test_sequence_packing(spark, sample_dir, texts):
     pieces = queries.sequence_packing(spark, sample_dir).collect()
     ids = {key: np.array([*tokenizer.encode(body, add_special_tokens=False).ids, 0], "<u4") for key, body in texts}
     assert all(zlib.crc32(ids[it.doc_id][it.start : it.start + it.length]) == it.ids_crc32 for it in pieces)
-    lengths = test_packing.sequence_lengths(pieces)
+    lengths = sequence_lengths(pieces)
     assert max(lengths) == 1024
     assert sum(map(len, ids.values())) == sum(lengths) > 0.98 * 1024 * len(lengths)
 

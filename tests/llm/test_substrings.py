@@ -42,5 +42,10 @@ def test_overlapping_copies_and_odd_rows(spark, window):
     assert_same_rows(remove_copied_passages(documents(spark, rows), window), brute_force(rows, window))
 
 
+def test_a_corpus_without_any_anchor(spark):
+    rows = [(1, "ka  lo"), (2, None)]
+    assert_same_rows(remove_copied_passages(documents(spark, rows)), [(1, 2, 0, "ka lo"), (2, 0, 0, "")])
+
+
 def test_an_empty_table(spark):
     assert remove_copied_passages(documents(spark, [])).collect() == []
