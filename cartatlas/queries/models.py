@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartatlas.learning import categories, forecast, offers, segments, suspicion
+from cartatlas.learning import categories, forecast, offers, risk, segments, suspicion
 from cartatlas.operators.tallies import count_sales
 from cartatlas.plans import sales
 from cartatlas.queries import inputs
+from cartatlas.sources.tables import read_table
 from cartatlas.workspace import pin
 
 logger = logging.getLogger(__name__)
@@ -48,6 +49,14 @@ def learn_suspicious_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspicion.score_buyers(inputs.purchases(spark, data_dir), inputs.blocks(spark, data_dir))
 
 
+def learn_abuse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each buyer's risk of fraud or scripting from the staff's verdicts, and log how well held-out ones rank."""
+    labels = read_table(spark, data_dir, "buyer_labels")
+    risks = risk.abuse_risks(inputs.purchases(spark, data_dir), inputs.blocks(spark, data_dir), labels)
+    logger.info("Area under the ROC curve on the test buyers: %s", risk.held_out_auc(risks))
+    return risks
+
+
 def trusted_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all categories without the purchases of suspicious buyers."""
     trusted = suspicion.without_suspicious_buyers(inputs.purchases(spark, data_dir), inputs.blocks(spark, data_dir))

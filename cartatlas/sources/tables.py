@@ -11,6 +11,7 @@ SCHEMAS = {
     "stored_category_sales": "id bigint, category string, sales_count bigint",
     "stored_product_sales": "id bigint, category string, title string, sales_count bigint",
     "stored_country_totals": "id bigint, country_id string, total double",
+    "buyer_labels": "label_id bigint, ip string, kind string",
     "row_requests": (
         "request_id bigint, request_kind string, id bigint, category string, title string, sales_count bigint"
     ),

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from cartatlas.learning import categories, forecast, offers, segments, suspicion
+from cartatlas.learning import categories, forecast, offers, risk, segments, suspicion
 from cartatlas.queries import inputs, models
 from tests.support import GEO_HEADER, NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase, write_tables
 
@@ -169,3 +169,17 @@ def test_planted_abusers_are_flagged_but_a_busy_gateway_is_not(spark, tmp_path):
     assert suspicion.without_suspicious_buyers(purchases, geography).count() == len(ordinary)
     data_dir = write_tables(tmp_path, purchases=ordinary + abuse, geo_lines=list(enumerate([GEO_HEADER, *lines])))
     assert_same_rows(models.trusted_category_counts(spark, data_dir), [("Kitchen", len(ordinary) - 3, 1), (None, 3, 2)])
+
+
+def test_the_latest_clear_verdict_counts(spark):
+    reviews = [(1, "a", "fraud"), (2, "a", "ordinary"), (3, "b", "SCRIPT"), (4, "b", "unclear"), (5, None, "fraud")]
+    latest = risk.verdicts(frame(spark, reviews, "buyer_labels"))
+    assert_same_rows(latest.drop("split_name"), [("a", False), ("b", True)])
+
+
+def test_risk_ranks_held_out_abusers_above_honest_buyers(spark, larger_sample_dir):
+    risks = models.learn_abuse_risk(spark, larger_sample_dir)
+    tested = risks.where("split_name = 'test'").collect()
+    abusive, honest = (np.array([row.risk for row in tested if row.is_abusive == own]) for own in (True, False))
+    assert risk.held_out_auc(risks) == pytest.approx((abusive[:, None] > honest).mean(), abs=0.01)
+    assert risk.held_out_auc(risks) > 0.8
