@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartatlas.functions import text, times
 from cartatlas.operators.graph import connected_components, page_rank
-from cartatlas.operators.joins import Lookup
+from cartatlas.operators.joins import Lookup, find_hot_keys
 from cartatlas.operators.ranking import TOP, highest_first, top_per_group
 from cartatlas.plans.buyers import SESSION_GAP, timed_purchases, with_overlapping_periods
 from cartatlas.workspace import pin, pin_and_measure
@@ -21,17 +21,37 @@ from cartatlas.workspace import pin, pin_and_measure
 _STEP_PERIOD = 4 * times.HOUR
 
 
-def step_counts(purchases: DataFrame) -> DataFrame:
-    """The number of steps from each `good` to each `next_good`. Repeating a purchase row changes nothing."""
-    events = timed_purchases(purchases).where(text.is_filled("good")).select("ip", "event_ts", "good").distinct()
+def _neighbours(events: DataFrame) -> DataFrame:
+    """Each own purchase's good as `next_good`, with the `good` before it in its ip and `period`, and the `pause`."""
     in_order = Window.partitionBy("ip", "period").orderBy("event_ts", "good")
-    neighbours = with_overlapping_periods(events, _STEP_PERIOD, SESSION_GAP).select(
+    neighbours = events.select(
         "is_own",
         F.lag("good").over(in_order).alias("good"),
         F.col("good").alias("next_good"),
         (F.col("event_ts") - F.lag("event_ts").over(in_order)).alias("pause"),
     )
-    steps = neighbours.where(f"is_own AND good != next_good AND pause <= {SESSION_GAP}")
+    return neighbours.where("is_own").drop("is_own")
+
+
+def _gateway_neighbours(events: DataFrame) -> DataFrame:
+    """The same minute by minute. Only each minute's first and last purchase meet those of other minutes."""
+    events = events.withColumns({"period": times.period_number("event_ts", times.MINUTE), "is_own": F.lit(True)})
+    purchase = F.struct("event_ts", "good")
+    minutes = events.groupBy("ip", "period").agg(F.min(purchase).alias("opening"), F.max(purchase).alias("closing"))
+    linked = minutes.withColumn("before", F.lag("closing").over(Window.partitionBy("ip").orderBy("period")))
+    across = linked.selectExpr("before.good", "opening.good AS next_good", "opening.event_ts - before.event_ts")
+    return _neighbours(events).union(across)
+
+
+def step_counts(purchases: DataFrame) -> DataFrame:
+    """The number of steps from each `good` to each `next_good`. Repeating a purchase row changes nothing."""
+    events = timed_purchases(purchases).where(text.is_filled("good")).select("ip", "event_ts", "good")
+    is_gateway = find_hot_keys(events, ["ip"])
+    ordinary = events if is_gateway is None else events.where(~is_gateway)
+    neighbours = _neighbours(with_overlapping_periods(ordinary.distinct(), _STEP_PERIOD, SESSION_GAP))
+    if is_gateway is not None:
+        neighbours = neighbours.union(_gateway_neighbours(events.where(is_gateway).distinct()))
+    steps = neighbours.where(f"good != next_good AND pause <= {SESSION_GAP}")
     return steps.groupBy("good", "next_good").agg(F.count("*").alias("step_count"))
 
 
