@@ -91,10 +91,15 @@ def _confirmed(shards: Shards, proposals: DataFrame, texts: DataFrame, likeness:
     return shards.run(likeness.confirm, _LINKS, proposals.join(texts, "doc_id"))
 
 
+def _with_summary(rows: DataFrame, key: str, summary: str) -> DataFrame:
+    """Give each row an aggregate of its key. Spark can split a hot key in the join only if that is stored first."""
+    return rows.join(pin(rows.groupBy(key).agg(F.expr(summary))), key)
+
+
 def _central_partners(members: DataFrame, shards: Shards) -> DataFrame:
     """Propose to each document the most central member of each of its buckets."""
-    centres = members.groupBy("bucket").agg(F.expr("min(struct(-company, doc_id)).doc_id AS centre"))
-    pairs = members.join(centres, "bucket").where("doc_id != centre").select("doc_id", "centre").distinct()
+    centred = _with_summary(members, "bucket", "min(struct(-company, doc_id)).doc_id AS centre")
+    pairs = centred.where("doc_id != centre").select("doc_id", "centre").distinct()
     both = "inline(array(struct(doc_id, centre AS partner), struct(centre AS doc_id, bigint(NULL) AS partner)))"
     ends = pairs.select("*", shards.column("doc_id")).selectExpr("shard", both)
     return ends.groupBy("shard", "doc_id").agg(F.collect_list("partner").alias("partners"))
@@ -137,7 +142,7 @@ def group_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     )
     mean_bytes = likeness.symbols + _SHINGLE_BYTES * (measured["shingles"] or 0)
     groups = _grouped(sets, documents, measured["count"], mean_bytes, likeness).select("fingerprint", "doc_id", "group")
-    named = groups.join(groups.groupBy("group").agg(F.min("doc_id").alias("least")), "group")
+    named = _with_summary(pin(groups), "group", "min(doc_id) AS least")
     component = F.coalesce("least", "doc_id")
     return sketches.join(named.select("fingerprint", "least"), "fingerprint", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
