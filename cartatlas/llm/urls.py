@@ -59,6 +59,14 @@ def _sparse_rows(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return owners(features.value_lengths().to_numpy()), features.flatten().to_numpy().astype(np.int64)
 
 
+def _bounded_sample(labelled: DataFrame, size: int) -> DataFrame:
+    """Of each label's distinct URLs, the share with the lowest hashes that should make `size`, or all if fewer."""
+    counts = dict(labelled.groupBy("blocked").agg(F.approx_count_distinct("url")).collect())
+    blocked, allowed = (size / counts.get(label, 1) for label in (True, False))
+    draw = F.xxhash64("url") / 2.0**64 + 0.5
+    return labelled.where(draw <= F.when(F.col("blocked"), blocked).otherwise(allowed)).distinct()
+
+
 @dataclass(frozen=True)
 class UrlClassifier:
     """Logistic regression on hashed character n-grams."""
@@ -70,16 +78,12 @@ class UrlClassifier:
     def train(cls, labelled: DataFrame, max_examples: int = 5000, penalty: float = 1e-3, steps: int = 200) -> Self:
         """Fit on rows of `url` and boolean `blocked`, leaving out nulls and repeats. Without rows, all is allowed.
 
-        Of each label, the `max_examples` URLs that hash lowest are collected, and both labels weigh the same in total.
+        Of each label, about `max_examples` URLs at most are collected, and both labels weigh the same in total.
         The loss, with an L2 `penalty`, is lowered by `steps` of gradient descent with momentum.
         """
-        distinct = labelled.select("url", "blocked").dropna().distinct()
-        blocked, allowed = (
-            distinct.where(F.col("blocked") == label).orderBy(F.xxhash64("url"), "url").limit(max_examples)
-            for label in (True, False)
-        )
-        sample = blocked.union(allowed).select(*host_and_path(F.col("url")), "blocked")
-        examples = sample.select(_features(), F.col("blocked").cast("int")).toArrow()
+        sample = _bounded_sample(labelled.select("url", "blocked").dropna(), max_examples)
+        described = sample.select("*", *host_and_path(F.col("url"))).select("url", _features(), F.expr("int(blocked)"))
+        examples = described.toArrow().sort_by([("url", "ascending"), ("blocked", "ascending")])
         (rows, features), labels = _sparse_rows(examples["features"].combine_chunks()), examples["blocked"].to_numpy()
         importance = 0.5 / np.bincount(labels)[labels]
         # The loss curves by at most a quarter of the mean number of features, so this step is stable.
