@@ -111,8 +111,9 @@ class ReportRun:
             if report.name in pending:
                 rows = report.rank(tallies[report.name], geo_lines, self.top)
                 self.store.append(report.table, rows, self.run_id, attempt)
+            in_order = self.stored_rows(report).coalesce(1).sortWithinPartitions("id")
             print(report.heading)
-            for line in report.describe(self.stored_rows(report).orderBy("id").toLocalIterator()):
+            for line in report.describe(in_order.toLocalIterator()):
                 print(line)
 
     def stored_rows(self, report: Report) -> DataFrame:
