@@ -45,8 +45,9 @@ class Shards:
 
     @classmethod
     def for_size(cls, spark: SparkSession, size: float, scale: int = 1) -> Self:
-        """Shards of at most `scale` times the configured size, and enough of them to fill the shuffle partitions."""
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), int(size) // _SMALLEST_USEFUL_BYTES)
+        """Shards of at most `scale` times the configured size, and enough of them to keep the cluster busy."""
+        parallelism = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+        partitions = min(int(parallelism), int(size) // _SMALLEST_USEFUL_BYTES)
         return cls(max(1, partitions, math.ceil(size / scale / shard_bytes(spark))), int(size))
 
     @classmethod
