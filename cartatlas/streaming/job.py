@@ -13,6 +13,8 @@ from cartatlas.functions import times
 from cartatlas.sinks.versioned import Notes, VersionedTable
 from cartatlas.sources.tables import SCHEMAS
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # For jobs whose state can outgrow the executors' heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,7 +65,9 @@ class StreamJob(ABC):
         """Start the queries with a trigger such as ``processingTime="1 minute"``, or with Spark's default."""
         writers = {name: each.trigger(**trigger) if trigger else each for name, each in self.writers(stream).items()}
         checkpoints = f"{self.folder}/checkpoints"
-        with _configured(self.spark, self.settings):
+        # State partitions are never coalesced, so a session that has not chosen their number gets one per core.
+        partitions = self.spark.conf.get(_PARTITIONS_SETTING, str(self.spark.sparkContext.defaultParallelism))
+        with _configured(self.spark, {_PARTITIONS_SETTING: partitions, **self.settings}):
             return [each.start(checkpointLocation=f"{checkpoints}/{name}") for name, each in writers.items()]
 
     def drain(self, stream: DataFrame) -> None:
