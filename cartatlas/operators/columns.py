@@ -1,9 +1,17 @@
-"""Adding costly columns so that they are computed once."""
+"""Adding columns: costly ones so that they are computed once, and working ones under names that are free."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in upper or lower case."""
+    taken, name = {column.lower() for table in tables for column in table.columns}, f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for columns that take regular expressions, a parser or long code to compute.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from cartatlas.operators.columns import unused_name
 from cartatlas.workspace import pin_and_measure
 
 BROADCAST_SETTING = "spark.cartatlas.broadcastBytes"
@@ -95,10 +96,11 @@ class Lookup:
         lanes = None if self.fits_broadcast else _lane_counts(left, keys)
         if lanes is None:
             return left.join(self.hinted(), keys, how)
+        lane = unused_name("lane", left, self.rows)
         # A row's partition, unlike its position or a random number, is the same when a lost task runs again.
-        salted = left.withColumn("_lane", F.spark_partition_id() % lanes)
-        repeated = self.rows.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return salted.join(repeated, [*keys, "_lane"], how).drop("_lane")
+        salted = left.withColumn(lane, F.spark_partition_id() % lanes)
+        repeated = self.rows.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return salted.join(repeated, [*keys, lane], how).drop(lane)
 
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast if they fit the budget."""

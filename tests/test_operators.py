@@ -37,6 +37,12 @@ def test_a_lookup_over_budget_joins_like_any_other_table(spark, configure, how):
     assert_same_rows(lookup.join_to(left, ["key"], how), left.join(right, "key", how))
 
 
+def test_splitting_a_hot_key_leaves_the_tables_own_columns_alone(spark, configure):
+    configure(LARGE_TABLE_SETTINGS)
+    left, right = skewed_rows(spark).toDF("key", "_lane"), spark.range(10).selectExpr("id AS key", "id AS _LANE_")
+    assert_same_rows(Lookup(right).join_to(left, ["key"]), left.join(right, "key"))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same types"):
         Lookup(spark.range(3)).join_to(spark.range(3).selectExpr("int(id)"), ["id"])
