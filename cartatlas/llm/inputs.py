@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartatlas.llm.kneser_ney import KneserNeyModel
-from cartatlas.llm.texts import id_and_text
-from cartatlas.operators.joins import Lookup
+from cartatlas.llm.selection import among
 from cartatlas.sources.tables import table_path
 
 
@@ -17,9 +16,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def trusted_model(spark: SparkSession, data_dir: str) -> KneserNeyModel:
     """A language model of all documents that are labelled as good and not as toxic."""
     labels = read(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    trusted = Lookup(labels.selectExpr("bigint(doc_id) AS doc_id"))
-    documents = id_and_text(read(spark, data_dir, "documents"))
-    return KneserNeyModel.train(trusted.join_to(documents, ["doc_id"], "left_semi"))
+    return KneserNeyModel.train(among(read(spark, data_dir, "documents"), labels))
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

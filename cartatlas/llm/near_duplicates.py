@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from cartatlas.llm import minhash
 from cartatlas.llm.components import DisjointSets, components, renamed
 from cartatlas.llm.hamming import MultiIndex
+from cartatlas.llm.selection import among
 from cartatlas.llm.shards import Shards
 from cartatlas.llm.texts import Columns, Texts, id_and_text, map_texts
-from cartatlas.operators.joins import Lookup
 from cartatlas.workspace import pin, pin_and_measure
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, signature binary"
@@ -111,9 +111,7 @@ def _grouped(sets: DataFrame, documents: DataFrame, count: int, mean_bytes: floa
     members, measured = pin_and_measure(index.members(sets, count), members=F.count("*"))
     if not measured["members"]:
         return sets.withColumns(own_group)
-    involved = Lookup(members.select("doc_id").distinct())
-    texts = involved.join_to(id_and_text(documents), ["doc_id"], "left_semi")
-    texts, measured = pin_and_measure(texts, size=F.sum(F.octet_length("text")))
+    texts, measured = pin_and_measure(id_and_text(among(documents, members)), size=F.sum(F.octet_length("text")))
 
     shards = Shards.for_size(sets.sparkSession, measured["size"])
     first = components(_confirmed(shards, _central_partners(members, shards), texts, likeness))

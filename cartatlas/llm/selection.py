@@ -1,19 +1,41 @@
-"""Applying the operators' decisions to a table of documents, whatever other columns it has."""
+"""Applying the operators' decisions to a table of documents, whatever other columns it has.
+
+Texts are far heavier than decisions, so the decisions should do the travelling. A set of ids is held as a bitmap, one
+row for each 64 neighbouring ids of which it has any. For consecutive ids, the default broadcast budget then covers
+any selection from 170 million documents. Only if the measured bitmap is larger are the documents shuffled.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartatlas.operators.columns import unused_name
 from cartatlas.operators.joins import Lookup
 
+_WORD = "shiftright(bigint(doc_id), 6)"
+_BIT = "shiftleft(1L, int(bigint(doc_id) & 63))"
+
 
 def _columns(rows: DataFrame) -> list[Column]:
     return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]
 
 
+def _by_membership(documents: DataFrame, ids: DataFrame, *, members: bool) -> DataFrame:
+    word, bits = unused_name("word", documents), unused_name("bits", documents)
+    words = ids.where("doc_id IS NOT NULL").groupBy(F.expr(_WORD).alias(word))
+    bitmap = Lookup(words.agg(F.bit_or(F.expr(_BIT)).alias(bits)))
+    placed = documents.where("doc_id IS NOT NULL").withColumn(word, F.expr(_WORD))
+    is_member = F.expr(f"coalesce({bits} & {_BIT}, 0) != 0")
+    return bitmap.join_to(placed, [word], "left").where(is_member == members).drop(word, bits)
+
+
+def among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose integer `doc_id` is among the `wanted` ones, each row once however often it is wanted."""
+    return _by_membership(documents, wanted, members=True)
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents that have a `doc_id` which is not among the `unwanted` ones."""
-    ids = Lookup(unwanted.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)))
-    return ids.join_to(documents.where("doc_id IS NOT NULL"), ["doc_id"], "left_anti").select(_columns(documents))
+    """The documents that have an integer `doc_id` which is not among the `unwanted` ones."""
+    return _by_membership(documents, unwanted, members=False)
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
