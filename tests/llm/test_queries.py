@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from cartatlas.llm import queries
+from cartatlas.llm import inputs, queries
+from cartatlas.llm.kneser_ney import KneserNeyModel
+from cartatlas.llm.quality import judge_quality
 from cartatlas.llm.secret_scan import PATTERN_KINDS
+from cartatlas.llm.selection import among
 from cartatlas.llm.tokens import default_tokenizer_file
 from cartatlas.sources.tables import table_path
 from tests.llm import test_near_duplicates, test_neighbours, test_substrings, test_suffixes
@@ -92,3 +95,14 @@ def test_quality_classifier(spark, sample_dir, table):
     bad, good = ([kept[key] for key, label in table("labels", "doc_id", "quality") if label == own] for own in (0, 1))
     assert np.mean(good) > 0.95
     assert np.mean(bad) < 0.2
+
+
+def test_quality_verdicts_hold_for_texts_that_the_model_never_saw(spark, larger_sample_dir):
+    documents, labels = (inputs.read(spark, larger_sample_dir, name) for name in ("documents", "labels"))
+    # Splitting by text keeps all copies of a document on the same side.
+    labels = labels.join(documents.selectExpr("doc_id", "crc32(text) % 2 = 0 AS is_held_out"), "doc_id")
+    model = KneserNeyModel.train(among(documents, labels.where("NOT is_held_out AND quality = 1 AND toxic = 0")))
+    judged = judge_quality(documents, model).join(labels.where("is_held_out"), "doc_id").collect()
+    bad, good = ([row.kept for row in judged if row.quality == label] for label in (0, 1))
+    assert np.mean(good) > 0.95
+    assert np.mean(bad) < 0.2
