@@ -10,13 +10,11 @@ from cartatlas.plans.countries import country_tallies
 
 # HyperLogLog with 2**13 registers: about 4 kB, with a standard error of 1.2%.
 _HLL_LOG_REGISTERS = 13
-# The rank of an estimated quantile is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size takes about 400 kB. Its ranks are off by under 0.02% of the rows in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 16_384
 # With this many counters a count is off by less than one in 2,500 of all purchases.
 _GOODS_TRACKED = 10_000
 _SKETCH_MERGE_LANES = 256
-# Spark's quantile summaries cannot be merged in levels, so very many file splits are read by this many tasks.
-_MAX_SCAN_TASKS = 16_384
 
 
 def _merge_lane() -> Column:
@@ -54,10 +52,15 @@ def rolling_buyers(sketches: DataFrame, days: int = 28) -> DataFrame:
 
 def amount_quantiles(purchases: DataFrame) -> DataFrame:
     """Each category's number of finite amounts and estimates of their median, 90th and 99th percentile."""
-    quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    named = (quantiles[position].alias(name) for position, name in enumerate(("p50", "p90", "p99")))
-    by_category = purchases.where(money.is_finite("amount")).coalesce(_MAX_SCAN_TASKS).groupBy("category")
-    return by_category.agg(F.count("*").alias("amount_count"), *named)
+    lanes = (
+        purchases.where(money.is_finite("amount"))
+        .groupBy("category", _merge_lane())
+        .agg(F.kll_sketch_agg_double("amount", _QUANTILE_SKETCH_SIZE).alias("amounts"))
+    )
+    merged = lanes.groupBy("category").agg(F.kll_merge_agg_double("amounts", _QUANTILE_SKETCH_SIZE).alias("amounts"))
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    named = (F.kll_sketch_get_quantile_double("amounts", F.lit(share)).alias(name) for name, share in shares.items())
+    return merged.select("category", F.kll_sketch_get_n_double("amounts").alias("amount_count"), *named)
 
 
 def frequent_products(purchases: DataFrame) -> DataFrame:

@@ -74,8 +74,10 @@ def test_the_time_filter_reaches_the_scan(spark, sample_dir, explained):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(event_ts,4102444799\)", plan)
 
 
-def test_limiting_scan_tasks_keeps_columns_pruned(spark, sample_dir, explained):
+def test_quantile_sketches_are_merged_in_two_levels_and_read_two_columns(spark, sample_dir, explained):
     plan = explained(all_queries()["approx_amount_quantiles"](spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Coalesce" not in plan
     assert "ReadSchema: struct<amount:double,category:string>" in plan
 
 
