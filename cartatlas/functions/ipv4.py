@@ -74,7 +74,8 @@ def is_host(addr: ColumnOrName, first_addr: ColumnOrName, last_addr: ColumnOrNam
 
 def starts_alike(ip: ColumnOrName, network: ColumnOrName) -> Column:
     """The reports' first-character rule, by which ``010.0.0.1`` is not in ``10.0.0.0/8``."""
-    return F.ascii(ip) == F.ascii(network)
+    # As a plain equality this would become a second join key, and Spark's fastest hash table takes only one.
+    return F.ascii(ip) - F.ascii(network) == 0
 
 
 def in_subnet(

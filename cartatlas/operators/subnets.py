@@ -64,4 +64,5 @@ def judged_blocks(rows: DataFrame, blocks: DataFrame, *, repeated: bool = False)
 
 def matching_blocks(rows: DataFrame, blocks: DataFrame, *, repeated: bool = False) -> DataFrame:
     """Pair each row with every block that matches its `ip`."""
+    blocks = blocks.where(F.col("prefix_len") <= ipv4.LONGEST_PREFIX_WITH_HOSTS)
     return judged_blocks(rows, blocks, repeated=repeated).where("is_match").drop("addr", "is_host", "is_match")
