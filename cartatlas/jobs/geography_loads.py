@@ -1,13 +1,14 @@
-"""Storing geography releases: as a catalog table, and as a history of which country each range had."""
+"""Storing geography releases: as a catalog table, as an index, and as a history of which country each range had."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartatlas.operators.subnet_index import CountryIndex, StoredCountryIndex, country_buckets
 from cartatlas.plans.networks import distinct_ranges
 from cartatlas.sinks.catalog import TableLoad
-from cartatlas.sinks.versioned import VersionedTable
+from cartatlas.sinks.versioned import VersionedTable, publish
 from cartatlas.sources import geography
 from cartatlas.workspace import table_folder
 
@@ -31,6 +32,16 @@ def load_geography_file(spark: SparkSession, path: str) -> DataFrame:
     return load_blocks_table(geography.read_geography_files(spark, path))
 
 
+def store_country_index(blocks: DataFrame, folder: str) -> None:
+    """Settle a release's overlaps once and store the index, which replaces that of an earlier release as a whole."""
+    publish(country_buckets(blocks), folder)
+
+
+def read_country_index(spark: SparkSession, folder: str) -> CountryIndex:
+    """The index that was stored last in the folder, by this or any earlier session."""
+    return StoredCountryIndex(VersionedTable(spark, folder).read())
+
+
 def _version(country_id: Column, valid_from: Column, valid_to: Column, change_kind: Column) -> Column:
     return F.struct(
         country_id.alias("country_id"),

@@ -75,7 +75,7 @@ def buyer_lifts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 
     own_pace = F.col("sales_count") / shop["open_minutes"]
     network_lift = F.when(F.isnull("is_plain"), _UNLOCATED_LIFT).when(~F.col("is_plain"), _HIDDEN_NETWORK_LIFT)
-    networks = SubnetIndex(blocks.withColumn("is_plain", F.expr("NOT (is_proxy OR is_satellite)")), ["is_plain"])
+    networks = SubnetIndex.of(blocks.withColumn("is_plain", F.expr("NOT (is_proxy OR is_satellite)")), ["is_plain"])
     return networks.attach(buyers, tallied=True).select(
         "ip",
         "sales_count",

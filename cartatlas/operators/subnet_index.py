@@ -18,6 +18,7 @@ its last and those between, because a block's two ends are not its hosts. See `s
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,9 +98,14 @@ def _lowered(value: str, size: int) -> Column:
 class SubnetIndex:
     """For any ip, the least of each of some columns over all blocks that match it."""
 
-    def __init__(self, blocks: DataFrame, values: Sequence[str]):
+    def __init__(self, buckets: DataFrame, values: Sequence[str]):
         self._values = list(values)
-        self._buckets = Lookup(_buckets(blocks, values))
+        self._buckets = Lookup(buckets)
+
+    @classmethod
+    def of(cls, blocks: DataFrame, values: Sequence[str]) -> Self:
+        """Index these columns of the blocks."""
+        return cls(_buckets(blocks, values), values)
 
     def attach(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """Add the values to each row by its `ip`; they are null where no block matches.
@@ -123,6 +129,13 @@ class SubnetIndex:
         return settled.select(*rows.columns, *self._values)
 
 
+def country_buckets(blocks: DataFrame) -> DataFrame:
+    """The rows of a `CountryIndex`, which can be stored and given to `StoredCountryIndex`."""
+    # One number that is lowest for the best block, with the host bits in its upper half.
+    precedence = F.expr(f"((32L - prefix_len) << 32) + country_id + {2**31}")
+    return _buckets(blocks.withColumn("precedence", precedence), ["precedence"])
+
+
 class CountryIndex:
     """Finds an ip's country: that of the matching block with the longest prefix, then the lowest `country_id`.
 
@@ -130,9 +143,7 @@ class CountryIndex:
     """
 
     def __init__(self, blocks: DataFrame):
-        # One number that is lowest for the best block, with the host bits in its upper half.
-        precedence = F.expr(f"((32L - prefix_len) << 32) + country_id + {2**31}")
-        self._index = SubnetIndex(blocks.withColumn("precedence", precedence), ["precedence"])
+        self._index = SubnetIndex(country_buckets(blocks), ["precedence"])
 
     def locate(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """Add the `country_id` and `prefix_len` of the best block for each row's `ip`, or nulls."""
@@ -143,3 +154,10 @@ class CountryIndex:
     def located(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """As `locate`, but without the rows that no block matches."""
         return self.locate(rows, tallied=tallied).where(F.isnotnull("country_id"))
+
+
+class StoredCountryIndex(CountryIndex):
+    """The same index from `country_buckets` that were worked out earlier, so that no geography line is read."""
+
+    def __init__(self, buckets: DataFrame):
+        self._index = SubnetIndex(buckets, ["precedence"])

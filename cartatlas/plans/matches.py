@@ -28,7 +28,7 @@ def subnet_verdicts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
 def with_network_flags(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add `in_proxy` and `in_satellite`: whether any block of that kind matches the row's `ip`."""
     marks = {"in_proxy": F.when(F.col("is_proxy"), True), "in_satellite": F.when(F.col("is_satellite"), True)}
-    index = SubnetIndex(blocks.where("is_proxy OR is_satellite").withColumns(marks), list(marks))
+    index = SubnetIndex.of(blocks.where("is_proxy OR is_satellite").withColumns(marks), list(marks))
     return index.attach(rows).fillna(False, list(marks))
 
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from cartatlas.jobs.compaction import compact, file_counts
-from cartatlas.jobs.geography_loads import RangeHistory, load_blocks_table
+from cartatlas.jobs.geography_loads import RangeHistory, load_blocks_table, read_country_index, store_country_index
 from cartatlas.jobs.purchase_loads import DailySummary, ValidatedLoad, merge_delivery, open_history
 from cartatlas.jobs.report_changes import open_editable_copy, upsert_products
 from cartatlas.sinks.row_changes import DELETE, INSERT, ChangeCounts, apply_requests
@@ -158,3 +158,17 @@ def test_upserting_a_ranking_twice_changes_no_key_count_or_id(spark, tmp_path):
         upsert_products(table, ranking)
         merged = table.read().select("id", "category", "title", "sales_count")
         assert_same_rows(merged, [(4, "Toys", "ball", None), (2, None, None, 8), (6, "Toys", "kite", 3)])
+
+
+def test_a_stored_index_serves_until_that_of_the_next_release_is_complete(spark, tmp_path):
+    folder, ips = str(tmp_path / "index"), frame(spark, zip(["10.0.1.9", "10.0.1.255", "11.0.0.1", None]), "ip string")
+
+    def countries():
+        return {row.ip: row.country_id for row in read_country_index(spark, folder).located(ips).collect()}
+
+    store_country_index(blocks(spark, "10.0.0.0/8,,1", "10.0.1.0/24,,2"), folder)
+    with stopping(before_commit=1):
+        store_country_index(blocks(spark, "11.0.0.0/30,,3"), folder)
+    assert countries() == {"10.0.1.9": 2, "10.0.1.255": 1}
+    store_country_index(blocks(spark, "11.0.0.0/30,,3"), folder)
+    assert countries() == {"11.0.0.1": 3}
