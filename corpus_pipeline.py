@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is written
-as Parquet to the shared folder and read again, so a lost executor costs part of one stage at most.
+as Parquet to the shared folder and read again, so a lost executor costs part of one stage at most, and a run that
+is started again on the same work folder skips the stages that are finished.
 
 Rows without a `doc_id` or a text go in the first stage, and rows that share an id become one in the second. Texts of
 any length are processed whole, and an empty table gives no sequences. Further columns, whatever their names, pass
@@ -9,6 +10,7 @@ unchanged through all stages but the last.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from cartatlas.llm.packing import assemble_sequences, pack
 from cartatlas.llm.quality import judge_quality
 from cartatlas.llm.secret_scan import mask_secrets
 from cartatlas.llm.selection import one_row_per_id, without
+from cartatlas.llm.stages import StageStore
 from cartatlas.llm.tokens import token_pieces
 from cartatlas.session import start_session
 from cartatlas.workspace import fresh_folder
@@ -61,23 +64,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages and return the packed pieces."""
-    docs, folder = inputs.read(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+def run_in(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Run the stages that have no result in the shared `work_folder` yet, and return the packed pieces."""
+    docs, store = inputs.read(spark, sf_dir, "documents"), StageStore(spark, work_folder, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = store.result(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take the folder's documents through all stages and return the packed pieces."""
+    return run_in(spark, sf_dir, fresh_folder(spark, "corpus"))
+
+
 def main() -> None:
     """Run the pipeline from the command line and store its padded sequences."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new Parquet folder for the sequences")
-    options = parser.parse_args()
-    assemble_sequences(run(start_session(), options.data_dir)).write.parquet(options.output)
+    parser.add_argument("--work-folder", help="a shared folder for the stages; name it again to finish a stopped run")
+    options, spark = parser.parse_args(), start_session()
+    pieces = run_in(spark, options.data_dir, options.work_folder or fresh_folder(spark, "corpus"))
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":
