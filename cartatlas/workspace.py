@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TABLE_FOLDER_SETTING = "spark.cartatlas.tableFolder"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -50,10 +51,29 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def _for_single_use(rows: DataFrame) -> DataFrame:
+    """The same rows as a query whose shuffle files Spark releases when it has run.
+
+    Spark reads the setting when a DataFrame is made, so the session has it changed for that moment only.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(SHUFFLE_CLEANUP_SETTING).lower() == "true":
+        return rows.select("*")
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return rows.select("*")
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a reliable checkpoint, and cut their lineage."""
+    """Compute `rows` once, into a reliable checkpoint, and cut their lineage.
+
+    The shuffles that led to the checkpoint are never read again. They are released at once instead of at some later
+    garbage collection, so a job of many steps needs the disk space of its largest step and not that of all together.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _for_single_use(rows).checkpoint()
 
 
 def pin_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
