@@ -111,7 +111,8 @@ class SubnetIndex:
         """Add the values to each row by its `ip`; they are null where no block matches.
 
         If the index is small enough to broadcast, the rows are not shuffled; otherwise they are shuffled once.
-        Pass `tallied` for rows that were grouped by ip: they have no hot key, which saves the search for one.
+        Pass `tallied` for rows that were grouped by ip: they have no hot key, which saves the search for one, and
+        they are so cheap to shuffle that only a very small index is broadcast to them.
         """
         # There are at most 4,096 coarse buckets for each of the ten first digits.
         coarse_buckets = F.broadcast(self._buckets.rows.where(f"_bucket & 31 = {_COARSE}"))
@@ -122,7 +123,7 @@ class SubnetIndex:
             .select(*rows.columns, "_addr", _bucket_of_ip(_FINE), *(_lowered(value, _COARSE) for value in self._values))
         )
         if tallied:
-            found = probes.join(self._buckets.hinted(), "_bucket", "left")
+            found = probes.join(self._buckets.frugal().hinted(), "_bucket", "left")
         else:
             found = self._buckets.join_to(probes, ["_bucket"], "left")
         settled = with_computed(found, **{value: _lowered(value, _FINE) for value in self._values})
