@@ -45,6 +45,31 @@ def word_weights(training: DataFrame) -> DataFrame:
     return totals.join_to(pairs, ["word"]).select("word", "category", weight)
 
 
+def _contender_scores(goods: DataFrame, weights: Lookup) -> DataFrame:
+    """The `score` of each `category` that can win or tie for a `good`.
+
+    The winner scores at least the highest single weight among a name's n known words, so one of them gives it an nth
+    of that weight or more. This rules out nearly all of the many categories that a common word has been seen with.
+    """
+    highest = Lookup(weights.rows.groupBy("word").agg(F.max("weight").alias("highest")))
+    names = (
+        highest.join_to(_with_words(goods.select("good")), ["word"])
+        .groupBy("good")
+        .agg(F.collect_list("word").alias("words"), F.max("highest").alias("highest"))
+    )
+    contenders = (
+        weights.join_to(names.withColumn("word", F.explode("words")), ["word"])
+        .where("weight * size(words) >= highest")
+        .select("good", "words", "category")
+        .distinct()
+    )
+    return (
+        weights.join_to(contenders.select("good", "category", F.explode("words").alias("word")), ["word", "category"])
+        .groupBy("good", "category")
+        .agg(F.sum("weight").alias("score"))
+    )
+
+
 def predict_categories(purchases: DataFrame) -> DataFrame:
     """`labelled_goods` with a `predicted_category`, learned from the training goods alone.
 
@@ -53,14 +78,8 @@ def predict_categories(purchases: DataFrame) -> DataFrame:
     goods = pin(labelled_goods(purchases))
     training = goods.where("split_name = 'train'")
     commonest = training.groupBy("known_category").count().orderBy(highest_first("count", "known_category")).first()
-    winners = (
-        Lookup(word_weights(training))
-        .join_to(_with_words(goods.select("good")), ["word"])
-        .groupBy("good", "category")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("good")
-        .agg(leader("category", "score").alias("winner"))
-    )
+    scores = _contender_scores(goods, Lookup(word_weights(training)))
+    winners = scores.groupBy("good").agg(leader("category", "score").alias("winner"))
     predicted = F.coalesce("winner", F.lit(commonest.known_category if commonest else None))
     return goods.join(winners, "good", "left").select(*goods.columns, predicted.alias("predicted_category"))
 

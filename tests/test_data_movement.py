@@ -1,8 +1,13 @@
 """What jobs broadcast, shuffle and hold in one task. All addresses and purchases are made up for the tests."""
 
+import random
+import uuid
+from collections import Counter, defaultdict
+
+from cartatlas.learning import categories
 from cartatlas.operators.joins import BROADCAST_SETTING, Lookup
 from cartatlas.queries import releases
-from tests.support import GEO_HEADER, assert_same_rows, purchase, write_tables
+from tests.support import GEO_HEADER, assert_same_rows, frame, purchase, write_tables
 
 NETWORKS = [f"10.0.{number}.0/25,,7" for number in range(100)]
 # The index of these networks takes about a seventh of this budget.
@@ -13,6 +18,22 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def with_shuffled_rows(spark, action):
+    """What the action returns, and how many rows its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    recorded = (context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
+    return result, sum(stage.shuffleWriteRecords() for stage in recorded)
+
+
 def test_rankings_of_several_releases_do_not_broadcast_an_index_each(spark, configure, tmp_path):
     configure(MODEST_BUDGET)
     lines = list(enumerate([GEO_HEADER, *NETWORKS]))
@@ -26,3 +47,25 @@ def test_a_lookup_over_budget_is_not_broadcast_on_a_low_estimate(spark, configur
     configure(MODEST_BUDGET)
     lookup = Lookup(spark.range(1).selectExpr("explode(sequence(id, 50000)) AS id"))
     assert "Broadcast" not in plan_of(lookup.join_to(spark.range(10), ["id"], "left"))
+
+
+def test_a_word_seen_with_every_category_does_not_multiply_the_goods(spark):
+    nouns = [first + second for first in "abcdefghij" for second in "abcdefghij"]
+    sold = [purchase(f"new {noun} {model}", category=noun) for noun in nouns for model in range(10)]
+    purchases = frame(spark, sold, "purchases")
+    found, shuffled = with_shuffled_rows(spark, lambda: categories.predict_categories(purchases).collect())
+    assert [row.predicted_category for row in found] == [row.known_category for row in found]
+    assert 0 < shuffled < 15 * len(sold)
+
+
+def test_predictions_equal_those_from_scoring_every_category(spark, either_route):
+    rng = random.Random(12)
+    names = {" ".join(rng.sample("abcdefghijklmnopqrstuvwxyz", rng.randint(1, 6))) for _ in range(150)}
+    purchases = frame(spark, [purchase(name, category=rng.choice("ABCDEFGH")) for name in sorted(names)], "purchases")
+    predictions, weights = categories.predict_categories(purchases), defaultdict(Counter)
+    training = categories.labelled_goods(purchases).where("split_name = 'train'")
+    for word, category, weight in categories.word_weights(training).collect():
+        weights[word][category] = weight
+    scores = {name: sum((weights[word] for word in name.split()), Counter()) for name in names}
+    expected = [(name, max(sorted(score), key=score.get)) for name, score in scores.items()]
+    assert_same_rows(predictions.select("good", "predicted_category"), expected)
