@@ -17,6 +17,7 @@ The index has one row per bucket, with a map of its pieces. A piece holds separa
 its last and those between, because a block's two ends are not its hosts. See `subnets` for what matching means.
 """
 
+import copy
 from collections.abc import Sequence
 from typing import Self
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from cartatlas.functions import ipv4
 from cartatlas.operators.columns import with_computed
 from cartatlas.operators.joins import Lookup
+from cartatlas.workspace import pin
 
 # Sizes are numbers of host bits. A cell has six fewer than its bucket.
 _COARSE, _FINE = 20, 8
@@ -101,12 +103,20 @@ class SubnetIndex:
     def __init__(self, buckets: DataFrame, values: Sequence[str]):
         self._values = list(values)
         self._buckets = Lookup(buckets)
+        # There are at most 4,096 coarse buckets for each of the ten first digits.
+        self._coarse_buckets = self._buckets.rows.where(f"_bucket & 31 = {_COARSE}")
 
     @classmethod
     def of(cls, blocks: DataFrame, values: Sequence[str]) -> Self:
         """Index these columns of the blocks."""
         return cls(_buckets(blocks, values), values)
 
+    def resident(self) -> Self:
+        """The same index for a stream, each of whose batches would otherwise broadcast all of it again."""
+        index = copy.copy(self)
+        index._buckets, index._coarse_buckets = self._buckets.resident(["_bucket"]), pin(self._coarse_buckets)
+        return index
+
     def attach(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """Add the values to each row by its `ip`; they are null where no block matches.
 
@@ -114,12 +124,10 @@ class SubnetIndex:
         Pass `tallied` for rows that were grouped by ip: they have no hot key, which saves the search for one, and
         they are so cheap to shuffle that only a very small index is broadcast to them.
         """
-        # There are at most 4,096 coarse buckets for each of the ten first digits.
-        coarse_buckets = F.broadcast(self._buckets.rows.where(f"_bucket & 31 = {_COARSE}"))
         probes = (
             rows.withColumns({"_addr": ipv4.address("ip"), **dict.fromkeys(self._values, F.lit(None))})
             .select("*", _bucket_of_ip(_COARSE))
-            .join(coarse_buckets, "_bucket", "left")
+            .join(F.broadcast(self._coarse_buckets), "_bucket", "left")
             .select(*rows.columns, "_addr", _bucket_of_ip(_FINE), *(_lowered(value, _COARSE) for value in self._values))
         )
         if tallied:
@@ -140,12 +148,18 @@ def country_buckets(blocks: DataFrame) -> DataFrame:
 class CountryIndex:
     """Finds an ip's country: that of the matching block with the longest prefix, then the lowest `country_id`.
 
-    Build it once and use it on any number of DataFrames or micro-batches.
+    Build it once and use it on any number of DataFrames, or its `resident` form on micro-batches.
     """
 
     def __init__(self, blocks: DataFrame):
         self._index = SubnetIndex(country_buckets(blocks), ["precedence"])
 
+    def resident(self) -> Self:
+        """The same index for a stream; see `SubnetIndex.resident`."""
+        index = copy.copy(self)
+        index._index = self._index.resident()
+        return index
+
     def locate(self, rows: DataFrame, *, tallied: bool = False) -> DataFrame:
         """Add the `country_id` and `prefix_len` of the best block for each row's `ip`, or nulls."""
         country_id = F.expr(f"CAST(precedence % {2**32} - {2**31} AS INT) AS country_id")

@@ -56,7 +56,7 @@ class CountrySpend(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, index: CountryIndex):
         super().__init__(spark, folder)
-        self._index = index
+        self._index = index.resident()
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"totals": commit_each_batch(stream.select("ip", "amount"), self._table(), self._commit)}

@@ -4,10 +4,17 @@ import random
 import uuid
 from collections import Counter, defaultdict
 
+import pytest
+
 from cartatlas.learning import categories
 from cartatlas.operators.joins import BROADCAST_SETTING, Lookup
+from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.queries import releases
-from tests.support import GEO_HEADER, assert_same_rows, frame, purchase, write_tables
+from cartatlas.sinks.versioned import VersionedTable
+from cartatlas.streaming.ingest import PurchaseIngest
+from cartatlas.streaming.rankings import CountrySpend
+from cartatlas.streaming.replay import replay
+from tests.support import GEO_HEADER, assert_same_rows, blocks, frame, purchase, write_tables
 
 NETWORKS = [f"10.0.{number}.0/25,,7" for number in range(100)]
 # The index of these networks takes about a seventh of this budget.
@@ -69,3 +76,21 @@ def test_predictions_equal_those_from_scoring_every_category(spark, either_route
     scores = {name: sum((weights[word] for word in name.split()), Counter()) for name in names}
     expected = [(name, max(sorted(score), key=score.get)) for name, score in scores.items()]
     assert_same_rows(predictions.select("good", "predicted_category"), expected)
+
+
+@pytest.mark.parametrize("kind", [CountrySpend, PurchaseIngest])
+def test_batches_neither_broadcast_nor_shuffle_the_index_again(spark, configure, tmp_path, monkeypatch, kind):
+    configure(MODEST_BUDGET)
+    plans, stage = [], VersionedTable.stage
+
+    def recording_stage(table, rows):
+        plans.append(plan_of(rows))
+        return stage(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "stage", recording_stage)
+    job = kind(spark, tmp_path, CountryIndex(blocks(spark, *NETWORKS)))
+    result = replay(job, frame(spark, [purchase(ip=f"10.0.{n}.1") for n in range(30)], "purchases"), "received_at")
+    assert {row.country_id for row in result.collect()} == {7}
+    assert len(plans) == 3
+    for plan in plans:
+        assert plan.count("SortMergeJoin [_bucket") == plan.count("Exchange hashpartitioning(_bucket") == 1
