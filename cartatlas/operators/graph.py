@@ -67,7 +67,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A score is kept as the node's own `inflow` plus a base that all nodes share. Sinks, the nodes without outgoing
     edges, feed only that base, and what they hold is measured while an iteration is checkpointed. The links are laid
-    out by source once, and the iterations move only scores.
+    out by source once, and the iterations move only scores. These are shuffled, as a broadcast would gather all of
+    them in one process in every iteration.
     """
     edges = pin(edges)
     ends = edges.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, 0L AS weight)))")
@@ -79,7 +80,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         ),
         node_count=F.count("*"),
         sink_count=F.count_if(F.col("out_weight") == 0),
-    )
+    ).frugal()
     node_count = max(nodes.measured["node_count"], 1)
     links, measured = pin_and_measure(_numbered_links(edges, nodes), link_count=F.count("*"))
     partitions = 2 + measured["link_count"] // _LINKS_PER_PARTITION
@@ -92,7 +93,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     for _ in range(iterations):
         scores = inflows.rows.selectExpr("node_id", "explode(sequence(0L, lanes - 1)) AS lane", "inflow")
         received = (
-            links.join(F.broadcast(scores) if inflows.fits_broadcast else scores, ["node_id", "lane"])
+            links.join(scores.hint("merge"), ["node_id", "lane"])
             .groupBy("target_id", "target_is_sink", "target_lanes")
             .agg(F.sum((F.col("inflow") + base) * F.col("share")) * damping)
             .toDF("node_id", "is_sink", "lanes", "inflow")
@@ -101,4 +102,5 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         inflows = Lookup(received, sink_inflow=F.expr("sum(if(is_sink, inflow, 0))"))
         sink_inflow = inflows.measured["sink_inflow"] or 0.0
     links.unpersist()
-    return nodes.rows.join(inflows.hinted(), "node_id").select("node", (F.col("inflow") + base).alias("score"))
+    named = nodes.rows.join(inflows.frugal().hinted(), "node_id")
+    return named.select("node", (F.col("inflow") + base).alias("score"))

@@ -48,7 +48,8 @@ def step_counts(purchases: DataFrame) -> DataFrame:
     events = timed_purchases(purchases).where(text.is_filled("good")).select("ip", "event_ts", "good")
     is_gateway = find_hot_keys(events, ["ip"])
     ordinary = events if is_gateway is None else events.where(~is_gateway)
-    neighbours = _neighbours(with_overlapping_periods(ordinary.distinct(), _STEP_PERIOD, SESSION_GAP))
+    # Repeats sort next to each other and make no step, so only a gateway's are worth a shuffle to remove.
+    neighbours = _neighbours(with_overlapping_periods(ordinary, _STEP_PERIOD, SESSION_GAP))
     if is_gateway is not None:
         neighbours = neighbours.union(_gateway_neighbours(events.where(is_gateway).distinct()))
     steps = neighbours.where(f"good != next_good AND pause <= {SESSION_GAP}")

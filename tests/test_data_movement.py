@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cartatlas.learning import categories
+from cartatlas.operators import graph
 from cartatlas.operators.joins import BROADCAST_SETTING, Lookup
 from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.queries import releases
@@ -94,3 +95,16 @@ def test_batches_neither_broadcast_nor_shuffle_the_index_again(spark, configure,
     assert len(plans) == 3
     for plan in plans:
         assert plan.count("SortMergeJoin [_bucket") == plan.count("Exchange hashpartitioning(_bucket") == 1
+
+
+def test_page_rank_does_not_broadcast_its_scores(spark, monkeypatch):
+    plans = []
+
+    def recording_lookup(rows, **aggregates):
+        plans.append(plan_of(rows))
+        return Lookup(rows, **aggregates)
+
+    monkeypatch.setattr(graph, "Lookup", recording_lookup)
+    ring = spark.range(20).selectExpr("id AS source", "(id + 1) % 20 AS target", "1L AS weight")
+    assert [row.score for row in graph.page_rank(ring, iterations=2).collect()] == pytest.approx([1 / 20] * 20)
+    assert not any("Broadcast" in plan for plan in plans[-2:])
