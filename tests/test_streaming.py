@@ -156,3 +156,18 @@ def test_a_replay_keeps_seven_days_and_one_batch_in_a_state_on_disk(spark, tmp_p
     states = [progress.stateOperators[0] for query in started for progress in query.recentProgress]
     assert max(state.numRowsTotal for state in states) <= 7 * 24 + 96 + 10
     assert "rocksdbSstFileSize" in states[0].customMetrics
+
+
+def test_a_long_replay_resumes_but_does_not_rebuild_its_state_for_every_delivery(spark, tmp_path, monkeypatch):
+    job, started = DistinctEvents(spark, tmp_path), []
+
+    def start(stream, **trigger):
+        started.extend(queries := DistinctEvents.start(job, stream, **trigger))
+        return queries
+
+    monkeypatch.setattr(job, "start", start)
+    sent_twice = [arriving(day * DAY, (day + delay) * DAY) for day in range(12) for delay in (0, 5)]
+    passed = replay(job, frame(spark, sent_twice, "purchases"), "received_at", batch_rows=5)
+    assert_same_rows(passed.select("event_ts"), [(START + day * DAY,) for day in range(12)])
+    assert len(started) == 3
+    assert sum(progress.numInputRows > 0 for query in started for progress in query.recentProgress) == 5
