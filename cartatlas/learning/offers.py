@@ -8,7 +8,7 @@ best, so joining on list positions gives the exact top ten without scoring every
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartatlas.functions import text
@@ -16,7 +16,7 @@ from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import Running, Span, with_position, with_running
 from cartatlas.operators.ranking import TOP, highest_first, top_per_group
 from cartatlas.plans.buyers import timed_purchases
-from cartatlas.workspace import pin, pin_and_measure
+from cartatlas.workspace import pin_and_measure, pin_with_layout, task_count
 
 _IMAGINED_PURCHASES = 3
 # Lists are named by the overall rank of their first good, which leaves 0 for the list of all goods.
@@ -64,21 +64,35 @@ def _popularity_lists(owned: DataFrame, pair_count: int) -> DataFrame:
     )
 
 
-def _leading_pages(owned_entries: DataFrame, top: int) -> DataFrame:
+def _page() -> Column:
+    return F.expr(f"(list_rank - 1) DIV {_PAGE_SIZE}")
+
+
+def _leading_pages(owned_entries: DataFrame, top: int, tasks: int) -> DataFrame:
     """Per buyer and list, the pages of 64 positions that must hold the first `top` goods that the buyer lacks.
 
     `owned_bits` marks the positions of a page that the buyer owns, so even a gateway that owns most of the shop is
-    many small rows and not one large set.
+    many small rows and not one large set. The pages come partitioned by buyer, so that the far more numerous goods on
+    them can be ranked without a shuffle.
     """
-    page, bit = f"(list_rank - 1) DIV {_PAGE_SIZE} AS page", f"1L << int((list_rank - 1) % {_PAGE_SIZE}) AS bit"
-    positions = owned_entries.selectExpr("ip", "list_id", page, bit)
-    marked = pin(positions.groupBy("ip", "list_id", "page").agg(F.bit_or("bit").alias("owned_bits")))
+    bit = F.expr(f"1L << int((list_rank - 1) % {_PAGE_SIZE})")
+    marked = owned_entries.groupBy("ip", "list_id", _page().alias("marked")).agg(F.bit_or(bit).alias("bits"))
+    whole_list = Window.partitionBy("ip", "list_id")
+    in_order, owned = whole_list.orderBy("marked"), F.sum(F.bit_count("bits"))
+    # A marked page also stands for the unmarked ones after it, and the first for those before it.
+    spans = marked.repartition(tasks, "ip").select(
+        "*",
+        owned.over(in_order).alias("owned_so_far"),
+        F.when(F.row_number().over(in_order) == 1, 0).otherwise(F.col("marked")).alias("first_page"),
+        F.lead("marked").over(in_order).alias("next_marked"),
+        owned.over(whole_list).alias("owned_count"),
+    )
     return (
-        marked.groupBy("ip", "list_id")
-        .agg(F.sum(F.bit_count("owned_bits")).alias("owned_count"))
-        .withColumn("page", F.expr(f"explode(sequence(0, (owned_count + {top} - 1) DIV {_PAGE_SIZE}))"))
-        .join(marked, ["ip", "list_id", "page"], "left")
-        .fillna({"owned_bits": 0})
+        spans.withColumn("last_page", F.expr(f"least(next_marked - 1, (owned_so_far + {top} - 1) DIV {_PAGE_SIZE})"))
+        .where("first_page <= last_page")
+        .withColumn("page", F.explode(F.sequence("first_page", "last_page")))
+        .selectExpr("ip", "list_id", "page", "owned_count", "if(page = marked, bits, 0) AS owned_bits")
+        .where("~owned_bits != 0")
     )
 
 
@@ -92,8 +106,13 @@ class OfferModel:
         goods = _popularity_lists(owned, measured["pair_count"])
         in_whole_shop = {"list_id": F.lit(_WHOLE_SHOP), "list_rank": F.col("overall_rank"), "list_share": F.lit(0.0)}
         self._top = top
-        self._entries = Lookup(goods.unionByName(goods.withColumns(in_whole_shop)))
-        self._pages = pin(_leading_pages(self._entries.join_to(owned, ["good"]), top))
+        entries = Lookup(goods.unionByName(goods.withColumns(in_whole_shop)))
+        tasks = task_count(training.sparkSession, measured["pair_count"])
+        self._pages = pin_with_layout(_leading_pages(entries.join_to_pinned(owned, ["good"]), top, tasks))
+        # Offers come from the first pages of the lists, which stay few however long the lists grow.
+        reached = Lookup(self._pages.select("list_id", "page").distinct())
+        offered = reached.join_to(entries.rows.withColumn("page", _page()), ["list_id", "page"], "left_semi")
+        self._entries = Lookup(offered.drop("page"))
 
     def offers(self) -> DataFrame:
         """Each buyer's best goods among those they do not own, with their `place`; ties go to the more popular."""

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cartatlas.learning import categories
+from cartatlas.learning import categories, offers
 from cartatlas.operators import graph
 from cartatlas.operators.joins import BROADCAST_SETTING, Lookup
 from cartatlas.operators.subnet_index import CountryIndex
@@ -108,3 +108,22 @@ def test_page_rank_does_not_broadcast_its_scores(spark, monkeypatch):
     ring = spark.range(20).selectExpr("id AS source", "(id + 1) % 20 AS target", "1L AS weight")
     assert [row.score for row in graph.page_rank(ring, iterations=2).collect()] == pytest.approx([1 / 20] * 20)
     assert not any("Broadcast" in plan for plan in plans[-2:])
+
+
+def test_offers_from_a_long_catalogue_are_ranked_without_a_shuffle(spark, configure):
+    configure(MODEST_BUDGET)
+    training = spark.range(10_000).selectExpr("string(id % 500) AS ip", "string(id) AS good", "id % 7 AS category")
+    model = offers.OfferModel(training)
+    for chosen in (model.offers(), model.popular_offers()):
+        assert "Exchange hashpartitioning" not in plan_of(chosen)
+        assert chosen.count() == 5000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_pinned_rows_under_hot_keys_are_joined_in_place(spark, configure, how):
+    configure({BROADCAST_SETTING: "1000"})
+    left = spark.range(30_000).selectExpr("CASE WHEN id < 900 THEN id WHEN id % 2 = 0 THEN 7 END AS key", "id")
+    right = spark.range(600).selectExpr("nullif(id % 400, 0) AS key", "string(id) AS label")
+    joined, shuffled = with_shuffled_rows(spark, lambda: Lookup(right).join_to_pinned(left, ["key"], how).collect())
+    assert_same_rows(joined, left.join(right, "key", how))
+    assert 0 < shuffled < 3000
