@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ipv4, money, text, times
+from cartatlas.operators.grouping import summarise_by
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import cumulative_histogram, exact_percentile
 from cartatlas.sources.purchases import EVENT_FIELDS, dated
@@ -50,13 +51,18 @@ def profile(purchases: DataFrame) -> DataFrame:
     return values.agg(F.array(*map(_field_profile, EVENT_FIELDS)).alias("fields")).select(F.inline("fields"))
 
 
-def distinct_events(purchases: DataFrame) -> DataFrame:
-    """Each event once, with the number of times it was sent and its first arrival in epoch seconds."""
+def _merge_copies(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy(*EVENT_FIELDS).agg(
         F.count("*").alias("copy_count"), times.epoch_seconds(F.min("received_at")).alias("first_received_ts")
     )
 
 
+def distinct_events(purchases: DataFrame) -> DataFrame:
+    """Each event once, with the number of times it was sent and its first arrival in epoch seconds."""
+    # Spark groups by a normalised amount, so partitions by the plain one would be shuffled a second time.
+    return summarise_by(purchases, [name for name in EVENT_FIELDS if name != "amount"], _merge_copies)
+
+
 def arrival_delays(purchases: DataFrame) -> DataFrame:
     """Per sale date, the rows that came early or over a day late, and the exact median, p99 and longest delay."""
     delays = dated(purchases).withColumn("delay", times.epoch_seconds("received_at") - F.col("event_ts"))

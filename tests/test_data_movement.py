@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cartatlas import workspace
 from cartatlas.learning import categories, offers
 from cartatlas.operators import graph
 from cartatlas.operators.joins import BROADCAST_SETTING, Lookup
 from cartatlas.operators.subnet_index import CountryIndex
+from cartatlas.plans import quality
 from cartatlas.queries import releases
 from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.streaming.ingest import PurchaseIngest
@@ -127,3 +129,20 @@ def test_pinned_rows_under_hot_keys_are_joined_in_place(spark, configure, how):
     joined, shuffled = with_shuffled_rows(spark, lambda: Lookup(right).join_to_pinned(left, ["key"], how).collect())
     assert_same_rows(joined, left.join(right, "key", how))
     assert 0 < shuffled < 3000
+
+
+def test_events_are_merged_in_tasks_of_bounded_size_and_a_flood_of_copies_before_it_moves(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_ROWS_PER_TASK", 1000)
+    purchases = spark.range(40_000).selectExpr(
+        "'pot' AS good",
+        "if(id % 2 = 0, 0D, -0D) AS amount",
+        "least(id, 20000) AS event_ts",
+        "string(NULL) AS category",
+        "'10.0.0.1' AS ip",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS received_at",
+    )
+    events = quality.distinct_events(workspace.pin(purchases)).selectExpr("copy_count", "spark_partition_id() AS task")
+    found, shuffled = with_shuffled_rows(spark, events.collect)
+    assert Counter(row.copy_count for row in found) == {1: 20_000, 20_000: 1}
+    assert max(Counter(row.task for row in found).values()) <= 1000
+    assert 20_000 < shuffled < 21_000
