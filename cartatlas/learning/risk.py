@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartatlas.functions import money, text
-from cartatlas.learning.suspicion import buyer_lifts
+from cartatlas.functions import text
+from cartatlas.learning.suspicion import Holdings, buyer_lifts
 from cartatlas.operators.joins import Lookup
 from cartatlas.workspace import pin, pin_and_measure
 
@@ -30,14 +30,9 @@ def verdicts(labels: DataFrame) -> DataFrame:
     return latest.withColumn("split_name", F.when(F.xxhash64("ip") % _TEST_ONE_IN == 0, "test").otherwise("train"))
 
 
-def _habits(purchases: DataFrame, training: DataFrame) -> DataFrame:
+def _habits(held: Holdings, training: DataFrame) -> DataFrame:
     """Per buyer: how dear the goods were, also against their usual price, and how risky their categories are."""
-    log_price = F.when(money.is_finite("amount"), F.log("amount"))
-    holdings = pin(
-        purchases.where(text.is_filled("ip"))
-        .groupBy("ip", "category", "good")
-        .agg(F.avg(log_price).alias("log_price"))
-    )
+    holdings = held.rows.select("ip", "good", F.inline("categories"))
     usual = Lookup(holdings.groupBy("good").agg(F.avg("log_price").alias("usual")))
     reviewed, overall = pin_and_measure(
         holdings.select("ip", "category").distinct().join(training, "ip"), share=F.expr("avg(int(is_abusive))")
@@ -46,7 +41,7 @@ def _habits(purchases: DataFrame, training: DataFrame) -> DataFrame:
     risks = Lookup(reviewed.groupBy("category").agg(F.log(lift).alias("category_risk")))
     measures = {"price": "log_price", "markup": "log_price - usual", "category_risk": "category_risk"}
     figures = (F.expr(f"{how}({value}) AS {how}_{name}") for name, value in measures.items() for how in ("avg", "max"))
-    known = risks.join_to(usual.join_to(holdings, ["good"], "left"), ["category"], "left")
+    known = risks.join_to(usual.join_to_pinned(holdings, ["good"], "left"), ["category"], "left")
     return known.groupBy("ip").agg(*figures).fillna(0.0)
 
 
@@ -63,8 +58,8 @@ def _fitted_risk(training: DataFrame) -> Column:
 
 def abuse_risks(purchases: DataFrame, blocks: DataFrame, labels: DataFrame) -> DataFrame:
     """Every buyer's `risk` from 0 to 1, beside the `verdicts`; `split_name` is "unreviewed" where there is none."""
-    known = pin(verdicts(labels))
-    lifts, habits = buyer_lifts(purchases, blocks), _habits(purchases, known.where("split_name = 'train'"))
+    known, holdings = pin(verdicts(labels)), Holdings(purchases)
+    lifts, habits = buyer_lifts(purchases, blocks, holdings), _habits(holdings, known.where("split_name = 'train'"))
     logs = (F.log(name) for name in lifts.columns if name.endswith(("_lift", "_count")))
     described = lifts.join(habits, "ip").select("ip", F.array(*logs, *habits.drop("ip").columns).alias("features"))
     buyers = pin(described.join(known, "ip", "left").fillna({"split_name": "unreviewed"}))

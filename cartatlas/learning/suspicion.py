@@ -6,11 +6,13 @@ the length of the vector of log lifts above 1, and the largest lift names the re
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartatlas.functions import money, text, times
+from cartatlas.operators.grouping import summarise_by
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.subnet_index import SubnetIndex
 from cartatlas.plans.buyers import bursts
@@ -30,13 +32,36 @@ _COUNTED_EVENTS = ("refund", "overpaid", "same_good")
 def _per_buyer_and_good(purchases: DataFrame) -> DataFrame:
     log_price = F.when(money.is_finite("amount"), F.log("amount"))
     valid_ts = F.when(times.is_valid_time("event_ts"), F.col("event_ts"))
-    return purchases.groupBy("ip", "good").agg(
+    per_category = purchases.groupBy("ip", "good", "category").agg(
         F.count("*").alias("bought"),
         F.count_if(F.col("amount") < 0).alias("refunds"),
-        F.avg(log_price).alias("mean_log_price"),
+        F.count(log_price).alias("priced"),
+        F.sum(log_price).alias("log_total"),
         F.max(log_price).alias("max_log_price"),
         F.min(valid_ts).alias("first_ts"),
     )
+    return per_category.groupBy("ip", "good").agg(
+        F.sum("bought").alias("bought"),
+        F.sum("refunds").alias("refunds"),
+        F.try_divide(F.sum("log_total"), F.sum("priced")).alias("mean_log_price"),
+        F.max("max_log_price").alias("max_log_price"),
+        F.min("first_ts").alias("first_ts"),
+        F.collect_list(F.expr("struct(category, try_divide(log_total, priced) AS log_price)")).alias("categories"),
+    )
+
+
+class Holdings:
+    """The purchases reduced once to `rows` per buyer and good, with the mean `log_price` in each of its `categories`.
+
+    `open_minutes` tells for how long the shop has been selling.
+    """
+
+    def __init__(self, purchases: DataFrame):
+        # The length of an evenly filled period with the same spread, which a few stray dates hardly change.
+        open_minutes = F.greatest(F.stddev_pop("first_ts") * math.sqrt(12) / times.MINUTE, F.lit(1.0))
+        rows = summarise_by(purchases.where(text.is_filled("ip")), ["ip"], _per_buyer_and_good)
+        self.rows, measured = pin_and_measure(rows, open_minutes=open_minutes)
+        self.open_minutes = measured["open_minutes"]
 
 
 def _event_counts(holdings: DataFrame) -> DataFrame:
@@ -44,7 +69,7 @@ def _event_counts(holdings: DataFrame) -> DataFrame:
     prices = Lookup(holdings.groupBy("good").agg(F.avg("mean_log_price").alias("usual_log_price")))
     is_overpaid = F.col("max_log_price") > F.col("usual_log_price") + math.log(_OVERPAID_FACTOR)
     return (
-        prices.join_to(holdings, ["good"], "left")
+        prices.join_to_pinned(holdings, ["good"], "left")
         .groupBy("ip")
         .agg(
             F.sum("bought").alias("sales_count"),
@@ -60,20 +85,21 @@ def _lift(observed: str, expected: Column) -> Column:
     return (F.col(observed) + 1) / (expected + 1)
 
 
-def buyer_lifts(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each buyer's `sales_count`, `peak_per_minute` and lifts for bursts, refunds, prices, repeats and network."""
-    # The length of an evenly filled period with the same spread, which a few stray dates hardly change.
-    open_minutes = F.greatest(F.stddev_pop("first_ts") * math.sqrt(12) / times.MINUTE, F.lit(1.0))
-    with_buyer = purchases.where(text.is_filled("ip"))
-    holdings, shop = pin_and_measure(_per_buyer_and_good(with_buyer), open_minutes=open_minutes)
-    peaks = bursts(purchases, min_count=1).select("ip", F.col("peak_count").alias("peak_per_minute"))
+def buyer_lifts(purchases: DataFrame, blocks: DataFrame, holdings: Holdings | None = None) -> DataFrame:
+    """Each buyer's `sales_count`, `peak_per_minute` and lifts for bursts, refunds, prices, repeats and network.
+
+    Pass the `holdings` of these purchases if they have been worked out already.
+    """
+    holdings = holdings or Holdings(purchases)
+    all_bursts = summarise_by(purchases, ["ip"], partial(bursts, min_count=1))
+    peaks = all_bursts.select("ip", F.col("peak_count").alias("peak_per_minute"))
     buyers, usual = pin_and_measure(
-        _event_counts(holdings).join(peaks, "ip", "left").fillna({"peak_per_minute": 0}),
+        _event_counts(holdings.rows).join(peaks, "ip", "left").fillna({"peak_per_minute": 0}),
         peak=F.avg("peak_per_minute"),
         **{event: F.sum(event) / F.sum("sales_count") for event in _COUNTED_EVENTS},
     )
 
-    own_pace = F.col("sales_count") / shop["open_minutes"]
+    own_pace = F.col("sales_count") / holdings.open_minutes
     network_lift = F.when(F.isnull("is_plain"), _UNLOCATED_LIFT).when(~F.col("is_plain"), _HIDDEN_NETWORK_LIFT)
     networks = SubnetIndex.of(blocks.withColumn("is_plain", F.expr("NOT (is_proxy OR is_satellite)")), ["is_plain"])
     return networks.attach(buyers, tallied=True).select(

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cartatlas import workspace
-from cartatlas.learning import categories, offers
+from cartatlas.learning import categories, offers, risk
 from cartatlas.operators import graph
 from cartatlas.operators.joins import BROADCAST_SETTING, Lookup
 from cartatlas.operators.subnet_index import CountryIndex
@@ -17,7 +17,7 @@ from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.streaming.ingest import PurchaseIngest
 from cartatlas.streaming.rankings import CountrySpend
 from cartatlas.streaming.replay import replay
-from tests.support import GEO_HEADER, assert_same_rows, blocks, frame, purchase, write_tables
+from tests.support import GEO_HEADER, NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase, write_tables
 
 NETWORKS = [f"10.0.{number}.0/25,,7" for number in range(100)]
 # The index of these networks takes about a seventh of this budget.
@@ -146,3 +146,12 @@ def test_events_are_merged_in_tasks_of_bounded_size_and_a_flood_of_copies_before
     assert Counter(row.copy_count for row in found) == {1: 20_000, 20_000: 1}
     assert max(Counter(row.task for row in found).values()) <= 1000
     assert 20_000 < shuffled < 21_000
+
+
+def test_risks_shuffle_the_purchases_once_for_goods_and_once_for_bursts(spark):
+    sold = [purchase(f"good {n % 199}", 1.0 + n % 5, NEW_YEAR_TS + n, ip=f"10.0.0.{n % 100}") for n in range(19_900)]
+    purchases, labels = frame(spark, sold, "purchases"), frame(spark, [(1, "10.0.0.1", "ordinary")], "buyer_labels")
+    geography = blocks(spark, "10.0.0.0/8,,7")
+    risks, shuffled = with_shuffled_rows(spark, lambda: risk.abuse_risks(purchases, geography, labels).collect())
+    assert len(risks) == 100
+    assert 0 < shuffled < 3 * len(sold)
