@@ -17,6 +17,7 @@ from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.streaming.ingest import PurchaseIngest
 from cartatlas.streaming.rankings import CountrySpend
 from cartatlas.streaming.replay import replay
+from cartatlas.streaming.windows import BuyerSessions
 from tests.support import GEO_HEADER, NEW_YEAR_TS, assert_same_rows, blocks, frame, purchase, write_tables
 
 NETWORKS = [f"10.0.{number}.0/25,,7" for number in range(100)]
@@ -99,6 +100,20 @@ def test_batches_neither_broadcast_nor_shuffle_the_index_again(spark, configure,
         assert plan.count("SortMergeJoin [_bucket") == plan.count("Exchange hashpartitioning(_bucket") == 1
 
 
+def test_sessions_come_from_one_pass_over_each_batch(spark, tmp_path, monkeypatch):
+    job, started = BuyerSessions(spark, tmp_path), []
+
+    def start(stream, **trigger):
+        started.extend(queries := BuyerSessions.start(job, stream, **trigger))
+        return queries
+
+    monkeypatch.setattr(job, "start", start)
+    sold = [purchase(event_ts=NEW_YEAR_TS + n, ip=f"10.0.0.{n % 3}") for n in range(30)]
+    assert replay(job, frame(spark, sold, "purchases"), "received_at").count() == 3
+    batches = [progress for query in started for progress in query.recentProgress]
+    assert sum(batch.numInputRows for batch in batches if "ForeachBatch" in batch.sink.description) == len(sold)
+
+
 def test_page_rank_does_not_broadcast_its_scores(spark, monkeypatch):
     plans = []
 

@@ -122,6 +122,17 @@ def test_a_late_purchase_joins_two_sessions_and_final_ones_are_left_alone(spark,
     assert VersionedTable(spark, tmp_path / "sessions").parts_of([FINAL]) == final_parts
 
 
+def test_rows_without_a_buyer_or_a_time_close_no_session_and_repeats_count(spark, tmp_path):
+    job = BuyerSessions(spark, tmp_path)
+    nobody = [arriving(9 * DAY, ip=None), arriving(9 * DAY, ip="")]
+    not_on_time = [purchase(event_ts=None), arriving(9 * DAY, 0), arriving(9 * DAY, 0)]
+    deliver(job, arriving(0), arriving(0), arriving(1, amount=None), *nobody, *not_on_time)
+    deliver(job, *nobody)
+    deliver(job, arriving(2, amount=float("nan")))
+    assert_same_rows(job.result(), [("10.0.0.1", START, START + 2, 4, 2.0)])
+    assert_same_rows(job.set_aside(), not_on_time)
+
+
 def test_repeats_are_dropped_for_seven_days_and_then_forgotten(spark, tmp_path):
     week = 7 * DAY
     deliver(DistinctEvents(spark, tmp_path), arriving(0, amount=0.0), arriving(0, 9, amount=-0.0), arriving(week))
