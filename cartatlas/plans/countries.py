geo_enriched_export: keep repeated texts out of the shuffle

Symptom: The export shuffled over five times the size of its input.
Evidence: On 5 million purchases (0.06 GB), gathering the rows by country took 317 of 331 MB; every row carried its good, category and country name in full.
Fix: Add those texts after the shuffle. Up to 10,000 frequent goods travel as numbers and country names are joined last, by integer id. Write tasks take half the shuffled bytes, as narrower rows would otherwise enlarge their sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 720 s, shuffle 5.34 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.95 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 336 -> 303 MB; at 6 GB of input CPU 3284 -> 3137 s, shuffle 32.11 -> 21.47 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 12.18 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 571 -> 470 MB; with hot keys, at 1 GB of input CPU 728 -> 719 s, shuffle 5.37 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartatlas.functions import ColumnOrName, ipv4, money
+from cartatlas.operators.codes import Codebook
 from cartatlas.operators.joins import Lookup
 from cartatlas.operators.ordering import with_position
 from cartatlas.operators.ranking import TOP, highest_first, top_per_group
@@ -20,9 +21,10 @@ from cartatlas.sources.purchases import EVENT_FIELDS, dated
 
 def with_country_details(rows: DataFrame, countries: DataFrame, *details: str) -> DataFrame:
     """Add columns of the `countries` row whose id is the plain decimal text of `country_id`; null if there is none."""
-    listed = Lookup(countries.select(F.col("country_id").alias("_id_text"), *details))
-    keyed = rows.withColumn("_id_text", F.col("country_id").cast("string"))
-    return listed.join_to(keyed, ["_id_text"], "left").select(*rows.columns, *details)
+    country_id = F.col("country_id").try_cast(rows.schema["country_id"].dataType)
+    plain = countries.where(country_id.cast("string") == F.col("country_id"))
+    listed = Lookup(plain.select(country_id.alias("country_id"), *details))
+    return listed.join_to(rows, ["country_id"], "left").select(*rows.columns, *details)
 
 
 def spend_by_ip(purchases: DataFrame) -> DataFrame:
@@ -31,8 +33,13 @@ def spend_by_ip(purchases: DataFrame) -> DataFrame:
 
 
 def enriched_purchases(purchases: DataFrame, index: CountryIndex, countries: DataFrame) -> DataFrame:
-    """Every purchase once, located or not, with its `country_id`, `prefix_len` and `country_name`."""
-    return with_country_details(index.locate(purchases.select(*EVENT_FIELDS)), countries, "country_name")
+    """Every purchase once, located or not, with its `country_id`, `prefix_len` and `country_name`.
+
+    The rows come gathered by country. Frequent goods travel as codes, and names are added after the last shuffle.
+    """
+    goods = Codebook(purchases, ["good", "category"])
+    gathered = index.locate(goods.encode(purchases.select(*EVENT_FIELDS))).hint("rebalance", "country_id")
+    return with_country_details(goods.decode(gathered), countries, "country_name")
 
 
 def located_buyers(purchases: DataFrame, index: CountryIndex, *keys: ColumnOrName) -> DataFrame:

@@ -25,7 +25,7 @@ def geo_enriched_export(spark: SparkSession, data_dir: str, folder: str | None =
     """Publish every purchase with its country's id and name, split by country, in place of the last export."""
     purchases, index = inputs.purchases(spark, data_dir), inputs.country_index(spark, data_dir)
     enriched = countries.enriched_purchases(purchases, index, inputs.country_list(spark, data_dir))
-    return export(enriched, folder or f"{table_folder(spark)}/enriched_purchases", split_by="country_id")
+    return export(enriched, folder or f"{table_folder(spark)}/enriched_purchases", split_by="country_id", gathered=True)
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,32 @@
 """Plain Parquet folders for readers that know nothing of this library."""
 
+import math
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartatlas.sinks.files import Folder
+from cartatlas.workspace import configured
 
 _MARKER = "_EXPORT"
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
-def export(rows: DataFrame, folder: str, split_by: str) -> DataFrame:
+def _half_sized_tasks(spark: SparkSession) -> dict[str, str]:
+    """The setting that makes a task read half as many shuffled bytes as it would in this session."""
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {_TASK_SIZE_SETTING: str(math.ceil(as_bytes(spark.conf.get(_TASK_SIZE_SETTING)) / 2))}
+
+
+def export(rows: DataFrame, folder: str, split_by: str, *, gathered: bool = False) -> DataFrame:
     """Make `rows`, split by a column, the whole content of a folder, and return them as stored.
 
     They are written beside it and then take its name, so a failed write changes nothing. An earlier export is kept,
     as ``_NAME.before-ID`` in the parent folder. A folder that holds anything else is refused.
+
+    Pass `gathered` for rows that were rebalanced by the column in a narrower form and completed afterwards. They are
+    not shuffled again. Spark sizes a task by its shuffled bytes, so each gets half as many, leaving room for the rest.
     """
     spark, target = rows.sparkSession, Folder(rows.sparkSession, folder)
     if (held := target.names(".")) and _MARKER not in held:
@@ -22,7 +34,9 @@ def export(rows: DataFrame, folder: str, split_by: str) -> DataFrame:
     parent_path, name = posixpath.split(target.path)
     parent, export_id = Folder(spark, parent_path), uuid.uuid4().hex
     draft = f"_{name}.draft-{export_id}"
-    rows.hint("rebalance", split_by).write.parquet(f"{parent.path}/{draft}", partitionBy=split_by)
+    by_split = rows if gathered else rows.hint("rebalance", split_by)
+    with configured(spark, _half_sized_tasks(spark) if gathered else {}):
+        by_split.write.parquet(f"{parent.path}/{draft}", partitionBy=split_by)
     parent.create_text(f"{draft}/{_MARKER}", export_id)
     if parent.has(name):
         parent.rename(name, f"_{name}.before-{export_id}")

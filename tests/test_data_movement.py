@@ -12,7 +12,7 @@ from cartatlas.operators import graph
 from cartatlas.operators.joins import BROADCAST_SETTING, Lookup
 from cartatlas.operators.subnet_index import CountryIndex
 from cartatlas.plans import quality
-from cartatlas.queries import releases
+from cartatlas.queries import markets, releases
 from cartatlas.sinks.versioned import VersionedTable
 from cartatlas.streaming.ingest import PurchaseIngest
 from cartatlas.streaming.rankings import CountrySpend
@@ -29,8 +29,8 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def with_shuffled_rows(spark, action):
-    """What the action returns, and how many rows its jobs wrote to shuffles."""
+def with_stages(spark, action):
+    """What the action returns, and Spark's record of each stage of its jobs."""
     context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -42,7 +42,35 @@ def with_shuffled_rows(spark, action):
     jobs = context.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     recorded = (context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
-    return result, sum(stage.shuffleWriteRecords() for stage in recorded)
+    return result, list(recorded)
+
+
+def with_shuffled_rows(spark, action):
+    """What the action returns, and how many rows its jobs wrote to shuffles."""
+    result, stages = with_stages(spark, action)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+@pytest.fixture(scope="module")
+def best_sellers_dir(tmp_path_factory):
+    """100,000 purchases in one country, of 200 goods whose names have 100 characters."""
+    rng = random.Random(4)
+    goods = [rng.randbytes(50).hex() for _ in range(200)]
+    return write_tables(
+        tmp_path_factory.mktemp("best_sellers"),
+        purchases=[purchase(good) for good in rng.choices(goods, k=100_000)],
+        geo_lines=list(enumerate([GEO_HEADER, *NETWORKS])),
+        countries=[("7", "Sevenland", None)],
+    )
+
+
+def test_an_export_shuffles_its_rows_once_and_without_the_names_of_best_sellers(spark, best_sellers_dir, tmp_path):
+    folder = tmp_path / "export"
+    exported, stages = with_stages(spark, lambda: markets.geo_enriched_export(spark, best_sellers_dir, str(folder)))
+    assert exported.where("length(good) = 100 AND country_name = 'Sevenland'").count() == 100_000
+    assert [split.name for split in folder.glob("country_id=*")] == ["country_id=7"]
+    assert 100_000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 110_000
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * 100_000
 
 
 def test_rankings_of_several_releases_do_not_broadcast_an_index_each(spark, configure, tmp_path):
