@@ -111,6 +111,11 @@ class SubnetIndex:
         """Index these columns of the blocks."""
         return cls(_buckets(blocks, values), values)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether `attach` leaves rows that are not tallied where they are."""
+        return self._buckets.fits_broadcast
+
     def resident(self) -> Self:
         """The same index for a stream, each of whose batches would otherwise broadcast all of it again."""
         index = copy.copy(self)
@@ -154,6 +159,11 @@ class CountryIndex:
     def __init__(self, blocks: DataFrame):
         self._index = SubnetIndex(country_buckets(blocks), ["precedence"])
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether `locate` leaves rows that are not tallied where they are."""
+        return self._index.fits_broadcast
+
     def resident(self) -> Self:
         """The same index for a stream; see `SubnetIndex.resident`."""
         index = copy.copy(self)

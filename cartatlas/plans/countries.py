@@ -68,8 +68,16 @@ def merged_country_totals(stored: DataFrame, purchases: DataFrame, index: Countr
 
 
 def top_products(purchases: DataFrame, index: CountryIndex, top: int = TOP) -> DataFrame:
-    """The most purchased goods of each country, whatever their category."""
-    counts = count_sales(index.located(purchases), "country_id", "good")
+    """The most purchased goods of each country, whatever their category.
+
+    If the purchases have to be shuffled to meet the index, frequent goods travel there as codes.
+    """
+    if index.fits_broadcast:
+        located = index.located(purchases)
+    else:
+        goods = Codebook(purchases, ["good"])
+        located = goods.decode(index.located(goods.encode(purchases)))
+    counts = count_sales(located, "country_id", "good")
     ranked = top_per_group(counts, ["country_id"], highest_first("sales_count", "good"), top)
     return ranked.select("country_id", "place", "good", "sales_count")
 

@@ -27,7 +27,7 @@ def repetitive_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("name", ["geo_enriched_export"])
+@pytest.mark.parametrize("name", ["geo_enriched_export", "top_products_per_country"])
 def test_repeated_null_and_odd_rows_give_the_results_of_plain_sql(spark, either_route, repetitive_dir, name):
     columns, expected = run_sql(repetitive_dir, plain_sql(name))
     assert_same_rows(all_queries()[name](spark, repetitive_dir).select(columns), expected)

@@ -73,6 +73,14 @@ def test_an_export_shuffles_its_rows_once_and_without_the_names_of_best_sellers(
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 20 * 100_000
 
 
+def test_purchases_meet_an_index_over_budget_without_the_names_of_best_sellers(spark, configure, best_sellers_dir):
+    expected = markets.top_products_per_country(spark, best_sellers_dir).collect()
+    configure({BROADCAST_SETTING: "0"})
+    top, stages = with_stages(spark, lambda: markets.top_products_per_country(spark, best_sellers_dir).collect())
+    assert_same_rows(top, expected)
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 20 * 100_000
+
+
 def test_rankings_of_several_releases_do_not_broadcast_an_index_each(spark, configure, tmp_path):
     configure(MODEST_BUDGET)
     lines = list(enumerate([GEO_HEADER, *NETWORKS]))
